@@ -1,0 +1,45 @@
+"""Users' own SQL over the stored tables."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from farelane.operators.sql import select_from
+from farelane.storage.table import TableSpec
+from farelane.storage.warehouse import CHECK_RESULTS, STANDARD_TABLES, Warehouse
+
+QUERYABLE_TABLES = (*STANDARD_TABLES, CHECK_RESULTS)
+
+
+def query_warehouse(warehouse: Warehouse, query: str, specs: Iterable[TableSpec] = QUERYABLE_TABLES) -> DataFrame:
+    """Run a read-only query in which ``staging.trips`` is called ``staging_trips``, and so on.
+
+    The catalog is left alone, so this is safe for any warehouse, also a scratch one.
+    """
+    tables = {name.replace(".", "_"): rows for name, rows in warehouse.read_all(specs).items()}
+    if not tables:
+        raise FileNotFoundError(f"no tables are stored under {warehouse.root}")
+    return select_from(warehouse.spark, tables, query)
+
+
+def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_TABLES) -> list[str]:
+    """Give the stored tables their own names in the session's catalog, and return those names.
+
+    Afterwards ``spark.sql("SELECT * FROM staging.trips")`` works, in every session that shares the
+    catalog. A view always shows the current files. It includes the partition column, so that a filter
+    such as ``pickup_date = '2022-03-01'`` reads one folder.
+    """
+    published = []
+    for table in (warehouse[spec] for spec in specs):
+        if table.exists():
+            spec, layer = table.spec, table.spec.name.partition(".")[0]
+            warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {_text(warehouse.path('_catalog', layer))}")
+            columns = ", ".join(spec.visible_columns)
+            source = table.path.replace("`", "``")
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {spec.name} AS SELECT {columns} FROM parquet.`{source}`")
+            published.append(spec.name)
+    return published
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
