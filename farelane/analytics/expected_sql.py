@@ -7,15 +7,18 @@ _TRIPS = f"WITH trips AS (SELECT *, {PICKUP_MONTH} AS pickup_month FROM ({with_k
 _BOTH_LISTED = "pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL"
 
 REVENUE_SUBTOTALS = f"""{_TRIPS}
-SELECT ['borough', 'taxi_type', 'month', 'all'][1 + bit_count(grouping(pickup_month, taxi_type, pickup_borough))] AS grain,
+SELECT ['borough', 'taxi_type', 'month', 'all'][1 + bit_count(grouping(pickup_month, taxi_type, pickup_borough))]
+           AS grain,
        pickup_month, taxi_type, pickup_borough, count(*) AS trip_count, sum(total_amount) AS total_revenue,
        avg(fare_amount) AS mean_fare, count(DISTINCT pu_location_id) AS active_zones
 FROM trips GROUP BY ROLLUP (pickup_month, taxi_type, pickup_borough) HAVING count(*) > 0
 """
 
 BOROUGH_TREND = f"""{_TRIPS}, days AS (
-    SELECT b.pickup_borough, trip_date, count(pickup_datetime) AS trip_count, coalesce(sum(total_amount), 0) AS total_revenue
-    FROM (SELECT pickup_borough, unnest(ARRAY({EVERY_DAY})) AS trip_date FROM (SELECT DISTINCT pickup_borough FROM trips)) AS b
+    SELECT b.pickup_borough, trip_date, count(pickup_datetime) AS trip_count,
+           coalesce(sum(total_amount), 0) AS total_revenue
+    FROM (SELECT pickup_borough, unnest(ARRAY({EVERY_DAY})) AS trip_date
+          FROM (SELECT DISTINCT pickup_borough FROM trips)) AS b
     LEFT JOIN trips ON trips.pickup_borough = b.pickup_borough AND pickup_datetime::DATE = trip_date GROUP BY ALL
 )
 SELECT *, if(trip_date >= '2022-01-07', avg(trip_count) OVER (series ROWS 6 PRECEDING), NULL) AS mean_trips_7d,

@@ -38,7 +38,7 @@ def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose fare is far from what others paid on the same route at the same rate."""
-    return routes.fare_outliers(Dataset(spark, data_dir).staged("rate_code_id"))
+    return routes.fare_outliers(Dataset(spark, data_dir).stored_staged("rate_code_id"))
 
 
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from farelane.operators.ranking import top_per_group
 from farelane.plans.reports import borough, pickup_month
 from farelane.plans.staging import add_zone_labels, between_listed_zones
 from farelane.schemas import ROUTE, TRIP_KEY
+from farelane.session import materialize
 
 # A fare is an outlier this many spreads beyond a quartile, in a group of at least this many trips.
 # Flat-fare routes have no spread at all, hence the floor.
@@ -23,7 +24,8 @@ def busiest_routes(staged: DataFrame, zones: DataFrame, count: int = 5) -> DataF
     routes = staged.groupBy(pickup_month(), *ROUTE).agg(
         F.count("*").alias("trip_count"), exact_sum("total_amount").alias("total_revenue")
     )
-    named = add_zone_labels(between_listed_zones(routes, zones), zones, ["pickup_borough", "pickup_zone", "dropoff_zone"])
+    listed = between_listed_zones(routes, zones)
+    named = add_zone_labels(listed, zones, ["pickup_borough", "pickup_zone", "dropoff_zone"])
     return top_per_group(named, ["pickup_month", "pickup_borough"], [F.desc("trip_count"), *ROUTE], count).select(
         "pickup_month", "pickup_borough", "place", *ROUTE, "pickup_zone", "dropoff_zone", "trip_count", "total_revenue"
     )
@@ -46,7 +48,9 @@ def fare_outliers(staged: DataFrame) -> DataFrame:
     group = [*ROUTE, "rate_code_id"]
     trips = staged.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
     positions = {"lower_quartile": at_share(1, 4), "upper_quartile": at_share(3, 4)}
-    quartiles = exact_quantiles(trips, group, "fare_amount", positions).where(F.col("row_count") >= SMALLEST_JUDGED_GROUP)
+    judged = exact_quantiles(trips, group, "fare_amount", positions).where(F.col("row_count") >= SMALLEST_JUDGED_GROUP)
+    # Once their size is known, the quartiles go to the trips and not the other way.
+    quartiles = materialize(judged, "route-quartiles")
 
     fare, lower, upper = map(in_units, ["fare_amount", *positions])
     margin = OUTLIER_SPREADS * F.greatest(upper - lower, in_units(F.lit(SMALLEST_SPREAD)))

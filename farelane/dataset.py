@@ -8,10 +8,13 @@ from pyspark.sql.types import StructType
 from farelane import schemas
 from farelane.periods import RunWindow
 from farelane.plans.staging import Lookups, stage
+from farelane.session import materialize
 from farelane.settings import REPORTING_WINDOW
 
 
 class Dataset:
+    """The extracts in ``folder``. Nothing is read until a result is needed."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
 
@@ -42,3 +45,7 @@ class Dataset:
     def staged(self, *columns: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
         """The window's staged trips, computed on the fly: the trip key and ``columns``."""
         return stage(self.raw_trips, self.lookups, window, [*schemas.TRIP_KEY, *columns])
+
+    def stored_staged(self, *columns: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+        """Like :meth:`staged`, written out once, for a job that reads the trips several times."""
+        return materialize(self.staged(*columns, window=window), "staged-trips")

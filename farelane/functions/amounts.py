@@ -36,3 +36,8 @@ def rounded_mean(amount: ColumnOrName) -> Column:
     """Mean with two decimals, halves away from zero: 1.00 and 1.01 give 1.01."""
     hundredths = F.try_divide(F.sum(in_units(amount)), F.count(amount) * (UNITS_PER_ONE / 100))
     return F.round(hundredths) / 100
+
+
+def log_range(amount: ColumnOrName, ranges_per_e_fold: int) -> Column:
+    """Number of the logarithmic range that holds the amount. It rises with the amount, and has few values."""
+    return F.rint(F.signum(amount) * F.log1p(F.abs(amount)) * ranges_per_e_fold)

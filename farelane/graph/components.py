@@ -66,4 +66,4 @@ def _smallest_both_ways(edges: DataFrame) -> DataFrame:
     own_ids = endpoints(edges).withColumn("value", F.col("node"))
     backwards = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "cost")
     upstream, downstream = run_each(edges.sparkSession, lambda way: relax(own_ids, way), [edges, backwards])
-    return upstream.withColumnRenamed("value", "upstream").join(downstream.withColumnRenamed("value", "downstream"), "node")
+    return upstream.toDF("node", "upstream").join(downstream.toDF("node", "downstream"), "node")

@@ -23,7 +23,10 @@ STEPS_PER_SWEEP = 8
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """``(node, score)`` for edges ``(source, target, weight)``. Scores add up to 1, their errors to under ``tolerance``."""
+    """``(node, score)`` for edges ``(source, target, weight)``.
+
+    Scores add up to 1, and their errors to less than ``tolerance``.
+    """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
@@ -71,7 +74,8 @@ def _sweep(state: DataFrame, moves: DataFrame) -> tuple[DataFrame, float, float]
     ]
     totals = state.agg(*(F.struct(F.sum(F.abs(pending)), F.sum(visits)) for visits, pending in options)).first()
     (pending_total, visits_total), (visits, pending) = min(zip(totals, options), key=lambda each: each[0][0] or 0.0)
-    return state.select("node", visits.alias("visits"), pending.alias("pending")), visits_total or 0.0, pending_total or 0.0
+    advanced = state.select("node", visits.alias("visits"), pending.alias("pending"))
+    return advanced, visits_total or 0.0, pending_total or 0.0
 
 
 def _combine(weights: np.ndarray, columns: list[Column]) -> Column:

@@ -9,7 +9,7 @@ from farelane.graph.resends import resend_clusters
 
 def resent_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of trips that a meter resent with times shifted by a few seconds."""
-    return resend_clusters(Dataset(spark, data_dir).staged())
+    return resend_clusters(Dataset(spark, data_dir).stored_staged())
 
 
 def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

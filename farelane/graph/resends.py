@@ -20,6 +20,8 @@ CLOCK_TOLERANCE = timedelta(seconds=10)
 _SAME = (*ROUTE, "fare_amount")
 # Half of a cell's neighbours, as steps along pickup and dropoff time. The other half see it as theirs.
 _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# Spacing that gives the cells near each other different numbers.
+_CELLS_PER_ROW = 1021
 
 
 def resend_clusters(staged: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE) -> DataFrame:
@@ -36,7 +38,7 @@ def resend_clusters(staged: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE) -
     suspects = materialize(_with_company(trips), "resend-suspects")
     components = connected_components(_touching_cells(suspects, micros(tolerance)))
     members = (
-        suspects.withColumn("node", _cell(0, 0))
+        suspects.withColumn("node", _cell(F.col("x"), F.col("y")))
         .join(components, "node", "left")
         .select(*TRIP_KEY, F.coalesce("component", "node").alias("cluster"))
     )
@@ -52,40 +54,46 @@ def resend_clusters(staged: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE) -
 
 
 def _with_company(trips: DataFrame) -> DataFrame:
-    """Drop the great majority: trips with no like trip in their own or an adjacent pickup slot.
+    """Drop the great majority: trips that are alone in their cell and the eight around it.
 
-    Only one number per trip and mark is shuffled. A hash collision merely lets a loner through.
+    Each trip marks the four corners of its cell, so a corner marked twice shows company. Only one
+    number per mark is shuffled, and two corners that share a number merely let a loner through.
     """
-    strip = F.shiftright(F.xxhash64(*_SAME), 2) + F.col("x")
-    marks = trips.select(F.explode(F.array(strip, strip + 1)).alias("mark")).groupBy("mark").count()
-    crowded = marks.where(F.col("count") > 1).select(F.explode(F.array("mark", F.col("mark") - 1)).alias("strip"))
-    return trips.join(crowded, strip == F.col("strip"), "left_semi")
+    cell = F.shiftright(F.xxhash64(*_SAME), 2) + F.col("x") * _CELLS_PER_ROW + F.col("y")
+    corners = (0, 1, _CELLS_PER_ROW, _CELLS_PER_ROW + 1)
+    marks = trips.select(F.explode(F.array(*(cell + corner for corner in corners))).alias("mark"))
+    shared = marks.groupBy("mark").count().where(F.col("count") > 1)
+    crowded = shared.select(F.explode(F.array(*(F.col("mark") - corner for corner in corners))).alias("cell"))
+    return trips.join(crowded, cell == F.col("cell"), "left_semi")
 
 
 def _touching_cells(trips: DataFrame, tolerance: int) -> DataFrame:
     """Edges between neighbouring cells that hold a linked pair of trips.
 
-    Measured along the direction from one cell to the next, a link needs a trip of the target cell
-    within reach of a trip of the source cell on both axes. One sweep over distinct pickup times with
-    a running minimum of dropoff times decides that.
+    Measured along the step from one cell to the next, a link needs a trip of the target cell within
+    reach of a trip of the source cell on both axes. One sweep over distinct pickup times with a
+    running minimum of dropoff times decides that.
     """
-    pickup, dropoff, nothing = F.col("pickup"), F.col("dropoff"), F.lit(None).cast("long")
-    roles = []
-    for step_x, step_y in _DIRECTIONS:
-        roles += [_cell(0, 0), _cell(step_x, step_y), pickup * step_x + tolerance, dropoff * step_y + tolerance, nothing]
-        roles += [_cell(-step_x, -step_y), _cell(0, 0), pickup * step_x, nothing, dropoff * step_y]
-    sweep = Window.partitionBy("source", "target").orderBy("position")
+    x, y, step_x, step_y = map(F.col, ["x", "y", "step_x", "step_y"])
+    steps = F.array(*(F.struct(F.lit(across), F.lit(up)) for across, up in _DIRECTIONS))
+    pickup, dropoff = epoch_micros("pickup_datetime") * step_x, epoch_micros("dropoff_datetime") * step_y
+    nothing = F.lit(None).cast("long")
+    as_source = x, y, pickup + tolerance, dropoff + tolerance, nothing
+    as_target = x - step_x, y - step_y, pickup, nothing, dropoff
+    border = ["x", "y", "step_x", "step_y", *_SAME]
+    roles = F.stack(F.lit(2), *as_source, *as_target).alias("x", "y", "position", "reach", "nearest")
     return (
-        trips.withColumns({"pickup": epoch_micros("pickup_datetime"), "dropoff": epoch_micros("dropoff_datetime")})
-        .select(F.stack(F.lit(2 * len(_DIRECTIONS)), *roles).alias("source", "target", "position", "reach", "nearest"))
-        .groupBy("source", "target", "position")
+        trips.select("*", F.inline(steps).alias("step_x", "step_y"))
+        .select(*_SAME, step_x, step_y, roles)
+        .groupBy(*border, "position")
         .agg(F.max("reach").alias("reach"), F.min("nearest").alias("nearest"))
-        .withColumn("linked", F.min("nearest").over(sweep) <= F.col("reach"))
+        .withColumn("linked", F.min("nearest").over(Window.partitionBy(*border).orderBy("position")) <= F.col("reach"))
         .where("linked")
-        .select("source", "target")
+        .select(*border)
         .distinct()
+        .select(_cell(x, y).alias("source"), _cell(x + step_x, y + step_y).alias("target"))
     )
 
 
-def _cell(step_x: int, step_y: int) -> Column:
-    return F.struct(*_SAME, (F.col("x") + step_x).alias("x"), (F.col("y") + step_y).alias("y"))
+def _cell(x: Column, y: Column) -> Column:
+    return F.struct(x.alias("x"), y.alias("y"), *_SAME)

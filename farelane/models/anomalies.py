@@ -30,8 +30,7 @@ def score_trips(staged: DataFrame) -> DataFrame:
     short and dear one. ``route_rarity`` is the negative log of the route's share of its pickup zone's
     trips, and ``main_cause`` is the measure furthest from its median.
     """
-    trips = materialize(staged.select(*dict.fromkeys([*TRIP_KEY, *MEASURES, *BOROUGHS])), "scored-trips")
-    compared = join_null_safe(trips, materialize(_route_norms(trips), "route-norms"), ROUTE)
+    compared = join_null_safe(staged, materialize(_route_norms(staged), "route-norms"), ROUTE)
     gaps = [F.log1p(name) - F.col("medians")[index] for index, name in enumerate(MEASURES)]
     causes = [F.struct(F.abs(gap).alias("gap"), F.lit(name).alias("name")) for name, gap in zip(MEASURES, gaps)]
     return compared.withColumn("deviation", _mahalanobis(compared, gaps)).select(

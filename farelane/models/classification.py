@@ -1,6 +1,6 @@
 """Models of whether a trip is tipped and which rate it ran under."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from farelane.models import features
 from farelane.plans.reports import UNKNOWN_RATE
-from farelane.session import materialize
 
 # The staged columns that each model reads, beside the trip key.
 TIP_INPUTS = ("tip_amount", "payment_type_name", "rate_code_name", "pickup_service_zone", "dropoff_service_zone")
@@ -35,8 +34,8 @@ def rate_known() -> Column:
 
 def fit_tip_model(staged: DataFrame) -> PipelineModel:
     """A logistic model that adds ``tip_probability``, learnt from the trips whose tip is known."""
-    known = staged.where(F.col("tip_amount").isNotNull()).select("pickup_datetime", "fare_amount", *TIP_INPUTS)
-    training = materialize(known.withColumn("label", tipped().cast("double")), "tip-training")
+    known = staged.where(F.col("tip_amount").isNotNull())
+    numbers = {"log_fare": f"log1p({features.FARE})"}
     categories = {
         "payment": "payment_type_name",
         "rate": "rate_code_name",
@@ -44,9 +43,11 @@ def fit_tip_model(staged: DataFrame) -> PipelineModel:
         "destination": "dropoff_service_zone",
         "time_of_day": "hour(pickup_datetime) DIV 6",
     }
-    encoder = features.fit_encoder(training, {"log_fare": f"log1p({features.FARE})"}, categories)
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2, predictionCol="tip_probability")
-    return PipelineModel([*encoder.stages, estimator.fit(encoder.transform(training))])
+    stages, examples = features.encode(known, tipped().cast("double"), numbers, categories, pool_labels=True)
+    estimator = GeneralizedLinearRegression(
+        family="binomial", weightCol="trips", regParam=1e-3, tol=1e-2, predictionCol="tip_probability"
+    )
+    return PipelineModel([*stages, estimator.fit(examples)])
 
 
 def fit_rate_model(staged: DataFrame) -> PipelineModel:
@@ -54,7 +55,6 @@ def fit_rate_model(staged: DataFrame) -> PipelineModel:
 
     Rates show in where a trip goes, in what it costs for its length, and in fares agreed in whole fives.
     """
-    training = materialize(staged.where(rate_known()).select("fare_amount", *RATE_INPUTS), "rate-training")
     effort = f"(1 + {features.MILES} + {features.MINUTES} / {features.MINUTES_PER_MILE})"
     numbers = {
         "fare": features.FARE,
@@ -63,11 +63,11 @@ def fit_rate_model(staged: DataFrame) -> PipelineModel:
         "in_fives": f"{features.FARE} % 5 = 0",
     }
     categories = {"origin": "pickup_service_zone", "destination": "dropoff_service_zone", "region": "dropoff_borough"}
-    encoder = features.fit_encoder(training, numbers, categories)
-    codes = StringIndexer(inputCol="rate_code_id", outputCol="label").fit(training)
-    tree = DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=3, seed=0)
+    stages, examples = features.encode(staged.where(rate_known()), F.col("rate_code_id"), numbers, categories)
+    codes = StringIndexer(inputCol="label", outputCol="code_index", stringOrderType="alphabetAsc").fit(examples)
+    tree = DecisionTreeClassifier(labelCol="code_index", weightCol="trips", maxDepth=8, maxBins=64, seed=0)
     decode = [
         IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels),
         features.adding(predicted_rate_code_id="CAST(predicted_code AS BIGINT)"),
     ]
-    return Pipeline(stages=[*encoder.stages, tree, *decode]).fit(codes.transform(training))
+    return PipelineModel([*stages, tree.fit(codes.transform(examples)), *decode])

@@ -5,12 +5,20 @@ be scored, and the number of features doesn't grow with the data.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from farelane.functions.amounts import exact_mean, log_range
 from farelane.quality.declared import HIGHEST_PLAUSIBLE_FARE
+from farelane.schemas import REAL
+from farelane.session import materialize
+
+# Numbers within about 8% of each other are alike for training.
+RANGES_PER_E_FOLD = 12
 
 # Longer trips than these are meter faults.
 LONGEST_MILES = 100
@@ -25,7 +33,8 @@ SOUND_FARE = f"(fare_amount > 0 AND fare_amount <= {HIGHEST_PLAUSIBLE_FARE})"
 
 # The distance as known at pickup, and the distance and duration as known afterwards.
 PLANNED_MILES = f"IF({SOUND_DISTANCE}, trip_distance, {TYPICAL_MILES})"
-MILES = f"IF({SOUND_DURATION} AND {SOUND_DISTANCE} IS NOT TRUE, trip_duration_minutes / {MINUTES_PER_MILE}, {PLANNED_MILES})"
+_ONLY_DURATION_IS_SOUND = f"{SOUND_DURATION} AND {SOUND_DISTANCE} IS NOT TRUE"
+MILES = f"IF({_ONLY_DURATION_IS_SOUND}, trip_duration_minutes / {MINUTES_PER_MILE}, {PLANNED_MILES})"
 MINUTES = f"IF({SOUND_DURATION}, trip_duration_minutes, {PLANNED_MILES} * {MINUTES_PER_MILE})"
 FARE = f"least(greatest(fare_amount, 0), {HIGHEST_PLAUSIBLE_FARE})"
 
@@ -40,24 +49,52 @@ def adding(**columns: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
 
-def fit_encoder(
-    training: DataFrame,
+class Encoding(NamedTuple):
+    """The ``stages`` that turn trips into a ``features`` vector, and the encoded ``examples`` to learn from."""
+
+    stages: list[Transformer]
+    examples: DataFrame
+
+
+def encode(
+    trips: DataFrame,
+    label: Column,
     numbers: Mapping[str, str],
     categories: Mapping[str, str],
+    *,
     extra: Sequence[Transformer] = (),
-) -> PipelineModel:
-    """Stages that turn trips into a ``features`` vector. An unseen category adds nothing to a prediction.
+    pool_labels: bool = False,
+) -> Encoding:
+    """Fit the encoding, and condense the trips into examples with a ``label`` and a number of ``trips``.
 
-    A category ``c`` is one-hot encoded as ``c_flags``. The last of the ``extra`` stages adds features too.
+    Trips with equal categories and nearly equal numbers become one example at their mean. The trips
+    are thus read once, and however often a learner passes over the examples, that work is bounded.
+    Labels must be alike too, unless ``pool_labels`` asks for their mean, such as a share of successes.
+
+    A category ``c`` is one-hot encoded as ``c_flags``, and one that was never seen adds nothing to a
+    prediction. The last of the ``extra`` stages adds features too.
     """
-    labels = {f"{name}_label": f"concat('=', coalesce(CAST({value} AS STRING), ''))" for name, value in categories.items()}
+    names = {f"{name}_name": f"concat_ws('', '=', CAST({value} AS STRING))" for name, value in categories.items()}
+    prepare = adding(**{name: f"CAST({value} AS DOUBLE)" for name, value in numbers.items()}, **names)
+    prepared = prepare.transform(trips).select(*numbers, *names, label.alias("label"))
+    examples = materialize(_condense(prepared, [*numbers, *names] if pool_labels else prepared.columns), "examples")
+    if examples.isEmpty():
+        raise ValueError("there are no trips to learn from")
+
     indexes, flags = ([f"{name}_{suffix}" for name in categories] for suffix in ("index", "flags"))
     parts = [*numbers, *flags, *(stage.getOutputCol() for stage in extra[-1:])]
     stages = [
-        adding(**{name: f"CAST({value} AS DOUBLE)" for name, value in numbers.items()}, **labels),
-        StringIndexer(inputCols=list(labels), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCols=list(names), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         *extra,
         VectorAssembler(inputCols=parts, outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(training)
+    vectorize = Pipeline(stages=stages).fit(examples)
+    return Encoding([prepare, *vectorize.stages], vectorize.transform(examples))
+
+
+def _condense(rows: DataFrame, alike_in: Sequence[str]) -> DataFrame:
+    numbers = [field.name for field in rows.schema if field.dataType == REAL]
+    alike = rows.groupBy(*(log_range(name, RANGES_PER_E_FOLD) if name in numbers else name for name in alike_in))
+    means = alike.agg(*(exact_mean(name).alias(name) for name in numbers), F.count("*").cast("double").alias("trips"))
+    return means.select(*rows.columns, "trips")

@@ -61,7 +61,7 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip's fare, distance, duration and route are together."""
-    return anomalies.score_trips(Dataset(spark, data_dir).staged(*anomalies.MEASURES, *anomalies.BOROUGHS))
+    return anomalies.score_trips(Dataset(spark, data_dir).stored_staged(*anomalies.MEASURES, *anomalies.BOROUGHS))
 
 
 def _train_and_score(

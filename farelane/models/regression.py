@@ -7,18 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.models import features
-from farelane.session import materialize
 
 # The staged columns that each model reads, beside the trip key.
-FARE_INPUTS = ("trip_distance", "trip_duration_minutes", "rate_code_name", "pickup_service_zone", "dropoff_service_zone")
-DURATION_INPUTS = (
-    "trip_distance",
-    "trip_duration_minutes",
-    "pickup_borough",
-    "dropoff_borough",
-    "pickup_service_zone",
-    "dropoff_service_zone",
-)
+_SHARED_INPUTS = ("trip_distance", "trip_duration_minutes", "pickup_service_zone", "dropoff_service_zone")
+FARE_INPUTS = (*_SHARED_INPUTS, "rate_code_name")
+DURATION_INPUTS = (*_SHARED_INPUTS, "pickup_borough", "dropoff_borough")
 
 
 def fit_fare_model(staged: DataFrame) -> PipelineModel:
@@ -26,10 +19,9 @@ def fit_fare_model(staged: DataFrame) -> PipelineModel:
 
     Where the rate is unknown, the kind of route stands in for it. No money column is an input.
     """
-    plausible = f"{features.SOUND_DISTANCE} AND {features.SOUND_DURATION} AND {features.SOUND_FARE}"
-    training = materialize(staged.where(plausible).select("fare_amount", *FARE_INPUTS), "fare-training")
-    encoder = features.fit_encoder(
-        training,
+    stages, examples = features.encode(
+        staged.where(f"{features.SOUND_DISTANCE} AND {features.SOUND_DURATION} AND {features.SOUND_FARE}"),
+        F.col("fare_amount"),
         {"miles": features.MILES, "minutes": features.MINUTES},
         {"tariff": f"coalesce(nullif(rate_code_name, 'unknown'), {features.SERVICE_ROUTE})"},
         extra=[
@@ -37,8 +29,8 @@ def fit_fare_model(staged: DataFrame) -> PipelineModel:
             Interaction(inputCols=["tariff_flags", "usage"], outputCol="tariff_usage"),
         ],
     )
-    regression = _fit_robustly(encoder.transform(training), "fare_amount", error_scales=[10.0, 1.0])
-    return PipelineModel([*encoder.stages, regression, features.adding(expected_fare="greatest(prediction, 0D)")])
+    regression = _fit_robustly(examples, error_scales=[10.0, 1.0])
+    return PipelineModel([*stages, regression, features.adding(expected_fare="greatest(prediction, 0D)")])
 
 
 def fit_duration_model(staged: DataFrame) -> PipelineModel:
@@ -46,27 +38,25 @@ def fit_duration_model(staged: DataFrame) -> PipelineModel:
 
     It is linear in the logarithm of the duration, so traffic stretches a trip by a factor.
     """
-    plausible = staged.where(f"{features.SOUND_DISTANCE} AND {features.SOUND_DURATION}")
-    training = materialize(plausible.select("pickup_datetime", *DURATION_INPUTS), "duration-training")
     length = f"log1p({features.PLANNED_MILES})"
-    encoder = features.fit_encoder(
-        training,
+    stages, examples = features.encode(
+        staged.where(f"{features.SOUND_DISTANCE} AND {features.SOUND_DURATION}"),
+        F.log("trip_duration_minutes"),
         {"length": length, "length_squared": f"pow({length}, 2)"},
         {"hour": features.HOUR_OF_WEEK, "services": features.SERVICE_ROUTE, "boroughs": features.BOROUGH_ROUTE},
     )
-    encoded = encoder.transform(training).withColumn("log_minutes", F.log("trip_duration_minutes"))
-    regression = _fit_robustly(encoded, "log_minutes", error_scales=[0.4])
-    return PipelineModel([*encoder.stages, regression, features.adding(predicted_minutes="exp(prediction)")])
+    regression = _fit_robustly(examples, error_scales=[0.4])
+    return PipelineModel([*stages, regression, features.adding(predicted_minutes="exp(prediction)")])
 
 
-def _fit_robustly(encoded: DataFrame, label: str, error_scales: list[float]) -> LinearRegressionModel:
+def _fit_robustly(examples: DataFrame, error_scales: list[float]) -> LinearRegressionModel:
     """Least squares, refitted once per scale with Cauchy weights that discount errors beyond it.
 
     Each fit is a single pass that sums the normal equations.
     """
-    estimator = LinearRegression(labelCol=label, weightCol="trust", solver="normal", regParam=1e-3)
-    model = estimator.fit(encoded.withColumn("trust", F.lit(1.0)))
+    estimator = LinearRegression(weightCol="weight", solver="normal", regParam=1e-3)
+    model = estimator.fit(examples.withColumn("weight", F.col("trips")))
     for scale in error_scales:
-        trust = 1 / (1 + ((F.col(label) - F.col("prediction")) / scale) ** 2)
-        model = estimator.fit(model.transform(encoded).withColumn("trust", trust).drop("prediction"))
+        weight = F.col("trips") / (1 + ((F.col("label") - F.col("prediction")) / scale) ** 2)
+        model = estimator.fit(model.transform(examples).withColumn("weight", weight).drop("prediction"))
     return model

@@ -58,9 +58,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("prediction", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    models = run_each(
-        profiles.sparkSession, lambda seed: KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000).fit(points), range(STARTS)
-    )
+    estimators = [KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000) for seed in range(STARTS)]
+    models = run_each(profiles.sparkSession, lambda estimator: estimator.fit(points), estimators)
 
     def quality(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

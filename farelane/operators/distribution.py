@@ -12,7 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.amounts import log_range
 from farelane.operators.combine import join_null_safe
+from farelane.session import materialize
 
 # Ranges are logarithmic, about 3% wide, so that outliers need no special care.
 RANGES_PER_E_FOLD = 32
@@ -40,7 +42,7 @@ def cumulative_counts(
     ``counts`` has one row per group and value. ``ranges_where`` skips whole ranges before
     they are sorted; it may use ``<weight>_before``, ``<weight>_within`` and ``<weight>_total``.
     """
-    ranged = counts.withColumn("_range", F.rint(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_E_FOLD))
+    ranged = materialize(counts.withColumn("_range", log_range(value, RANGES_PER_E_FOLD)), "value-counts")
     ranges = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(f"{name}_within") for name in weights))
     group = Window.partitionBy(*keys)
     within = {name: F.col(f"{name}_within") for name in weights}

@@ -10,7 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.times import MICROS_PER_SECOND, day_of, epoch_micros, from_epoch_micros, instant, micros, slot_of
+from farelane.functions.times import (
+    MICROS_PER_SECOND,
+    day_of,
+    epoch_micros,
+    from_epoch_micros,
+    instant,
+    micros,
+    slot_of,
+)
 from farelane.periods import ONE_DAY, RunWindow
 
 PEAK_SLOT = timedelta(minutes=15)
@@ -34,7 +42,7 @@ def waits_for_next(events: DataFrame, keys: Sequence[str], time: str, is_target:
         .groupBy(*keys, "slot", "at")
         .agg(F.min("target_at").alias("target_at"), F.sum("waiting").alias("waiting"))
     )
-    later = Window.partitionBy(*keys, "slot").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("slot", *keys).orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     wait_seconds = F.when(F.col("wait") <= micros(horizon), F.col("wait") / MICROS_PER_SECOND)
     return (
         instants.withColumn("wait", F.min("target_at").over(later) - F.col("at"))
@@ -56,7 +64,7 @@ def daily_peaks(intervals: DataFrame, keys: Sequence[str], start: str, end: str,
         .groupBy(*keys, "at")
         .agg(F.sum("change").alias("change"))
         .withColumn("slot", slot_of("at", PEAK_SLOT))
-        .withColumn("rise", F.sum("change").over(Window.partitionBy(*keys, "slot").orderBy("at")))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy("slot", *keys).orderBy("at")))
         .groupBy(*keys, "slot")
         .agg(F.sum("change").alias("net"), F.min("at").alias("first_at"), *_earliest_maximum("rise", "at"))
     )

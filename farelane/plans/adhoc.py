@@ -1,10 +1,11 @@
 """Users' own SQL over the stored tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from farelane.operators.sql import select_from
+from farelane.quality.custom import QueryCheck, run_query_checks
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import CHECK_RESULTS, STANDARD_TABLES, Warehouse
 
@@ -14,12 +15,17 @@ QUERYABLE_TABLES = (*STANDARD_TABLES, CHECK_RESULTS)
 def query_warehouse(warehouse: Warehouse, query: str, specs: Iterable[TableSpec] = QUERYABLE_TABLES) -> DataFrame:
     """Run a read-only query in which ``staging.trips`` is called ``staging_trips``, and so on.
 
-    The catalog is left alone, so this is safe for any warehouse, also a scratch one.
+    The catalog is left alone, so this is safe for any warehouse, also a scratch one. After
+    :func:`publish_views` the names with a dot work as well.
     """
-    tables = {name.replace(".", "_"): rows for name, rows in warehouse.read_all(specs).items()}
-    if not tables:
-        raise FileNotFoundError(f"no tables are stored under {warehouse.root}")
-    return select_from(warehouse.spark, tables, query)
+    return select_from(warehouse.spark, _by_plain_name(warehouse, specs), query)
+
+
+def check_warehouse(
+    warehouse: Warehouse, checks: Sequence[QueryCheck], specs: Iterable[TableSpec] = QUERYABLE_TABLES
+) -> DataFrame:
+    """Run one-value SQL checks, which see the tables as :func:`query_warehouse` does."""
+    return run_query_checks(warehouse.spark, _by_plain_name(warehouse, specs), checks)
 
 
 def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_TABLES) -> list[str]:
@@ -29,16 +35,20 @@ def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_T
     catalog. A view always shows the current files. It includes the partition column, so that a filter
     such as ``pickup_date = '2022-03-01'`` reads one folder.
     """
-    published = []
-    for table in (warehouse[spec] for spec in specs):
-        if table.exists():
-            spec, layer = table.spec, table.spec.name.partition(".")[0]
-            warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {_text(warehouse.path('_catalog', layer))}")
-            columns = ", ".join(spec.visible_columns)
-            source = table.path.replace("`", "``")
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {spec.name} AS SELECT {columns} FROM parquet.`{source}`")
-            published.append(spec.name)
-    return published
+    stored = [table for spec in specs if (table := warehouse[spec]).exists()]
+    for table in stored:
+        layer, columns = table.spec.name.partition(".")[0], ", ".join(table.spec.visible_columns)
+        folder, source = _text(warehouse.path("_catalog", layer)), table.path.replace("`", "``")
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {folder}")
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {table.spec.name} AS SELECT {columns} FROM parquet.`{source}`")
+    return [table.spec.name for table in stored]
+
+
+def _by_plain_name(warehouse: Warehouse, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
+    tables = {name.replace(".", "_"): rows for name, rows in warehouse.read_all(specs).items()}
+    if not tables:
+        raise FileNotFoundError(f"no tables are stored under {warehouse.root}")
+    return tables
 
 
 def _text(value: str) -> str:

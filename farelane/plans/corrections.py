@@ -1,9 +1,9 @@
 """Late and corrected records: which row is current, what changed, and how long it took to arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.amounts import in_units, sum_or_zero
+from farelane.functions.amounts import exact_sum, in_units, sum_or_zero
 from farelane.functions.nulls import without_nans
 from farelane.functions.times import day_of
 from farelane.operators.combine import join_null_safe
@@ -20,6 +20,8 @@ CURRENT_TRIPS = TableSpec("staging.current_trips", RAW_TRIP, BY_PICKUP_DAY, Spre
 TRIP_COLUMNS = tuple(without(RAW_TRIP, "extracted_at").names)
 # A refund repeats these columns of its trip and negates the fare.
 JOURNEY = tuple(name for name in TRIP_KEY if name != "fare_amount")
+# The details that can be added up. The others are codes.
+QUANTITIES = ("passenger_count", "trip_distance", "tip_amount", "tolls_amount", "total_amount", "congestion_surcharge")
 REPORT_KEY = ("trip_date", "taxi_type", "payment_type_name")
 HALF_CENT = 0.005
 
@@ -89,6 +91,39 @@ def version_history(raw: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def changes_per_column(versions: DataFrame) -> DataFrame:
+    """Per pickup month and column, how often a new version changed, ``filled`` or ``cleared`` the value.
+
+    ``net_change`` is what the corrections added to a quantity, a null counting as 0. Codes have none.
+    """
+    earlier = F.lag(F.struct(*TRIP_DETAILS)).over(Window.partitionBy(*TRIP_KEY).orderBy("valid_from"))
+
+    def change(name: str) -> Column:
+        old, new = F.col("earlier")[name], F.col(name)
+        growth = F.zeroifnull(new) - F.zeroifnull(old) if name in QUANTITIES else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (~new.eqNullSafe(old)).alias("changed"),
+            old.isNull().alias("filled"),
+            new.isNull().alias("cleared"),
+            growth.cast("double").alias("growth"),
+        )
+
+    return (
+        versions.withColumn("earlier", earlier)
+        .where(F.col("earlier").isNotNull())
+        .select(pickup_month(), F.inline(F.array(*map(change, TRIP_DETAILS))))
+        .where("changed")
+        .groupBy("pickup_month", "column_name")
+        .agg(
+            F.count("*").alias("corrections"),
+            F.count_if("filled").alias("filled"),
+            F.count_if("cleared").alias("cleared"),
+            exact_sum("growth").alias("net_change"),
+        )
+    )
+
+
 def restatement(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
     """The rows ``added`` to, ``removed`` from or ``changed`` between two editions of the trips report."""
 

@@ -118,13 +118,29 @@ WITH kept AS (
     SELECT DISTINCT ON ({KEY}, extracted_at) * FROM ({VALID_ROWS}) ORDER BY {DETAILS}
 ), starts AS (
     SELECT * FROM kept
-    QUALIFY to_json(({DETAILS})) IS DISTINCT FROM lag(to_json(({DETAILS}))) OVER (PARTITION BY {KEY} ORDER BY extracted_at)
+    QUALIFY to_json(({DETAILS}))
+        IS DISTINCT FROM lag(to_json(({DETAILS}))) OVER (PARTITION BY {KEY} ORDER BY extracted_at)
 )
 SELECT * EXCLUDE (extracted_at), row_number() OVER trip AS version_number, extracted_at AS valid_from,
        lead(extracted_at) OVER trip AS valid_to
 FROM starts WINDOW trip AS (PARTITION BY {KEY} ORDER BY extracted_at)
 """
 
+
+def _corrections_of(name: str) -> str:
+    is_code = name in ("taxi_type", "payment_type", "rate_code_id", "vendor_id")
+    return f"""
+    SELECT date_trunc('month', b.pickup_datetime)::DATE AS pickup_month, '{name}' AS column_name,
+           count(*) AS corrections, count(*) - count(a.{name}) AS filled, count(*) - count(b.{name}) AS cleared,
+           {"NULL::DOUBLE" if is_code else total(f"ifnull(b.{name}, 0) - ifnull(a.{name}, 0)")} AS net_change
+    FROM versions AS a JOIN versions AS b ON {same("a", "b")} AND a.version_number + 1 = b.version_number
+    WHERE a.{name} IS DISTINCT FROM b.{name} GROUP BY pickup_month"""
+
+
+CHANGES_PER_COLUMN = f"""
+WITH versions AS MATERIALIZED ({TRIP_VERSIONS}) {" UNION ALL ".join(map(_corrections_of, TRIP_DETAILS))}
+"""
+
 RESTATED_REPORT_ROWS = f"""
 SELECT * FROM (
     SELECT coalesce(a.trip_date, b.trip_date) AS trip_date, coalesce(a.taxi_type, b.taxi_type) AS taxi_type,

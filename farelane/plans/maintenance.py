@@ -106,7 +106,7 @@ def relabel_zones(warehouse: Warehouse, zones: DataFrame) -> RunResult:
         # Staging goes last: its old labels are how a restart finds the days that are still to do.
         updated = relabelled(staging.read(affected.days))
         write_report(warehouse, BOROUGH_REPORT, updated, affected)
-        staging.rewrite(updated, affected.days)
+        staging.without_shuffle().rewrite(updated, affected.days)
     return verify_tables(warehouse, [ZONE_LOOKUP, STAGED_TRIPS, BOROUGH_REPORT], "relabel-zones")
 
 

@@ -83,7 +83,10 @@ def name_variants(players: DataFrame) -> DataFrame:
         uses.groupBy("normal_name", "name")
         .agg(F.sum("rows").alias("rows"))
         .groupBy("normal_name")
-        .agg(F.count("*").alias("spellings"), F.min_by("name", F.struct(-F.col("rows"), "name")).alias("usual_spelling"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.min_by("name", F.struct(-F.col("rows"), "name")).alias("usual_spelling"),
+        )
     )
     holders = uses.groupBy("normal_name").agg(
         F.sum("rows").alias("row_count"), F.count_distinct("player_id").alias("player_count")

@@ -95,11 +95,17 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.version_history(Dataset(spark, data_dir).raw_trips, REPORTING_WINDOW)
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns corrections change, how often and by how much."""
+    return corrections.changes_per_column(trip_version_history(spark, data_dir))
+
+
 def report_restatement(spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME) -> DataFrame:
     """The report rows that records extracted since ``published_at`` have added, removed or changed."""
     data = Dataset(spark, data_dir)
     known_then = data.raw_trips.where(F.col("extracted_at") < instant(published_at))
-    old, new = (stage(raw, data.lookups, REPORTING_WINDOW, reports.PAYMENT_INPUTS) for raw in (known_then, data.raw_trips))
+    old = stage(known_then, data.lookups, REPORTING_WINDOW, reports.PAYMENT_INPUTS)
+    new = data.staged(*reports.PAYMENT_INPUTS)
     return corrections.restatement(reports.by_payment(old), reports.by_payment(new))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from farelane.periods import DaySet, Moment, Period, RunWindow
 from farelane.plans.ingest import ingest_trips, load_lookups, stored_lookups, stored_raw_trips
 from farelane.plans.reports import REPORT_BUILDERS
-from farelane.plans.staging import Lookups, stage
+from farelane.plans.staging import Lookups, stage_by_day
 from farelane.quality.suite import RunResult, TableOutcome, blocked, verify
 from farelane.session import run_each, run_together
 from farelane.settings import START_DATE, TAXI_TYPES
@@ -16,11 +16,16 @@ from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, Warehouse
 
 
+def run_window(start: Moment | None, end: Moment | None, full_refresh: bool) -> RunWindow:
+    """A run's window. Only a full refresh may leave out its start, which is then the configured start date."""
+    return RunWindow.of(start or (START_DATE if full_refresh else None), end)
+
+
 def write_staging(
     warehouse: Warehouse, raw: DataFrame, lookups: Lookups, period: Period, *, full_refresh: bool = False
 ) -> None:
     """Replace exactly the period's staged trips. A full refresh also discards all others."""
-    table, rows = warehouse[STAGED_TRIPS], stage(raw, lookups, period)
+    table, rows = warehouse[STAGED_TRIPS].without_shuffle(), stage_by_day(raw, lookups, period)
     if full_refresh:
         table.replace(rows)
     else:
@@ -113,7 +118,7 @@ def refresh_trip_tables(
     ``start``. The window is replaced for all taxi types, also when only some are ingested. With
     ``blocking``, a failed check stops every table built from the checked one.
     """
-    window = RunWindow.of(start or (START_DATE if full_refresh else None), end)
+    window = run_window(start, end, full_refresh)
 
     def load_trips() -> RunResult:
         options = {"taxi_types": taxi_types, "extracted_at": extracted_at, "append": append_raw and not full_refresh}
@@ -127,4 +132,5 @@ def refresh_trip_tables(
     if blocking and not seeds.ok:
         return trips + seeds + blocked([STAGED_TRIPS, *REPORT_TABLES])
     raw, lookups = stored_raw_trips(warehouse, window), stored_lookups(warehouse)
-    return trips + seeds + refresh_from_raw(warehouse, raw, lookups, window, full_refresh=full_refresh, blocking=blocking)
+    built = refresh_from_raw(warehouse, raw, lookups, window, full_refresh=full_refresh, blocking=blocking)
+    return trips + seeds + built

@@ -76,7 +76,8 @@ REPORT_BUILDERS = {TRIPS_REPORT: by_payment, BOROUGH_REPORT: by_borough, RATE_CO
 
 def daily_totals(staged: DataFrame, *keys: str) -> DataFrame:
     """Trips and revenue per day and further ``keys``: the figures that every report adds up to."""
-    return staged.groupBy(trip_date(), *keys).agg(F.count("*").alias("trip_count"), *_sums(total_revenue="total_amount"))
+    days = staged.groupBy(trip_date(), *keys)
+    return days.agg(F.count("*").alias("trip_count"), *_sums(total_revenue="total_amount"))
 
 
 def busiest_payment_types(trips_report: DataFrame, count: int = 10) -> DataFrame:

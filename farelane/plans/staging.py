@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.nulls import is_non_negative, without_nans
-from farelane.functions.times import duration_minutes
+from farelane.functions.times import day_of, duration_minutes
 from farelane.operators.ranking import keep_first, latest_first
 from farelane.periods import Period
 from farelane.schemas import STAGED_TRIP, TRIP_DETAILS, TRIP_KEY
@@ -110,8 +110,16 @@ def stage(raw: DataFrame, lookups: Lookups, period: Period, columns: Collection[
     """
     columns = list(dict.fromkeys(columns or STAGED_TRIP.names))
     trips = current_trips(raw, period, {*columns, *(join.code for join in _joins_for(columns))})
-    timed = trips.withColumn("trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
-    return add_labels(timed, lookups, columns).select(*columns)
+    return _enrich(trips, lookups, columns)
+
+
+def stage_by_day(raw: DataFrame, lookups: Lookups, period: Period) -> DataFrame:
+    """The rows of :func:`stage`, grouped by pickup day for writing. A heavy day is split over many tasks.
+
+    Names are joined after this second shuffle too, since they would double its size.
+    """
+    trips = current_trips(raw, period, TRIP_DETAILS).withColumn("_day", day_of("pickup_datetime"))
+    return _enrich(trips.hint("rebalance", "_day"), lookups, STAGED_TRIP.names)
 
 
 def between_listed_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -121,6 +129,11 @@ def between_listed_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return trips
 
 
+def _enrich(trips: DataFrame, lookups: Lookups, columns: Collection[str]) -> DataFrame:
+    timed = trips.withColumn("trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime"))
+    return add_labels(timed, lookups, columns).select(*columns)
+
+
 def _joins_for(labels: Collection[str]) -> list[LookupJoin]:
     return [join for join in LOOKUP_JOINS if any(name in labels for name in join.labels)]
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField
 
-from farelane.functions.amounts import exact_mean, exact_sum
+from farelane.functions.amounts import UNITS_PER_ONE, exact_mean, exact_sum, in_units, sum_or_zero
 from farelane.functions.nulls import without_nans
 from farelane.operators.combine import join_null_safe, union_all
 from farelane.periods import Period
@@ -22,6 +22,9 @@ from farelane.schemas import TRIP_KEY
 DECLARED_PRIMARY_KEY = ("pickup_datetime", "pu_location_id", "do_location_id", "fare_amount")
 # A valid record is still incomplete without any of these.
 EXPECTED_COLUMNS = ("passenger_count", "payment_type", "rate_code_id", "pu_location_id", "do_location_id")
+# The parts of a total that have a column, and the most that the other fees are expected to add.
+ITEMISED_CHARGES = ("fare_amount", "tip_amount", "tolls_amount", "congestion_surcharge")
+LARGEST_EXTRAS = 10.0
 
 
 def unmatched_codes(raw: DataFrame, lookups: Lookups) -> DataFrame:
@@ -63,7 +66,8 @@ def key_collisions(staged: DataFrame) -> DataFrame:
 
 def vendors_behind_implausible_fares(trips_report: DataFrame, staged: DataFrame) -> DataFrame:
     """Split each report row that fails the plausible-fare check by vendor, the innocent ones included."""
-    offending = trips_report.where(has_implausible_fare()).select(*REPORT_KEY, F.col("avg_fare").alias("group_avg_fare"))
+    group_fare = F.col("avg_fare").alias("group_avg_fare")
+    offending = trips_report.where(has_implausible_fare()).select(*REPORT_KEY, group_fare)
     vendors = staged.groupBy(trip_date(), "taxi_type", "payment_type_name", "vendor_id").agg(
         F.count("*").alias("trip_count"),
         F.count_if(F.col("fare_amount") > HIGHEST_PLAUSIBLE_FARE).alias("high_fares"),
@@ -126,6 +130,23 @@ def vendor_ranking(raw: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def total_gaps(staged: DataFrame, largest_extras: float = LARGEST_EXTRAS) -> DataFrame:
+    """Per day and vendor with any, the trips whose total their itemised charges don't explain.
+
+    A total may exceed the items by small fees that have no column. One below the items is
+    ``undercharged``, and one more than ``largest_extras`` above them ``overcharged``. A null item counts as 0.
+    """
+    items = sum(F.coalesce(in_units(name), F.lit(0.0)) for name in ITEMISED_CHARGES)
+    gap = (in_units("total_amount") - items) / UNITS_PER_ONE
+    days = staged.groupBy(trip_date(), "vendor_id").agg(
+        F.count("*").alias("trip_count"),
+        F.count_if(gap < 0).alias("undercharged"),
+        F.count_if(gap > largest_extras).alias("overcharged"),
+        sum_or_zero(F.when(~gap.between(0, largest_extras), gap)).alias("unexplained_amount"),
+    )
+    return days.where(F.col("undercharged") + F.col("overcharged") > 0)
+
+
 def _profile_cell(field: StructField) -> tuple[Column, Column, Column]:
     # Integers also travel as themselves, because doubles cannot tell the largest ones apart.
     exact = F.col(field.name) if isinstance(field.dataType, IntegralType) else F.lit(0)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions import ColumnOrName
 from farelane.functions.nulls import without_nans
 
 
@@ -66,7 +67,7 @@ def in_order(name: str, earlier: str, later: str) -> RowCheck:
 
 def unique(column: str) -> TableCheck:
     """Observes the surplus: non-null values minus distinct non-null values."""
-    return TableCheck("unique", column, lambda: F.count(column) - F.count_distinct(column), lambda surplus: surplus == 0)
+    return TableCheck("unique", column, lambda: F.count(column) - F.count_distinct(column), lambda extra: extra == 0)
 
 
 def more_rows_than(name: str, bound: int) -> TableCheck:
@@ -87,3 +88,12 @@ def run_checks(rows: DataFrame, table_name: str, checks: Sequence[Check]) -> Dat
         for check, figure in zip(checks, observed.columns)
     ]
     return observed.select(F.inline(F.array(*results)))
+
+
+def offences_per_group(rows: DataFrame, groups: Sequence[ColumnOrName], checks: Sequence[RowCheck]) -> DataFrame:
+    """Where row checks fail: per group and ``check_name`` that it offends, the ``offending_rows`` of ``row_count``."""
+    tallies = [
+        F.struct(F.lit(check.label).alias("check_name"), check.observe().alias("offending_rows")) for check in checks
+    ]
+    counted = without_nans(rows).groupBy(*groups).agg(F.count("*").alias("row_count"), F.array(*tallies).alias("_all"))
+    return counted.select(*counted.columns[: len(groups)], F.inline("_all"), "row_count").where("offending_rows > 0")

@@ -38,8 +38,9 @@ def _check(name: str, observed: str, column: str | None = None, passes: str = "=
 
 
 def _checks(table: str, rows: str, *special: str, **columns: str) -> str:
-    plain = [_check(kind, _OBSERVED[kind].format(name), name) for kind, names in columns.items() for name in names.split()]
-    return f"WITH checked AS MATERIALIZED ({rows}) SELECT '{table}' AS table_name, * FROM ({stacked([*plain, *special])})"
+    plain = [(kind, name) for kind, names in columns.items() for name in names.split()]
+    results = stacked([*(_check(kind, _OBSERVED[kind].format(name), name) for kind, name in plain), *special])
+    return f"WITH checked AS MATERIALIZED ({rows}) SELECT '{table}' AS table_name, * FROM ({results})"
 
 
 _KNOWN_TAXI_TYPES = _check("accepted_values", "count(*) FILTER (taxi_type NOT IN ('yellow', 'green'))", "taxi_type")
@@ -59,7 +60,10 @@ def staging_checks_of(staged: str) -> str:
 
 def report_checks_of(trips: str, boroughs: str, rate_codes: str) -> str:
     common = {"not_null": "trip_date", "positive": "trip_count", "non_negative": "total_revenue"}
-    own = {"not_null": "trip_date taxi_type", "non_negative": "total_passengers total_fare total_tip total_tolls total_revenue"}
+    own = {
+        "not_null": "trip_date taxi_type",
+        "non_negative": "total_passengers total_fare total_tip total_tolls total_revenue",
+    }
     fares = _check("avg_fare_reasonable", f"count(*) FILTER ({_IMPLAUSIBLE_FARE})")
     return stacked(
         [
@@ -119,7 +123,8 @@ FROM (VALUES
     ('dropoff_after_pickup', (NOT EXISTS (FROM raw_trips WHERE pickup_datetime > dropoff_datetime))::BIGINT, 1),
     ('more_than_one_player', (EXISTS (FROM players OFFSET 1))::BIGINT, 1),
     ('unmatched_payments',
-     (SELECT count(payment_type) FROM raw_trips WHERE payment_type NOT IN (SELECT payment_type_id FROM payment_lookup)), 0),
+     (SELECT count(payment_type) FROM raw_trips
+      WHERE payment_type NOT IN (SELECT payment_type_id FROM payment_lookup)), 0),
     ('fewest_passengers', (SELECT min(passenger_count) FROM raw_trips), 0)
 ) AS checks(check_name, observed, expected)
 """
@@ -257,6 +262,48 @@ WITH samples AS (
            sum(own) OVER (pool ORDER BY x) / n - sum(1 - own) OVER (pool ORDER BY x) / m AS gap
     FROM pooled WINDOW pool AS (PARTITION BY taxi_type, pickup_month, column_name)
 )
-SELECT taxi_type, pickup_month, column_name, n::BIGINT AS trip_count, m::BIGINT AS previous_count, max(abs(gap)) AS drift
+SELECT taxi_type, pickup_month, column_name, n::BIGINT AS trip_count, m::BIGINT AS previous_count,
+       max(abs(gap)) AS drift
 FROM curves WHERE n > 0 AND m > 0 GROUP BY ALL
 """
+
+FILE_OVERLAP = """
+WITH keyed AS (
+    SELECT file_name, file_name[-15:] || file_name AS position,
+           to_json((pickup, dropoff, pulocationid, dolocationid, nullif(fare_amount, 'NaN'::DOUBLE))) AS trip
+    FROM (SELECT *, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff FROM yellow_tripdata
+          UNION ALL BY NAME
+          SELECT *, lpep_pickup_datetime AS pickup, lpep_dropoff_datetime AS dropoff FROM green_tripdata)
+)
+SELECT file_name, count(*) AS row_count, count(*) - count(DISTINCT trip) AS repeated_rows,
+       count(DISTINCT trip) FILTER (position > earliest) AS redelivered_trips,
+       count(DISTINCT trip) FILTER (position = earliest) AS new_trips
+FROM keyed JOIN (SELECT trip, min(position) AS earliest FROM keyed GROUP BY trip) USING (trip) GROUP BY file_name
+"""
+
+# The row checks that staging's own filters don't already guarantee.
+_OFFENCES = {
+    "pu_location_id.not_null": "pu_location_id IS NULL",
+    "do_location_id.not_null": "do_location_id IS NULL",
+    "passenger_count.non_negative": "passenger_count < 0",
+    "tolls_amount.non_negative": "tolls_amount < 0",
+    "taxi_type.accepted_values": "taxi_type NOT IN ('yellow', 'green')",
+}
+_OFFENCES_PER_DAY = stacked(
+    f"""SELECT pickup_datetime::DATE AS trip_date, '{name}' AS check_name,
+               count(*) FILTER ({offends}) AS offending_rows, count(*) AS row_count
+        FROM staged GROUP BY trip_date HAVING offending_rows > 0"""
+    for name, offends in _OFFENCES.items()
+)
+DAILY_OFFENCES = f"WITH staged AS MATERIALIZED ({STAGED_TRIPS}) FROM ({_OFFENCES_PER_DAY})"
+
+TOTAL_GAPS = f"""
+SELECT pickup_datetime::DATE AS trip_date, vendor_id, count(*) AS trip_count,
+       count(*) FILTER (gap < 0) AS undercharged, count(*) FILTER (gap > 10) AS overcharged,
+       (sum(gap) FILTER (gap < 0 OR gap > 10))::DOUBLE AS unexplained_amount
+FROM (
+    SELECT *,
+        (total_amount - list_sum([fare_amount, tip_amount, tolls_amount, congestion_surcharge]))::DECIMAL(18, 6) AS gap
+    FROM ({STAGED_TRIPS})
+) GROUP BY ALL HAVING unexplained_amount IS NOT NULL
+"""

@@ -12,7 +12,7 @@ from farelane.quality.checks import RowCheck, run_checks
 from farelane.quality.declared import DECLARED_CHECKS
 from farelane.quality.suite import ChecksFailed, RunResult, TableOutcome
 from farelane.schemas import RAW_TRIP, STAGED_TRIP, TEXT, schema
-from farelane.session import materialize, run_together
+from farelane.session import run_together
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import STAGED_TRIPS, Warehouse
 
@@ -50,8 +50,7 @@ def publish_passing_trips(warehouse: Warehouse, staged: DataFrame, period: Perio
 
     The published table is then checked as stored, and :class:`ChecksFailed` is raised if a row offends.
     """
-    # Stored once, so that staging runs once and both halves are cut from the very same rows.
-    judged = materialize(staged.withColumn("failed_checks", failed_checks()), "judged-trips")
+    judged = staged.withColumn("failed_checks", failed_checks())
     passes = F.col("failed_checks") == ""
     run_together(
         warehouse.spark,

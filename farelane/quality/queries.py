@@ -8,9 +8,18 @@ from farelane.dataset import Dataset
 from farelane.operators.combine import union_all
 from farelane.plans.bootstrap import import_dataset
 from farelane.plans.players import count_names
-from farelane.plans.reports import PAYMENT_INPUTS, REPORT_BUILDERS, REPORT_INPUTS, by_payment
+from farelane.plans.reports import PAYMENT_INPUTS, REPORT_BUILDERS, REPORT_INPUTS, by_payment, trip_date
 from farelane.quality import audits, drift, quarantine, reconcile, source_audits
-from farelane.quality.checks import Check, accepted_values, non_negative, not_null, positive, run_checks, unique
+from farelane.quality.checks import (
+    Check,
+    accepted_values,
+    non_negative,
+    not_null,
+    offences_per_group,
+    positive,
+    run_checks,
+    unique,
+)
 from farelane.quality.custom import QueryCheck, run_query_checks
 from farelane.quality.declared import DECLARED_CHECKS
 from farelane.quality.suite import recorded_results, verify_tables
@@ -77,7 +86,9 @@ def raw_column_checks(
     return union_all(run_checks(data.table(name), name, table_checks) for name, table_checks in checks.items())
 
 
-def custom_query_checks(spark: SparkSession, data_dir: str, checks: Sequence[QueryCheck] = INPUT_QUERY_CHECKS) -> DataFrame:
+def custom_query_checks(
+    spark: SparkSession, data_dir: str, checks: Sequence[QueryCheck] = INPUT_QUERY_CHECKS
+) -> DataFrame:
     """One-value SQL checks over raw trips, the lookups and players."""
     data = Dataset(spark, data_dir)
     lookups = dict(zip(["payment_lookup", "rate_code_lookup", "zone_lookup"], data.lookups))
@@ -87,7 +98,7 @@ def custom_query_checks(spark: SparkSession, data_dir: str, checks: Sequence[Que
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the ten standard tables."""
     data = Dataset(spark, data_dir)
-    staged = data.staged(*REPORT_INPUTS)
+    staged = data.stored_staged(*REPORT_INPUTS)
     tables = {
         RAW_TRIPS: data.raw_trips,
         **dict(zip(LOOKUP_TABLES, data.lookups)),
@@ -102,7 +113,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row, day by day, through staging to the three reports."""
     data = Dataset(spark, data_dir)
-    staged = data.staged(*REPORT_INPUTS)
+    staged = data.stored_staged(*REPORT_INPUTS)
     reports = {spec: build(staged) for spec, build in REPORT_BUILDERS.items()}
     return reconcile.account_for_rows(data.raw_trips, staged, reports, REPORTING_WINDOW)
 
@@ -117,7 +128,7 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged trips that pass every row check, and list the others."""
     warehouse = Warehouse.scratch(spark)
-    staged = Dataset(spark, data_dir).staged(*STAGED_TRIPS.schema.names)
+    staged = Dataset(spark, data_dir).stored_staged(*STAGED_TRIPS.schema.names)
     quarantine.publish_passing_trips(warehouse, staged, REPORTING_WINDOW)
     failed = warehouse[quarantine.FAILED_TRIPS].read()
     return failed.select(*TRIP_KEY, "taxi_type", "passenger_count", "tolls_amount", "failed_checks")
@@ -152,9 +163,23 @@ def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that sit in another month's file, which a run for their own month may never read."""
-    data = Dataset(spark, data_dir)
-    pickups = union_all(source_audits.pickups_by_file(data.table(f"{name}_tripdata")) for name in TAXI_TYPES)
-    return source_audits.misfiled_counts(pickups)
+    return source_audits.misfiled_counts(_published_trips(Dataset(spark, data_dir)))
+
+
+def source_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each monthly file is new, and how much repeats trips that were already delivered."""
+    return source_audits.file_overlap(_published_trips(Dataset(spark, data_dir)))
+
+
+def failed_checks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose trips make staging's checks fail, which are the windows to repair."""
+    staged = Dataset(spark, data_dir).staged(*STAGED_TRIPS.schema.names)
+    return offences_per_group(staged, [trip_date()], quarantine.STAGING_ROW_CHECKS)
+
+
+def unexplained_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and vendor, the trips whose total doesn't agree with their fare, tip, tolls and surcharge."""
+    return audits.total_gaps(Dataset(spark, data_dir).staged("vendor_id", "total_amount", *audits.ITEMISED_CHARGES))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +192,10 @@ def monthly_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.monthly_drift(Dataset(spark, data_dir).staged("taxi_type", *drift.DRIFT_COLUMNS))
 
 
+def _published_trips(data: Dataset) -> DataFrame:
+    return union_all(source_audits.trip_keys_by_file(data.table(f"{name}_tripdata")) for name in TAXI_TYPES)
+
+
 def _check_stored(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     import_dataset(warehouse, Dataset(spark, data_dir), specs)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelane.functions import quoted
-from farelane.functions.coerce import to_time
 from farelane.functions.nulls import nan_to_null
 from farelane.functions.times import month_of
 from farelane.operators.combine import union_all
-from farelane.schemas import INTEGER, TEXT, TIME, schema
+from farelane.schemas import INTEGER, TEXT, TRIP_KEY, schema
 from farelane.session import small_frame
-from farelane.sources.layouts import SOURCED, resolve_columns
+from farelane.sources.layouts import SOURCED, conform, resolve_columns
 from farelane.sources.manifest import MANIFEST, file_name_in, month_in
 from farelane.sources.monthly_files import SOURCE_PATH, MonthlyFiles
 
@@ -49,18 +48,19 @@ def schema_drift(files: MonthlyFiles) -> DataFrame:
     )
 
 
-def pickups_by_file(rows: DataFrame) -> DataFrame:
-    """``file_name`` and ``pickup_datetime`` of source rows in any layout."""
-    source = resolve_columns(rows.schema).get("pickup_datetime")
-    pickup = to_time(quoted(source.name), source.dataType) if source else F.lit(None).cast(TIME)
-    return rows.select("file_name", pickup.alias("pickup_datetime"))
+def trip_keys_by_file(rows: DataFrame) -> DataFrame:
+    """``file_name`` and the trip key of source rows in any layout."""
+    typed = conform(rows, F.lit(None), F.lit(None), keep=["file_name"], fractions_fail=False)
+    return typed.select("file_name", *TRIP_KEY)
 
 
 def misfiled_counts(pickups: DataFrame) -> DataFrame:
     """Per file, how many pickups fall in its own month, the one before, earlier, later, or are null."""
     months = (
         pickups.groupBy("file_name", month_of("pickup_datetime").alias("pickup_month"))
-        .agg(F.count("*").alias("rows"), F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last"))
+        .agg(
+            F.count("*").alias("rows"), F.min("pickup_datetime").alias("first"), F.max("pickup_datetime").alias("last")
+        )
         .withColumn("file_month", month_in("file_name"))
     )
     month, own, before = F.col("pickup_month"), F.col("file_month"), F.add_months("file_month", -1)
@@ -79,6 +79,26 @@ def misfiled_counts(pickups: DataFrame) -> DataFrame:
     )
 
 
+def file_overlap(trips: DataFrame) -> DataFrame:
+    """Per file, how many rows repeat a trip of the same file or of an earlier one, and how many bring a new trip.
+
+    ``trips`` has ``file_name`` and the trip key. Files are in order of month and then of name. A trip
+    is cut to one row per file before its rows meet in one task.
+    """
+    deliveries = trips.groupBy(*TRIP_KEY, "file_name").agg(F.count("*").alias("rows"))
+    in_order = Window.partitionBy(*TRIP_KEY).orderBy(F.substring_index("file_name", "_", -1), "file_name")
+    return (
+        deliveries.withColumn("is_new", F.row_number().over(in_order) == 1)
+        .groupBy("file_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.col("rows") - 1).alias("repeated_rows"),
+            F.count_if(~F.col("is_new")).alias("redelivered_trips"),
+            F.count_if("is_new").alias("new_trips"),
+        )
+    )
+
+
 def _describe(source: T.StructField | None) -> tuple[str | None, str | None]:
     if source is None:
         return None, None
@@ -89,8 +109,9 @@ def _describe(source: T.StructField | None) -> tuple[str | None, str | None]:
 def _missing_rows(rows: DataFrame) -> DataFrame:
     sources = resolve_columns(rows.schema)
     counts = [(F.count("*") - _filled_rows(sources.get(column))).alias(column) for column in SOURCED.names]
-    per_part = rows.groupBy(F.col(SOURCE_PATH).alias("_path")).agg(*counts).withColumn("file_name", file_name_in("_path"))
-    return per_part.unpivot("file_name", SOURCED.names, "column_name", "missing_rows")
+    per_part = rows.groupBy(F.col(SOURCE_PATH).alias("_path")).agg(*counts)
+    named = per_part.withColumn("file_name", file_name_in("_path"))
+    return named.unpivot("file_name", SOURCED.names, "column_name", "missing_rows")
 
 
 def _filled_rows(source: T.StructField | None) -> Column:

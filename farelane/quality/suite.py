@@ -88,7 +88,9 @@ def verify(warehouse: Warehouse, spec: TableSpec, run: str) -> TableOutcome:
     return outcome
 
 
-def verify_tables(warehouse: Warehouse, specs: Iterable[TableSpec] | None = None, run: str = "checks-only") -> RunResult:
+def verify_tables(
+    warehouse: Warehouse, specs: Iterable[TableSpec] | None = None, run: str = "checks-only"
+) -> RunResult:
     """Check the given tables, or all that are stored, side by side. None is rebuilt or changed."""
     if specs is None:
         specs = [spec for spec in DECLARED_CHECKS if warehouse[spec].exists()]

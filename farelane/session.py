@@ -2,10 +2,12 @@
 
 import atexit
 import shutil
+import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -14,11 +16,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farelane.storage.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # The jobs repeat a few hundred plans, whose generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# For a session that runs on one Linux machine. Without its native library Hadoop starts a process for every file.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Measured = tuple[DataFrame, dict[str, Any]]
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
@@ -26,8 +43,9 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     builder = SparkSession.builder.appName("farelane")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config("spark.driver.defaultJavaOptions", LOCAL_JVM_OPTIONS)
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,17 +77,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result survives the loss of any executor, has no lineage, and has a measured size from which
     Spark can decide whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession, label))
 
 
-def materialize_measuring(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(rows: DataFrame, label: str, /, **metrics: Column) -> Measured:
     """Like :func:`materialize`, and compute the named aggregates in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), label)
-    return stored, observation.get
+    return _store_measuring(rows, new_folder(rows.sparkSession, label), metrics)
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame, label: str, /, **metrics: Column) -> Iterator[Measured]:
+    """Like :func:`materialize_measuring`, and remove the copy afterwards, as a job that never ends must."""
+    path = new_folder(rows.sparkSession, label)
+    try:
+        yield _store_measuring(rows, path, metrics)
+    finally:
+        Files(rows.sparkSession, path).remove(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -88,3 +111,14 @@ def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once and return their results in order."""
     return run_each(spark, lambda job: job(), jobs)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _store_measuring(rows: DataFrame, path: str, metrics: Mapping[str, Column]) -> Measured:
+    observation = Observation()
+    stored = _store(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), path)
+    return stored, observation.get

@@ -1,5 +1,7 @@
 """Estimates of the number of distinct trips. Their standard error is about 0.8%."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -44,7 +46,8 @@ def store_daily_sketches(warehouse: Warehouse, raw: DataFrame) -> None:
     days = without_nans(raw).groupBy(day_of("extracted_at").alias("extraction_date"))
     sketch = F.hll_sketch_agg(key_hash(TRIP_KEY), LOG_SKETCH_SIZE)
     summaries = materialize(days.agg(F.count("*").alias("row_count"), sketch.alias("sketch")), "daily-sketches")
-    warehouse[DAILY_SKETCHES].merge(summaries, lambda rows: keep_first(rows, ["extraction_date"], [F.desc("row_count")]))
+    fullest = partial(keep_first, keys=["extraction_date"], order=[F.desc("row_count")])
+    warehouse[DAILY_SKETCHES].merge(summaries, fullest)
 
 
 def rolling_distinct_trips(sketches: DataFrame) -> DataFrame:

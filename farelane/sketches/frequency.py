@@ -1,12 +1,16 @@
 """Frequent keys and approximate quantiles."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.nulls import key_hash, without_nans
+from farelane.session import materialize_measuring
 
+# At most one bucket in this many can be heavy.
+BUCKETS_PER_FREQUENT_KEY = 16
 PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 RANK_ACCURACY = 2000
@@ -15,17 +19,19 @@ RANK_ACCURACY = 2000
 def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.001) -> DataFrame:
     """The keys that hold more than ``share`` of all rows, each with its ``estimated_rows``.
 
-    A first scan keeps a Misra-Gries summary of 2 / share counters, which cannot miss such a key in
-    any row order. A second scan counts just those candidates, so the table is never shuffled and
-    the counts are in fact exact.
+    This is the coarse counting of Fang et al. (1998). A first scan counts rows per hash bucket, of
+    which there are a fixed number. A frequent key makes its bucket heavy, so a second scan need only
+    count the keys of heavy buckets. The table is never shuffled, and the counts are in fact exact.
     """
-    hashed = without_nans(rows).select(*keys, key_hash(keys).alias("key_hash"))
-    candidates = hashed.freqItems(["key_hash"], share / 2).select(F.explode("key_hash_freqItems").alias("key_hash"))
+    bucket = F.pmod(key_hash(keys), F.lit(ceil(BUCKETS_PER_FREQUENT_KEY / share)))
+    bucketed = without_nans(rows).select(*keys, bucket.alias("_bucket"))
+    loads, total = materialize_measuring(bucketed.groupBy("_bucket").count(), "bucket-loads", rows=F.sum("count"))
+    threshold = share * (total["rows"] or 0)
     return (
-        hashed.join(F.broadcast(candidates), "key_hash", "left_semi")
+        bucketed.join(loads.where(F.col("count") > threshold), "_bucket", "left_semi")
         .groupBy(*keys)
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") > share * rows.agg(F.count("*")).scalar())
+        .where(F.col("estimated_rows") > threshold)
     )
 
 

@@ -10,7 +10,9 @@ from farelane.operators.combine import join_null_safe
 from farelane.operators.ranking import top_per_group
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: Sequence[str], size: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], identity: Sequence[str], size: int, seed: int
+) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all of a smaller one, each with equal chance.
 
     The rows with the smallest seeded hash of ``identity`` are drawn, so neither row order nor a retried

@@ -29,7 +29,8 @@ def from_text(column: str) -> str:
 
 
 def raw_columns(values: dict[str, str], extracted_at: str) -> str:
-    values = {**values, "taxi_type": "split_part(file_name, '_tripdata_', 1)", "extracted_at": f"TIMESTAMP '{extracted_at}'"}
+    from_run = {"taxi_type": "split_part(file_name, '_tripdata_', 1)", "extracted_at": f"TIMESTAMP '{extracted_at}'"}
+    values = values | from_run
     return ", ".join(f"{values[name]} AS {name}" for name in RAW_TRIP.names)
 
 

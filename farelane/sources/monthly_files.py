@@ -108,8 +108,9 @@ class MonthlyFiles:
             raise
 
     def _decodes(self, file: MonthlyFile) -> bool:
+        rows = self.spark.read.schema(self.layouts[file]).parquet(self._path(file))
         try:
-            self.spark.read.schema(self.layouts[file]).parquet(self._path(file)).write.save(format="noop", mode="append")
+            rows.write.save(format="noop", mode="append")
         except JOB_ERRORS as error:
             if is_read_failure(error):
                 return False

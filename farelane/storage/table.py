@@ -13,7 +13,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from typing import Any
 from urllib.parse import unquote
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Where Spark's streaming file sink lists the files that count. Only a scan of the whole table heeds it.
+STREAM_LOG = "_spark_metadata"
 
 
 class Spread(Enum):
@@ -89,9 +91,13 @@ class Table:
     def exists(self) -> bool:
         return bool(self._folders() or self._unfinished_rewrites())
 
+    def without_shuffle(self) -> Table:
+        """The same table, for writing rows that are already grouped by partition."""
+        return Table(self.spark, self.path, replace(self.spec, spread=Spread.AS_READ))
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the given partitions, or of all, as of the last write."""
-        rows = self._scan(self.path) if self._files.exists(self.path) else self._no_rows()
+        rows = self._stored_rows(partitions)
         for saved, rewritten in self._unfinished_rewrites():
             rows = rows.where(~self._among(rewritten)).unionByName(self._scan(f"{saved}/rows"))
         if partitions is not None:
@@ -167,10 +173,7 @@ class Table:
             log.warning("finished a stopped rewrite of %s; %s can go after this run", self.spec.name, saved)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection | None) -> None:
-        stale = self._folders()
-        if partitions is not None:
-            wanted = {_partition_name(value) for value in partitions}
-            stale = {name: folder for name, folder in stale.items() if name in wanted}
+        stale = self._folders(partitions)
         written = self._write(
             self._with_partition(rows).where(self._among(partitions)),
             lambda writer: writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"),
@@ -198,10 +201,22 @@ class Table:
             nothing = self._no_rows().drop(self._column)
             run_each(self.spark, lambda folder: nothing.write.mode("overwrite").parquet(folder), folders)
 
-    def _folders(self) -> dict[str, str]:
+    def _folders(self, partitions: Collection | None = None) -> dict[str, str]:
+        """Partition name -> path, for those of the partitions that have a folder."""
         prefix = f"{self._column}="
         names = [name for name in self._files.names(self.path) if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
+        folders = {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
+        wanted = folders if partitions is None else map(_partition_name, partitions)
+        return {name: folders[name] for name in wanted if name in folders}
+
+    def _stored_rows(self, partitions: Collection | None) -> DataFrame:
+        folders = self._folders(partitions)
+        if not folders:
+            return self._no_rows()
+        if partitions is None or self._files.exists(f"{self.path}/{STREAM_LOG}"):
+            return self._scan(self.path)
+        # A filter alone would prune the reading, but only after every file of the table had been listed.
+        return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*folders.values())
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(path)

@@ -12,7 +12,7 @@ from farelane.operators.ranking import keep_first
 from farelane.periods import RunWindow
 from farelane.plans.staging import is_valid
 from farelane.schemas import DAY, FLAG, INTEGER, REAL, TEXT, TIME, TRIP_KEY, schema
-from farelane.session import materialize_measuring
+from farelane.session import materialized_briefly
 from farelane.storage.table import Partitioning, Spread, TableSpec
 from farelane.storage.warehouse import BY_PICKUP_MONTH, Warehouse
 from farelane.streaming.common import append_to, start
@@ -77,8 +77,8 @@ def start_quality_monitor(warehouse: Warehouse, raw: DataFrame, *, available_now
         return keep_first(rows, ["extracted_at", "taxi_type"], [F.desc("row_count")])
 
     def store(updated: DataFrame, batch_id: int) -> None:
-        updated, found = materialize_measuring(updated, "extraction-quality", alerts=F.count_if("alert"))
-        warehouse[EXTRACTION_QUALITY].merge(updated, latest_counts)
+        with materialized_briefly(updated, "extraction-quality", alerts=F.count_if("alert")) as (counts, found):
+            warehouse[EXTRACTION_QUALITY].merge(counts, latest_counts)
         if found["alerts"]:
             log.warning("batch %d has %d alerts; see %s", batch_id, found["alerts"], EXTRACTION_QUALITY.name)
 
@@ -104,7 +104,8 @@ def start_refund_alerts(
     def side(name: str, belongs: Column) -> DataFrame:
         # Watermarks need a zoned timestamp.
         extracted = F.timestamp_micros(epoch_micros("extracted_at")).alias(f"{name}_at")
-        rows = raw.where(belongs).withColumn("fare_amount", F.abs(fare)).select(F.struct(*TRIP_KEY).alias(name), extracted)
+        unsigned = raw.where(belongs).withColumn("fare_amount", F.abs(fare))
+        rows = unsigned.select(F.struct(*TRIP_KEY).alias(name), extracted)
         return rows.withWatermark(f"{name}_at", f"{disorder.total_seconds():.0f} seconds").dropDuplicates()
 
     charges = side("charge", window.contains("pickup_datetime") & is_valid() & (fare > 0))

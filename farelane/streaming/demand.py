@@ -14,7 +14,7 @@ from farelane.periods import ONE_DAY, DaySet, RunWindow
 from farelane.plans.reports import borough
 from farelane.plans.staging import add_zone_labels, valid_trips
 from farelane.schemas import INTEGER, RAW_TRIP, REAL, TEXT, TIME, TRIP_DETAILS, TRIP_KEY, schema, without
-from farelane.session import materialize_measuring
+from farelane.session import materialized_briefly
 from farelane.storage.table import Partitioning, Spread, Table, TableSpec
 from farelane.storage.warehouse import Warehouse
 from farelane.streaming.common import follow_pickup_days, start
@@ -104,16 +104,14 @@ def start_busy_periods(
         pieces = warehouse[_DAILY_PERIODS]
         pieces.replace(daily_busy_periods(log.read(touched.days).distinct()), touched.days)
         covered = F.sequence(day_of("first_pickup"), day_of("last_pickup"))
-        periods, changed = materialize_measuring(
-            join_periods(pieces.read()),
-            "busy-periods",
-            starts=F.collect_set(F.when(F.arrays_overlap(covered, F.lit(touched.days)), day_of("first_pickup"))),
-        )
+        starts = F.collect_set(F.when(F.arrays_overlap(covered, F.lit(touched.days)), day_of("first_pickup")))
         # A period that has been swallowed began on a touched day or just after its end.
         swallowed = {day + ahead for day in touched.days for ahead in (timedelta(0), ONE_DAY)}
-        warehouse[BUSY_PERIODS].replace(periods, swallowed.union(changed["starts"]))
+        with materialized_briefly(join_periods(pieces.read()), "busy-periods", starts=starts) as (periods, changed):
+            warehouse[BUSY_PERIODS].replace(periods, swallowed.union(changed["starts"]))
 
-    writer = _follow_trip_keys(raw.where(F.col("pu_location_id").isNotNull()), warehouse, "busy_periods", window, rejoin)
+    located = raw.where(F.col("pu_location_id").isNotNull())
+    writer = _follow_trip_keys(located, warehouse, "busy_periods", window, rejoin)
     return start(writer, warehouse, "busy_periods", available_now)
 
 

@@ -40,7 +40,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """Same names, types and rows in any order; doubles may differ in their last few digits."""
     actual, expected = rows.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:

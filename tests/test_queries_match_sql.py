@@ -23,6 +23,7 @@ EXPECTED = {
     plans.ingest_lenient: sources_sql.LENIENTLY_TYPED_TRIPS,
     plans.dedup_latest: plans_sql.LATEST_RAW_ROWS,
     plans.trip_version_history: plans_sql.TRIP_VERSIONS,
+    plans.correction_impact: plans_sql.CHANGES_PER_COLUMN,
     plans.report_restatement: plans_sql.RESTATED_REPORT_ROWS,
     plans.arrival_lag: plans_sql.ARRIVAL_LAGS,
     plans.refund_matching: plans_sql.FARES_NET_OF_REFUNDS,
@@ -45,6 +46,9 @@ EXPECTED = {
     quality.raw_column_profile: quality_sql.NUMERIC_PROFILE,
     quality.vendor_quality: quality_sql.VENDOR_RANKING,
     quality.misfiled_trips: quality_sql.MISFILED_COUNTS,
+    quality.source_file_overlap: quality_sql.FILE_OVERLAP,
+    quality.failed_checks_by_day: quality_sql.DAILY_OFFENCES,
+    quality.unexplained_totals: quality_sql.TOTAL_GAPS,
     quality.daily_volume_anomalies: quality_sql.VOLUME_ANOMALIES,
     quality.monthly_fare_drift: quality_sql.MONTHLY_DRIFT,
     analytics.revenue_rollup: analytics_sql.REVENUE_SUBTOTALS,
