@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each is a function of a session and a folder of extracts."""
+"""Every table that the jobs store for users, and every ready-made query by name."""
 
 import inspect
 from collections.abc import Callable
@@ -10,8 +10,40 @@ from farelane.analytics import queries as analytics
 from farelane.graph import queries as graph
 from farelane.models import queries as models
 from farelane.plans import queries as plans
+from farelane.plans.adhoc import QUERYABLE_TABLES
+from farelane.plans.backfill import BACKFILL_PROGRESS
+from farelane.plans.corrections import CURRENT_TRIPS
+from farelane.plans.ingest import BAD_VALUES, SALVAGED_TRIPS
+from farelane.plans.players import CURRENT_PLAYERS, REJECTED_PROFILES
 from farelane.quality import queries as quality
+from farelane.quality.quarantine import FAILED_TRIPS, PUBLISHED_TRIPS, REJECTED_TRIPS
 from farelane.sketches import queries as sketches
+from farelane.sketches.cardinality import DAILY_SKETCHES
+from farelane.streaming.alerts import EXTRACTION_QUALITY, REFUND_ALERTS
+from farelane.streaming.demand import BOROUGH_DEMAND, BUSY_PERIODS
+from farelane.streaming.files import STREAMED_TRIPS
+from farelane.streaming.players import CURRENT_NAME_COUNTS, STREAM_REJECTS
+
+TABLES = (
+    *QUERYABLE_TABLES,
+    SALVAGED_TRIPS,
+    STREAMED_TRIPS,
+    CURRENT_TRIPS,
+    PUBLISHED_TRIPS,
+    BOROUGH_DEMAND,
+    BUSY_PERIODS,
+    CURRENT_PLAYERS,
+    CURRENT_NAME_COUNTS,
+    BAD_VALUES,
+    EXTRACTION_QUALITY,
+    REFUND_ALERTS,
+    REJECTED_TRIPS,
+    FAILED_TRIPS,
+    REJECTED_PROFILES,
+    STREAM_REJECTS,
+    DAILY_SKETCHES,
+    BACKFILL_PROGRESS,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -1,20 +1,25 @@
-"""The ``farelane`` command. It exits with 1 when a check fails, so that a scheduler can act on that."""
+"""The ``farelane`` command. It exits with 1 when a check fails, and with 2 when it cannot do as asked."""
 
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from farelane.cli.arguments import build_parser
 from farelane.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelane").setLevel(logging.INFO)
     # With a catalog of its own, the names that SQL users see cannot replace any in a shared metastore.
     settings = {"spark.sql.catalogImplementation": "in-memory"}
     if "warehouse" in options:
         settings["spark.sql.warehouse.dir"] = f"{options.warehouse}/_catalog"
-    succeeded = options.command(build_session(options.master, settings), options)
-    return 0 if succeeded else 1
+    try:
+        return 0 if options.command(build_session(options.master, settings), options) else 1
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(2, f"farelane: {str(error).strip().splitlines()[0]}\n")

@@ -85,6 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(commands.stream, ("--warehouse", "--landing"), WINDOW)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--once", action="store_true", help="handle what has landed, then end")
-    add(commands.queries, ())
-    add(commands.query, ("--data",), RESULT).add_argument("query", choices=QUERIES, metavar="NAME")
+    query = add(commands.query, ("--data",), RESULT)
+    query.add_argument("query", choices=QUERIES, metavar="NAME", help="one of the names below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {inspect.getdoc(function)}" for name, function in QUERIES.items())
     return parser

@@ -1,16 +1,15 @@
 """One function per command. Each takes the session and the parsed options, and tells whether all went well."""
 
-import inspect
 from argparse import Namespace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.catalog import QUERIES
+from farelane.catalog import QUERIES, TABLES
 from farelane.periods import RunWindow
 from farelane.plans import backfill as backfills
-from farelane.plans.adhoc import check_warehouse, publish_views, query_warehouse
+from farelane.plans.adhoc import check_warehouse, mentioned_in, publish_views, query_warehouse
 from farelane.plans.ingest import ingest_trips, load_lookups, stored_lookups, stored_raw_trips
 from farelane.plans.maintenance import compact_raw_table, refresh_stale_days, relabel_zones
 from farelane.plans.players import refresh_player_tables
@@ -135,9 +134,9 @@ def check(spark: SparkSession, options: Namespace) -> bool:
     specs = [spec for spec in DECLARED_CHECKS if spec.name in options.tables] if options.tables else None
     passed = _report(verify_tables(warehouse, specs))
     if options.expect:
-        publish_views(warehouse)
         own = [QueryCheck(name, text, int(expected)) for name, expected, text in options.expect]
-        for row in check_warehouse(warehouse, own).collect():
+        publish_views(warehouse, mentioned_in(" ".join(each.query for each in own), TABLES))
+        for row in check_warehouse(warehouse, own, TABLES).collect():
             print(f"{row.check_name}: {'ok' if row.passed else 'failed'} (observed {row.observed})")
             passed = passed and row.passed
     return passed
@@ -154,8 +153,8 @@ def counts(spark: SparkSession, options: Namespace) -> bool:
 def sql(spark: SparkSession, options: Namespace) -> bool:
     """Answer a read-only SQL query over the stored tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    publish_views(warehouse)
-    return _deliver(query_warehouse(warehouse, options.text), options)
+    publish_views(warehouse, mentioned_in(options.text, TABLES))
+    return _deliver(query_warehouse(warehouse, options.text, TABLES), options)
 
 
 def stream(spark: SparkSession, options: Namespace) -> bool:
@@ -166,13 +165,6 @@ def stream(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
-def queries(_spark: SparkSession, _options: Namespace) -> bool:
-    """List the ready-made queries."""
-    for name, function in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(function)}")
-    return True
-
-
 def query(spark: SparkSession, options: Namespace) -> bool:
     """Run a ready-made query on a folder of extracts."""
     return _deliver(QUERIES[options.query](spark, options.data), options)

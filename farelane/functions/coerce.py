@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 from farelane.functions.nulls import nan_to_null
 from farelane.functions.times import from_epoch_micros
 
+NANOS_PER_MICRO = 1000
+
 # Spark's casts accept more than these forms ('2022', 'NaN', '1d'), so text is matched first.
 _LOCAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
 _UTC_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
@@ -28,11 +30,16 @@ def is_present(value: Column, stored: T.DataType) -> Column:
 
 
 def to_time(value: Column, stored: T.DataType) -> Column:
-    """UTC time. Text must be an ISO 8601 date and time; an offset converts it, and none means UTC."""
+    """UTC time. Text must be an ISO 8601 date and time; an offset converts it, and none means UTC.
+
+    An integer counts nanoseconds since 1970, which is how Spark hands over Parquet's finest timestamps.
+    """
     if isinstance(stored, T.TimestampNTZType | T.DateType):
         return value.cast("timestamp_ntz")
     if isinstance(stored, T.TimestampType):
         return from_epoch_micros(F.unix_micros(value))
+    if isinstance(stored, T.IntegralType):
+        return from_epoch_micros(F.call_function("div", value, F.lit(NANOS_PER_MICRO)))
     text = F.trim(value.cast("string"))
     with_seconds = F.regexp_replace(text, r"\A(.{16})(?!:)", "$1:00")
     zoned = from_epoch_micros(F.unix_micros(with_seconds.try_cast("timestamp_ltz")))

@@ -11,7 +11,9 @@ def select_from(spark: SparkSession, tables: Mapping[str, DataFrame], query: str
     The names exist for this query alone, so they disturb no view of the session. Because the text is
     nested in parentheses, a statement that would change data fails to parse.
     """
+    body = f"(\n{query.strip().removesuffix(';')}\n)"
+    if not tables:
+        return spark.sql(body)
     frames = {f"table_{index}": frame for index, frame in enumerate(tables.values())}
     names = ", ".join(f"`{name}` AS (SELECT * FROM {{{slot}}})" for name, slot in zip(tables, frames))
-    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} (\n{body}\n)", **frames)
+    return spark.sql(f"WITH {names} " + body.replace("{", "{{").replace("}", "}}"), **frames)

@@ -18,14 +18,20 @@ def query_warehouse(warehouse: Warehouse, query: str, specs: Iterable[TableSpec]
     The catalog is left alone, so this is safe for any warehouse, also a scratch one. After
     :func:`publish_views` the names with a dot work as well.
     """
-    return select_from(warehouse.spark, _by_plain_name(warehouse, specs), query)
+    return select_from(warehouse.spark, _by_plain_name(warehouse, mentioned_in(query, specs)), query)
 
 
 def check_warehouse(
     warehouse: Warehouse, checks: Sequence[QueryCheck], specs: Iterable[TableSpec] = QUERYABLE_TABLES
 ) -> DataFrame:
     """Run one-value SQL checks, which see the tables as :func:`query_warehouse` does."""
-    return run_query_checks(warehouse.spark, _by_plain_name(warehouse, specs), checks)
+    needed = mentioned_in(" ".join(check.query for check in checks), specs)
+    return run_query_checks(warehouse.spark, _by_plain_name(warehouse, needed), checks)
+
+
+def mentioned_in(query: str, specs: Iterable[TableSpec]) -> list[TableSpec]:
+    """The tables that a query may use. Opening the others would only list their files for nothing."""
+    return [spec for spec in specs if all(part in query.lower() for part in spec.name.split("."))]
 
 
 def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_TABLES) -> list[str]:
@@ -45,10 +51,7 @@ def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_T
 
 
 def _by_plain_name(warehouse: Warehouse, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
-    tables = {name.replace(".", "_"): rows for name, rows in warehouse.read_all(specs).items()}
-    if not tables:
-        raise FileNotFoundError(f"no tables are stored under {warehouse.root}")
-    return tables
+    return {name.replace(".", "_"): rows for name, rows in warehouse.read_all(specs).items()}
 
 
 def _text(value: str) -> str:

@@ -41,10 +41,10 @@ def backfill_steps(
 
     A step is recorded after its write, and the write can be repeated, so a stop anywhere costs at
     most that one step. To fill the same window afresh, use another name. With ``blocking``, a failed
-    check raises :class:`ChecksFailed`.
+    check raises :class:`ChecksFailed`, and the next call does that month again from the raw rows.
     """
     progress = warehouse[BACKFILL_PROGRESS]
-    recorded = progress.read([name]).where(F.col("window_end") > instant(window.start)).distinct().collect()
+    recorded = progress.read([name]).collect()
     finished = {Step(RunWindow(row.window_start, row.window_end), row.step) for row in recorded}
     for month in window.split_by_month():
         for step in (Step(month, STAGING_STEP), Step(month, REPORTS_STEP)):
@@ -53,6 +53,7 @@ def backfill_steps(
             if step.name == STAGING_STEP:
                 write_staging(warehouse, raw, lookups, month)
             elif not (result := publish_reports(warehouse, month, blocking=blocking)).ok and blocking:
+                progress.rewrite(progress.read([name]).where(F.col("window_start") != instant(month.start)), [name])
                 raise ChecksFailed(result)
             record = (name, month.start, month.end, step.name)
             progress.append(small_frame(warehouse.spark, [record], BACKFILL_PROGRESS.schema))

@@ -17,7 +17,7 @@ from farelane.session import small_frame
 
 MANIFEST = schema(file_name=TEXT, taxi_type=TEXT, file_month=DAY)
 
-_FILE_NAME = r"([^/]+)_tripdata_(\d{4}-\d\d)\.parquet"
+_FILE_NAME = r"([^/]+)_tripdata_([1-9]\d{3}-(?:0[1-9]|1[0-2]))\.parquet"
 
 
 @dataclass(frozen=True, order=True)

@@ -100,12 +100,17 @@ class MonthlyFiles:
         self.skipped[file.name] = reason
 
     def _read_layout(self, file: MonthlyFile) -> StructType | None:
+        reader = self.spark.read.option("ignoreCorruptFiles", True)
         try:
-            return self.spark.read.option("ignoreCorruptFiles", True).parquet(self._path(file)).schema
+            return reader.parquet(self._path(file)).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return None
-            raise
+            if "TIMESTAMP(NANOS" not in str(error):
+                raise
+        # Spark reads nanosecond timestamps only as integers, and only if the whole session asks for that.
+        self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+        return reader.parquet(self._path(file)).schema
 
     def _decodes(self, file: MonthlyFile) -> bool:
         rows = self.spark.read.schema(self.layouts[file]).parquet(self._path(file))

@@ -27,5 +27,8 @@ def read_seed(spark: SparkSession, location: str, schema: StructType) -> DataFra
         landed = f"{new_folder(spark, 'seed')}/seed.csv"
         copy_file(location, landed, FETCH_TIMEOUT)
         location = landed
+    header = spark.read.options(**CSV_DIALECT).csv(location).columns
+    if header != schema.names:
+        raise ValueError(f"{location} has the header {header} instead of {schema.names}")
     reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST", enforceSchema=False, nullValue="\0")
     return reader.schema(schema).csv(location)

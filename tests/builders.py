@@ -1,9 +1,17 @@
 """Small made-up rows for tests."""
 
-from collections.abc import Iterable
+import csv
+import json
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
+from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from farelane import schemas
 from farelane.periods import Moment, RunWindow, as_utc
@@ -14,6 +22,28 @@ JANUARY = RunWindow.of("2022-01-01", "2022-02-01")
 FIRST_QUARTER = RunWindow.of("2022-01-01", "2022-04-01")
 NAN = float("nan")
 
+PAYMENTS = [(1, "card"), (2, "cash"), (4, "dispute"), (5, "unknown")]
+RATE_CODES = [(1, "meter"), (2, "flat"), (99, "unknown")]
+ZONES = [
+    (1, "North", "Harbour", "Core"),
+    (2, "North", "Market", "Core"),
+    (3, "South", "Runway", "Airfield"),
+    (4, "Unknown", "Nowhere", "N/A"),
+    (5, "N/A", "Beyond", "N/A"),
+]
+
+
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+def stop(*_arguments, **_options) -> None:
+    raise Stopped
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], /, **columns: DataType) -> DataFrame:
+    return small_frame(spark, rows, schemas.schema(**columns))
+
 
 def at(moment: Moment, **later: float) -> datetime:
     return as_utc(moment) + timedelta(**later)
@@ -44,24 +74,55 @@ def trip(pickup: Moment | None = "2022-01-10 08:00", seconds: float | None = 600
     return row | {"extracted_at": at(row["extracted_at"])}
 
 
+def contested_trips(random: Random, count: int) -> list[dict]:
+    """Records of a few trips around midnight, with so few possible values that ties and nulls abound."""
+    choices = {
+        "pickup": ["2022-01-10 23:50", "2022-01-11 00:00", "2022-01-11 00:20", "2022-01-13 09:00", None],
+        "seconds": [0, 600, 600, -5],
+        "pu_location_id": [1, 3, None],
+        "fare_amount": [10.0, 10.0, 10.0, -10.0, 0.0, -0.0, NAN],
+        "taxi_type": ["yellow", "green"],
+        "passenger_count": [1, 2, None],
+        "payment_type": [1, 2, 7, None],
+        "tip_amount": [0.0, 2.5, -1.0, None, NAN],
+        "vendor_id": [11, 12, None],
+        "extracted_at": ["2022-02-01", "2022-02-02", "2022-02-03"],
+    }
+    return [trip(**{name: random.choice(options) for name, options in choices.items()}) for _ in range(count)]
+
+
 def raw_frame(spark: SparkSession, trips: Iterable[dict]) -> DataFrame:
     return small_frame(spark, [[row[name] for name in schemas.RAW_TRIP.names] for row in trips], schemas.RAW_TRIP)
 
 
 def small_lookups(spark: SparkSession) -> Lookups:
-    zones = [
-        (1, "North", "Harbour", "Core"),
-        (2, "North", "Market", "Core"),
-        (3, "South", "Runway", "Airfield"),
-        (4, "Unknown", "Nowhere", "N/A"),
-        (5, "N/A", "Beyond", "N/A"),
-    ]
     return Lookups(
-        small_frame(spark, [(1, "card"), (2, "cash"), (4, "dispute"), (5, "unknown")], schemas.PAYMENT_LOOKUP),
-        small_frame(spark, [(1, "meter"), (2, "flat"), (99, "unknown")], schemas.RATE_CODE_LOOKUP),
-        small_frame(spark, zones, schemas.ZONE_LOOKUP),
+        small_frame(spark, PAYMENTS, schemas.PAYMENT_LOOKUP),
+        small_frame(spark, RATE_CODES, schemas.RATE_CODE_LOOKUP),
+        small_frame(spark, ZONES, schemas.ZONE_LOOKUP),
     )
 
 
 def staged_frame(spark: SparkSession, trips: Iterable[dict], window: RunWindow = FIRST_QUARTER) -> DataFrame:
     return stage(raw_frame(spark, trips), small_lookups(spark), window)
+
+
+def write_trips(path: Path, trips: list[dict]) -> None:
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(trips, to_arrow_schema(schemas.RAW_TRIP)), path)
+
+
+def write_seeds(folder: Path, zones: list[tuple] = ZONES) -> str:
+    tables = {
+        "payment": [schemas.PAYMENT_LOOKUP.names, *PAYMENTS],
+        "rate_code": [schemas.RATE_CODE_LOOKUP.names, *RATE_CODES],
+        "zone": [schemas.ZONE_LOOKUP.names, *zones],
+    }
+    for name, lines in tables.items():
+        with open(folder / f"{name}_lookup.csv", "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows(lines)
+    return str(folder)
+
+
+def profile_line(fetch_id: int, fetched_at: str = "2023-03-20T00:00:00", **profile) -> str:
+    return json.dumps({"fetch_id": fetch_id, "fetched_at": fetched_at, "payload": json.dumps(profile)}) + "\n"

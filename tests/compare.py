@@ -20,7 +20,9 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert actual.dtypes == expected.dtypes
-    assert Counter(actual.collect()) == Counter(expected.collect())
+    wanted = Counter(expected.collect())
+    assert wanted, "comparing empty results proves nothing"
+    assert Counter(actual.collect()) == wanted
 
 
 def data_files(folder: str | Path) -> set[Path]:
