@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(links.where(node != parent), "links")
     while True:
         # Large star: every link skips to its parent's smallest neighbour.
-        grandparents = links.groupBy(node.alias("parent")).agg(F.min("parent").alias("lowest"))
+        # Rebalancing detaches the join from the aggregation, which lets Spark split a parent with many links.
+        grandparents = links.groupBy(node.alias("parent")).agg(F.min("parent").alias("lowest")).hint("rebalance")
         raised = links.join(grandparents, "parent", "left").select(
             "node", F.coalesce(lowest, parent).alias("parent"), lowest.isNotNull().alias("moved")
         )

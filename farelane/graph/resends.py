@@ -44,7 +44,9 @@ def resend_clusters(staged: DataFrame, tolerance: timedelta = CLOCK_TOLERANCE) -
     )
     times = F.struct("pickup_datetime", "dropoff_datetime")
     clusters = members.groupBy("cluster").agg(F.min(times).alias("first"), F.count("*").alias("cluster_size"))
-    return members.join(clusters.where(F.col("cluster_size") > 1), "cluster").select(
+    # Spark splits a giant cluster's side of a join only if the other side is a table, not a running aggregation.
+    several = materialize(clusters.where(F.col("cluster_size") > 1), "resend-clusters")
+    return members.join(several, "cluster").select(
         *TRIP_KEY,
         F.col("first.pickup_datetime").alias("first_pickup"),
         F.col("first.dropoff_datetime").alias("first_dropoff"),

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.amounts import log_range
 from farelane.operators.combine import join_null_safe
 from farelane.schemas import ROUTE, TRIP_KEY
 from farelane.session import materialize
@@ -14,6 +15,8 @@ from farelane.session import materialize
 MEASURES = ("fare_amount", "trip_distance", "trip_duration_minutes")
 BOROUGHS = ("pickup_borough", "dropoff_borough")
 
+# Medians are taken to within about 3%.
+RANGES_PER_E_FOLD = 16
 # Routes with fewer trips are compared with their pair of boroughs.
 FEWEST_PEERS = 8
 # Trips further from their peers than this, as a natural logarithm, don't shape the idea of normal.
@@ -44,10 +47,13 @@ def score_trips(staged: DataFrame) -> DataFrame:
 
 
 def _route_norms(trips: DataFrame) -> DataFrame:
-    medians = F.array(*(F.log1p(F.percentile_approx(name, 0.5, 200)) for name in MEASURES))
-    routes = trips.groupBy(*ROUTE, *BOROUGHS).agg(F.count("*").alias("trips"), medians.alias("own"))
-    regions = trips.groupBy(*BOROUGHS).agg(medians.alias("regional"))
-    origins = trips.groupBy("pu_location_id").agg(F.count("*").alias("departures"))
+    """Each route's rarity, and its peers' median log measures. All come from one histogram of the trips."""
+    ranges = [log_range(name, RANGES_PER_E_FOLD).alias(name) for name in MEASURES]
+    histogram = materialize(trips.groupBy(*ROUTE, *BOROUGHS, *ranges).agg(F.count("*").alias("trips")), "histogram")
+    medians = F.array(*(F.percentile(name, 0.5, F.col("trips")) / RANGES_PER_E_FOLD for name in MEASURES))
+    routes = histogram.groupBy(*ROUTE, *BOROUGHS).agg(F.sum("trips").alias("trips"), medians.alias("own"))
+    regions = histogram.groupBy(*BOROUGHS).agg(medians.alias("regional"))
+    origins = histogram.groupBy("pu_location_id").agg(F.sum("trips").alias("departures"))
     has_peers = F.col("trips") >= FEWEST_PEERS
     return join_null_safe(join_null_safe(routes, regions, BOROUGHS), origins, ["pu_location_id"]).select(
         *ROUTE,

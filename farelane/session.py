@@ -30,8 +30,16 @@ SESSION_SETTINGS = {
     # Noting the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# For a session that runs on one Linux machine. Without its native library Hadoop starts a process for every file.
-LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+# The refund stream remembers a month of trips, which on a cluster is too much for the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Without its native library Hadoop starts a process for every local file, which vfork makes cheaper.
+LINUX_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": LINUX_JVM_OPTIONS} if sys.platform == "linux" else {}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -43,9 +51,8 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     builder = SparkSession.builder.appName("farelane")
     if master:
         builder = builder.master(master)
-        if master.startswith("local") and sys.platform == "linux":
-            builder = builder.config("spark.driver.defaultJavaOptions", LOCAL_JVM_OPTIONS)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    tuning = LOCAL_SETTINGS if master and master.startswith("local") else CLUSTER_SETTINGS
+    return builder.config(map={**SESSION_SETTINGS, **tuning, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

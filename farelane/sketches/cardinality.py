@@ -12,6 +12,7 @@ from farelane.operators.ranking import keep_first
 from farelane.plans.reports import pickup_month
 from farelane.schemas import DAY, INTEGER, TRIP_KEY, schema
 from farelane.session import materialize
+from farelane.sketches.merging import partial_sketches
 from farelane.storage.table import Partitioning, Spread, TableSpec
 from farelane.storage.warehouse import Warehouse
 
@@ -32,9 +33,10 @@ def distinct_trips_per_month(raw: DataFrame) -> DataFrame:
 
     A theta sketch keeps the smallest hashes, so neither repeats nor row order change the estimate.
     """
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(key_hash(TRIP_KEY), LOG_SKETCH_SIZE))
-    groups = without_nans(raw).groupBy("taxi_type", pickup_month())
-    return groups.agg(F.count("*").alias("row_count"), estimate.alias("distinct_trips"))
+    sketch = F.theta_sketch_agg(key_hash(TRIP_KEY), LOG_SKETCH_SIZE)
+    groups = partial_sketches(without_nans(raw), ["taxi_type", pickup_month()], rows=F.count("*"), sketch=sketch)
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", LOG_SKETCH_SIZE))
+    return groups.agg(F.sum("rows").alias("row_count"), estimate.alias("distinct_trips"))
 
 
 def store_daily_sketches(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -43,9 +45,10 @@ def store_daily_sketches(warehouse: Warehouse, raw: DataFrame) -> None:
     ``raw`` holds whole extraction days. Other days' sketches stay, and a day that is summarised again
     keeps the sketch that has seen more rows.
     """
-    days = without_nans(raw).groupBy(day_of("extracted_at").alias("extraction_date"))
-    sketch = F.hll_sketch_agg(key_hash(TRIP_KEY), LOG_SKETCH_SIZE)
-    summaries = materialize(days.agg(F.count("*").alias("row_count"), sketch.alias("sketch")), "daily-sketches")
+    day, sketch = day_of("extracted_at").alias("extraction_date"), F.hll_sketch_agg(key_hash(TRIP_KEY), LOG_SKETCH_SIZE)
+    days = partial_sketches(without_nans(raw), [day], rows=F.count("*"), sketch=sketch)
+    merged = days.agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+    summaries = materialize(merged, "daily-sketches")
     fullest = partial(keep_first, keys=["extraction_date"], order=[F.desc("row_count")])
     warehouse[DAILY_SKETCHES].merge(summaries, fullest)
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from farelane.functions.nulls import key_hash, without_nans
 from farelane.session import materialize_measuring
+from farelane.sketches.merging import partial_sketches
 
 # At most one bucket in this many can be heavy.
 BUCKETS_PER_FREQUENT_KEY = 16
 PERCENTILES = (50, 90, 99)
-# A quantile's rank is off by at most one part in this many.
-RANK_ACCURACY = 2000
+# With KLL sketches of this size, a quantile's rank is off by less than 0.15% in 99 cases of 100.
+SKETCH_SIZE = 2000
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.001) -> DataFrame:
@@ -37,15 +38,13 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.001) ->
 
 def approximate_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column, the number of values and an actual value near each of ``PERCENTILES``."""
-    shares = [percent / 100 for percent in PERCENTILES]
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, shares, RANK_ACCURACY).alias("quantiles"),
-        )
-        for name in columns
+    sketches = {name: F.kll_sketch_agg_double(name, SKETCH_SIZE) for name in columns}
+    groups = partial_sketches(rows, keys, **sketches)
+    merged = groups.agg(*(F.kll_merge_agg_double(name).alias(name) for name in columns))
+    size = F.kll_sketch_get_n_double("sketch")
+    quantiles = [
+        F.when(size > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))).alias(f"p{percent}")
+        for percent in PERCENTILES
     ]
-    per_column = rows.groupBy(*keys).agg(F.array(*summaries).alias("summaries")).select(*keys, F.inline("summaries"))
-    quantiles = [F.col("quantiles")[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)]
-    return per_column.select(*keys, "column_name", "value_count", *quantiles)
+    per_column = merged.unpivot(list(keys), list(columns), "column_name", "sketch")
+    return per_column.select(*keys, "column_name", size.alias("value_count"), *quantiles)

@@ -1,22 +1,31 @@
-"""Fetch a run's monthly files to a landing folder, one task per file."""
+"""Fetch a run's monthly files to a landing folder. A file that is a folder of parts is copied by many tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from farelane.periods import RunWindow
 from farelane.schemas import INTEGER, TEXT, schema
 from farelane.session import materialize
 from farelane.sources import transfer
 from farelane.sources.manifest import MANIFEST, source_manifest, wanted_files
-
-FETCH_REPORT = schema(MANIFEST, status=TEXT, row_count=INTEGER)
+from farelane.storage.files import Files
 
 # Seconds without an answer after which a file is given up.
 FETCH_TIMEOUT = 30.0
 
+# A file's status is the first of these that any of its parts has.
+STATUSES = ("missing", "unreachable", "unreadable", "ok", "empty")
+_NOT_COPIED, _READABLE = STATUSES[:2], STATUSES[3:]
+
+_PART = schema(MANIFEST, part=TEXT)
+_PART_FATE = schema(_PART, status=TEXT, row_count=INTEGER)
+
 # The copying code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transfer)
 
@@ -31,22 +40,47 @@ def fetch_files(
     timeout: float = FETCH_TIMEOUT,
     opener: transfer.Opener = transfer.open_source,
 ) -> DataFrame:
-    """Copy the files from ``source``, a folder or web address, and report each one's fate.
+    """Copy the files from ``source``, a folder or web address, and report each one's ``status`` and ``row_count``.
 
-    The status is ``missing``, ``unreachable``, ``unreadable``, ``empty`` or ``ok``; none stops the
-    other files. The report is stored before it is returned, so using it copies nothing again.
-    ``opener`` replaces the way a source is opened, for example to add authentication.
+    No file's fate stops the others. What has already landed in readable form is not copied again, so
+    a rerun resumes, and republished files need a new landing folder. ``opener`` replaces the way a
+    source is opened, for example to add authentication.
     """
     source, landing = source.rstrip("/"), landing.rstrip("/")
-    land = transfer.land_parquet
+    storage, files = Files(spark, landing), wanted_files(taxi_types, window)
+    landed = set(storage.names(landing))
+    # Parts gather here, so that a folder gets its final name only when it is complete.
+    gathering = f"{landing}/_incomplete"
+
+    def list_parts(file: dict) -> list[tuple]:
+        return [(part,) for part in transfer.parts_of(f"{source}/{file['file_name']}", timeout)]
+
+    def copy(file: dict) -> list[tuple]:
+        path = file["file_name"] + file["part"]
+        folder = gathering if file["part"] and file["file_name"] not in landed else landing
+        return [transfer.land_parquet(f"{source}/{path}", f"{folder}/{path}", timeout, opener)]
+
+    parts = _extend(source_manifest(spark, files), list_parts, _PART).repartition(spark.sparkContext.defaultParallelism)
+    report = materialize(_per_file(_extend(parts, copy, _PART_FATE)), "fetch-report")
+    complete = {row.file_name for row in report.collect() if row.status not in _NOT_COPIED}
+    for name in complete.intersection(storage.names(gathering)) - landed:
+        storage.rename(f"{gathering}/{name}", f"{landing}/{name}")
+    return report
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _extend(rows: DataFrame, work: Callable[[dict], list[tuple]], result: StructType) -> DataFrame:
+    """Run ``work`` on each row inside tasks. Every tuple that it returns becomes that row with further columns."""
+    layout = to_arrow_schema(result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch["file_name"].to_pylist()
-            fates = [land(f"{source}/{name}", f"{landing}/{name}", timeout, opener) for name in names]
-            batch = batch.append_column("status", pa.array([status for status, _ in fates], pa.string()))
-            yield batch.append_column("row_count", pa.array([rows for _, rows in fates], pa.int64()))
-
-    files = wanted_files(taxi_types, window)
-    manifest = source_manifest(spark, files).repartition(max(len(files), 1))
-    return materialize(manifest.mapInArrow(fetch, FETCH_REPORT), "fetch-report")
+            extended = [(*row.values(), *more) for row in batch.to_pylist() for more in work(row)]
+            yield pa.RecordBatch.from_pylist([dict(zip(layout.names, row)) for row in extended], layout)
+
+    return rows.mapInArrow(run, result)
+
+
+def _per_file(parts: DataFrame) -> DataFrame:
+    status = F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status")))
+    row_count = F.when(status.isin(*_READABLE), F.sum("row_count"))
+    return parts.groupBy(*MANIFEST.names).agg(status.alias("status"), row_count.alias("row_count"))

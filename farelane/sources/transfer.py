@@ -7,7 +7,7 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 from http import HTTPStatus
-from typing import BinaryIO
+from typing import BinaryIO, TypeVar
 
 import pyarrow as pa
 import pyarrow.fs
@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 
 CHUNK_BYTES = 1 << 18
 
+Answer = TypeVar("Answer")
 Opener = Callable[[str, float], BinaryIO]
 
 
@@ -32,6 +33,8 @@ def is_web_address(location: str) -> bool:
 
 def locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The Arrow file system and path for a location written the way Spark accepts it."""
+    if location.startswith("file:"):
+        location = "/" + location.removeprefix("file:").lstrip("/")
     return pyarrow.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
@@ -50,8 +53,32 @@ def open_source(location: str, timeout: float) -> BinaryIO:
     return response
 
 
+def parts_of(source: str, timeout: float) -> list[str]:
+    """What to append to ``source`` to name each of its parts: ``/<name>`` in a folder, nothing for a plain file.
+
+    A source that doesn't answer counts as plain, and copying it then settles its status.
+    """
+
+    def children() -> Iterator[str]:
+        system, path = locate(source)
+        if system.get_file_info(path).type == pyarrow.fs.FileType.Directory:
+            yield from (child.base_name for child in system.get_file_info(pyarrow.fs.FileSelector(path)))
+
+    try:
+        names = [] if is_web_address(source) else sorted(_patiently(children(), source, timeout))
+    except NoAnswer:
+        names = []
+    return [f"/{name}" for name in names if not name.startswith((".", "_"))] or [""]
+
+
 def copy_file(source: str, target: str, timeout: float, opener: Opener = open_source) -> None:
     """Copy under a hidden name and then rename, so that ``target`` never holds half a file."""
+
+    def chunks() -> Iterator[bytes]:
+        with opener(source, timeout) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                yield chunk
+
     system, path = locate(target)
     folder, name = path.rsplit("/", 1)
     system.create_dir(folder)
@@ -59,7 +86,7 @@ def copy_file(source: str, target: str, timeout: float, opener: Opener = open_so
     output = system.open_output_stream(draft, compression=None)
     try:
         with output:
-            for chunk in _read_chunks(source, timeout, opener):
+            for chunk in _patiently(chunks(), source, timeout):
                 output.write(chunk)
     except BaseException:
         system.delete_file(draft)
@@ -68,45 +95,55 @@ def copy_file(source: str, target: str, timeout: float, opener: Opener = open_so
 
 
 def land_parquet(source: str, target: str, timeout: float, opener: Opener) -> tuple[str, int | None]:
-    """Copy a Parquet file, and return its status and row count as the landed copy shows them."""
-    try:
-        copy_file(source, target, timeout, opener)
-    except NotServed:
-        return "missing", None
-    except NoAnswer:
-        return "unreachable", None
-    system, path = locate(target)
-    with system.open_input_file(path) as landed:
+    """Copy a Parquet file unless a readable copy is there, and return the landed copy's status and row count."""
+    rows = _count_rows(target)
+    if rows is None:
         try:
-            rows = pq.read_metadata(landed).num_rows
-        except (pa.ArrowInvalid, OSError):
-            return "unreadable", None
+            copy_file(source, target, timeout, opener)
+        except NotServed:
+            return "missing", None
+        except NoAnswer:
+            return "unreachable", None
+        rows = _count_rows(target)
+    if rows is None:
+        return "unreadable", None
     return "ok" if rows else "empty", rows
 
 
-def _read_chunks(source: str, timeout: float, opener: Opener) -> Iterator[bytes]:
-    """Read in a thread of its own, because file systems have no timeout for a call that hangs."""
-    chunks: queue.Queue[bytes | Exception] = queue.Queue(maxsize=2)
+def _count_rows(location: str) -> int | None:
+    """The rows that a Parquet footer states, or None if there is no such file or footer."""
+    system, path = locate(location)
+    if not system.get_file_info(path).is_file:
+        return None
+    with system.open_input_file(path) as file:
+        try:
+            return pq.read_metadata(file).num_rows
+        except (pa.ArrowInvalid, OSError):
+            return None
+
+
+def _patiently(answers: Iterator[Answer], source: str, timeout: float) -> Iterator[Answer]:
+    """Wait for each answer in a thread of its own, because file systems have no timeout for a call that hangs."""
+    passed: queue.Queue[Answer | Exception | None] = queue.Queue(maxsize=2)
 
     def pump() -> None:
         try:
-            with opener(source, timeout) as stream:
-                while chunk := stream.read(CHUNK_BYTES):
-                    chunks.put(chunk)
-            chunks.put(b"")
+            for answer in answers:
+                passed.put(answer)
+            passed.put(None)
         except Exception as error:
-            chunks.put(error)
+            passed.put(error)
 
     threading.Thread(target=pump, daemon=True).start()
     while True:
         try:
-            chunk = chunks.get(timeout=timeout)
+            answer = passed.get(timeout=timeout)
         except queue.Empty:
             raise NoAnswer(source) from None
-        if isinstance(chunk, NotServed):
-            raise chunk
-        if isinstance(chunk, Exception):
-            raise NoAnswer(source) from chunk
-        if not chunk:
+        if answer is None:
             return
-        yield chunk
+        if isinstance(answer, NotServed):
+            raise answer
+        if isinstance(answer, Exception):
+            raise NoAnswer(source) from answer
+        yield answer

@@ -15,7 +15,7 @@ from farelane.schemas import DAY, FLAG, INTEGER, REAL, TEXT, TIME, TRIP_KEY, sch
 from farelane.session import materialized_briefly
 from farelane.storage.table import Partitioning, Spread, TableSpec
 from farelane.storage.warehouse import BY_PICKUP_MONTH, Warehouse
-from farelane.streaming.common import append_to, start
+from farelane.streaming.common import append_to, start, without_repeats
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ def start_refund_alerts(
         extracted = F.timestamp_micros(epoch_micros("extracted_at")).alias(f"{name}_at")
         unsigned = raw.where(belongs).withColumn("fare_amount", F.abs(fare))
         rows = unsigned.select(F.struct(*TRIP_KEY).alias(name), extracted)
-        return rows.withWatermark(f"{name}_at", f"{disorder.total_seconds():.0f} seconds").dropDuplicates()
+        return without_repeats(rows.withWatermark(f"{name}_at", f"{disorder.total_seconds():.0f} seconds"))
 
     charges = side("charge", window.contains("pickup_datetime") & is_valid() & (fare > 0))
     refunds = side("refund", fare < 0)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,15 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, available_no
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats from a stream that has a watermark, first among each input task's rows and then overall.
+
+    Unlike an aggregation, streaming deduplication combines nothing before its shuffle. On its own it
+    would send all copies of a hot row to one task.
+    """
+    return rows.withColumn("_task", F.spark_partition_id()).dropDuplicates().drop("_task").dropDuplicates()
+
+
 def append_to(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
     """Spark's file sink, whose commit log makes each batch appear once. It must be the table's only writer."""
     partitioning = spec.partitioning

@@ -47,6 +47,28 @@ def test_each_wanted_file_gets_a_fate(spark, tmp_path):
     assert landed == {path.name: path.read_bytes() for path in (whole, empty, cut)}
 
 
+def test_a_folder_of_parts_lands_only_when_complete_and_a_rerun_resumes(spark, tmp_path):
+    name, landing = "green_tripdata_2022-01.parquet", tmp_path / "landing"
+    (tmp_path / name).mkdir()
+    for part, vendors in {"first": [1, 2], "second": [3], "third": []}.items():
+        pq.write_table(pa.table({"VendorID": pa.array(vendors, "int64")}), tmp_path / name / part)
+
+    def fetch_without(silent: str) -> list:
+        def opener(location, timeout):
+            if location.endswith(silent):
+                raise TimeoutError(location)
+            return open_source(location, timeout)
+
+        window = RunWindow.of_day("2022-01-15")
+        report = fetch_files(spark, str(tmp_path), str(landing), ["green"], window, opener=opener)
+        return values(report, "status", "row_count")
+
+    assert fetch_without("second") == [("unreachable", None)]
+    assert not (landing / name).exists()
+    assert fetch_without("first") == fetch_without("second") == [("ok", 3)]
+    assert values(spark.read.parquet(str(landing / name))) == [1, 2, 3]
+
+
 def test_a_reversed_window_fetches_nothing(spark, tmp_path):
     window = RunWindow.of("2022-03-01", "2022-01-01")
     assert fetch_files(spark, str(tmp_path), str(tmp_path / "landing"), ["green"], window).isEmpty()

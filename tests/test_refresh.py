@@ -12,7 +12,7 @@ from farelane.plans.staging import stage
 from farelane.quality.reconcile import run_summary
 from farelane.quality.suite import ChecksFailed, recorded_results, verify_tables
 from farelane.storage.table import Table
-from farelane.storage.warehouse import RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, TRIPS_REPORT, ZONE_LOOKUP, Warehouse
+from farelane.storage.warehouse import REPORT_TABLES, STAGED_TRIPS, TRIPS_REPORT, ZONE_LOOKUP, Warehouse
 from tests.builders import FIRST_QUARTER, JANUARY, ZONES, Stopped, raw_frame, stop, trip, write_seeds, write_trips
 from tests.compare import assert_same_rows, data_files, values
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelane.plans.expected_sql import KEY, PICKUP_MONTH, STAGED_TRIPS, with_known_boroughs
 from farelane.schemas import TRIP_KEY
 from farelane.sketches import cardinality, queries
-from farelane.sketches.frequency import frequent_keys
+from farelane.sketches.frequency import approximate_quantiles, frequent_keys
 from farelane.sketches.membership import KeyFilter
 from farelane.sketches.sampling import stratified_sample
 from tests.builders import NAN, raw_frame, trip
@@ -89,6 +89,15 @@ def test_quantiles_lie_near_their_rank(spark, data_dir):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
+def test_quantiles_of_a_large_group_and_of_one_without_values(spark):
+    rows = spark.range(1, 1_000_001, numPartitions=16).select(
+        F.lit("all").alias("key"), F.col("id").cast("double").alias("rank"), F.lit(None).cast("double").alias("none")
+    )
+    nothing, ranks = (row[2:] for row in values(approximate_quantiles(rows, ["key"], ["rank", "none"])))
+    assert nothing == (0, None, None, None)
+    assert ranks == pytest.approx((1_000_000, 500_000, 900_000, 990_000), abs=5_000)
+
+
 def test_hot_keys_are_exactly_the_frequent_ones(spark, data_dir):
     counts = Counter(duck(data_dir).sql(f"SELECT {KEY} FROM raw_trips").fetchall())
     hot = {key: count for key, count in counts.items() if count > counts.total() / 1000}
