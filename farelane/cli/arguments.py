@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.ingest, ("--warehouse", "--trips", *WINDOW), ("--taxi-types", "--append"))
     add(commands.seed, ("--warehouse", "--seeds"))
     add(commands.refresh, ("--warehouse", "--end"), rebuilding)
+    add(commands.report, ("--warehouse", "--end"), rebuilding)
     add(commands.refresh_stale, ("--warehouse", *WINDOW, "--since"), ("--no-block", *RESULT))
     add(commands.backfill, ("--warehouse", "--name", "--end"), ("--start", "--no-block"))
     add(commands.compact, ("--warehouse",), ("--months",))

@@ -13,7 +13,7 @@ from farelane.plans.adhoc import check_warehouse, mentioned_in, publish_views, q
 from farelane.plans.ingest import ingest_trips, load_lookups, stored_lookups, stored_raw_trips
 from farelane.plans.maintenance import compact_raw_table, refresh_stale_days, relabel_zones
 from farelane.plans.players import refresh_player_tables
-from farelane.plans.refresh import refresh_from_raw, refresh_trip_tables, run_window
+from farelane.plans.refresh import publish_reports, refresh_from_raw, refresh_trip_tables, run_window
 from farelane.plans.staging import Lookups
 from farelane.quality.custom import QueryCheck
 from farelane.quality.declared import DECLARED_CHECKS
@@ -24,7 +24,7 @@ from farelane.schemas import ZONE_LOOKUP
 from farelane.settings import START_DATE
 from farelane.sources.fetch import fetch_files
 from farelane.sources.seeds import read_seed
-from farelane.storage.warehouse import RAW_TRIPS, STAGED_TRIPS, Warehouse
+from farelane.storage.warehouse import RAW_TRIPS, Warehouse
 from farelane.streaming.alerts import start_quality_monitor, start_refund_alerts
 from farelane.streaming.common import profile_record_stream, raw_trip_stream
 from farelane.streaming.demand import start_borough_demand, start_busy_periods
@@ -48,7 +48,7 @@ def run(spark: SparkSession, options: Namespace) -> bool:
         append_raw=options.append,
         blocking=options.blocking,
     )
-    return _report(result)
+    return _tell(result)
 
 
 def fetch(spark: SparkSession, options: Namespace) -> bool:
@@ -70,14 +70,21 @@ def ingest(spark: SparkSession, options: Namespace) -> bool:
 
 def seed(spark: SparkSession, options: Namespace) -> bool:
     """Load and check the three lookups."""
-    return _report(load_lookups(Warehouse(spark, options.warehouse), options.seeds))
+    return _tell(load_lookups(Warehouse(spark, options.warehouse), options.seeds))
 
 
 def refresh(spark: SparkSession, options: Namespace) -> bool:
     """Replace a window in staging and the reports, from the stored raw table and lookups."""
     window = run_window(options.start, options.end, options.full_refresh)
     inputs = _stored_inputs(spark, options, window)
-    return _report(refresh_from_raw(*inputs, window, full_refresh=options.full_refresh, blocking=options.blocking))
+    return _tell(refresh_from_raw(*inputs, window, full_refresh=options.full_refresh, blocking=options.blocking))
+
+
+def report(spark: SparkSession, options: Namespace) -> bool:
+    """Replace a window's days in the reports, from stored staging."""
+    warehouse = Warehouse(spark, options.warehouse)
+    window = run_window(options.start, options.end, options.full_refresh)
+    return _tell(publish_reports(warehouse, window, full_refresh=options.full_refresh, blocking=options.blocking))
 
 
 def refresh_stale(spark: SparkSession, options: Namespace) -> bool:
@@ -86,7 +93,7 @@ def refresh_stale(spark: SparkSession, options: Namespace) -> bool:
     inputs = _stored_inputs(spark, options, window)
     stale = refresh_stale_days(*inputs, window, options.since, blocking=options.blocking)
     _deliver(stale.days.orderBy("trip_date"), options)
-    return _report(stale.result)
+    return _tell(stale.result)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> bool:
@@ -95,7 +102,7 @@ def backfill(spark: SparkSession, options: Namespace) -> bool:
     try:
         backfills.backfill(*_stored_inputs(spark, options, window), window, options.name, blocking=options.blocking)
     except ChecksFailed as failure:
-        return _report(failure.result)
+        return _tell(failure.result)
     return True
 
 
@@ -110,29 +117,29 @@ def relabel(spark: SparkSession, options: Namespace) -> bool:
     """Apply a revised zone lookup to staging and the borough report."""
     zones = read_seed(spark, options.zones, ZONE_LOOKUP)
     try:
-        return _report(relabel_zones(Warehouse(spark, options.warehouse), zones))
+        return _tell(relabel_zones(Warehouse(spark, options.warehouse), zones))
     except ChecksFailed as failure:
-        return _report(failure.result)
+        return _tell(failure.result)
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> bool:
     """Set aside the raw rows that staging drops and the staged trips that fail checks, and publish the rest."""
     warehouse, window = Warehouse(spark, options.warehouse), RunWindow.of(options.start, options.end)
     quarantine_rejected_rows(warehouse, warehouse.existing(RAW_TRIPS).read(), window)
-    publish_passing_trips(warehouse, warehouse.existing(STAGED_TRIPS).read(window.days), window)
+    publish_passing_trips(warehouse, window)
     return True
 
 
 def players(spark: SparkSession, options: Namespace) -> bool:
     """Load landed player profiles, then rebuild and check the counts per name."""
-    return _report(refresh_player_tables(Warehouse(spark, options.warehouse), options.profiles))
+    return _tell(refresh_player_tables(Warehouse(spark, options.warehouse), options.profiles))
 
 
 def check(spark: SparkSession, options: Namespace) -> bool:
     """Run the declared checks, and any of your own, on the stored tables without rebuilding them."""
     warehouse = Warehouse(spark, options.warehouse)
     specs = [spec for spec in DECLARED_CHECKS if spec.name in options.tables] if options.tables else None
-    passed = _report(verify_tables(warehouse, specs))
+    passed = _tell(verify_tables(warehouse, specs))
     if options.expect:
         own = [QueryCheck(name, text, int(expected)) for name, expected, text in options.expect]
         publish_views(warehouse, mentioned_in(" ".join(each.query for each in own), TABLES))
@@ -197,7 +204,7 @@ def _start_stream(warehouse: Warehouse, job: str, landing: str, window: RunWindo
     raise ValueError(f"there is no streaming job {job!r}")
 
 
-def _report(result: RunResult) -> bool:
+def _tell(result: RunResult) -> bool:
     for outcome in result.outcomes:
         print(f"{outcome.spec.name}: {outcome.status} ({len(outcome.checks)} checks)")
         for failure in outcome.failures:

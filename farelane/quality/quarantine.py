@@ -1,7 +1,8 @@
 """Keep the rows that would otherwise vanish or block a run, each with the reason."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,15 @@ from farelane.quality.checks import RowCheck, run_checks
 from farelane.quality.declared import DECLARED_CHECKS
 from farelane.quality.suite import ChecksFailed, RunResult, TableOutcome
 from farelane.schemas import RAW_TRIP, STAGED_TRIP, TEXT, schema
-from farelane.session import run_together
-from farelane.storage.table import TableSpec
-from farelane.storage.warehouse import STAGED_TRIPS, Warehouse
+from farelane.session import run_each
+from farelane.storage.table import Spread, TableSpec
+from farelane.storage.warehouse import BY_PICKUP_DAY, STAGED_TRIPS, Warehouse
 
 REJECTED_TRIPS = TableSpec("quarantine.rejected_trips", schema(RAW_TRIP, reason=TEXT))
-FAILED_TRIPS = replace(STAGED_TRIPS, name="quarantine.failed_trips", schema=schema(STAGED_TRIP, failed_checks=TEXT))
-PUBLISHED_TRIPS = replace(STAGED_TRIPS, name="staging.published_trips")
+FAILED_TRIPS = TableSpec(
+    "quarantine.failed_trips", schema(STAGED_TRIP, failed_checks=TEXT), BY_PICKUP_DAY, Spread.BY_SIZE
+)
+PUBLISHED_TRIPS = TableSpec("staging.published_trips", STAGED_TRIP, BY_PICKUP_DAY, Spread.AS_READ)
 
 STAGING_ROW_CHECKS = tuple(check for check in DECLARED_CHECKS[STAGED_TRIPS] if isinstance(check, RowCheck))
 
@@ -45,18 +48,21 @@ def failed_checks(checks: Sequence[RowCheck] = STAGING_ROW_CHECKS) -> Column:
     return F.concat_ws(",", *(F.when(check.offends(), check.label) for check in ordered))
 
 
-def publish_passing_trips(warehouse: Warehouse, staged: DataFrame, period: Period) -> None:
-    """Split the period's staged trips between ``staging.published_trips`` and ``quarantine.failed_trips``.
+def fails_any(checks: Sequence[RowCheck] = STAGING_ROW_CHECKS) -> Column:
+    return F.coalesce(reduce(or_, (check.offends() for check in checks)), F.lit(False))
+
+
+def publish_passing_trips(warehouse: Warehouse, period: Period) -> None:
+    """Split the period's stored staged trips between ``staging.published_trips`` and ``quarantine.failed_trips``.
 
     The published table is then checked as stored, and :class:`ChecksFailed` is raised if a row offends.
     """
-    judged = staged.withColumn("failed_checks", failed_checks())
-    passes = F.col("failed_checks") == ""
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[PUBLISHED_TRIPS].replace_period(judged.where(passes), period),
-        lambda: warehouse[FAILED_TRIPS].replace_period(judged.where(~passes), period),
-    )
+    staged = warehouse.existing(STAGED_TRIPS).read(period.days)
+    halves = {
+        PUBLISHED_TRIPS: staged.where(~fails_any()),
+        FAILED_TRIPS: staged.where(fails_any()).withColumn("failed_checks", failed_checks()),
+    }
+    run_each(warehouse.spark, lambda spec: warehouse[spec].replace_period(halves[spec], period), halves)
     results = run_checks(warehouse[PUBLISHED_TRIPS].read(), PUBLISHED_TRIPS.name, STAGING_ROW_CHECKS).collect()
     confirmation = RunResult([TableOutcome(PUBLISHED_TRIPS, results)])
     if not confirmation.ok:

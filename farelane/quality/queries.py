@@ -128,8 +128,8 @@ def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged trips that pass every row check, and list the others."""
     warehouse = Warehouse.scratch(spark)
-    staged = Dataset(spark, data_dir).stored_staged(*STAGED_TRIPS.schema.names)
-    quarantine.publish_passing_trips(warehouse, staged, REPORTING_WINDOW)
+    import_dataset(warehouse, Dataset(spark, data_dir), [STAGED_TRIPS])
+    quarantine.publish_passing_trips(warehouse, REPORTING_WINDOW)
     failed = warehouse[quarantine.FAILED_TRIPS].read()
     return failed.select(*TRIP_KEY, "taxi_type", "passenger_count", "tolls_amount", "failed_checks")
 

@@ -30,8 +30,10 @@ SESSION_SETTINGS = {
     # Noting the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# The refund stream remembers a month of trips, which on a cluster is too much for the heap.
 CLUSTER_SETTINGS = {
+    # Above 2,000 shuffle partitions Spark records only mean block sizes, which would hide a heavy day.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # The refund stream remembers a month of trips, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -55,6 +57,19 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
     return builder.config(map={**SESSION_SETTINGS, **tuning, **(settings or {})}).getOrCreate()
 
 
+def tune(spark: SparkSession) -> None:
+    """Set two options that matter for speed alone, in a session where nobody has chosen a value for them."""
+    options = {
+        # By default Spark lists every day's folder in a task of its own, which costs more than the listing.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # The JVM never compiles a longer method, and typing all-text files would generate one.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+    }
+    for option, value in options.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, that holds intermediate tables.
 

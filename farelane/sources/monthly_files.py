@@ -25,6 +25,7 @@ from farelane.storage.files import Files
 
 log = logging.getLogger(__name__)
 
+PARQUET_ENDING = b"PAR1"
 SOURCE_PATH = "_metadata.file_path"
 JOB_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -44,7 +45,8 @@ class MonthlyFiles:
         self.spark, self.folder = spark, folder.rstrip("/")
         self.layouts: dict[MonthlyFile, StructType] = {}
         self.skipped: dict[str, str] = {}
-        present = set(filter(None, map(MonthlyFile.parse, Files(spark, folder).names(folder))))
+        self._storage = Files(spark, folder)
+        present = set(filter(None, map(MonthlyFile.parse, self._storage.names(folder))))
         chosen = present if files is None else set(files)
         for file in sorted(chosen - present):
             self._skip(file, "missing")
@@ -100,6 +102,8 @@ class MonthlyFiles:
         self.skipped[file.name] = reason
 
     def _read_layout(self, file: MonthlyFile) -> StructType | None:
+        if self._storage.tail(self._path(file), len(PARQUET_ENDING)) not in (None, PARQUET_ENDING):
+            return None
         reader = self.spark.read.option("ignoreCorruptFiles", True)
         try:
             return reader.parquet(self._path(file)).schema

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,21 +21,24 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def tail(self, path: str, length: int) -> bytes | None:
+        """The last bytes of a file, or None for a folder."""
+        status = self._system.getFileStatus(self._path(path))
+        if status.isDirectory():
+            return None
+        with closing(self._system.open(self._path(path))) as stream:
+            stream.seek(max(status.getLen() - length, 0))
+            return bytes(stream.readAllBytes())
+
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.draft"
-        stream = self._system.create(self._path(draft))
-        try:
+        with closing(self._system.create(self._path(draft))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farelane import schemas
 from farelane.functions.times import month_of
 from farelane.schemas import DAY, TEXT, schema
-from farelane.session import new_folder
+from farelane.session import new_folder, tune
 from farelane.storage.table import Partitioning, Spread, Table, TableSpec
 
 BY_PICKUP_MONTH = Partitioning("pickup_month", DAY, lambda: month_of("pickup_datetime"))
@@ -39,17 +39,13 @@ CHECK_RESULTS = TableSpec(
     Partitioning("table_run", TEXT, lambda: F.concat_ws("@", "table_name", "run")),
 )
 
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class Warehouse:
     """A root folder in which table ``layer.name`` lives at ``<root>/layer/name``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        # By default Spark lists every day's folder in a task of its own, which costs more than the listing.
-        if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
-            spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+        tune(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

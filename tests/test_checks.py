@@ -76,14 +76,15 @@ def test_a_faulty_query_fails_its_own_check_only(spark):
 
 def test_every_staged_trip_is_published_or_quarantined_once(spark, warehouse):
     faulty = trip(seconds=60, taxi_type="Yellow", do_location_id=None, tolls_amount=-1.0)
-    staged = staged_frame(spark, [trip(passenger_count=None), faulty])
-    quarantine.publish_passing_trips(warehouse, staged, JANUARY)
+    warehouse[STAGED_TRIPS].replace(staged_frame(spark, [trip(passenger_count=None), faulty]))
+    quarantine.publish_passing_trips(warehouse, JANUARY)
     assert values(warehouse[quarantine.PUBLISHED_TRIPS].read(), "trip_duration_minutes") == [10.0]
     assert values(warehouse[quarantine.FAILED_TRIPS].read(), "failed_checks") == [
         "do_location_id.not_null,taxi_type.accepted_values,tolls_amount.non_negative"
     ]
 
-    quarantine.publish_passing_trips(warehouse, staged_frame(spark, [trip(), trip(seconds=60)]), JANUARY)
+    warehouse[STAGED_TRIPS].replace(staged_frame(spark, [trip(), trip(seconds=60)]))
+    quarantine.publish_passing_trips(warehouse, JANUARY)
     assert values(warehouse[quarantine.PUBLISHED_TRIPS].read(), "trip_duration_minutes") == [1.0, 10.0]
     assert warehouse[quarantine.FAILED_TRIPS].read().isEmpty()
 
