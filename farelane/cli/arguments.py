@@ -30,7 +30,7 @@ OPTIONS = {
     "--zones": {"type": location, "help": "the revised zone lookup, as CSV"},
     "--profiles": {"type": location, "help": "folder of JSON-lines profile records"},
     "--landing": {"type": location, "help": "folder in which files land"},
-    "--data": {"type": location, "help": "folder of <table>.parquet extracts"},
+    "--data": {"type": location, "help": "a warehouse, or a folder of <table>.parquet extracts"},
     "--start": {"type": as_utc, "help": f"first pickup time; full refreshes and backfills take {START_DATE:%F}"},
     "--end": {"type": as_utc, "help": "pickup time at which the window ends, not included"},
     "--since": {"type": as_utc, "help": "extraction time from which raw rows count as new"},
@@ -40,6 +40,7 @@ OPTIONS = {
     "--append": {"action": "store_true", "help": "add to the raw table instead of replacing it"},
     "--full-refresh": {"action": "store_true", "help": "also discard what is stored outside the window"},
     "--no-block": {"action": "store_false", "dest": "blocking", "help": "carry on after a failed check"},
+    "--check-window-only": {"action": "store_true", "help": "check the rows of the window's days, not whole tables"},
     "--tables": {"nargs": "+", "choices": [spec.name for spec in DECLARED_CHECKS], "metavar": "TABLE"},
     "--expect": {
         "nargs": 3,
@@ -51,6 +52,7 @@ OPTIONS = {
     "--show": {"type": int, "default": 50, "help": "rows to print when there is no --output"},
 }
 WINDOW = ("--start", "--end")
+CHECKING = ("--no-block", "--check-window-only")
 RESULT = ("--output", "--show")
 
 
@@ -67,15 +69,15 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, required=option in needs, **OPTIONS[option])
         return subparser
 
-    rebuilding = ("--start", "--full-refresh", "--no-block")
+    rebuilding = ("--start", "--full-refresh", *CHECKING)
     add(commands.run, ("--warehouse", "--trips", "--end"), ("--seeds", "--taxi-types", "--append", *rebuilding))
     add(commands.fetch, ("--trips", "--landing", *WINDOW), ("--taxi-types", *RESULT))
     add(commands.ingest, ("--warehouse", "--trips", *WINDOW), ("--taxi-types", "--append"))
     add(commands.seed, ("--warehouse", "--seeds"))
     add(commands.refresh, ("--warehouse", "--end"), rebuilding)
     add(commands.report, ("--warehouse", "--end"), rebuilding)
-    add(commands.refresh_stale, ("--warehouse", *WINDOW, "--since"), ("--no-block", *RESULT))
-    add(commands.backfill, ("--warehouse", "--name", "--end"), ("--start", "--no-block"))
+    add(commands.refresh_stale, ("--warehouse", *WINDOW, "--since"), (*CHECKING, *RESULT))
+    add(commands.backfill, ("--warehouse", "--name", "--end"), ("--start", *CHECKING))
     add(commands.compact, ("--warehouse",), ("--months",))
     add(commands.relabel, ("--warehouse", "--zones"))
     add(commands.quarantine, ("--warehouse", *WINDOW))
@@ -86,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add(commands.stream, ("--warehouse", "--landing"), WINDOW)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     stream.add_argument("--once", action="store_true", help="handle what has landed, then end")
-    query = add(commands.query, ("--data",), RESULT)
+    query = add(commands.query, ("--data",), (*WINDOW, *RESULT))
     query.add_argument("query", choices=QUERIES, metavar="NAME", help="one of the names below")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {inspect.getdoc(function)}" for name, function in QUERIES.items())

@@ -2,6 +2,8 @@
 
 from argparse import Namespace
 from datetime import datetime
+from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from farelane.quality.custom import QueryCheck
 from farelane.quality.declared import DECLARED_CHECKS
 from farelane.quality.quarantine import publish_passing_trips, quarantine_rejected_rows
 from farelane.quality.reconcile import row_counts
-from farelane.quality.suite import ChecksFailed, RunResult, describe, verify_tables
+from farelane.quality.suite import CheckPolicy, ChecksFailed, RunResult, describe, verify_tables
 from farelane.schemas import ZONE_LOOKUP
 from farelane.settings import START_DATE
 from farelane.sources.fetch import fetch_files
@@ -46,7 +48,7 @@ def run(spark: SparkSession, options: Namespace) -> bool:
         taxi_types=options.taxi_types,
         full_refresh=options.full_refresh,
         append_raw=options.append,
-        blocking=options.blocking,
+        checks=_policy(options),
     )
     return _tell(result)
 
@@ -77,21 +79,21 @@ def refresh(spark: SparkSession, options: Namespace) -> bool:
     """Replace a window in staging and the reports, from the stored raw table and lookups."""
     window = run_window(options.start, options.end, options.full_refresh)
     inputs = _stored_inputs(spark, options, window)
-    return _tell(refresh_from_raw(*inputs, window, full_refresh=options.full_refresh, blocking=options.blocking))
+    return _tell(refresh_from_raw(*inputs, window, full_refresh=options.full_refresh, checks=_policy(options)))
 
 
 def report(spark: SparkSession, options: Namespace) -> bool:
     """Replace a window's days in the reports, from stored staging."""
     warehouse = Warehouse(spark, options.warehouse)
     window = run_window(options.start, options.end, options.full_refresh)
-    return _tell(publish_reports(warehouse, window, full_refresh=options.full_refresh, blocking=options.blocking))
+    return _tell(publish_reports(warehouse, window, full_refresh=options.full_refresh, checks=_policy(options)))
 
 
 def refresh_stale(spark: SparkSession, options: Namespace) -> bool:
     """Rerun only those days of a window that late or corrected rows have made stale."""
     window = RunWindow.of(options.start, options.end)
     inputs = _stored_inputs(spark, options, window)
-    stale = refresh_stale_days(*inputs, window, options.since, blocking=options.blocking)
+    stale = refresh_stale_days(*inputs, window, options.since, checks=_policy(options))
     _deliver(stale.days.orderBy("trip_date"), options)
     return _tell(stale.result)
 
@@ -100,7 +102,7 @@ def backfill(spark: SparkSession, options: Namespace) -> bool:
     """Fill a long window month by month, or resume doing so."""
     window = RunWindow.of(options.start or START_DATE, options.end)
     try:
-        backfills.backfill(*_stored_inputs(spark, options, window), window, options.name, blocking=options.blocking)
+        backfills.backfill(*_stored_inputs(spark, options, window), window, options.name, checks=_policy(options))
     except ChecksFailed as failure:
         return _tell(failure.result)
     return True
@@ -173,8 +175,17 @@ def stream(spark: SparkSession, options: Namespace) -> bool:
 
 
 def query(spark: SparkSession, options: Namespace) -> bool:
-    """Run a ready-made query on a folder of extracts."""
-    return _deliver(QUERIES[options.query](spark, options.data), options)
+    """Run a ready-made query on a warehouse or on a folder of extracts."""
+    function = QUERIES[options.query]
+    if options.start or options.end:
+        if "window" not in signature(function).parameters:
+            raise ValueError(f"{options.query} reads whole tables and takes no window")
+        function = partial(function, window=RunWindow.of(options.start, options.end))
+    return _deliver(function(spark, options.data), options)
+
+
+def _policy(options: Namespace) -> CheckPolicy:
+    return CheckPolicy(options.blocking, options.check_window_only)
 
 
 def _stored_inputs(spark: SparkSession, options: Namespace, window: RunWindow) -> tuple[Warehouse, DataFrame, Lookups]:

@@ -1,4 +1,4 @@
-"""A folder of ``<table>.parquet`` extracts: the input of the ready-made ``(spark, data_dir)`` queries."""
+"""The input of the ready-made ``(spark, data_dir)`` queries: a folder of extracts, or a warehouse."""
 
 from functools import cached_property
 
@@ -7,13 +7,16 @@ from pyspark.sql.types import StructType
 
 from farelane import schemas
 from farelane.periods import RunWindow
+from farelane.plans.ingest import stored_lookups
+from farelane.plans.reports import REPORT_BUILDERS, REPORT_INPUTS, report_from_raw
 from farelane.plans.staging import Lookups, stage
 from farelane.session import materialize
-from farelane.settings import REPORTING_WINDOW
+from farelane.storage.table import TableSpec
+from farelane.storage.warehouse import PLAYERS, RAW_TRIPS, STAGED_TRIPS, Warehouse
 
 
 class Dataset:
-    """The extracts in ``folder``. Nothing is read until a result is needed."""
+    """A folder of ``<table>.parquet`` extracts, in which trips are staged on the fly."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, str(folder).rstrip("/")
@@ -42,10 +45,58 @@ class Dataset:
             zones=self.table("zone_lookup", schemas.ZONE_LOOKUP),
         )
 
-    def staged(self, *columns: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
-        """The window's staged trips, computed on the fly: the trip key and ``columns``."""
+    def staged(self, window: RunWindow, *columns: str) -> DataFrame:
+        """The trip key and ``columns`` of the window's staged trips."""
         return stage(self.raw_trips, self.lookups, window, [*schemas.TRIP_KEY, *columns])
 
-    def stored_staged(self, *columns: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
-        """Like :meth:`staged`, written out once, for a job that reads the trips several times."""
-        return materialize(self.staged(*columns, window=window), "staged-trips")
+    def stored_staged(self, window: RunWindow, *columns: str) -> DataFrame:
+        """Like :meth:`staged`, but from files, for a job that reads the trips several times."""
+        return materialize(self.staged(window, *columns), "staged-trips")
+
+    def report(self, spec: TableSpec, window: RunWindow) -> DataFrame:
+        return report_from_raw(spec, self.raw_trips, self.lookups, window)
+
+    def staged_and_reports(self, window: RunWindow) -> tuple[DataFrame, dict[TableSpec, DataFrame]]:
+        """The window's staged trips and all three reports, for which the trips are staged only once."""
+        staged = self.stored_staged(window, *REPORT_INPUTS)
+        return staged, {spec: build(staged) for spec, build in REPORT_BUILDERS.items()}
+
+
+class WarehouseDataset(Dataset):
+    """The tables that the jobs have stored. Staged trips are read as they are, without any shuffle."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.warehouse = warehouse
+
+    @cached_property
+    def raw_trips(self) -> DataFrame:
+        return self.warehouse.existing(RAW_TRIPS).read()
+
+    @cached_property
+    def players(self) -> DataFrame:
+        return self.warehouse.existing(PLAYERS).read().select(*schemas.PLAYER.names)
+
+    @cached_property
+    def lookups(self) -> Lookups:
+        return stored_lookups(self.warehouse)
+
+    def staged(self, window: RunWindow, *columns: str) -> DataFrame:
+        days = self.warehouse.existing(STAGED_TRIPS).read(window.days)
+        return days.where(window.contains("pickup_datetime")).select(*dict.fromkeys([*schemas.TRIP_KEY, *columns]))
+
+    stored_staged = staged
+
+    def report(self, spec: TableSpec, window: RunWindow) -> DataFrame:
+        return self.warehouse.existing(spec).read(window.days)
+
+    def staged_and_reports(self, window: RunWindow) -> tuple[DataFrame, dict[TableSpec, DataFrame]]:
+        return self.staged(window), {spec: self.report(spec, window) for spec in REPORT_BUILDERS}
+
+
+def open_dataset(spark: SparkSession, folder: str) -> Dataset:
+    """The folder as a warehouse if it holds stored trips or players, and as extracts otherwise."""
+    warehouse = Warehouse(spark, str(folder))
+    if any(warehouse[spec].exists() for spec in (RAW_TRIPS, STAGED_TRIPS, PLAYERS)):
+        return WarehouseDataset(warehouse)
+    return Dataset(spark, folder)

@@ -1,36 +1,38 @@
-"""The graph analyses, ready to run on a folder of extracts."""
+"""The graph analyses, ready to run on extracts or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import Dataset
+from farelane.dataset import open_dataset
 from farelane.graph import zones
 from farelane.graph.resends import resend_clusters
+from farelane.periods import RunWindow
+from farelane.settings import REPORTING_WINDOW
 
 
-def resent_trip_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_trip_clusters(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Clusters of trips that a meter resent with times shifted by a few seconds."""
-    return resend_clusters(Dataset(spark, data_dir).stored_staged())
+    return resend_clusters(open_dataset(spark, data_dir).stored_staged(window))
 
 
-def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_pagerank(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """How central each zone is in the flow of trips."""
-    data = Dataset(spark, data_dir)
-    return zones.central_zones(data.staged(), data.lookups.zones)
+    data = open_dataset(spark, data_dir)
+    return zones.central_zones(data.staged(window), data.lookups.zones)
 
 
-def zone_reachability_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_reachability_groups(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The groups of zones between which cabs circulate both ways."""
-    data = Dataset(spark, data_dir)
-    return zones.reachability_groups(data.staged(), data.lookups.zones)
+    data = open_dataset(spark, data_dir)
+    return zones.reachability_groups(data.staged(window), data.lookups.zones)
 
 
-def fastest_zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_zone_paths(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """A travel-time matrix between zones, also for pairs that no trip joins directly."""
-    data = Dataset(spark, data_dir)
-    return zones.travel_times(data.staged(), data.lookups.zones)
+    data = open_dataset(spark, data_dir)
+    return zones.travel_times(data.staged(window), data.lookups.zones)
 
 
-def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_communities(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Service areas within which most trips stay."""
-    data = Dataset(spark, data_dir)
-    return zones.service_areas(data.staged(), data.lookups.zones)
+    data = open_dataset(spark, data_dir)
+    return zones.service_areas(data.staged(window), data.lookups.zones)

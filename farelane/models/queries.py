@@ -1,76 +1,84 @@
-"""The models, ready to train, store and apply on a folder of extracts."""
+"""The models, ready to run on extracts or a warehouse.
+
+A trip model learns from all of the window but its last calendar month, is stored, and then scores that month.
+"""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import Dataset
-from farelane.models import anomalies, classification, regression
+from farelane.dataset import Dataset, open_dataset
+from farelane.models import anomalies
+from farelane.models.classification import RATE_INPUTS, TIP_INPUTS, fit_rate_model, fit_tip_model, rate_known, tipped
 from farelane.models.forecast import forecast_pickups
+from farelane.models.regression import DURATION_INPUTS, FARE_INPUTS, fit_duration_model, fit_fare_model
 from farelane.models.rhythms import cluster_zones
 from farelane.periods import RunWindow
 from farelane.schemas import TRIP_KEY
 from farelane.session import new_folder
 from farelane.settings import REPORTING_WINDOW
 
-# The trip models learn from the first quarter and are applied to the month after it.
-TRAINING_WINDOW = RunWindow(REPORTING_WINDOW.start, datetime(2022, 4, 1))
-SCORING_WINDOW = RunWindow(TRAINING_WINDOW.end, REPORTING_WINDOW.end)
-FORECAST_WINDOW = RunWindow(datetime(2022, 4, 17), REPORTING_WINDOW.end)
+FORECAST_LENGTH = timedelta(weeks=2)
+
+Fit = Callable[[DataFrame], PipelineModel]
 
 
-def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each trip of the new month should have cost."""
-    scored = _train_and_score(spark, data_dir, regression.fit_fare_model, regression.FARE_INPUTS)
+def fare_model(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+    """What each trip of the last month should have cost."""
+    scored = _score_last_month(open_dataset(spark, data_dir), window, fit_fare_model, FARE_INPUTS)
     return scored.select(*TRIP_KEY, "expected_fare")
 
 
-def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each trip of the new month was expected to take at pickup."""
-    scored = _train_and_score(spark, data_dir, regression.fit_duration_model, regression.DURATION_INPUTS)
+def duration_model(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+    """How long each trip of the last month was expected to take at pickup."""
+    scored = _score_last_month(open_dataset(spark, data_dir), window, fit_duration_model, DURATION_INPUTS)
     return scored.select(*TRIP_KEY, "trip_duration_minutes", "predicted_minutes")
 
 
-def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each trip of the new month is tipped, also where the tip is missing."""
-    scored = _train_and_score(spark, data_dir, classification.fit_tip_model, classification.TIP_INPUTS)
-    return scored.select(*TRIP_KEY, classification.tipped(), "tip_probability")
+def tip_model(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+    """The chance that each trip of the last month is tipped, also where the tip is missing."""
+    scored = _score_last_month(open_dataset(spark, data_dir), window, fit_tip_model, TIP_INPUTS)
+    return scored.select(*TRIP_KEY, tipped(), "tip_probability")
 
 
-def rate_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely rate of every trip that the model did not learn from: unknown rates, and the new month."""
-    fit, known = classification.fit_rate_model, classification.rate_known()
-    scored = _train_and_score(spark, data_dir, fit, classification.RATE_INPUTS, REPORTING_WINDOW)
-    unseen = scored.where(~known | SCORING_WINDOW.contains("pickup_datetime"))
-    return unseen.select(*TRIP_KEY, "rate_code_id", known, "predicted_rate_code_id")
+def rate_code_imputation(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+    """The likely rate of every trip that the model did not learn from: unknown rates, and the last month."""
+    data, (training, last_month) = open_dataset(spark, data_dir), _split_off_last_month(window)
+    model = _stored(spark, fit_rate_model(data.staged(training, *RATE_INPUTS)))
+    unseen = data.staged(window, *RATE_INPUTS).where(~rate_known() | last_month.contains("pickup_datetime"))
+    return model.transform(unseen).select(*TRIP_KEY, "rate_code_id", rate_known(), "predicted_rate_code_id")
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_clusters(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Four groups of zones with a similar daily rhythm, such as office, home, nightlife and airfield."""
-    data = Dataset(spark, data_dir)
-    return cluster_zones(data.staged(), data.lookups.zones)
+    data = open_dataset(spark, data_dir)
+    return cluster_zones(data.staged(window), data.lookups.zones)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily pickups for the last two weeks, forecast from the time before."""
-    data, training = Dataset(spark, data_dir), RunWindow(REPORTING_WINDOW.start, FORECAST_WINDOW.start)
-    return forecast_pickups(data.staged(), data.lookups.zones, training, FORECAST_WINDOW)
+def demand_forecast(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+    """Each zone's daily pickups for the window's last two weeks, which may lie ahead, forecast from the time before."""
+    data, (training, horizon) = open_dataset(spark, data_dir), window.split_at(window.end - FORECAST_LENGTH)
+    return forecast_pickups(data.staged(window), data.lookups.zones, training, horizon)
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """How unusual each trip's fare, distance, duration and route are together."""
-    return anomalies.score_trips(Dataset(spark, data_dir).stored_staged(*anomalies.MEASURES, *anomalies.BOROUGHS))
-
-
-def _train_and_score(
-    spark: SparkSession,
-    data_dir: str,
-    fit: Callable[[DataFrame], PipelineModel],
-    inputs: Sequence[str],
-    scored: RunWindow = SCORING_WINDOW,
-) -> DataFrame:
-    data, path = Dataset(spark, data_dir), new_folder(spark, "model")
-    fit(data.staged(*inputs, window=TRAINING_WINDOW)).save(path)
-    return PipelineModel.load(path).transform(data.staged(*inputs, window=scored))
+    staged = open_dataset(spark, data_dir).stored_staged(window, *anomalies.MEASURES, *anomalies.BOROUGHS)
+    return anomalies.score_trips(staged)
+
+
+def _split_off_last_month(window: RunWindow) -> tuple[RunWindow, RunWindow]:
+    return window.split_at((window.end - timedelta.resolution).date().replace(day=1))
+
+
+def _score_last_month(data: Dataset, window: RunWindow, fit: Fit, inputs: Sequence[str]) -> DataFrame:
+    training, last_month = _split_off_last_month(window)
+    return _stored(data.spark, fit(data.staged(training, *inputs))).transform(data.staged(last_month, *inputs))
+
+
+def _stored(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    path = new_folder(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)

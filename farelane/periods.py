@@ -66,6 +66,12 @@ class RunWindow:
         first, last = (12 * moment.year + moment.month - 1 for moment in (self.start, self.end))
         return [date(index // 12, index % 12 + 1, 1) for index in range(first, last + 1)]
 
+    def split_at(self, moment: Moment) -> tuple[RunWindow, RunWindow]:
+        cut = as_utc(moment)
+        if not self.start < cut < self.end:
+            raise ValueError(f"the window {self.label} must begin before {cut} and end after it")
+        return RunWindow(self.start, cut), RunWindow(cut, self.end)
+
     def split_by_month(self) -> list[RunWindow]:
         cuts = [self.start, *map(as_utc, self.months[1:]), self.end]
         return [RunWindow(start, end) for start, end in zip(cuts, cuts[1:]) if start < end]

@@ -11,7 +11,7 @@ from farelane.functions.times import instant
 from farelane.periods import RunWindow
 from farelane.plans.refresh import publish_reports, write_staging
 from farelane.plans.staging import Lookups
-from farelane.quality.suite import ChecksFailed
+from farelane.quality.suite import BLOCKING, CheckPolicy, ChecksFailed
 from farelane.schemas import TEXT, TIME, schema
 from farelane.session import small_frame
 from farelane.storage.table import Partitioning, TableSpec
@@ -35,34 +35,32 @@ class Step(NamedTuple):
 
 
 def backfill_steps(
-    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, name: str, *, blocking: bool = True
+    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, name: str, checks: CheckPolicy = BLOCKING
 ) -> Iterator[Step]:
     """Do the steps that backfill ``name`` has not finished yet, and yield each once it is on record.
 
     A step is recorded after its write, and the write can be repeated, so a stop anywhere costs at
-    most that one step. To fill the same window afresh, use another name. With ``blocking``, a failed
-    check raises :class:`ChecksFailed`, and the next call does that month again from the raw rows.
+    most that one step. To fill the same window afresh, use another name. A failed blocking check
+    raises :class:`ChecksFailed`, and the next call does that month again from the raw rows.
     """
     progress = warehouse[BACKFILL_PROGRESS]
-    recorded = progress.read([name]).collect()
-    finished = {Step(RunWindow(row.window_start, row.window_end), row.step) for row in recorded}
-    for month in window.split_by_month():
-        for step in (Step(month, STAGING_STEP), Step(month, REPORTS_STEP)):
-            if step in finished:
-                continue
-            if step.name == STAGING_STEP:
-                write_staging(warehouse, raw, lookups, month)
-            elif not (result := publish_reports(warehouse, month, blocking=blocking)).ok and blocking:
+    finished = {Step(RunWindow(row.window_start, row.window_end), row.step) for row in progress.read([name]).collect()}
+    steps = [Step(month, step) for month in window.split_by_month() for step in (STAGING_STEP, REPORTS_STEP)]
+    for month, step in (each for each in steps if each not in finished):
+        if step == STAGING_STEP:
+            write_staging(warehouse, raw, lookups, month)
+        else:
+            result = publish_reports(warehouse, month, checks=checks)
+            if checks.blocking and not result.ok:
                 progress.rewrite(progress.read([name]).where(F.col("window_start") != instant(month.start)), [name])
                 raise ChecksFailed(result)
-            record = (name, month.start, month.end, step.name)
-            progress.append(small_frame(warehouse.spark, [record], BACKFILL_PROGRESS.schema))
-            log.info("backfill %s finished %s for %s", name, step.name, month.label)
-            yield step
+        progress.append(small_frame(warehouse.spark, [(name, month.start, month.end, step)], BACKFILL_PROGRESS.schema))
+        log.info("backfill %s finished %s for %s", name, step, month.label)
+        yield Step(month, step)
 
 
 def backfill(
-    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, name: str, *, blocking: bool = True
+    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, name: str, checks: CheckPolicy = BLOCKING
 ) -> list[Step]:
     """Run or resume a backfill to its end, and return the steps that this call did."""
-    return list(backfill_steps(warehouse, raw, lookups, window, name, blocking=blocking))
+    return list(backfill_steps(warehouse, raw, lookups, window, name, checks))

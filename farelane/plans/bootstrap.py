@@ -8,7 +8,6 @@ from farelane.periods import RunWindow
 from farelane.plans.players import count_names
 from farelane.plans.refresh import write_reports, write_staging
 from farelane.session import run_together
-from farelane.settings import REPORTING_WINDOW
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import (
     LOOKUP_TABLES,
@@ -23,10 +22,7 @@ from farelane.storage.warehouse import (
 
 
 def import_dataset(
-    warehouse: Warehouse,
-    data: Dataset,
-    tables: Collection[TableSpec] = STANDARD_TABLES,
-    window: RunWindow = REPORTING_WINDOW,
+    warehouse: Warehouse, data: Dataset, window: RunWindow, tables: Collection[TableSpec] = STANDARD_TABLES
 ) -> None:
     """Store the chosen standard tables, without checking them. A report brings staging with it."""
     reports = [spec for spec in REPORT_TABLES if spec in tables]

@@ -15,7 +15,7 @@ from farelane.plans.corrections import TRIP_COLUMNS
 from farelane.plans.refresh import refresh_from_raw, write_report
 from farelane.plans.reports import daily_totals, trip_date
 from farelane.plans.staging import ZONE_LABELS, Lookups, add_zone_labels, valid_trips
-from farelane.quality.suite import ChecksFailed, RunResult, inspect, verify_tables
+from farelane.quality.suite import BLOCKING, CheckPolicy, ChecksFailed, RunResult, inspect, verify_tables
 from farelane.session import materialize, materialize_measuring
 from farelane.storage.table import Table
 from farelane.storage.warehouse import BOROUGH_REPORT, RAW_TRIPS, STAGED_TRIPS, ZONE_LOOKUP, Warehouse
@@ -44,7 +44,13 @@ class Compaction:
 
 
 def refresh_stale_days(
-    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, period: Period, since: Moment, *, blocking: bool = True
+    warehouse: Warehouse,
+    raw: DataFrame,
+    lookups: Lookups,
+    period: Period,
+    since: Moment,
+    *,
+    checks: CheckPolicy = BLOCKING,
 ) -> StaleRefresh:
     """Rerun exactly the period's days that have a valid row extracted at or after ``since``."""
     arrivals, found = materialize_measuring(
@@ -62,7 +68,7 @@ def refresh_stale_days(
         return materialize(days.join(named, "trip_date", "left").fillna(0), f"totals-{moment}")
 
     before = with_stored_totals(arrivals, "before")
-    result = refresh_from_raw(warehouse, raw, lookups, stale, blocking=blocking) if stale.days else RunResult([])
+    result = refresh_from_raw(warehouse, raw, lookups, stale, checks=checks) if stale.days else RunResult([])
     return StaleRefresh(with_stored_totals(before, "after"), result)
 
 

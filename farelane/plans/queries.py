@@ -1,19 +1,20 @@
-"""The batch jobs, ready to run on a folder of extracts. Those that store tables use a scratch warehouse."""
+"""The batch jobs, ready to run on extracts or a warehouse. Those that store tables use a scratch warehouse."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.dataset import Dataset
+from farelane.dataset import open_dataset
 from farelane.functions.times import instant
+from farelane.periods import RunWindow
 from farelane.plans import corrections, players, reports
 from farelane.plans.adhoc import query_warehouse
 from farelane.plans.bootstrap import import_dataset
 from farelane.plans.ingest import SALVAGED_TRIPS, salvage_trips
 from farelane.plans.maintenance import compact_raw_table
 from farelane.plans.refresh import refresh_from_raw
-from farelane.plans.staging import stage
+from farelane.quality.suite import RECORD_ONLY
 from farelane.settings import EXTRACTION_TIME, REPORTING_WINDOW
 from farelane.sources.profiles import parse_profiles
 from farelane.storage.table import TableSpec
@@ -45,84 +46,87 @@ SELECT * FROM raw LEFT JOIN staged USING (taxi_type) LEFT JOIN reported USING (t
 """
 
 
-def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_trips(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Filter, deduplicate and enrich the raw trips into a stored, checked staging table."""
-    return _refreshed(spark, data_dir)[STAGED_TRIPS].read()
+    return _refreshed(spark, data_dir, window)[STAGED_TRIPS].read()
 
 
-def trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_report(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Store and check the daily report by taxi type and payment method."""
-    return _refreshed(spark, data_dir, TRIPS_REPORT)[TRIPS_REPORT].read()
+    return _refreshed(spark, data_dir, window, TRIPS_REPORT)[TRIPS_REPORT].read()
 
 
-def borough_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_report(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Store and check the daily report of trips between boroughs."""
-    return _refreshed(spark, data_dir, BOROUGH_REPORT)[BOROUGH_REPORT].read()
+    return _refreshed(spark, data_dir, window, BOROUGH_REPORT)[BOROUGH_REPORT].read()
 
 
-def rate_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_code_report(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Store and check the daily report by taxi type and rate."""
-    return _refreshed(spark, data_dir, RATE_CODE_REPORT)[RATE_CODE_REPORT].read()
+    return _refreshed(spark, data_dir, window, RATE_CODE_REPORT)[RATE_CODE_REPORT].read()
 
 
-def top_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_payment_types(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The ten payment methods with the most trips."""
-    staged = Dataset(spark, data_dir).staged(*reports.PAYMENT_INPUTS)
-    return reports.busiest_payment_types(reports.by_payment(staged))
+    return reports.busiest_payment_types(open_dataset(spark, data_dir).report(TRIPS_REPORT, window))
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, query: str = LAYER_OVERVIEW) -> DataFrame:
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, query: str = LAYER_OVERVIEW, window: RunWindow = REPORTING_WINDOW
+) -> DataFrame:
     """Store all ten tables and answer ``query`` over them; by default, follow each taxi type through the layers."""
     warehouse = Warehouse.scratch(spark)
-    import_dataset(warehouse, Dataset(spark, data_dir))
+    import_dataset(warehouse, open_dataset(spark, data_dir), window)
     return query_warehouse(warehouse, query)
 
 
 def ingest_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and store the trips that arrived as text, turning each bad value into null."""
     warehouse = Warehouse.scratch(spark)
-    salvage_trips(warehouse, Dataset(spark, data_dir).table("text_tripdata"), EXTRACTION_TIME)
+    salvage_trips(warehouse, open_dataset(spark, data_dir).table("text_tripdata"), EXTRACTION_TIME)
     return warehouse[SALVAGED_TRIPS].read().drop("bad_columns")
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest raw row of every trip, before any filter, with its number of copies."""
-    return corrections.latest_with_copies(Dataset(spark, data_dir).raw_trips)
+    return corrections.latest_with_copies(open_dataset(spark, data_dir).raw_trips)
 
 
-def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_version_history(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Every version of every trip, with the period in which it held."""
-    return corrections.version_history(Dataset(spark, data_dir).raw_trips, REPORTING_WINDOW)
+    return corrections.version_history(open_dataset(spark, data_dir).raw_trips, window)
 
 
-def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_impact(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Which columns corrections change, how often and by how much."""
-    return corrections.changes_per_column(trip_version_history(spark, data_dir))
+    return corrections.changes_per_column(trip_version_history(spark, data_dir, window))
 
 
-def report_restatement(spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME) -> DataFrame:
+def report_restatement(
+    spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME, window: RunWindow = REPORTING_WINDOW
+) -> DataFrame:
     """The report rows that records extracted since ``published_at`` have added, removed or changed."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     known_then = data.raw_trips.where(F.col("extracted_at") < instant(published_at))
-    old = stage(known_then, data.lookups, REPORTING_WINDOW, reports.PAYMENT_INPUTS)
-    new = data.staged(*reports.PAYMENT_INPUTS)
-    return corrections.restatement(reports.by_payment(old), reports.by_payment(new))
+    old = reports.report_from_raw(TRIPS_REPORT, known_then, data.lookups, window)
+    new = reports.report_from_raw(TRIPS_REPORT, data.raw_trips, data.lookups, window)
+    return corrections.restatement(old, new)
 
 
-def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lag(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """How many days trips take to arrive, which tells how far back nightly runs must reach."""
-    return corrections.arrival_lags(Dataset(spark, data_dir).raw_trips, REPORTING_WINDOW)
+    return corrections.arrival_lags(open_dataset(spark, data_dir).raw_trips, window)
 
 
-def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_matching(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Daily fares net of the refunds that reverse them."""
-    return corrections.fares_net_of_refunds(Dataset(spark, data_dir).raw_trips, REPORTING_WINDOW)
+    return corrections.fares_net_of_refunds(open_dataset(spark, data_dir).raw_trips, window)
 
 
 def compact_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a working copy of the raw table and rewrite it without its redundant copies."""
     warehouse = Warehouse.scratch(spark)
-    warehouse[RAW_TRIPS].replace(Dataset(spark, data_dir).raw_trips)
+    warehouse[RAW_TRIPS].replace(open_dataset(spark, data_dir).raw_trips)
     compact_raw_table(warehouse)
     return warehouse[RAW_TRIPS].read()
 
@@ -130,13 +134,13 @@ def compact_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and check the number of profiles per display name."""
     warehouse = Warehouse.scratch(spark)
-    players.refresh_player_stats(warehouse, Dataset(spark, data_dir).players)
+    players.refresh_player_stats(warehouse, open_dataset(spark, data_dir).players)
     return warehouse[PLAYER_STATS].read()
 
 
 def upsert_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the fetched profiles into a stored table with one current row per player."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = open_dataset(spark, data_dir), Warehouse.scratch(spark)
     players.seed_current_players(warehouse, data.players)
     players.upsert_profiles(warehouse, parse_profiles(data.profile_feed))
     return players.upsert_outcomes(data.players, warehouse[players.CURRENT_PLAYERS].read())
@@ -144,10 +148,10 @@ def upsert_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players per name regardless of case, spacing and Unicode form, with the usual spelling."""
-    return players.name_variants(Dataset(spark, data_dir).players)
+    return players.name_variants(open_dataset(spark, data_dir).players)
 
 
-def _refreshed(spark: SparkSession, data_dir: str, *report_tables: TableSpec) -> Warehouse:
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    refresh_from_raw(warehouse, data.raw_trips, data.lookups, REPORTING_WINDOW, reports=report_tables, blocking=False)
+def _refreshed(spark: SparkSession, data_dir: str, window: RunWindow, *report_tables: TableSpec) -> Warehouse:
+    data, warehouse = open_dataset(spark, data_dir), Warehouse.scratch(spark)
+    refresh_from_raw(warehouse, data.raw_trips, data.lookups, window, reports=report_tables, checks=RECORD_ONLY)
     return warehouse

@@ -9,7 +9,7 @@ from farelane.periods import DaySet, Moment, Period, RunWindow
 from farelane.plans.ingest import ingest_trips, load_lookups, stored_lookups, stored_raw_trips
 from farelane.plans.reports import REPORT_BUILDERS
 from farelane.plans.staging import Lookups, stage_by_day
-from farelane.quality.suite import RunResult, TableOutcome, blocked, verify
+from farelane.quality.suite import BLOCKING, CheckPolicy, RunResult, TableOutcome, blocked, verify
 from farelane.session import run_each, run_together
 from farelane.settings import START_DATE, TAXI_TYPES
 from farelane.storage.table import TableSpec
@@ -52,22 +52,25 @@ def publish_reports(
     *,
     reports: Sequence[TableSpec] = REPORT_TABLES,
     full_refresh: bool = False,
-    blocking: bool = True,
+    checks: CheckPolicy = BLOCKING,
 ) -> RunResult:
     """Check stored staging, then replace and check the period's days in the reports.
 
-    With ``blocking``, a failed staging check leaves the reports as they were.
+    If checks are blocking, a failed one on staging leaves the reports as they were.
     """
     staged = warehouse.existing(STAGED_TRIPS).read(period.days)
 
+    def check(spec: TableSpec) -> TableOutcome:
+        return verify(warehouse, spec, period.label, period.days if checks.window_only else None)
+
     def publish(spec: TableSpec) -> TableOutcome:
         write_report(warehouse, spec, staged, period, full_refresh=full_refresh)
-        return verify(warehouse, spec, period.label)
+        return check(spec)
 
-    check_staging = partial(verify, warehouse, STAGED_TRIPS, period.label)
-    if not blocking:
-        return RunResult(run_together(warehouse.spark, check_staging, *(partial(publish, spec) for spec in reports)))
-    staging = RunResult([check_staging()])
+    if not checks.blocking:
+        jobs = partial(check, STAGED_TRIPS), *(partial(publish, spec) for spec in reports)
+        return RunResult(run_together(warehouse.spark, *jobs))
+    staging = RunResult([check(STAGED_TRIPS)])
     return staging + (RunResult(run_each(warehouse.spark, publish, reports)) if staging.ok else blocked(reports))
 
 
@@ -79,11 +82,11 @@ def refresh_from_raw(
     *,
     reports: Sequence[TableSpec] = REPORT_TABLES,
     full_refresh: bool = False,
-    blocking: bool = True,
+    checks: CheckPolicy = BLOCKING,
 ) -> RunResult:
     """Replace the period in staging and then in the reports, checking each table after its write."""
     write_staging(warehouse, raw, lookups, period, full_refresh=full_refresh)
-    return publish_reports(warehouse, period, reports=reports, full_refresh=full_refresh, blocking=blocking)
+    return publish_reports(warehouse, period, reports=reports, full_refresh=full_refresh, checks=checks)
 
 
 def rebuild_from_raw(
@@ -93,10 +96,10 @@ def rebuild_from_raw(
     end: Moment,
     start: Moment = START_DATE,
     *,
-    blocking: bool = True,
+    checks: CheckPolicy = BLOCKING,
 ) -> RunResult:
     """Discard staging and the reports and build them anew, by default from the configured start date."""
-    return refresh_from_raw(warehouse, raw, lookups, RunWindow.of(start, end), full_refresh=True, blocking=blocking)
+    return refresh_from_raw(warehouse, raw, lookups, RunWindow.of(start, end), full_refresh=True, checks=checks)
 
 
 def refresh_trip_tables(
@@ -109,14 +112,13 @@ def refresh_trip_tables(
     taxi_types: Iterable[str] = TAXI_TYPES,
     full_refresh: bool = False,
     append_raw: bool = False,
-    blocking: bool = True,
+    checks: CheckPolicy = BLOCKING,
     extracted_at: Moment | None = None,
 ) -> RunResult:
     """Run everything for one window: lookups and monthly files in; raw, staging and reports out.
 
     Without ``seeds_source`` the stored lookups are used as they are. A full refresh may leave out
-    ``start``. The window is replaced for all taxi types, also when only some are ingested. With
-    ``blocking``, a failed check stops every table built from the checked one.
+    ``start``. The window is replaced for all taxi types, also when only some are ingested.
     """
     window = run_window(start, end, full_refresh)
 
@@ -129,8 +131,8 @@ def refresh_trip_tables(
         return load_lookups(warehouse, seeds_source, window.label) if seeds_source else RunResult([])
 
     trips, seeds = run_together(warehouse.spark, load_trips, load_seeds)
-    if blocking and not seeds.ok:
+    if checks.blocking and not seeds.ok:
         return trips + seeds + blocked([STAGED_TRIPS, *REPORT_TABLES])
     raw, lookups = stored_raw_trips(warehouse, window), stored_lookups(warehouse)
-    built = refresh_from_raw(warehouse, raw, lookups, window, full_refresh=full_refresh, blocking=blocking)
+    built = refresh_from_raw(warehouse, raw, lookups, window, full_refresh=full_refresh, checks=checks)
     return trips + seeds + built

@@ -7,26 +7,24 @@ from farelane.functions.amounts import exact_sum, rounded_mean
 from farelane.functions.nulls import with_default
 from farelane.functions.times import day_of, month_of
 from farelane.operators.ranking import top_rows
+from farelane.periods import Period
+from farelane.plans.staging import Lookups, stage
+from farelane.schemas import TRIP_KEY
+from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import BOROUGH_REPORT, RATE_CODE_REPORT, TRIPS_REPORT
 
 # Stand-ins for a missing name. They merge on purpose with the lookups' own entries of these names.
 UNKNOWN_BOROUGH = "Unknown"
 UNKNOWN_RATE = "unknown"
 
-# The staged columns that the payment report reads, and those that any of the three reads.
-PAYMENT_INPUTS = (
-    "pickup_datetime",
-    "taxi_type",
-    "payment_type_name",
-    "passenger_count",
-    "trip_distance",
-    "trip_duration_minutes",
-    "fare_amount",
-    "tip_amount",
-    "tolls_amount",
-    "total_amount",
-)
-REPORT_INPUTS = (*PAYMENT_INPUTS, "rate_code_name", "pickup_borough", "dropoff_borough")
+# The staged columns that each report reads beside the trip key, and those that any of them reads.
+_COMMON_INPUTS = ("taxi_type", "trip_distance", "trip_duration_minutes", "total_amount")
+INPUTS_OF = {
+    TRIPS_REPORT: (*_COMMON_INPUTS, "payment_type_name", "passenger_count", "tip_amount", "tolls_amount"),
+    BOROUGH_REPORT: (*_COMMON_INPUTS, "pickup_borough", "dropoff_borough"),
+    RATE_CODE_REPORT: (*_COMMON_INPUTS, "rate_code_name", "tip_amount"),
+}
+REPORT_INPUTS = tuple(dict.fromkeys(name for inputs in INPUTS_OF.values() for name in inputs))
 
 
 def trip_date() -> Column:
@@ -74,6 +72,11 @@ def by_rate_code(staged: DataFrame) -> DataFrame:
 REPORT_BUILDERS = {TRIPS_REPORT: by_payment, BOROUGH_REPORT: by_borough, RATE_CODE_REPORT: by_rate_code}
 
 
+def report_from_raw(spec: TableSpec, raw: DataFrame, lookups: Lookups, period: Period) -> DataFrame:
+    """A report's rows without storing staging first. Only the columns that it needs are shuffled."""
+    return REPORT_BUILDERS[spec](stage(raw, lookups, period, [*TRIP_KEY, *INPUTS_OF[spec]]))
+
+
 def daily_totals(staged: DataFrame, *keys: str) -> DataFrame:
     """Trips and revenue per day and further ``keys``: the figures that every report adds up to."""
     days = staged.groupBy(trip_date(), *keys)

@@ -1,14 +1,15 @@
-"""The checks and audits, ready to run on a folder of extracts."""
+"""The checks and audits, ready to run on extracts or a warehouse."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import Dataset
+from farelane.dataset import Dataset, open_dataset
 from farelane.operators.combine import union_all
+from farelane.periods import RunWindow
 from farelane.plans.bootstrap import import_dataset
 from farelane.plans.players import count_names
-from farelane.plans.reports import PAYMENT_INPUTS, REPORT_BUILDERS, REPORT_INPUTS, by_payment, trip_date
+from farelane.plans.reports import INPUTS_OF, by_payment, trip_date
 from farelane.quality import audits, drift, quarantine, reconcile, source_audits
 from farelane.quality.checks import (
     Check,
@@ -33,6 +34,7 @@ from farelane.storage.warehouse import (
     RAW_TRIPS,
     REPORT_TABLES,
     STAGED_TRIPS,
+    TRIPS_REPORT,
     Warehouse,
 )
 
@@ -63,26 +65,26 @@ INPUT_QUERY_CHECKS = (
 )
 
 
-def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_checks(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The 15 declared checks on the stored staging table."""
-    return _check_stored(spark, data_dir, [STAGED_TRIPS])
+    return _check_stored(spark, data_dir, window, [STAGED_TRIPS])
 
 
-def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_checks(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The 15 declared checks on the three stored reports."""
-    return _check_stored(spark, data_dir, REPORT_TABLES)
+    return _check_stored(spark, data_dir, window, REPORT_TABLES)
 
 
-def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_suite(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """All 47 declared checks on the eight stored tables that have any."""
-    return _check_stored(spark, data_dir, list(DECLARED_CHECKS))
+    return _check_stored(spark, data_dir, window, list(DECLARED_CHECKS))
 
 
 def raw_column_checks(
     spark: SparkSession, data_dir: str, checks: Mapping[str, Sequence[Check]] = INPUT_CHECKS
 ) -> DataFrame:
     """Column checks on input tables, by default on raw trips and players."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return union_all(run_checks(data.table(name), name, table_checks) for name, table_checks in checks.items())
 
 
@@ -90,114 +92,114 @@ def custom_query_checks(
     spark: SparkSession, data_dir: str, checks: Sequence[QueryCheck] = INPUT_QUERY_CHECKS
 ) -> DataFrame:
     """One-value SQL checks over raw trips, the lookups and players."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     lookups = dict(zip(["payment_lookup", "rate_code_lookup", "zone_lookup"], data.lookups))
     return run_query_checks(spark, {"raw_trips": data.raw_trips, "players": data.players, **lookups}, checks)
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The number of rows in each of the ten standard tables."""
-    data = Dataset(spark, data_dir)
-    staged = data.stored_staged(*REPORT_INPUTS)
+    data = open_dataset(spark, data_dir)
+    staged, reports = data.staged_and_reports(window)
     tables = {
         RAW_TRIPS: data.raw_trips,
         **dict(zip(LOOKUP_TABLES, data.lookups)),
         STAGED_TRIPS: staged,
-        **{spec: build(staged) for spec, build in REPORT_BUILDERS.items()},
+        **reports,
         PLAYERS: data.players,
         PLAYER_STATS: count_names(data.players),
     }
     return reconcile.row_counts({spec.name: rows for spec, rows in tables.items()})
 
 
-def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_reconciliation(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Account for every raw row, day by day, through staging to the three reports."""
-    data = Dataset(spark, data_dir)
-    staged = data.stored_staged(*REPORT_INPUTS)
-    reports = {spec: build(staged) for spec, build in REPORT_BUILDERS.items()}
-    return reconcile.account_for_rows(data.raw_trips, staged, reports, REPORTING_WINDOW)
+    data = open_dataset(spark, data_dir)
+    staged, reports = data.staged_and_reports(window)
+    return reconcile.account_for_rows(data.raw_trips, staged, reports, window)
 
 
-def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_trips(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Quarantine the raw rows that staging drops, each with its reason."""
     warehouse = Warehouse.scratch(spark)
-    quarantine.quarantine_rejected_rows(warehouse, Dataset(spark, data_dir).raw_trips, REPORTING_WINDOW)
+    quarantine.quarantine_rejected_rows(warehouse, open_dataset(spark, data_dir).raw_trips, window)
     return warehouse[quarantine.REJECTED_TRIPS].read()
 
 
-def quarantine_failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_failed_checks(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Publish the staged trips that pass every row check, and list the others."""
     warehouse = Warehouse.scratch(spark)
-    import_dataset(warehouse, Dataset(spark, data_dir), [STAGED_TRIPS])
-    quarantine.publish_passing_trips(warehouse, REPORTING_WINDOW)
+    import_dataset(warehouse, open_dataset(spark, data_dir), window, [STAGED_TRIPS])
+    quarantine.publish_passing_trips(warehouse, window)
     failed = warehouse[quarantine.FAILED_TRIPS].read()
     return failed.select(*TRIP_KEY, "taxi_type", "passenger_count", "tolls_amount", "failed_checks")
 
 
 def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment, rate and zone codes in raw trips that no lookup explains."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return audits.unmatched_codes(data.raw_trips, data.lookups)
 
 
-def primary_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def primary_key_collisions(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Staged trips that differ only in their dropoff time, and so share the declared primary key."""
-    return audits.key_collisions(Dataset(spark, data_dir).staged("total_amount"))
+    return audits.key_collisions(open_dataset(spark, data_dir).staged(window, "total_amount"))
 
 
-def fare_check_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def fare_check_drilldown(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The vendors behind the report rows that fail the plausible-fare check."""
-    staged = Dataset(spark, data_dir).staged(*PAYMENT_INPUTS, "vendor_id")
+    staged = open_dataset(spark, data_dir).staged(window, *INPUTS_OF[TRIPS_REPORT], "vendor_id")
     return audits.vendors_behind_implausible_fares(by_payment(staged), staged)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every numeric raw column per taxi type."""
-    return audits.numeric_profile(Dataset(spark, data_dir).raw_trips, ["taxi_type"])
+    return audits.numeric_profile(open_dataset(spark, data_dir).raw_trips, ["taxi_type"])
 
 
-def vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_quality(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Each month's vendors, ranked by their share of faulty records."""
-    return audits.vendor_ranking(Dataset(spark, data_dir).raw_trips, REPORTING_WINDOW)
+    return audits.vendor_ranking(open_dataset(spark, data_dir).raw_trips, window)
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that sit in another month's file, which a run for their own month may never read."""
-    return source_audits.misfiled_counts(_published_trips(Dataset(spark, data_dir)))
+    return source_audits.misfiled_counts(_published_trips(open_dataset(spark, data_dir)))
 
 
 def source_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each monthly file is new, and how much repeats trips that were already delivered."""
-    return source_audits.file_overlap(_published_trips(Dataset(spark, data_dir)))
+    return source_audits.file_overlap(_published_trips(open_dataset(spark, data_dir)))
 
 
-def failed_checks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_checks_by_day(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The days whose trips make staging's checks fail, which are the windows to repair."""
-    staged = Dataset(spark, data_dir).staged(*STAGED_TRIPS.schema.names)
+    staged = open_dataset(spark, data_dir).staged(window, *STAGED_TRIPS.schema.names)
     return offences_per_group(staged, [trip_date()], quarantine.STAGING_ROW_CHECKS)
 
 
-def unexplained_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexplained_totals(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Per day and vendor, the trips whose total doesn't agree with their fare, tip, tolls and surcharge."""
-    return audits.total_gaps(Dataset(spark, data_dir).staged("vendor_id", "total_amount", *audits.ITEMISED_CHARGES))
+    staged = open_dataset(spark, data_dir).staged(window, "vendor_id", "total_amount", *audits.ITEMISED_CHARGES)
+    return audits.total_gaps(staged)
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_anomalies(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """Days on which a taxi type's trips are missing, or far from the usual level."""
-    return drift.volume_anomalies(Dataset(spark, data_dir).staged("taxi_type"), REPORTING_WINDOW)
+    return drift.volume_anomalies(open_dataset(spark, data_dir).staged(window, "taxi_type"), window)
 
 
-def monthly_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_fare_drift(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """How far fares, distances and durations move from one month to the next."""
-    return drift.monthly_drift(Dataset(spark, data_dir).staged("taxi_type", *drift.DRIFT_COLUMNS))
+    return drift.monthly_drift(open_dataset(spark, data_dir).staged(window, "taxi_type", *drift.DRIFT_COLUMNS))
 
 
 def _published_trips(data: Dataset) -> DataFrame:
     return union_all(source_audits.trip_keys_by_file(data.table(f"{name}_tripdata")) for name in TAXI_TYPES)
 
 
-def _check_stored(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> DataFrame:
+def _check_stored(spark: SparkSession, data_dir: str, window: RunWindow, specs: Sequence[TableSpec]) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    import_dataset(warehouse, Dataset(spark, data_dir), specs)
+    import_dataset(warehouse, open_dataset(spark, data_dir), window, specs)
     verify_tables(warehouse, specs)
     return recorded_results(warehouse)

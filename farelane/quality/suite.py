@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from farelane.quality.checks import run_checks
+from farelane.quality.checks import RowCheck, run_checks
 from farelane.quality.declared import DECLARED_CHECKS
 from farelane.schemas import CHECK_RESULT
 from farelane.session import run_each, small_frame
@@ -18,6 +18,22 @@ from farelane.storage.warehouse import CHECK_RESULTS, Warehouse
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CheckPolicy:
+    """How a run checks the tables that it writes.
+
+    With ``blocking``, a failed check stops every table built from the checked one. With ``window_only``,
+    just the row checks run, on just the days written, so that a run's cost doesn't grow with history.
+    """
+
+    blocking: bool = True
+    window_only: bool = False
+
+
+BLOCKING = CheckPolicy()
+RECORD_ONLY = CheckPolicy(blocking=False)
+
+
 @dataclass(frozen=True)
 class TableOutcome:
     """What a run did with one table."""
@@ -73,14 +89,15 @@ def blocked(specs: Iterable[TableSpec]) -> RunResult:
     return RunResult([TableOutcome(spec, written=False) for spec in specs])
 
 
-def inspect(rows: DataFrame, spec: TableSpec) -> TableOutcome:
-    """Run a table's declared checks on any rows, without recording anything."""
-    return TableOutcome(spec, run_checks(rows, spec.name, DECLARED_CHECKS[spec]).collect())
+def inspect(rows: DataFrame, spec: TableSpec, *, whole: bool = True) -> TableOutcome:
+    """Run a table's declared checks on any rows, without recording anything. A mere part gets only row checks."""
+    checks = [check for check in DECLARED_CHECKS[spec] if whole or isinstance(check, RowCheck)]
+    return TableOutcome(spec, run_checks(rows, spec.name, checks).collect())
 
 
-def verify(warehouse: Warehouse, spec: TableSpec, run: str) -> TableOutcome:
-    """Check a whole stored table, and record the results in ``quality.check_results`` under ``run``."""
-    outcome = inspect(warehouse.existing(spec).read(), spec)
+def verify(warehouse: Warehouse, spec: TableSpec, run: str, partitions: Collection | None = None) -> TableOutcome:
+    """Check a stored table, or some partitions of it, and record the results in ``quality.check_results``."""
+    outcome = inspect(warehouse.existing(spec).read(partitions), spec, whole=partitions is None)
     for check in outcome.failures:
         log.warning("check failed: %s", describe(check))
     results = small_frame(warehouse.spark, [(*check, run) for check in outcome.checks], CHECK_RESULTS.schema)

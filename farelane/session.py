@@ -59,12 +59,11 @@ def build_session(master: str | None = None, settings: Mapping[str, Any] | None
 
 def tune(spark: SparkSession) -> None:
     """Set two options that matter for speed alone, in a session where nobody has chosen a value for them."""
-    options = {
-        # By default Spark lists every day's folder in a task of its own, which costs more than the listing.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # The JVM never compiles a longer method, and typing all-text files would generate one.
-        "spark.sql.codegen.hugeMethodLimit": 8000,
-    }
+    # The JVM never compiles a longer method, and typing all-text files would generate one.
+    options = {"spark.sql.codegen.hugeMethodLimit": 8000}
+    if spark.sparkContext.master.startswith("local"):
+        # On one machine, starting a job to list a table's folders costs more than listing them.
+        options["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 500
     for option, value in options.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)

@@ -1,15 +1,17 @@
-"""The estimates and samples, ready to run on a folder of extracts."""
+"""The estimates and samples, ready to run on extracts or a warehouse."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.dataset import Dataset
+from farelane.dataset import open_dataset
 from farelane.functions.times import instant
+from farelane.periods import RunWindow
 from farelane.plans.reports import borough, pickup_month
 from farelane.schemas import TRIP_KEY
 from farelane.session import new_folder
+from farelane.settings import REPORTING_WINDOW
 from farelane.sketches import cardinality, frequency
 from farelane.sketches.membership import KeyFilter
 from farelane.sketches.sampling import stratified_sample
@@ -21,39 +23,41 @@ HISTORY_END = datetime(2022, 4, 1)
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different trips the raw table holds per month and taxi type, without deduplicating it."""
-    return cardinality.distinct_trips_per_month(Dataset(spark, data_dir).raw_trips)
+    return cardinality.distinct_trips_per_month(open_dataset(spark, data_dir).raw_trips)
 
 
 def approx_rolling_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trips delivered per day, per trailing week and so far, from stored daily sketches."""
     warehouse = Warehouse.scratch(spark)
-    cardinality.store_daily_sketches(warehouse, Dataset(spark, data_dir).raw_trips)
+    cardinality.store_daily_sketches(warehouse, open_dataset(spark, data_dir).raw_trips)
     return cardinality.rolling_distinct_trips(warehouse[cardinality.DAILY_SKETCHES].read())
 
 
-def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fare_quantiles(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """The median and upper quantiles of fare, tip, distance and duration per pickup borough."""
     columns = ["fare_amount", "tip_amount", "trip_distance", "trip_duration_minutes"]
-    staged = Dataset(spark, data_dir).staged("pickup_borough", *columns)
+    staged = open_dataset(spark, data_dir).staged(window, "pickup_borough", *columns)
     return frequency.approximate_quantiles(staged.select(borough("pickup"), *columns), ["pickup_borough"], columns)
 
 
 def approx_hot_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stuck meters: trip keys that make up more than a thousandth of the raw table."""
-    return frequency.frequent_keys(Dataset(spark, data_dir).raw_trips, TRIP_KEY)
+    return frequency.frequent_keys(open_dataset(spark, data_dir).raw_trips, TRIP_KEY)
 
 
 def seen_trip_screen(spark: SparkSession, data_dir: str, history_end: datetime = HISTORY_END) -> DataFrame:
     """Tell surely new trips from possible repeats, by a stored Bloom filter of earlier extractions."""
-    raw, path = Dataset(spark, data_dir).raw_trips, new_folder(spark, "seen-trips")
+    raw, path = open_dataset(spark, data_dir).raw_trips, new_folder(spark, "seen-trips")
     is_history = F.col("extracted_at") < instant(history_end)
     KeyFilter.build(raw.where(is_history), TRIP_KEY).save(path)
     return KeyFilter.load(spark, path).screen(raw.where(~is_history))
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 42) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, data_dir: str, size: int = 25, seed: int = 42, window: RunWindow = REPORTING_WINDOW
+) -> DataFrame:
     """A repeatable, weighted sample of trips from every month, taxi type and borough, for inspection by hand."""
-    staged = Dataset(spark, data_dir).staged("taxi_type", "pickup_borough")
+    staged = open_dataset(spark, data_dir).staged(window, "taxi_type", "pickup_borough")
     trips = staged.select(*TRIP_KEY, pickup_month(), "taxi_type", borough("pickup"))
     sample = stratified_sample(trips, ["pickup_month", "taxi_type", "pickup_borough"], TRIP_KEY, size, seed)
     return sample.withColumnRenamed("stratum_rows", "stratum_trips")

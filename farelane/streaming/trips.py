@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.periods import DaySet, RunWindow
-from farelane.plans.refresh import write_report, write_staging
-from farelane.plans.reports import PAYMENT_INPUTS
-from farelane.plans.staging import Lookups, latest_records, stage, valid_trips
+from farelane.plans.refresh import write_staging
+from farelane.plans.reports import report_from_raw
+from farelane.plans.staging import Lookups, latest_records, valid_trips
 from farelane.schemas import RAW_TRIP
 from farelane.storage.table import Table
 from farelane.storage.warehouse import TRIPS_REPORT, Warehouse
@@ -38,7 +38,7 @@ def start_trips_report(
     """
 
     def report(log: Table, days: DaySet) -> None:
-        write_report(warehouse, TRIPS_REPORT, stage(log.read(days.days), lookups, window, PAYMENT_INPUTS), days)
+        warehouse[TRIPS_REPORT].replace(report_from_raw(TRIPS_REPORT, log.read(days.days), lookups, days), days.days)
 
     writer = follow_pickup_days(valid_trips(raw, window), warehouse, "trips_report", RAW_TRIP, latest_records, report)
     return start(writer, warehouse, "trips_report", available_now)

@@ -31,6 +31,9 @@ def test_from_files_to_answers(spark, farelane, tmp_path):
     farelane("sql --warehouse w --output answer 'SELECT payment_type_name, trip_count FROM reports.trips_report'")
     assert values(spark.read.parquet(str(tmp_path / "answer"))) == [("card", 1), ("cash", 1)]
 
+    farelane("query top_payment_types --data w --start 2022-01-11 --end 2022-01-12 --output top")
+    assert values(spark.read.parquet(str(tmp_path / "top"))) == [(1, "cash", 1)]
+
     own_check = "check --warehouse w --tables staging.trips --expect compact 2 'SELECT count(*) FROM ingestion.trips'"
     assert "compact: failed (observed 3)" in farelane(own_check, status=1)
     assert "rows: 3 -> 2" in farelane("compact --warehouse w --months 2022-01")

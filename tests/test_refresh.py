@@ -10,7 +10,7 @@ from farelane.plans import backfill, maintenance, refresh
 from farelane.plans.reports import REPORT_BUILDERS
 from farelane.plans.staging import stage
 from farelane.quality.reconcile import run_summary
-from farelane.quality.suite import ChecksFailed, recorded_results, verify_tables
+from farelane.quality.suite import RECORD_ONLY, CheckPolicy, ChecksFailed, recorded_results, verify_tables
 from farelane.storage.table import Table
 from farelane.storage.warehouse import REPORT_TABLES, STAGED_TRIPS, TRIPS_REPORT, ZONE_LOOKUP, Warehouse
 from tests.builders import FIRST_QUARTER, JANUARY, ZONES, Stopped, raw_frame, stop, trip, write_seeds, write_trips
@@ -69,10 +69,19 @@ def test_a_failed_staging_check_blocks_the_reports_unless_told_not_to(spark, bui
     assert files_of(built, REPORT_TABLES) == before
     assert values(run_summary(built, result), "status", "trips") == [("blocked", 5)] * 3 + [("failed", 6)]
 
-    assert not refresh.publish_reports(built, JANUARY, blocking=False).ok
+    assert not refresh.publish_reports(built, JANUARY, checks=RECORD_ONLY).ok
     assert_equals_fresh_run(built, raw, lookups)
 
 
+def test_checking_only_the_window_overlooks_other_days_but_not_its_own(spark, warehouse, lookups):
+    refresh.write_staging(warehouse, raw_frame(spark, [*HISTORY, trip(taxi_type="shuttle")]), lookups, FIRST_QUARTER)
+    policy = CheckPolicy(window_only=True)
+    faulty_day, clean_day = RunWindow.of_day("2022-01-10"), RunWindow.of_day("2022-01-11")
+    assert not refresh.publish_reports(warehouse, clean_day).ok
+    assert refresh.publish_reports(warehouse, clean_day, checks=policy).ok
+    assert not refresh.publish_reports(warehouse, faulty_day, checks=policy).ok
+
+
 def test_a_full_refresh_discards_days_outside_its_window(built, history, lookups):
     refresh.rebuild_from_raw(built, history, lookups, end="2022-02-01")
     assert_equals_fresh_run(built, history, lookups, JANUARY)
