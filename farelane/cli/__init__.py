@@ -1,6 +1,7 @@
 """The ``farelane`` command. It exits with 1 when a check fails, and with 2 when it cannot do as asked."""
 
 import logging
+import traceback
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -23,3 +24,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0 if options.command(build_session(options.master, settings), options) else 1
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"farelane: {str(error).strip().splitlines()[0]}\n")
+    except Exception:
+        # Python itself would exit with 1, which a scheduler could not tell from a failed check.
+        parser.exit(2, traceback.format_exc())

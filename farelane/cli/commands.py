@@ -26,6 +26,8 @@ from farelane.schemas import ZONE_LOOKUP
 from farelane.settings import START_DATE
 from farelane.sources.fetch import fetch_files
 from farelane.sources.seeds import read_seed
+from farelane.sources.transfer import is_web_address
+from farelane.storage.files import Files
 from farelane.storage.warehouse import RAW_TRIPS, Warehouse
 from farelane.streaming.alerts import start_quality_monitor, start_refund_alerts
 from farelane.streaming.common import profile_record_stream, raw_trip_stream
@@ -41,7 +43,7 @@ def run(spark: SparkSession, options: Namespace) -> bool:
     """Run everything for one window: lookups and monthly files in; raw, staging and reports out."""
     result = refresh_trip_tables(
         Warehouse(spark, options.warehouse),
-        options.trips,
+        _trips_source(spark, options),
         options.seeds,
         options.start,
         options.end,
@@ -61,9 +63,9 @@ def fetch(spark: SparkSession, options: Namespace) -> bool:
 
 def ingest(spark: SparkSession, options: Namespace) -> bool:
     """Load a window's monthly files into the raw table."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse, source = Warehouse(spark, options.warehouse), _trips_source(spark, options)
     result = ingest_trips(
-        warehouse, options.trips, options.start, options.end, taxi_types=options.taxi_types, append=options.append
+        warehouse, source, options.start, options.end, taxi_types=options.taxi_types, append=options.append
     )
     for name, fate in sorted((dict.fromkeys(result.loaded, "loaded") | result.skipped).items()):
         print(f"{name}: {fate}")
@@ -184,6 +186,13 @@ def query(spark: SparkSession, options: Namespace) -> bool:
     return _deliver(function(spark, options.data), options)
 
 
+def _trips_source(spark: SparkSession, options: Namespace) -> str:
+    """A mistyped folder would look like months without files, and so would empty the window."""
+    if not (is_web_address(options.trips) or Files(spark, options.trips).exists(options.trips)):
+        raise FileNotFoundError(f"there is no folder {options.trips}")
+    return options.trips
+
+
 def _policy(options: Namespace) -> CheckPolicy:
     return CheckPolicy(options.blocking, options.check_window_only)
 

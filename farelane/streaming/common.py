@@ -13,10 +13,14 @@ from farelane.sources.profiles import LANDED_OPTIONS, LANDED_RECORD
 from farelane.storage.table import Spread, Table, TableSpec
 from farelane.storage.warehouse import BY_PICKUP_DAY, Warehouse
 
+# Every batch adds files to a stream's log. This often, the days in use are rewritten without their repeats.
+BATCHES_PER_COMPACTION = 20
+
 
 def raw_trip_stream(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """Raw trips from Parquet files landing anywhere under ``folder``. Options such as
-    ``maxBytesPerTrigger`` go to Spark's file source.
+    """Raw trips from Parquet files landing anywhere under ``folder``, which may be another stream's table.
+
+    Options such as ``maxBytesPerTrigger`` go to Spark's file source.
     """
     return spark.readStream.schema(RAW_TRIP).options(recursiveFileLookup=True, **options).parquet(folder)
 
@@ -64,9 +68,12 @@ def follow_pickup_days(
     """
     log = warehouse[TableSpec(f"stream_state.{job}", columns, BY_PICKUP_DAY, Spread.BY_SIZE)]
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         touched = log.append(condense(batch))
-        if touched:
-            recompute(log, DaySet(touched))
+        if not touched:
+            return
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            log.rewrite(condense(log.read(touched)), touched)
+        recompute(log, DaySet(touched))
 
     return rows.writeStream.foreachBatch(handle)

@@ -1,5 +1,7 @@
 import shlex
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from farelane.cli import main
@@ -65,12 +67,22 @@ def test_players_in_batch_and_as_a_stream(farelane, tmp_path):
     assert "Ann" in farelane("sql --warehouse w 'SELECT name FROM dataset.current_player_stats'")
 
 
+def test_one_stream_can_feed_the_next(farelane, tmp_path):
+    write_seeds(tmp_path)
+    published = {("tpep_" if name.endswith("datetime") else "") + name: [value] for name, value in trip().items()}
+    pq.write_table(pa.table(published | {"passenger_count": [1.0]}), tmp_path / "yellow_tripdata_2022-01.parquet")
+    farelane("seed --warehouse w --seeds .")
+    farelane("stream files --once --warehouse w --landing .")
+    farelane("stream trips-report --once --warehouse w --landing w/ingestion/streamed_trips")
+    assert "card" in farelane("sql --warehouse w 'SELECT * FROM reports.trips_report'")
+
+
 def test_ready_made_queries(farelane, data_dir):
     assert "trip_count" in farelane(f"query top_payment_types --data {shlex.quote(data_dir)}")
 
 
 def test_mistakes_are_reported_without_a_traceback(farelane):
-    for line in ("refresh --warehouse w --end 2022-02-01", f"refresh --warehouse w {JANUARY}", "run --warehouse w"):
+    for line in ("refresh --end 2022-02-01", f"refresh {JANUARY}", "run", f"run --trips mistyped {JANUARY}"):
         with pytest.raises(SystemExit) as stopped:
-            farelane(line)
+            farelane(f"{line} --warehouse w")
         assert stopped.value.code == 2

@@ -100,7 +100,8 @@ def test_quantiles_of_a_large_group_and_of_one_without_values(spark):
 
 def test_hot_keys_are_exactly_the_frequent_ones(spark, data_dir):
     counts = Counter(duck(data_dir).sql(f"SELECT {KEY} FROM raw_trips").fetchall())
-    hot = {key: count for key, count in counts.items() if count > counts.total() / 1000}
+    threshold = counts.total() / 1000
+    hot = {key: count for key, count in counts.items() if count > threshold}
     assert {row[:5]: row[5] for row in values(queries.approx_hot_trip_keys(spark, data_dir))} == hot != {}
 
 

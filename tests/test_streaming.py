@@ -12,10 +12,10 @@ import pytest
 from farelane.plans.reports import by_payment
 from farelane.plans.staging import stage
 from farelane.storage.warehouse import STAGED_TRIPS, TRIPS_REPORT
-from farelane.streaming import alerts, demand, files, players, trips
+from farelane.streaming import alerts, common, demand, files, players, trips
 from farelane.streaming.common import profile_record_stream, raw_trip_stream
 from tests.builders import JANUARY, NAN, at, contested_trips, profile_line, raw_frame, trip, write_trips
-from tests.compare import assert_same_rows, values
+from tests.compare import assert_same_rows, data_files, values
 
 
 @pytest.fixture
@@ -55,6 +55,14 @@ def test_staging_equals_a_batch_run_after_each_delivery_and_a_replay(spark, ware
     assert_same_rows(warehouse[STAGED_TRIPS].read(), stage(raw_frame(spark, records), lookups, JANUARY))
 
 
+def test_compacting_the_log_keeps_the_winning_record(warehouse, lookups, feed, monkeypatch):
+    monkeypatch.setattr(common, "BATCHES_PER_COMPACTION", 2)
+    for record in (trip(tip_amount=5.0, extracted_at="2022-02-02"), trip()):
+        feed([record], trips.start_staging, lookups, JANUARY)
+    assert values(warehouse[STAGED_TRIPS].read(), "tip_amount") == [5.0]
+    assert len(data_files(warehouse.path("stream_state"))) == 1
+
+
 def test_a_correction_takes_its_trip_back_from_the_old_report_group(spark, warehouse, lookups, feed):
     first = [trip(payment_type=1, extracted_at="2022-02-02"), trip("2022-01-11", extracted_at="2022-02-02")]
     second = [trip(payment_type=2, extracted_at="2022-02-03"), trip("2022-01-11", payment_type=4)]
