@@ -13,7 +13,7 @@ from farelane.plans import queries as plans
 from farelane.plans.adhoc import QUERYABLE_TABLES
 from farelane.plans.backfill import BACKFILL_PROGRESS
 from farelane.plans.corrections import CURRENT_TRIPS
-from farelane.plans.ingest import BAD_VALUES, SALVAGED_TRIPS
+from farelane.plans.ingest import BAD_VALUES, INGESTED_FILES, SALVAGED_TRIPS
 from farelane.plans.players import CURRENT_PLAYERS, REJECTED_PROFILES
 from farelane.quality import queries as quality
 from farelane.quality.quarantine import FAILED_TRIPS, PUBLISHED_TRIPS, REJECTED_TRIPS
@@ -43,6 +43,7 @@ TABLES = (
     STREAM_REJECTS,
     DAILY_SKETCHES,
     BACKFILL_PROGRESS,
+    INGESTED_FILES,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]

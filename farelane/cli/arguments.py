@@ -73,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.run, ("--warehouse", "--trips", "--end"), ("--seeds", "--taxi-types", "--append", *rebuilding))
     add(commands.fetch, ("--trips", "--landing", *WINDOW), ("--taxi-types", *RESULT))
     add(commands.ingest, ("--warehouse", "--trips", *WINDOW), ("--taxi-types", "--append"))
+    add(commands.ingest_new, ("--warehouse", "--landing", *WINDOW), ("--taxi-types",))
     add(commands.seed, ("--warehouse", "--seeds"))
     add(commands.refresh, ("--warehouse", "--end"), rebuilding)
     add(commands.report, ("--warehouse", "--end"), rebuilding)

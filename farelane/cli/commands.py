@@ -12,7 +12,14 @@ from farelane.catalog import QUERIES, TABLES
 from farelane.periods import RunWindow
 from farelane.plans import backfill as backfills
 from farelane.plans.adhoc import check_warehouse, mentioned_in, publish_views, query_warehouse
-from farelane.plans.ingest import ingest_trips, load_lookups, stored_lookups, stored_raw_trips
+from farelane.plans.ingest import (
+    IngestResult,
+    ingest_new_files,
+    ingest_trips,
+    load_lookups,
+    stored_lookups,
+    stored_raw_trips,
+)
 from farelane.plans.maintenance import compact_raw_table, refresh_stale_days, relabel_zones
 from farelane.plans.players import refresh_player_tables
 from farelane.plans.refresh import publish_reports, refresh_from_raw, refresh_trip_tables, run_window
@@ -67,9 +74,13 @@ def ingest(spark: SparkSession, options: Namespace) -> bool:
     result = ingest_trips(
         warehouse, source, options.start, options.end, taxi_types=options.taxi_types, append=options.append
     )
-    for name, fate in sorted((dict.fromkeys(result.loaded, "loaded") | result.skipped).items()):
-        print(f"{name}: {fate}")
-    return True
+    return _tell_files(result)
+
+
+def ingest_new(spark: SparkSession, options: Namespace) -> bool:
+    """Append those of a window's files in a folder that are new or have been republished."""
+    warehouse, window = Warehouse(spark, options.warehouse), RunWindow.of(options.start, options.end)
+    return _tell_files(ingest_new_files(warehouse, options.landing, window, taxi_types=options.taxi_types))
 
 
 def seed(spark: SparkSession, options: Namespace) -> bool:
@@ -232,6 +243,12 @@ def _tell(result: RunResult) -> bool:
     return result.ok
 
 
+def _tell_files(result: IngestResult) -> bool:
+    for name, fate in sorted((dict.fromkeys(result.loaded, "loaded") | result.skipped).items()):
+        print(f"{name}: {fate}")
+    return True
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> bool:
     if options.output:
         rows.write.parquet(options.output)

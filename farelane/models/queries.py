@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.dataset import Dataset, open_dataset
 from farelane.models import anomalies
 from farelane.models.classification import RATE_INPUTS, TIP_INPUTS, fit_rate_model, fit_tip_model, rate_known, tipped
+from farelane.models.completeness import expected_final_trips
 from farelane.models.forecast import forecast_pickups
 from farelane.models.regression import DURATION_INPUTS, FARE_INPUTS, fit_duration_model, fit_fare_model
 from farelane.models.rhythms import cluster_zones
@@ -63,6 +64,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, window: RunWindow = REPO
     return forecast_pickups(data.staged(window), data.lookups.zones, training, horizon)
 
 
+def late_trip_forecast(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+    """How many trips each recent day would end up with, judged by what had arrived on the window's last day."""
+    return expected_final_trips(open_dataset(spark, data_dir).raw_trips, window, window.days[-1])
+
+
 def trip_anomaly_scores(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
     """How unusual each trip's fare, distance, duration and route are together."""
     staged = open_dataset(spark, data_dir).stored_staged(window, *anomalies.MEASURES, *anomalies.BOROUGHS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.amounts import exact_sum, in_units, sum_or_zero
 from farelane.functions.nulls import without_nans
-from farelane.functions.times import day_of
+from farelane.functions.times import day_of, month_of
 from farelane.operators.combine import join_null_safe
 from farelane.operators.ranking import keep_first
 from farelane.periods import Period
@@ -144,17 +144,26 @@ def restatement(old_report: DataFrame, new_report: DataFrame) -> DataFrame:
     )
 
 
-def arrival_lags(raw: DataFrame, period: Period) -> DataFrame:
-    """Per pickup month, how many trips first arrived after how many days, and the share that had by then."""
+def first_arrivals(raw: DataFrame, period: Period) -> DataFrame:
+    """Per pickup day, how many trips were first extracted ``lag_days`` later."""
     lag_days = F.datediff(day_of("first_extracted"), day_of("pickup_datetime")).cast("long")
-    month = Window.partitionBy("pickup_month")
-    share = F.sum("trip_count").over(month.orderBy("lag_days")) / F.sum("trip_count").over(month)
     return (
         valid_trips(raw, period)
         .groupBy(*TRIP_KEY)
         .agg(F.min("extracted_at").alias("first_extracted"))
-        .groupBy(pickup_month(), lag_days.alias("lag_days"))
+        .groupBy(trip_date(), lag_days.alias("lag_days"))
         .agg(F.count("*").alias("trip_count"))
+    )
+
+
+def arrival_lags(raw: DataFrame, period: Period) -> DataFrame:
+    """Per pickup month, how many trips first arrived after how many days, and the share that had by then."""
+    month = Window.partitionBy("pickup_month")
+    share = F.sum("trip_count").over(month.orderBy("lag_days")) / F.sum("trip_count").over(month)
+    return (
+        first_arrivals(raw, period)
+        .groupBy(month_of("trip_date").alias("pickup_month"), "lag_days")
+        .agg(F.sum("trip_count").alias("trip_count"))
         .withColumn("cumulative_share", share)
     )
 

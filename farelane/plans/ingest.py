@@ -1,6 +1,6 @@
 """Load the ingestion layer: monthly files into the raw table, and CSV files into the lookups."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,8 +12,8 @@ from farelane.operators.combine import union_all
 from farelane.periods import Moment, Period, RunWindow, as_utc
 from farelane.plans.staging import Lookups
 from farelane.quality.suite import RunResult, TableOutcome, verify
-from farelane.schemas import INTEGER, RAW_TRIP, TEXT, schema
-from farelane.session import new_folder, run_each
+from farelane.schemas import INTEGER, RAW_TRIP, TEXT, TIME, schema
+from farelane.session import new_folder, run_each, small_frame
 from farelane.settings import TAXI_TYPES
 from farelane.sources.fetch import fetch_files
 from farelane.sources.layouts import conform_leniently
@@ -21,6 +21,7 @@ from farelane.sources.manifest import taxi_type_of, wanted_files
 from farelane.sources.monthly_files import JOB_ERRORS, MonthlyFiles, is_read_failure
 from farelane.sources.seeds import read_seed
 from farelane.sources.transfer import is_web_address
+from farelane.storage.files import Files
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import BY_PICKUP_MONTH, LOOKUP_TABLES, RAW_TRIPS, Warehouse
 
@@ -30,6 +31,7 @@ SALVAGED_TRIPS = TableSpec(
     BY_PICKUP_MONTH,
 )
 BAD_VALUES = TableSpec("quality.bad_values", schema(file_name=TEXT, column_name=TEXT, bad_values=INTEGER))
+INGESTED_FILES = TableSpec("operations.ingested_files", schema(file_name=TEXT, version=TEXT, extracted_at=TIME))
 
 
 @dataclass(frozen=True)
@@ -64,18 +66,36 @@ def ingest_trips(
         fetch_files(spark, source, landing, taxi_types, window)
         source = landing
 
-    files = MonthlyFiles(spark, source, wanted_files(taxi_types, window))
-    files.skip_files_with_bad_times()
     table = warehouse[RAW_TRIPS]
-    write = table.append if append else table.replace
-    try:
-        write(files.trips(stamp))
-    except JOB_ERRORS as error:
-        # Damage inside a file is rare, so the extra pass that locates it is spent only once it has shown.
-        if not (is_read_failure(error) and files.skip_damaged_files()):
-            raise
-        write(files.trips(stamp))
-    return IngestResult([file.name for file in files.layouts], files.skipped)
+    files = MonthlyFiles(spark, source, wanted_files(taxi_types, window))
+    return _load(files, stamp, table.append if append else table.replace)
+
+
+def ingest_new_files(
+    warehouse: Warehouse,
+    folder: str,
+    window: RunWindow,
+    *,
+    taxi_types: Iterable[str] = TAXI_TYPES,
+    extracted_at: Moment | None = None,
+) -> IngestResult:
+    """Append only those of the window's files that are new or republished since this job last loaded them.
+
+    A nightly run so reads each month once and not every night. A file is recorded after its rows, so
+    a stop in between repeats them, which staging undoes.
+    """
+    spark, ledger = warehouse.spark, warehouse[INGESTED_FILES]
+    storage, wanted = Files(spark, folder), wanted_files(taxi_types, window)
+    present = set(storage.names(folder)) & {file.name for file in wanted}
+    versions = {name: storage.version(f"{folder}/{name}") for name in present}
+    recorded = ledger.read().where(F.col("file_name").isin(list(present))).collect()
+    unchanged = {row.file_name for row in recorded if row.version == versions[row.file_name]}
+
+    stamp = as_utc(extracted_at or datetime.now(UTC))
+    files = MonthlyFiles(spark, folder, [file for file in wanted if file.name not in unchanged])
+    result = _load(files, stamp, warehouse[RAW_TRIPS].append)
+    ledger.append(small_frame(spark, [(name, versions[name], stamp) for name in result.loaded], INGESTED_FILES.schema))
+    return IngestResult(result.loaded, result.skipped | dict.fromkeys(unchanged, "already loaded"))
 
 
 def salvage_trips(warehouse: Warehouse, rows: DataFrame, extracted_at: Moment) -> None:
@@ -123,3 +143,15 @@ def lookup_entries(lookups: Lookups) -> DataFrame:
 def stored_raw_trips(warehouse: Warehouse, period: Period) -> DataFrame:
     """The months of the raw table in which the period's pickups lie."""
     return warehouse.existing(RAW_TRIPS).read({day.replace(day=1) for day in period.days})
+
+
+def _load(files: MonthlyFiles, stamp: datetime, write: Callable[[DataFrame], object]) -> IngestResult:
+    files.skip_files_with_bad_times()
+    try:
+        write(files.trips(stamp))
+    except JOB_ERRORS as error:
+        # Damage inside a file is rare, so the extra pass that locates it is spent only once it has shown.
+        if not (is_read_failure(error) and files.skip_damaged_files()):
+            raise
+        write(files.trips(stamp))
+    return IngestResult([file.name for file in files.layouts], files.skipped)

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.nulls import without_nans
-from farelane.functions.times import instant
-from farelane.periods import DaySet, Moment, Period, as_utc
+from farelane.periods import DaySet, Moment, Period
 from farelane.plans.corrections import TRIP_COLUMNS
 from farelane.plans.refresh import refresh_from_raw, write_report
 from farelane.plans.reports import daily_totals, trip_date
-from farelane.plans.staging import ZONE_LABELS, Lookups, add_zone_labels, valid_trips
+from farelane.plans.staging import ZONE_LABELS, Lookups, add_zone_labels, extracted_before, valid_trips
 from farelane.quality.suite import BLOCKING, CheckPolicy, ChecksFailed, RunResult, inspect, verify_tables
 from farelane.session import materialize, materialize_measuring
 from farelane.storage.table import Table
@@ -54,7 +53,7 @@ def refresh_stale_days(
 ) -> StaleRefresh:
     """Rerun exactly the period's days that have a valid row extracted at or after ``since``."""
     arrivals, found = materialize_measuring(
-        valid_trips(raw.where(F.col("extracted_at") >= instant(as_utc(since))), period)
+        valid_trips(raw.where(~extracted_before(since)), period)
         .groupBy(trip_date())
         .agg(F.count("*").alias("new_rows")),
         "stale-days",

@@ -3,10 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelane.dataset import open_dataset
-from farelane.functions.times import instant
 from farelane.periods import RunWindow
 from farelane.plans import corrections, players, reports
 from farelane.plans.adhoc import query_warehouse
@@ -14,8 +12,9 @@ from farelane.plans.bootstrap import import_dataset
 from farelane.plans.ingest import SALVAGED_TRIPS, salvage_trips
 from farelane.plans.maintenance import compact_raw_table
 from farelane.plans.refresh import refresh_from_raw
+from farelane.plans.staging import extracted_before
 from farelane.quality.suite import RECORD_ONLY
-from farelane.settings import EXTRACTION_TIME, REPORTING_WINDOW
+from farelane.settings import EXTRACTION_TIME, PUBLICATION_TIME, REPORTING_WINDOW
 from farelane.sources.profiles import parse_profiles
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import (
@@ -28,9 +27,6 @@ from farelane.storage.warehouse import (
     Warehouse,
 )
 
-# When the first quarter's report went out.
-PUBLICATION_TIME = datetime(2022, 4, 1)
-
 LAYER_OVERVIEW = """
 WITH raw AS (
     SELECT taxi_type, count(*) AS raw_rows FROM ingestion_trips GROUP BY taxi_type
@@ -107,7 +103,7 @@ def report_restatement(
 ) -> DataFrame:
     """The report rows that records extracted since ``published_at`` have added, removed or changed."""
     data = open_dataset(spark, data_dir)
-    known_then = data.raw_trips.where(F.col("extracted_at") < instant(published_at))
+    known_then = data.raw_trips.where(extracted_before(published_at))
     old = reports.report_from_raw(TRIPS_REPORT, known_then, data.lookups, window)
     new = reports.report_from_raw(TRIPS_REPORT, data.raw_trips, data.lookups, window)
     return corrections.restatement(old, new)

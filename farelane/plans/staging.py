@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.nulls import is_non_negative, without_nans
-from farelane.functions.times import day_of, duration_minutes
+from farelane.functions.times import day_of, duration_minutes, instant
 from farelane.operators.ranking import keep_first, latest_first
-from farelane.periods import Period
+from farelane.periods import Moment, Period, as_utc
 from farelane.schemas import STAGED_TRIP, TRIP_DETAILS, TRIP_KEY
 
 
@@ -61,6 +61,11 @@ def is_valid() -> Column:
     return reduce(and_, validity_rules().values())
 
 
+def extracted_before(moment: Moment) -> Column:
+    """Whether a raw row was already known at that moment."""
+    return F.col("extracted_at") < instant(as_utc(moment))
+
+
 def valid_trips(raw: DataFrame, period: Period) -> DataFrame:
     """The valid raw rows picked up in the period, repeats included."""
     return without_nans(raw.where(period.contains("pickup_datetime") & is_valid()))

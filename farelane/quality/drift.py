@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.amounts import exact_sum
 from farelane.functions.times import month_of
-from farelane.operators.distribution import cumulative_counts
+from farelane.operators.combine import join_null_safe
+from farelane.operators.distribution import cumulative_counts, exact_median
 from farelane.periods import Period
 from farelane.plans.reports import trip_date
 from farelane.schemas import DAY, TEXT, schema
@@ -16,6 +18,9 @@ from farelane.settings import TAXI_TYPES
 # A day is unusual when it is this many times below or above the usual level.
 UNUSUAL_FACTOR = 2
 DRIFT_COLUMNS = ("fare_amount", "trip_distance", "trip_duration_minutes")
+# A unit error needs this many trips, and a ratio whose logarithm lies this close to a whole number.
+FEWEST_JUDGED_TRIPS = 5
+MAGNITUDE_TOLERANCE = 0.25
 
 
 def volume_anomalies(staged: DataFrame, period: Period, taxi_types: Sequence[str] = TAXI_TYPES) -> DataFrame:
@@ -67,3 +72,25 @@ def monthly_drift(staged: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) ->
             F.max(F.abs(gap)).alias("drift"),
         )
     )
+
+
+def unit_errors(staged: DataFrame) -> DataFrame:
+    """The days on which a vendor's amounts are off by a power of ten, as when cents are sent for whole units.
+
+    A day's median fare is compared with the median of the vendor's daily medians. ``excess_revenue``
+    is what dividing by the ``factor`` would take off the day's reports.
+    """
+    day = ["trip_date", "vendor_id"]
+    paid = staged.where(F.col("fare_amount") > 0).select(trip_date(), "vendor_id", "fare_amount", "total_amount")
+    medians = exact_median(paid, day, "fare_amount").toDF(*day, "trip_count", "median_fare")
+    revenues = paid.groupBy(*day).agg(exact_sum("total_amount").alias("revenue"))
+
+    magnitude = F.log10(F.col("median_fare") / F.col("usual_fare"))
+    is_off = (F.rint(magnitude) != 0) & (F.abs(magnitude - F.rint(magnitude)) <= MAGNITUDE_TOLERANCE)
+    faulty = (
+        medians.withColumn("usual_fare", F.median("median_fare").over(Window.partitionBy("vendor_id")))
+        .where((F.col("trip_count") >= FEWEST_JUDGED_TRIPS) & is_off)
+        .withColumn("factor", F.pow(10, F.rint(magnitude)))
+    )
+    excess = F.col("revenue") - F.col("revenue") / F.col("factor")
+    return join_null_safe(faulty, revenues, day).select(*faulty.columns, excess.alias("excess_revenue"))

@@ -12,8 +12,12 @@ from farelane.plans.expected_sql import (
     RATE_CODE_REPORT,
     STAGED_TRIPS,
     TRIPS_REPORT,
+    extracted_before,
+    same,
+    staged_from,
+    winning_rows,
 )
-from farelane.schemas import INTEGER, RAW_TRIP, REAL
+from farelane.schemas import INTEGER, RAW_TRIP, REAL, STAGED_TRIP, TRIP_KEY
 
 EVERY_DAY = "SELECT range::DATE AS trip_date FROM range(DATE '2022-01-01', DATE '2022-05-01', INTERVAL 1 DAY)"
 
@@ -307,3 +311,26 @@ FROM (
     FROM ({STAGED_TRIPS})
 ) GROUP BY ALL HAVING unexplained_amount IS NOT NULL
 """
+
+UNIT_ERRORS = f"""
+SELECT trip_date, vendor_id, trip_count, median_fare, usual_fare, 10 ** round(magnitude) AS factor,
+       revenue * (1 - 1 / factor) AS excess_revenue
+FROM (
+    SELECT pickup_datetime::DATE AS trip_date, vendor_id, count(*) AS trip_count, sum(total_amount) AS revenue,
+           median(fare_amount) AS median_fare, median(median_fare) OVER (PARTITION BY vendor_id) AS usual_fare,
+           log10(median_fare / usual_fare) AS magnitude
+    FROM ({STAGED_TRIPS}) WHERE fare_amount > 0 GROUP BY trip_date, vendor_id
+) WHERE trip_count >= 5 AND factor <> 1 AND abs(magnitude - round(magnitude)) <= 0.25
+"""
+
+_CHANGED_NAMES = ", ".join(
+    f"if(a.{name} IS DISTINCT FROM b.{name}, '{name}', NULL)" for name in STAGED_TRIP.names if name not in TRIP_KEY
+)
+# Further extractions never take a trip away.
+TRIPS_CHANGED_SINCE_PUBLICATION = f"""
+SELECT {", ".join(f"b.{name}" for name in TRIP_KEY)}, if(a.pickup_datetime IS NULL, 'added', 'changed') AS difference,
+       if(difference = 'changed', concat_ws(',', {_CHANGED_NAMES}), NULL) AS changed_columns
+FROM ({staged_from(winning_rows(extracted_before("2022-04-01")))}) AS a
+RIGHT JOIN ({STAGED_TRIPS}) AS b ON {same("a", "b")}
+WHERE changed_columns IS DISTINCT FROM ''
+"""

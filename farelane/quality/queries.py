@@ -1,6 +1,7 @@
 """The checks and audits, ready to run on extracts or a warehouse."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,8 @@ from farelane.periods import RunWindow
 from farelane.plans.bootstrap import import_dataset
 from farelane.plans.players import count_names
 from farelane.plans.reports import INPUTS_OF, by_payment, trip_date
-from farelane.quality import audits, drift, quarantine, reconcile, source_audits
+from farelane.plans.staging import extracted_before, stage
+from farelane.quality import audits, diff, drift, quarantine, reconcile, source_audits
 from farelane.quality.checks import (
     Check,
     accepted_values,
@@ -25,7 +27,8 @@ from farelane.quality.custom import QueryCheck, run_query_checks
 from farelane.quality.declared import DECLARED_CHECKS
 from farelane.quality.suite import recorded_results, verify_tables
 from farelane.schemas import TRIP_KEY
-from farelane.settings import REPORTING_WINDOW, TAXI_TYPES
+from farelane.session import materialize
+from farelane.settings import PUBLICATION_TIME, REPORTING_WINDOW, TAXI_TYPES
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import (
     LOOKUP_TABLES,
@@ -194,6 +197,20 @@ def monthly_fare_drift(spark: SparkSession, data_dir: str, window: RunWindow = R
     return drift.monthly_drift(open_dataset(spark, data_dir).staged(window, "taxi_type", *drift.DRIFT_COLUMNS))
 
 
+def amount_unit_errors(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+    """The days on which a vendor's amounts are off by a power of ten, and by how much that distorts revenue."""
+    return drift.unit_errors(open_dataset(spark, data_dir).stored_staged(window, "vendor_id", "total_amount"))
+
+
+def staging_diff(
+    spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME, window: RunWindow = REPORTING_WINDOW
+) -> DataFrame:
+    """The staged trips that records extracted since ``published_at`` have added or changed, and in which columns."""
+    data = open_dataset(spark, data_dir)
+    old = materialize(stage(data.raw_trips.where(extracted_before(published_at)), data.lookups, window), "published")
+    return diff.changed_trips(old, data.stored_staged(window, *old.columns))
+
+
 def _published_trips(data: Dataset) -> DataFrame:
     return union_all(source_audits.trip_keys_by_file(data.table(f"{name}_tripdata")) for name in TAXI_TYPES)
 

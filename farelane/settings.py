@@ -12,5 +12,8 @@ START_DATE = datetime(2022, 1, 1)
 # The pickups that the ready-made queries cover unless they are given a window.
 REPORTING_WINDOW = RunWindow(START_DATE, datetime(2022, 5, 1))
 
+# When the first quarter was published. Restatements and diffs compare with what was known then.
+PUBLICATION_TIME = datetime(2022, 4, 1)
+
 # The stamp that the ready-made ingestion queries put on their rows, fixed so that results repeat.
 EXTRACTION_TIME = datetime(2022, 7, 1)

@@ -3,12 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelane.dataset import open_dataset
-from farelane.functions.times import instant
 from farelane.periods import RunWindow
 from farelane.plans.reports import borough, pickup_month
+from farelane.plans.staging import extracted_before
 from farelane.schemas import TRIP_KEY
 from farelane.session import new_folder
 from farelane.settings import REPORTING_WINDOW
@@ -48,7 +47,7 @@ def approx_hot_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def seen_trip_screen(spark: SparkSession, data_dir: str, history_end: datetime = HISTORY_END) -> DataFrame:
     """Tell surely new trips from possible repeats, by a stored Bloom filter of earlier extractions."""
     raw, path = open_dataset(spark, data_dir).raw_trips, new_folder(spark, "seen-trips")
-    is_history = F.col("extracted_at") < instant(history_end)
+    is_history = extracted_before(history_end)
     KeyFilter.build(raw.where(is_history), TRIP_KEY).save(path)
     return KeyFilter.load(spark, path).screen(raw.where(~is_history))
 

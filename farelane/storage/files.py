@@ -21,6 +21,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def version(self, path: str) -> str:
+        """Total size and time of last change, one of which differs once a file or folder is written anew."""
+        size = self._system.getContentSummary(self._path(path)).getLength()
+        return f"{size}@{self._system.getFileStatus(self._path(path)).getModificationTime()}"
+
     def tail(self, path: str, length: int) -> bytes | None:
         """The last bytes of a file, or None for a folder."""
         status = self._system.getFileStatus(self._path(path))

@@ -5,7 +5,7 @@ from datetime import date
 from farelane.analytics import fleet, revenue, routes
 from farelane.periods import RunWindow
 from farelane.plans.reports import REPORT_BUILDERS, by_borough
-from farelane.quality import audits, drift, reconcile, source_audits
+from farelane.quality import audits, diff, drift, reconcile, source_audits
 from farelane.schemas import RAW_TRIP, TEXT, schema
 from farelane.session import small_frame
 from tests.builders import JANUARY, NAN, raw_frame, staged_frame, trip
@@ -77,3 +77,24 @@ def test_reconciliation_exposes_a_trip_that_staging_lost(spark):
         (date(2022, 1, 10), 4, 0, 1, 1, 1, 1, 1, 1),
         (None, 1, 1, 0, 0, 0, 0, 0, 0),
     ]
+
+
+def test_a_diff_names_the_changed_columns_and_skips_equal_days(spark):
+    same = [trip("2022-01-05", tip_amount=None), trip(seconds=1, tip_amount=None)]
+    old = staged_frame(spark, [*same, trip(pu_location_id=None, tip_amount=None, tolls_amount=2.0), trip("2022-01-20")])
+    new = staged_frame(spark, [*same, trip(pu_location_id=None, tip_amount=2.0, tolls_amount=None), trip("2022-01-21")])
+    assert [day.day for day in diff.differing_days(old, new).days] == [10, 20, 21]
+    changes = values(diff.changed_trips(old, new), "difference", "changed_columns")
+    assert changes == [("added", None), ("changed", "tip_amount,tolls_amount"), ("removed", None)]
+    assert diff.changed_trips(old, old).isEmpty()
+
+
+def test_only_a_power_of_ten_on_enough_trips_is_a_unit_error(spark):
+    days = [(5, 10.0)] * 5 + [(5, 1100.0), (5, 0.1), (5, 40.0), (4, 1000.0)]
+    trips = [
+        trip(date(2022, 1, day), length, fare_amount=fare, total_amount=fare, vendor_id=None)
+        for day, (count, fare) in enumerate(days, 1)
+        for length in range(count)
+    ]
+    found = values(drift.unit_errors(staged_frame(spark, trips)), "trip_date", "factor", "excess_revenue")
+    assert found == [(date(2022, 1, 6), 100.0, 5445.0), (date(2022, 1, 7), 0.01, -49.5)]

@@ -50,6 +50,7 @@ def test_failed_checks_show_in_the_exit_status(farelane, tmp_path):
     write_trips(tmp_path / "green_tripdata_2022-01.parquet", [trip(), trip(pu_location_id=None)])
     farelane("seed --warehouse w --seeds .")
     assert "green_tripdata_2022-01.parquet: loaded" in farelane(f"ingest --warehouse w --trips . {JANUARY}")
+    assert ": loaded" in farelane(f"ingest-new --warehouse w --landing . {JANUARY}")
     for command in ("refresh --full-refresh", "backfill --name first", "refresh-stale --since 2022-01-01", "report"):
         printed = farelane(f"{command} --warehouse w {JANUARY}", status=1)
         assert "not_null on staging.trips.pu_location_id observed 1" in printed

@@ -161,3 +161,25 @@ def test_zone_communities_on_the_sample(spark, data_dir, sample_flows):
     found, active = values(queries.zone_communities(spark, data_dir)), trips > 0
     assert [row[:2] for row in found] == list(zip(ids[active], trips[active]))
     assert_locally_best(flows[active][:, active], [row[2] for row in found], list(boroughs[active]))
+
+
+def test_fastest_paths_on_the_sample(spark, data_dir, sample_flows):
+    ids = sample_flows[0].tolist()
+    legs = f"""
+    SELECT pu_location_id, do_location_id, quantile_disc(seconds, 0.5)
+    FROM (SELECT *, date_sub('second', pickup_datetime, dropoff_datetime) AS seconds FROM ({STAGED_TRIPS}))
+    WHERE seconds >= 60 AND pu_location_id <> do_location_id AND pickup_zone IS NOT NULL AND dropoff_zone IS NOT NULL
+    GROUP BY ALL HAVING count(*) >= 2"""
+    direct = {(ids.index(a), ids.index(b)): cost for a, b, cost in duck(data_dir).sql(legs).fetchall()}
+    # Complex numbers order by their real part first, here the cost, and then by the imaginary one, the legs.
+    best = np.full((len(ids), len(ids)), complex(np.inf))
+    for pair, cost in direct.items():
+        best[pair] = cost + 1j
+    for middle in range(len(ids)):
+        best = np.minimum(best, best[:, [middle]] + best[middle])
+    expected = [
+        (ids[a], ids[b], best[a, b].real, best[a, b].imag, direct.get((a, b)))
+        for a, b in np.argwhere(np.isfinite(best))
+        if a != b
+    ]
+    assert values(queries.fastest_zone_paths(spark, data_dir)) == expected

@@ -7,11 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelane import schemas
-from farelane.plans.ingest import BAD_VALUES, SALVAGED_TRIPS, ingest_trips, load_lookups, salvage_trips
+from farelane.plans.ingest import (
+    BAD_VALUES,
+    SALVAGED_TRIPS,
+    ingest_new_files,
+    ingest_trips,
+    load_lookups,
+    salvage_trips,
+)
 from farelane.quality.source_audits import schema_drift
 from farelane.sources.monthly_files import JOB_ERRORS, MonthlyFiles
 from farelane.storage.warehouse import PAYMENT_LOOKUP, RAW_TRIPS, ZONE_LOOKUP
-from tests.builders import NAN, at, frame, write_seeds
+from tests.builders import FIRST_QUARTER, NAN, at, frame, write_seeds
 from tests.compare import values
 
 NOON = at("2022-01-10 12:00")
@@ -98,6 +105,21 @@ def test_a_rerun_replaces_and_appending_doubles(warehouse, publish, ingest):
     assert values(warehouse[RAW_TRIPS].read(), "extracted_at") == [at("2022-04-02"), at("2022-04-03")]
 
 
+def test_only_new_republished_and_repaired_files_are_loaded_again(warehouse, source, publish):
+    def loaded_months():
+        return [name[-10:-8] for name in ingest_new_files(warehouse, str(source), FIRST_QUARTER).loaded]
+
+    for month in (1, 2, 3):
+        path = publish("yellow", month, {"VendorID": [month]})
+    path.write_bytes(b"")
+    assert loaded_months() == ["01", "02"]
+    assert loaded_months() == []
+    publish("yellow", 2, {"VendorID": [2, 22]})
+    publish("yellow", 3, {"VendorID": [3]})
+    assert loaded_months() == ["02", "03"]
+    assert values(warehouse[RAW_TRIPS].read(), "vendor_id") == [1, 2, 2, 3, 22]
+
+
 def test_no_usable_file_gives_an_empty_typed_table(spark, warehouse, publish, ingest):
     publish("yellow", 1, {"tpep_pickup_datetime": [NOON]})
     ingest()

@@ -9,12 +9,13 @@ import pytest
 
 from farelane.models import classification, queries, regression
 from farelane.models.anomalies import score_trips
+from farelane.models.completeness import expected_final_trips
 from farelane.models.forecast import forecast_pickups
 from farelane.models.rhythms import cluster_zones
 from farelane.periods import RunWindow
 from farelane.plans.expected_sql import STAGED_TRIPS
 from farelane.session import materialize
-from tests.builders import at, staged_frame, trip
+from tests.builders import JANUARY, at, raw_frame, staged_frame, trip
 from tests.compare import duck, values
 
 NEW_MONTH = "2022-04-01"
@@ -153,6 +154,24 @@ def test_the_forecast_ignores_an_outage_a_festival_and_the_future(spark, lookups
     assert values(forecast, "actual_trips", "predicted_trips") == [(0, 0.0)] * 4 + [(50, pytest.approx(4))]
 
 
+def test_expected_trips_come_from_how_settled_days_filled_up(spark):
+    arrivals = {1: [2, 2, 3, 4, 25], 8: [9, 9, 10, 25], 9: [10, 11], 10: [11], 11: [12]}
+    trips = [
+        trip(date(2022, 1, day), length, extracted_at=date(2022, 1, extracted))
+        for day, extractions in arrivals.items()
+        for length, extracted in enumerate(extractions)
+    ]
+    raw = raw_frame(spark, [*trips, *trips, trip(None)])
+    found = expected_final_trips(raw, JANUARY, date(2022, 1, 10), settling_days=5)
+    assert [row[1:] for row in values(found)] == [(3, 4, 0.75, 4.0), (1, 2, 0.5, 2.0), (0, 1, 0.0, None)]
+
+
+def test_expected_trips_close_most_of_the_gap_on_the_sample(spark, data_dir):
+    days = queries.late_trip_forecast(spark, data_dir).toPandas().query("completeness > 0.5")
+    missing, error = ((days.actual_trips - days[name]).sum() for name in ("known_trips", "expected_trips"))
+    assert abs(error) < missing / 2
+
+
 def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     planted = [
         trip(seconds=240, trip_distance=1.0, fare_amount=700.0),

@@ -49,6 +49,8 @@ EXPECTED = {
     quality.source_file_overlap: quality_sql.FILE_OVERLAP,
     quality.failed_checks_by_day: quality_sql.DAILY_OFFENCES,
     quality.unexplained_totals: quality_sql.TOTAL_GAPS,
+    quality.amount_unit_errors: quality_sql.UNIT_ERRORS,
+    quality.staging_diff: quality_sql.TRIPS_CHANGED_SINCE_PUBLICATION,
     quality.daily_volume_anomalies: quality_sql.VOLUME_ANOMALIES,
     quality.monthly_fare_drift: quality_sql.MONTHLY_DRIFT,
     analytics.revenue_rollup: analytics_sql.REVENUE_SUBTOTALS,
