@@ -35,6 +35,6 @@ def import_dataset(
 
     contents = {RAW_TRIPS: data.raw_trips, **dict(zip(LOOKUP_TABLES, data.lookups))}
     if PLAYERS in tables or PLAYER_STATS in tables:
-        contents |= {PLAYERS: data.players, PLAYER_STATS: count_names(data.players)}
+        contents |= {PLAYERS: data.players.to(PLAYERS.schema), PLAYER_STATS: count_names(data.players)}
     copies = [partial(warehouse[spec].replace, rows) for spec, rows in contents.items() if spec in tables]
     run_together(warehouse.spark, build_trip_tables, *copies)

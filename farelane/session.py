@@ -21,7 +21,8 @@ from farelane.storage.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-SESSION_SETTINGS = {
+# Settings that Spark reads only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # The jobs repeat a few hundred plans, whose generated code is worth keeping and sharing.
@@ -29,19 +30,28 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-CLUSTER_SETTINGS = {
     # Above 2,000 shuffle partitions Spark records only mean block sizes, which would hide a heavy day.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+# Without its native library Hadoop starts a process for every local file, which vfork makes cheaper.
+LOCAL_LINUX_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+
+# Settings that change no result, for any session in which nobody has chosen a value for them.
+TUNING = {
+    # The JVM never compiles a longer method, and typing all-text files would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+LOCAL_TUNING = {
+    # On one machine, starting a job to list a table's folders costs more than listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "500",
+}
+CLUSTER_TUNING = {
     # The refund stream remembers a month of trips, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Without its native library Hadoop starts a process for every local file, which vfork makes cheaper.
-LINUX_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
-LOCAL_SETTINGS = {"spark.driver.defaultJavaOptions": LINUX_JVM_OPTIONS} if sys.platform == "linux" else {}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,23 +60,19 @@ Measured = tuple[DataFrame, dict[str, Any]]
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("farelane")
+    builder = SparkSession.builder.appName("farelane").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
-    tuning = LOCAL_SETTINGS if master and master.startswith("local") else CLUSTER_SETTINGS
-    return builder.config(map={**SESSION_SETTINGS, **tuning, **(settings or {})}).getOrCreate()
+        if _is_local(master) and sys.platform == "linux":
+            builder = builder.config("spark.driver.defaultJavaOptions", LOCAL_LINUX_JVM_OPTIONS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def tune(spark: SparkSession) -> None:
-    """Set two options that matter for speed alone, in a session where nobody has chosen a value for them."""
-    # The JVM never compiles a longer method, and typing all-text files would generate one.
-    options = {"spark.sql.codegen.hugeMethodLimit": 8000}
-    if spark.sparkContext.master.startswith("local"):
-        # On one machine, starting a job to list a table's folders costs more than listing them.
-        options["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 500
-    for option, value in options.items():
-        if spark.conf.get(option, None) is None:
-            spark.conf.set(option, value)
+    """Apply the tuning settings that the session leaves open."""
+    for setting, value in (TUNING | (LOCAL_TUNING if _is_local(spark.sparkContext.master) else CLUSTER_TUNING)).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,7 +85,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     temporary = tempfile.mkdtemp(prefix="farelane-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -134,6 +140,10 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return run_each(spark, lambda job: job(), jobs)
 
 
+def _is_local(master: str) -> bool:
+    return master.startswith("local")
+
+
 def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -49,7 +49,7 @@ class KeyFilter:
         """Write to a new folder. The settings go last, so a half-written filter cannot be loaded."""
         self.blocks.write.parquet(f"{path}/blocks")
         settings = json.dumps({"keys": self.keys, "block_count": self.block_count})
-        Files(self.blocks.sparkSession, path).create_text(f"{path}/settings.json", settings)
+        Files(self.blocks.sparkSession, path).create(f"{path}/settings.json", settings)
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Each distinct key of ``rows`` with its ``new_rows``. ``maybe_seen`` is false only if it is surely new."""

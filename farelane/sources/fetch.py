@@ -46,8 +46,9 @@ def fetch_files(
     a rerun resumes, and republished files need a new landing folder. ``opener`` replaces the way a
     source is opened, for example to add authentication.
     """
-    source, landing = source.rstrip("/"), landing.rstrip("/")
     storage, files = Files(spark, landing), wanted_files(taxi_types, window)
+    source = source.rstrip("/") if transfer.is_web_address(source) else Files(spark, source).qualified(source)
+    landing = storage.qualified(landing)
     landed = set(storage.names(landing))
     # Parts gather here, so that a folder gets its final name only when it is complete.
     gathering = f"{landing}/_incomplete"

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from farelane.session import new_folder
 from farelane.sources.fetch import FETCH_TIMEOUT
 from farelane.sources.transfer import copy_file, is_web_address
+from farelane.storage.files import Files
 
 # RFC 4180 with a header line, and values taken exactly as written.
 CSV_DIALECT = {
@@ -25,7 +26,7 @@ def read_seed(spark: SparkSession, location: str, schema: StructType) -> DataFra
     """
     if is_web_address(location):
         landed = f"{new_folder(spark, 'seed')}/seed.csv"
-        copy_file(location, landed, FETCH_TIMEOUT)
+        copy_file(location, Files(spark, landed).qualified(landed), FETCH_TIMEOUT)
         location = landed
     header = spark.read.options(**CSV_DIALECT).csv(location).columns
     if header != schema.names:

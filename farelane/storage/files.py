@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system spelled out. To any other library a bare path means the local disk."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """Names of the folder's direct children; none if there is no such folder."""
         if not self.exists(folder):
@@ -35,15 +39,19 @@ class Files:
             stream.seek(max(status.getLen() - length, 0))
             return bytes(stream.readAllBytes())
 
+    def head(self, path: str, length: int) -> bytes:
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(length))
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"{path}.draft"
         with closing(self._system.create(self._path(draft))) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         self.rename(draft, path)
 
     def rename(self, source: str, target: str) -> None:

@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Where Spark's streaming file sink lists the files that count. Only a scan of the whole table heeds it.
 STREAM_LOG = "_spark_metadata"
+# Some clusters let each task publish its own files, so that a failed append would leave rows behind.
+COMMIT_AT_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
 
 class Spread(Enum):
@@ -153,7 +155,7 @@ class Table:
         names = None if partitions is None else [_partition_name(value) for value in partitions]
         saved = f"{self.path}/_rewrites/{uuid.uuid4().hex}"
         self._with_partition(rows).where(self._among(names)).write.parquet(f"{saved}/rows")
-        self._files.create_text(f"{saved}/partitions.json", json.dumps(names))
+        self._files.create(f"{saved}/partitions.json", json.dumps(names))
         self._overwrite(self._scan(f"{saved}/rows"), names)
         self._files.remove(f"{saved}/partitions.json")
         self._files.remove(saved)
@@ -169,7 +171,7 @@ class Table:
     def _finish_rewrites(self) -> None:
         for saved, names in self._unfinished_rewrites():
             self._overwrite(self._scan(f"{saved}/rows"), names)
-            self._files.create_text(f"{saved}/finished", "")
+            self._files.create(f"{saved}/finished", "")
             log.warning("finished a stopped rewrite of %s; %s can go after this run", self.spec.name, saved)
 
     def _overwrite(self, rows: DataFrame, partitions: Collection | None) -> None:
@@ -189,7 +191,7 @@ class Table:
         seen = Observation()
         # The struct keeps a null partition, which collect_set would drop.
         rows = rows.observe(seen, F.collect_set(F.struct(self._column)).alias("partitions"))
-        configure(rows.write).partitionBy(self._column).parquet(self.path)
+        configure(rows.write.options(**COMMIT_AT_END)).partitionBy(self._column).parquet(self.path)
         written = [row[0] for row in seen.get["partitions"]]
         if not written and not self._folders():
             self._empty([f"{self.path}/{self._column}={NULL_PARTITION}"])
@@ -225,7 +227,9 @@ class Table:
         return small_frame(self.spark, [], self._stored_schema)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._column, self.spec.partitioning.value()).to(self._stored_schema)
+        # Selecting first makes an absent column an error, where ``to`` alone would fill it with nulls.
+        declared = rows.select(*self.spec.schema.names)
+        return declared.withColumn(self._column, self.spec.partitioning.value()).to(self._stored_schema)
 
     def _among(self, partitions: Collection | None) -> Column:
         if partitions is None:

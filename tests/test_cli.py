@@ -1,9 +1,11 @@
 import shlex
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from farelane.catalog import QUERIES, TABLES
 from farelane.cli import main
 from tests.builders import ZONES, profile_line, trip, write_seeds, write_trips
 from tests.compare import values
@@ -82,6 +84,13 @@ def test_ready_made_queries(farelane, data_dir):
     assert "trip_count" in farelane(f"query top_payment_types --data {shlex.quote(data_dir)}")
 
 
+def test_the_guides_name_every_query_and_table():
+    docs = Path(__file__).parent.parent / "docs"
+    jobs, tables = ((docs / name).read_text() for name in ("jobs.md", "tables.md"))
+    assert [name for name in QUERIES if f"`{name}`" not in jobs] == []
+    assert [spec.name for spec in TABLES if f".{spec.name.partition('.')[2]}`" not in tables] == []
+
+
 def test_mistakes_are_reported_without_a_traceback(farelane):
     for line in ("refresh --end 2022-02-01", f"refresh {JANUARY}", "run", f"run --trips mistyped {JANUARY}"):
         with pytest.raises(SystemExit) as stopped:
