@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,13 @@ def as_column(column: ColumnOrName) -> Column:
 def quoted(name: str) -> Column:
     """The column with exactly this name, whatever spaces, dots or backticks it holds."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def sql_text(value: str) -> str:
+    """The value as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_among(expression: str, values: Collection[str]) -> Column:
+    """``isin`` for long lists, which that method hands to the JVM slowly, value by value."""
+    return F.expr(f"{expression} IN ({', '.join(map(sql_text, sorted(values)))})") if values else F.lit(False)

@@ -9,7 +9,8 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.times import day_of, instant
+from farelane.functions import is_among
+from farelane.functions.times import instant
 
 Moment = str | date | datetime
 
@@ -97,7 +98,7 @@ class DaySet:
             return F.lit(False)
         # The enclosing range is implied, but unlike the list of days it reaches the Parquet scan.
         span = RunWindow.of(self.days[0], self.days[-1] + ONE_DAY)
-        return span.contains(column) & day_of(column).isin(self.days)
+        return span.contains(column) & is_among(f"date(`{column}`)", [day.isoformat() for day in self.days])
 
 
 Period = RunWindow | DaySet

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from farelane.functions import sql_text
 from farelane.operators.sql import select_from
 from farelane.quality.custom import QueryCheck, run_query_checks
 from farelane.storage.table import TableSpec
@@ -44,7 +45,7 @@ def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_T
     stored = [table for spec in specs if (table := warehouse[spec]).exists()]
     for table in stored:
         layer, columns = table.spec.name.partition(".")[0], ", ".join(table.spec.visible_columns)
-        folder, source = _text(warehouse.path("_catalog", layer)), table.path.replace("`", "``")
+        folder, source = sql_text(warehouse.path("_catalog", layer)), table.path.replace("`", "``")
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {folder}")
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {table.spec.name} AS SELECT {columns} FROM parquet.`{source}`")
     return [table.spec.name for table in stored]
@@ -52,7 +53,3 @@ def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_T
 
 def _by_plain_name(warehouse: Warehouse, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
     return {name.replace(".", "_"): rows for name, rows in warehouse.read_all(specs).items()}
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

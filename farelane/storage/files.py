@@ -9,7 +9,8 @@ class Files:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,7 +24,14 @@ class Files:
         """Names of the folder's direct children; none if there is no such folder."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        children = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        if not len(paths):
+            return []
+        # All names come from the JVM as one text, "{folder/a,folder/b}". One by one, thousands would take seconds.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing}".split(f",{parent}/")[1:])
 
     def version(self, path: str) -> str:
         """Total size and time of last change, one of which differs once a file or folder is written anew."""

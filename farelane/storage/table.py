@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from farelane.functions import is_among
 from farelane.functions.times import day_of
 from farelane.periods import DaySet, Period
 from farelane.schemas import DAY, TEXT, schema, without
@@ -235,7 +236,7 @@ class Table:
         if partitions is None:
             return F.lit(True)
         names = {_partition_name(value) for value in partitions}
-        listed = F.col(self._column).isin(sorted(names - {NULL_PARTITION}))
+        listed = is_among(self._column, names - {NULL_PARTITION})
         return F.when(F.isnull(self._column), NULL_PARTITION in names).otherwise(listed)
 
 

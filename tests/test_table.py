@@ -109,3 +109,12 @@ def test_a_merge_writes_only_the_partitions_that_have_changes(table, rows):
 
 def test_reading_a_day_lists_only_its_folder(table):
     assert all("day=2022-01-11" in path for path in table.read([date(2022, 1, 11)]).inputFiles())
+
+
+def test_any_text_can_name_a_partition(spark, tmp_path, rows):
+    names = ["it's", "back\\slash", "a,b", "a/b=c", "{braces}", "100%", "naïve name"]
+    spec = TableSpec("test.labelled", schema(**COLUMNS), Partitioning("label", TEXT, lambda: F.col("label")))
+    table = Table(spark, str(tmp_path / "odd, folder"), spec)
+    table.replace(rows(**dict.fromkeys(names, "10 06:00")))
+    table.replace(rows(), names[::2])
+    assert values(table.read(names), "label") == values(table.read(), "label") == sorted(names[1::2])
