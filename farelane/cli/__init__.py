@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from farelane.cli.arguments import build_parser
+from farelane.cli.commands import execute
 from farelane.session import build_session
 
 
@@ -21,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if "warehouse" in options:
         settings["spark.sql.warehouse.dir"] = f"{options.warehouse}/_catalog"
     try:
-        return 0 if options.command(build_session(options.master, settings), options) else 1
+        return 0 if execute(build_session(options.master, settings), options) else 1
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"farelane: {str(error).strip().splitlines()[0]}\n")
     except Exception:

@@ -35,7 +35,7 @@ from farelane.sources.fetch import fetch_files
 from farelane.sources.seeds import read_seed
 from farelane.sources.transfer import is_web_address
 from farelane.storage.files import Files
-from farelane.storage.warehouse import RAW_TRIPS, Warehouse
+from farelane.storage.warehouse import LOOKUP_TABLES, RAW_TRIPS, Warehouse
 from farelane.streaming.alerts import start_quality_monitor, start_refund_alerts
 from farelane.streaming.common import profile_record_stream, raw_trip_stream
 from farelane.streaming.demand import start_borough_demand, start_busy_periods
@@ -46,6 +46,14 @@ from farelane.streaming.trips import start_staging, start_trips_report
 STREAM_JOBS = ("files", "staging", "trips-report", "borough-demand", "busy-periods", "quality", "refunds", "players")
 
 
+def execute(spark: SparkSession, options: Namespace) -> bool:
+    """Run the chosen command. Checks that halt it are reported like those that don't."""
+    try:
+        return options.command(spark, options)
+    except ChecksFailed as failure:
+        return _tell(failure.result)
+
+
 def run(spark: SparkSession, options: Namespace) -> bool:
     """Run everything for one window: lookups and monthly files in; raw, staging and reports out."""
     result = refresh_trip_tables(
@@ -114,10 +122,7 @@ def refresh_stale(spark: SparkSession, options: Namespace) -> bool:
 def backfill(spark: SparkSession, options: Namespace) -> bool:
     """Fill a long window month by month, or resume doing so."""
     window = RunWindow.of(options.start or START_DATE, options.end)
-    try:
-        backfills.backfill(*_stored_inputs(spark, options, window), window, options.name, checks=_policy(options))
-    except ChecksFailed as failure:
-        return _tell(failure.result)
+    backfills.backfill(*_stored_inputs(spark, options, window), window, options.name, _policy(options))
     return True
 
 
@@ -131,10 +136,7 @@ def compact(spark: SparkSession, options: Namespace) -> bool:
 def relabel(spark: SparkSession, options: Namespace) -> bool:
     """Apply a revised zone lookup to staging and the borough report."""
     zones = read_seed(spark, options.zones, ZONE_LOOKUP)
-    try:
-        return _tell(relabel_zones(Warehouse(spark, options.warehouse), zones))
-    except ChecksFailed as failure:
-        return _tell(failure.result)
+    return _tell(relabel_zones(Warehouse(spark, options.warehouse), zones))
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> bool:
@@ -210,6 +212,10 @@ def _policy(options: Namespace) -> CheckPolicy:
 
 def _stored_inputs(spark: SparkSession, options: Namespace, window: RunWindow) -> tuple[Warehouse, DataFrame, Lookups]:
     warehouse = Warehouse(spark, options.warehouse)
+    # A lookup stays stored when its checks fail, and a repeated id in it would double trips.
+    lookups = verify_tables(warehouse, LOOKUP_TABLES, window.label)
+    if options.blocking and not lookups.ok:
+        raise ChecksFailed(lookups)
     return warehouse, stored_raw_trips(warehouse, window), stored_lookups(warehouse)
 
 

@@ -7,12 +7,14 @@ from pyspark.sql.types import StructType
 
 from farelane import schemas
 from farelane.periods import RunWindow
-from farelane.plans.ingest import stored_lookups
 from farelane.plans.reports import REPORT_BUILDERS, REPORT_INPUTS, report_from_raw
 from farelane.plans.staging import Lookups, stage
 from farelane.session import materialize
 from farelane.storage.table import TableSpec
-from farelane.storage.warehouse import PLAYERS, RAW_TRIPS, STAGED_TRIPS, Warehouse
+from farelane.storage.warehouse import LOOKUP_TABLES, PLAYERS, RAW_TRIPS, STAGED_TRIPS, Warehouse
+
+# The table of a warehouse that stands in for each extract.
+STORED_AS = {"raw_trips": RAW_TRIPS, **{spec.short_name: spec for spec in (*LOOKUP_TABLES, PLAYERS)}}
 
 
 class Dataset:
@@ -69,17 +71,11 @@ class WarehouseDataset(Dataset):
         super().__init__(warehouse.spark, warehouse.root)
         self.warehouse = warehouse
 
-    @cached_property
-    def raw_trips(self) -> DataFrame:
-        return self.warehouse.existing(RAW_TRIPS).read()
-
-    @cached_property
-    def players(self) -> DataFrame:
-        return self.warehouse.existing(PLAYERS).read().select(*schemas.PLAYER.names)
-
-    @cached_property
-    def lookups(self) -> Lookups:
-        return stored_lookups(self.warehouse)
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
+        if name not in STORED_AS:
+            raise FileNotFoundError(f"a warehouse has no counterpart of the extract {name}")
+        rows = self.warehouse.existing(STORED_AS[name]).read()
+        return rows if schema is None else rows.select(*schema.names)
 
     def staged(self, window: RunWindow, *columns: str) -> DataFrame:
         days = self.warehouse.existing(STAGED_TRIPS).read(window.days)

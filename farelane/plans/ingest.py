@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from farelane.periods import Moment, Period, RunWindow, as_utc
 from farelane.plans.staging import Lookups
 from farelane.quality.suite import RunResult, TableOutcome, verify
 from farelane.schemas import INTEGER, RAW_TRIP, TEXT, TIME, schema
-from farelane.session import new_folder, run_each, small_frame
+from farelane.session import run_each, small_frame, temporary_folder
 from farelane.settings import TAXI_TYPES
 from farelane.sources.fetch import fetch_files
 from farelane.sources.layouts import conform_leniently
@@ -61,14 +62,15 @@ def ingest_trips(
     """
     spark, window, taxi_types = warehouse.spark, RunWindow.of(start, end), list(taxi_types)
     stamp = as_utc(extracted_at or datetime.now(UTC))
-    if is_web_address(source):
-        landing = new_folder(spark, "landing")
-        fetch_files(spark, source, landing, taxi_types, window)
-        source = landing
-
-    table = warehouse[RAW_TRIPS]
-    files = MonthlyFiles(spark, source, wanted_files(taxi_types, window))
-    return _load(files, stamp, table.append if append else table.replace)
+    wanted = wanted_files(taxi_types, window)
+    write = warehouse[RAW_TRIPS].append if append else partial(_replace_raw_trips, warehouse)
+    if not is_web_address(source):
+        return _load(MonthlyFiles(spark, source, wanted), stamp, write)
+    with temporary_folder(spark, "landing") as landing:
+        fates = fetch_files(spark, source, landing, taxi_types, window).collect()
+        result = _load(MonthlyFiles(spark, landing, wanted), stamp, write)
+    unreachable = {fate.file_name: fate.status for fate in fates if fate.status == "unreachable"}
+    return IngestResult(result.loaded, result.skipped | unreachable)
 
 
 def ingest_new_files(
@@ -81,7 +83,7 @@ def ingest_new_files(
 ) -> IngestResult:
     """Append only those of the window's files that are new or republished since this job last loaded them.
 
-    A nightly run so reads each month once and not every night. A file is recorded after its rows, so
+    A nightly run thus reads each month once and not every night. A file is recorded after its rows, so
     a stop in between repeats them, which staging undoes.
     """
     spark, ledger = warehouse.spark, warehouse[INGESTED_FILES]
@@ -125,7 +127,7 @@ def load_lookups(warehouse: Warehouse, source: str, run: str = "seeds") -> RunRe
 
 
 def seed_path(source: str, spec: TableSpec) -> str:
-    return f"{source.rstrip('/')}/{spec.name.partition('.')[2]}.csv"
+    return f"{source.rstrip('/')}/{spec.short_name}.csv"
 
 
 def stored_lookups(warehouse: Warehouse) -> Lookups:
@@ -145,6 +147,14 @@ def stored_raw_trips(warehouse: Warehouse, period: Period) -> DataFrame:
     return warehouse.existing(RAW_TRIPS).read({day.replace(day=1) for day in period.days})
 
 
+def _replace_raw_trips(warehouse: Warehouse, rows: DataFrame) -> None:
+    """The record of loaded files goes first, since it must never vouch for rows that are gone."""
+    ledger = warehouse[INGESTED_FILES]
+    if ledger.exists():
+        ledger.replace(small_frame(warehouse.spark, [], INGESTED_FILES.schema))
+    warehouse[RAW_TRIPS].replace(rows)
+
+
 def _load(files: MonthlyFiles, stamp: datetime, write: Callable[[DataFrame], object]) -> IngestResult:
     files.skip_files_with_bad_times()
     try:

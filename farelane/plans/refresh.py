@@ -9,11 +9,11 @@ from farelane.periods import DaySet, Moment, Period, RunWindow
 from farelane.plans.ingest import ingest_trips, load_lookups, stored_lookups, stored_raw_trips
 from farelane.plans.reports import REPORT_BUILDERS
 from farelane.plans.staging import Lookups, stage_by_day
-from farelane.quality.suite import BLOCKING, CheckPolicy, RunResult, TableOutcome, blocked, verify
+from farelane.quality.suite import BLOCKING, CheckPolicy, RunResult, TableOutcome, blocked, verify, verify_tables
 from farelane.session import run_each, run_together
 from farelane.settings import START_DATE, TAXI_TYPES
 from farelane.storage.table import TableSpec
-from farelane.storage.warehouse import RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, Warehouse
+from farelane.storage.warehouse import LOOKUP_TABLES, RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, Warehouse
 
 
 def run_window(start: Moment | None, end: Moment | None, full_refresh: bool) -> RunWindow:
@@ -117,8 +117,8 @@ def refresh_trip_tables(
 ) -> RunResult:
     """Run everything for one window: lookups and monthly files in; raw, staging and reports out.
 
-    Without ``seeds_source`` the stored lookups are used as they are. A full refresh may leave out
-    ``start``. The window is replaced for all taxi types, also when only some are ingested.
+    Without ``seeds_source`` the stored lookups are used, if their checks allow. A full refresh may leave
+    out ``start``. The window is replaced for all taxi types, also when only some are ingested.
     """
     window = run_window(start, end, full_refresh)
 
@@ -128,7 +128,9 @@ def refresh_trip_tables(
         return RunResult([TableOutcome(RAW_TRIPS)])
 
     def load_seeds() -> RunResult:
-        return load_lookups(warehouse, seeds_source, window.label) if seeds_source else RunResult([])
+        if seeds_source:
+            return load_lookups(warehouse, seeds_source, window.label)
+        return verify_tables(warehouse, LOOKUP_TABLES if checks.blocking else [], window.label)
 
     trips, seeds = run_together(warehouse.spark, load_trips, load_seeds)
     if checks.blocking and not seeds.ok:

@@ -96,7 +96,7 @@ def custom_query_checks(
 ) -> DataFrame:
     """One-value SQL checks over raw trips, the lookups and players."""
     data = open_dataset(spark, data_dir)
-    lookups = dict(zip(["payment_lookup", "rate_code_lookup", "zone_lookup"], data.lookups))
+    lookups = {spec.short_name: rows for spec, rows in zip(LOOKUP_TABLES, data.lookups)}
     return run_query_checks(spark, {"raw_trips": data.raw_trips, "players": data.players, **lookups}, checks)
 
 

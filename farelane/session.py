@@ -98,6 +98,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder that is removed again afterwards."""
+    path = new_folder(spark, label)
+    try:
+        yield path
+    finally:
+        Files(spark, path).remove(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -115,11 +125,8 @@ def materialize_measuring(rows: DataFrame, label: str, /, **metrics: Column) ->
 @contextmanager
 def materialized_briefly(rows: DataFrame, label: str, /, **metrics: Column) -> Iterator[Measured]:
     """Like :func:`materialize_measuring`, and remove the copy afterwards, as a job that never ends must."""
-    path = new_folder(rows.sparkSession, label)
-    try:
+    with temporary_folder(rows.sparkSession, label) as path:
         yield _store_measuring(rows, path, metrics)
-    finally:
-        Files(rows.sparkSession, path).remove(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

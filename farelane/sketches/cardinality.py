@@ -55,13 +55,35 @@ def store_daily_sketches(warehouse: Warehouse, raw: DataFrame) -> None:
 
 def rolling_distinct_trips(sketches: DataFrame) -> DataFrame:
     """Distinct trips per extraction day, trailing week and all time so far, from the daily sketches alone."""
-    # This window needs no partition key: it sees one small row per calendar day, whatever the volume.
-    by_day = Window.orderBy(F.unix_date("extraction_date"))
+    day, union = F.col("extraction_date"), F.hll_union_agg("sketch")
+    weeks = (
+        sketches.select(F.explode(F.sequence(day, day + (TRAILING_DAYS - 1))).alias("extraction_date"), "sketch")
+        .groupBy(day)
+        .agg(F.hll_sketch_estimate(union).alias("trips_7d"))
+    )
+    daily = sketches.withColumn("month", month_of(day))
+    so_far = F.hll_union(union.over(Window.partitionBy("month").orderBy(day)), F.coalesce("earlier", "sketch"))
+    return (
+        daily.join(weeks, "extraction_date")
+        .join(_earlier_months(daily), "month", "left")
+        .select(
+            day,
+            "row_count",
+            F.hll_sketch_estimate("sketch").alias("trips_day"),
+            "trips_7d",
+            F.hll_sketch_estimate(so_far).alias("trips_to_date"),
+        )
+    )
+
+
+def _earlier_months(daily: DataFrame) -> DataFrame:
+    """Per month, one sketch of everything before it, so that no task has to see every day of the history."""
     union = F.hll_union_agg("sketch")
-    return sketches.select(
-        "extraction_date",
-        "row_count",
-        F.hll_sketch_estimate("sketch").alias("trips_day"),
-        F.hll_sketch_estimate(union.over(by_day.rangeBetween(1 - TRAILING_DAYS, 0))).alias("trips_7d"),
-        F.hll_sketch_estimate(union.over(by_day)).alias("trips_to_date"),
+    return (
+        daily.groupBy("month")
+        .agg(union.alias("sketch"))
+        .withColumn("last_month", daily.agg(F.max("month")).scalar())
+        .select("sketch", F.explode(F.sequence("month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("through"))
+        .groupBy(F.add_months("through", 1).alias("month"))
+        .agg(union.alias("earlier"))
     )

@@ -75,6 +75,11 @@ class TableSpec:
     partitioning: Partitioning = SINGLE_PARTITION
     spread: Spread = Spread.AS_READ
 
+    @property
+    def short_name(self) -> str:
+        """The name without its layer."""
+        return self.name.partition(".")[2]
+
     @property
     def visible_columns(self) -> list[str]:
         """The columns worth showing to SQL users: the schema's, and a date that prunes partitions."""

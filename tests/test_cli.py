@@ -45,6 +45,8 @@ def test_from_files_to_answers(spark, farelane, tmp_path):
 
     write_seeds(tmp_path, ZONES + ZONES)
     assert "unique" in farelane("relabel --warehouse w --zones zone_lookup.csv", status=1)
+    farelane("seed --warehouse w --seeds .", status=1)
+    assert "ingestion.zone_lookup: failed" in farelane(f"refresh --warehouse w {JANUARY}", status=1)
 
 
 def test_failed_checks_show_in_the_exit_status(farelane, tmp_path):
@@ -88,7 +90,7 @@ def test_the_guides_name_every_query_and_table():
     docs = Path(__file__).parent.parent / "docs"
     jobs, tables = ((docs / name).read_text() for name in ("jobs.md", "tables.md"))
     assert [name for name in QUERIES if f"`{name}`" not in jobs] == []
-    assert [spec.name for spec in TABLES if f".{spec.name.partition('.')[2]}`" not in tables] == []
+    assert [spec.name for spec in TABLES if f".{spec.short_name}`" not in tables] == []
 
 
 def test_mistakes_are_reported_without_a_traceback(farelane):

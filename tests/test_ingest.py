@@ -1,6 +1,7 @@
 """Monthly files and lookups. All damaged and malformed input here is made up for the tests."""
 
 from datetime import UTC
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +17,10 @@ from farelane.plans.ingest import (
     salvage_trips,
 )
 from farelane.quality.source_audits import schema_drift
+from farelane.session import shared_folder
+from farelane.sources.fetch import fetch_files
 from farelane.sources.monthly_files import JOB_ERRORS, MonthlyFiles
+from farelane.storage.files import Files
 from farelane.storage.warehouse import PAYMENT_LOOKUP, RAW_TRIPS, ZONE_LOOKUP
 from tests.builders import FIRST_QUARTER, NAN, at, frame, write_seeds
 from tests.compare import values
@@ -119,6 +123,23 @@ def test_only_new_republished_and_repaired_files_are_loaded_again(warehouse, sou
     assert loaded_months() == ["02", "03"]
     assert values(warehouse[RAW_TRIPS].read(), "vendor_id") == [1, 2, 2, 3, 22]
 
+    ingest_trips(warehouse, str(source), "2022-03-01", "2022-03-02")
+    assert loaded_months() == ["01", "02", "03"]
+
+
+def test_files_from_a_web_address_are_fetched_loaded_and_not_kept(spark, warehouse, source, publish, monkeypatch):
+    def opener(address, _timeout):
+        return open(source / address.rpartition("/")[2], "rb")
+
+    publish("yellow", 1, {"VendorID": [1, 2]})
+    monkeypatch.setattr("farelane.plans.ingest.fetch_files", partial(fetch_files, opener=opener))
+    folder = shared_folder(spark)
+    before = set(Files(spark, folder).names(folder))
+    result = ingest_trips(warehouse, "https://publisher.example/trips/", "2022-01-01", "2022-01-02")
+    assert result.skipped == {"green_tripdata_2022-01.parquet": "unreachable"}
+    assert values(warehouse[RAW_TRIPS].read(), "vendor_id") == [1, 2]
+    assert not [name for name in set(Files(spark, folder).names(folder)) - before if name.startswith("landing")]
+
 
 def test_no_usable_file_gives_an_empty_typed_table(spark, warehouse, publish, ingest):
     publish("yellow", 1, {"tpep_pickup_datetime": [NOON]})

@@ -4,12 +4,15 @@ import pytest
 
 from farelane.analytics import expected_sql as analytics_sql
 from farelane.analytics import queries as analytics
+from farelane.dataset import Dataset
 from farelane.graph import expected_sql as graph_sql
 from farelane.graph import queries as graph
 from farelane.plans import expected_sql as plans_sql
 from farelane.plans import queries as plans
+from farelane.plans.bootstrap import import_dataset
 from farelane.quality import expected_sql as quality_sql
 from farelane.quality import queries as quality
+from farelane.settings import REPORTING_WINDOW
 from farelane.sources import expected_sql as sources_sql
 from tests.compare import assert_matches_sql
 
@@ -71,3 +74,9 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+
+
+def test_queries_give_the_same_on_a_warehouse_as_on_extracts(spark, data_dir, warehouse):
+    import_dataset(warehouse, Dataset(spark, data_dir), REPORTING_WINDOW)
+    for query in (quality.raw_column_checks, quality.row_reconciliation, plans.top_payment_types, analytics.top_routes):
+        assert_matches_sql(query(spark, warehouse.root), EXPECTED[query], data_dir)

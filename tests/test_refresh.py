@@ -162,8 +162,9 @@ def test_a_run_for_one_taxi_type_replaces_the_window_for_all(warehouse, tmp_path
     assert reported == [(10, "green"), (10, "yellow"), (20, "yellow")]
 
 
-def test_a_failed_lookup_check_blocks_all_that_is_built_from_it(warehouse, tmp_path):
+def test_a_failed_lookup_check_blocks_all_that_is_built_from_it_also_in_later_runs(warehouse, tmp_path):
     folder = write_seeds(tmp_path, ZONES + ZONES)
-    result = refresh.refresh_trip_tables(warehouse, folder, folder, "2022-01-01", "2022-02-01")
-    assert list(result.statuses.values()) == ["ok"] * 3 + ["failed"] + ["blocked"] * 4
+    for seeds in (folder, None):
+        result = refresh.refresh_trip_tables(warehouse, folder, seeds, "2022-01-01", "2022-02-01")
+        assert list(result.statuses.values()) == ["ok"] * 3 + ["failed"] + ["blocked"] * 4
     assert not warehouse[STAGED_TRIPS].exists()

@@ -70,11 +70,11 @@ def test_rolling_trips(spark, data_dir):
 
 
 def test_daily_sketches_can_be_added_night_by_night(spark, warehouse):
-    for day, lengths in (("01", [1, 2]), ("07", [2, 3]), ("08", [4]), ("08", [4])):
-        night = raw_frame(spark, [trip(seconds=length, extracted_at=f"2022-02-{day}") for length in lengths])
+    for day, lengths in (("02-01", [1, 2]), ("02-07", [2, 3]), ("02-08", [4]), ("02-08", [4]), ("05-01", [1, 5])):
+        night = raw_frame(spark, [trip(seconds=length, extracted_at=f"2022-{day}") for length in lengths])
         cardinality.store_daily_sketches(warehouse, night)
     rolling = cardinality.rolling_distinct_trips(warehouse[cardinality.DAILY_SKETCHES].read())
-    assert [row[1:] for row in values(rolling)] == [(2, 2, 2, 2), (2, 2, 3, 3), (1, 1, 3, 4)]
+    assert [row[1:] for row in values(rolling)] == [(2, 2, 2, 2), (2, 2, 3, 3), (1, 1, 3, 4), (2, 2, 2, 5)]
 
 
 def test_quantiles_lie_near_their_rank(spark, data_dir):
