@@ -40,7 +40,7 @@ def approximate_quantiles(rows: DataFrame, keys: Sequence[str], columns: Sequenc
     """Per group and column, the number of values and an actual value near each of ``PERCENTILES``."""
     sketches = {name: F.kll_sketch_agg_double(name, SKETCH_SIZE) for name in columns}
     groups = partial_sketches(rows, keys, **sketches)
-    merged = groups.agg(*(F.kll_merge_agg_double(name).alias(name) for name in columns))
+    merged = groups.agg(*(F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in columns))
     size = F.kll_sketch_get_n_double("sketch")
     quantiles = [
         F.when(size > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100))).alias(f"p{percent}")
