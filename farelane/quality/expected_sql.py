@@ -271,10 +271,11 @@ SELECT taxi_type, pickup_month, column_name, n::BIGINT AS trip_count, m::BIGINT
 FROM curves WHERE n > 0 AND m > 0 GROUP BY ALL
 """
 
+# The fare is compared as text, since DuckDB was seen to miss a NaN in a Parquet column otherwise.
 FILE_OVERLAP = """
 WITH keyed AS (
     SELECT file_name, file_name[-15:] || file_name AS position,
-           to_json((pickup, dropoff, pulocationid, dolocationid, nullif(fare_amount, 'NaN'::DOUBLE))) AS trip
+           to_json((pickup, dropoff, pulocationid, dolocationid, nullif(fare_amount::VARCHAR, 'nan'))) AS trip
     FROM (SELECT *, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff FROM yellow_tripdata
           UNION ALL BY NAME
           SELECT *, lpep_pickup_datetime AS pickup, lpep_dropoff_datetime AS dropoff FROM green_tripdata)
