@@ -129,6 +129,37 @@ def materialized_briefly(rows: DataFrame, label: str, /, **metrics: Column) -> I
         yield _store_measuring(rows, path, metrics)
 
 
+class Scratch:
+    """Intermediate tables in the shared folder that are removed when the ``with`` block ends.
+
+    Whatever outlives the block must be written elsewhere first, for example by :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = new_folder(spark, label)
+        self._files = Files(spark, self._folder)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._files.remove(self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self.store_measuring(rows)[0]
+
+    def store_measuring(self, rows: DataFrame, /, **metrics: Column) -> Measured:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        stored, found = _store_measuring(rows, path, metrics)
+        self._paths[stored] = path
+        return stored, found
+
+    def release(self, stored: DataFrame) -> None:
+        """Remove a table early, as an iteration does with the one before it."""
+        self._files.remove(self._paths.pop(stored))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few literal rows. Passing them as Arrow spares the start of Python workers."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -157,6 +188,8 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _store_measuring(rows: DataFrame, path: str, metrics: Mapping[str, Column]) -> Measured:
+    if not metrics:
+        return _store(rows, path), {}
     observation = Observation()
     stored = _store(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())), path)
     return stored, observation.get
