@@ -155,6 +155,14 @@ def part_of_something_longer(candidate: Candidate) -> int:
     return -int(candidate.embedded)
 
 
+def _is_ip_address(value: str) -> bool:
+    try:
+        ipaddress.ip_address(value)
+    except ValueError:
+        return False
+    return True
+
+
 REGEX_LABELERS = (usual_form, check_digits, placeholder)
 GAZETTEER_LABELERS = (known_beginning, known_ending, impersonal_word)
 CONTEXT_LABELERS = (cue_before, counter_cue_before, part_of_something_longer)
