@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.amounts import UNITS_PER_ONE, exact_sum, in_units
+from farelane.functions.amounts import exact_sum
 from farelane.functions.times import calendar, month_of
 from farelane.periods import RunWindow
 from farelane.plans.reports import borough, pickup_month
@@ -60,7 +60,7 @@ def borough_trend(borough_report: DataFrame, window: RunWindow) -> DataFrame:
         {
             "mean_trips_7d": F.when(F.row_number().over(in_order) >= WEEK_DAYS, week_mean),
             "week_ratio": F.try_divide("trip_count", week_ago),
-            "month_revenue": F.sum(in_units("total_revenue")).over(month_so_far) / UNITS_PER_ONE,
+            "month_revenue": F.sum("total_revenue").over(month_so_far),
         }
     )
 

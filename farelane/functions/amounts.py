@@ -1,9 +1,9 @@
 """Sums and means that treat doubles as the decimals they stand for.
 
 Adding doubles gives results that depend on row order and that can land on the wrong side of a half
-cent. Spark's decimals avoid that but are several times slower and can overflow. Here an amount
-becomes a whole number of millionths, still held in a double. Such numbers add exactly up to totals
-of nine billion, and beyond that only fall back to ordinary floating-point accuracy.
+cent. Spark's decimals avoid that but are several times slower and can overflow. Here an amount is
+split into whole cents and a remainder, which is 0 for ordinary money. Whole cents add exactly up to
+ninety trillion, beyond which the resulting double could not tell one cent from the next anyway.
 """
 
 from pyspark.sql import Column
@@ -15,13 +15,28 @@ UNITS_PER_ONE = 1e6
 
 
 def in_units(amount: ColumnOrName) -> Column:
-    """The amount as a whole number of millionths."""
+    """The amount as a whole number of millionths, for comparing single amounts."""
     return F.rint(as_column(amount) * UNITS_PER_ONE)
 
 
+def sum_parts(amount: ColumnOrName) -> tuple[Column, Column]:
+    """The summed whole cents and the summed remainders. Those of several sets of rows can be added up in turn."""
+    cents = F.rint(as_column(amount) * 100)
+    return F.sum(cents), F.sum(F.nanvl(as_column(amount) - cents / 100, F.lit(0.0)))
+
+
+def total_of(cents: Column, remainder: Column) -> Column:
+    return cents / 100 + remainder
+
+
+def rounded_mean_of(cents: Column, remainder: Column, count: Column) -> Column:
+    # Noise in the last bits of the remainders must not decide on which side of a half the mean falls.
+    return F.round(F.try_divide(cents + F.rint(remainder * 1e10) / 1e8, count)) / 100
+
+
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Sum that skips nulls, in which amounts that cancel give exactly 0."""
-    return F.sum(in_units(amount)) / UNITS_PER_ONE
+    """Sum that skips nulls and rounds no value, in which amounts of money that cancel give exactly 0."""
+    return total_of(*sum_parts(amount))
 
 
 def sum_or_zero(amount: ColumnOrName) -> Column:
@@ -34,8 +49,7 @@ def exact_mean(amount: ColumnOrName) -> Column:
 
 def rounded_mean(amount: ColumnOrName) -> Column:
     """Mean with two decimals, halves away from zero: 1.00 and 1.01 give 1.01."""
-    hundredths = F.try_divide(F.sum(in_units(amount)), F.count(amount) * (UNITS_PER_ONE / 100))
-    return F.round(hundredths) / 100
+    return rounded_mean_of(*sum_parts(amount), F.count(amount))
 
 
 def log_range(amount: ColumnOrName, ranges_per_e_fold: int) -> Column:

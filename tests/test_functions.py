@@ -2,6 +2,7 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from farelane.functions.amounts import exact_sum, rounded_mean
@@ -63,6 +64,19 @@ def test_sums_and_rounded_means_equal_decimal_arithmetic(spark):
     assert values(rows.groupBy("index").agg(exact_sum("amount"), rounded_mean("amount"))) == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_a_total_near_a_trillion_is_right_to_the_cent(spark, partitions):
+    count = 2_000_000
+    amounts = spark.range(count, numPartitions=partitions).selectExpr("(44000001 + id) / 100 AS amount")
+    assert amounts.agg(exact_sum("amount")).first()[0] == (44_000_001 * count + count * (count - 1) // 2) / 100
+
+
+def test_sums_round_no_value(spark):
+    rows = frame(spark, [(1, 1e-9), (1, 2e-9), (2, 1.005), (3, float("inf"))], group=INTEGER, amount=REAL)
+    tiny, half_cent, endless = (row[1:] for row in values(rows.groupBy("group").agg(exact_sum("amount"), rounded_mean("amount"))))
+    assert (tiny, half_cent, endless) == ((pytest.approx(3e-9), 0), (1.005, 1.01), (float("inf"),) * 2)
+
+
 def test_durations_count_whole_seconds_and_ignore_daylight_saving(spark):
     spans = [
         ("2022-01-10 00:00:00.9", "2022-01-10 00:00:02.1"),
