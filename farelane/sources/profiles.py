@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from farelane.functions.times import EPOCH, MICROS_PER_SECOND, from_epoch_micros
-from farelane.schemas import FLAG, INTEGER, PLAYER, PROFILE_RECORD, TEXT, TIME, schema
+from farelane.schemas import INTEGER, PLAYER, PROFILE_RECORD, TEXT, TIME, schema
 
 # A landed line that is not even a record is kept whole in ``unreadable_line``.
 LANDED_RECORD = schema(PROFILE_RECORD, unreadable_line=TEXT)
@@ -37,17 +37,18 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def _with_profile(records: DataFrame) -> DataFrame:
-    # Spark stops reading at the end of the first JSON value. Inside this wrapper, anything after that
-    # value becomes a second element or keeps the parser from reaching the closing flag.
-    wrapped = F.concat(F.lit('{"objects":['), "payload", F.lit('],"complete":true}'))
-    parsed = F.from_json(wrapped, schema(objects=ArrayType(_PAYLOAD), complete=FLAG), _STRICT_JSON)
+    # Spark stops reading at the end of the first JSON value, so the payload is parsed between two seals. Anything but
+    # one value displaces a seal, and a payload cannot forge one, which holds the payload's own hash.
+    seal = F.concat(F.lit('{"seal":'), F.xxhash64("payload"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"objects":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(wrapped, schema(objects=ArrayType(schema(_PAYLOAD, seal=INTEGER))), _STRICT_JSON)
     # As a generator the parse runs once per row; as a plain column each pushed-down filter would repeat it.
-    return records.select("*", F.inline_outer(F.array(parsed))).withColumn("profile", F.get("objects", 0))
+    return records.select("*", F.inline_outer(F.array(parsed))).withColumn("profile", F.get("objects", 1))
 
 
 def _is_profile() -> Column:
-    sound = F.col("complete") & (F.size("objects") == 1) & F.col("profile.player_id").isNotNull()
-    return F.coalesce(sound, F.lit(False))
+    first, last = (F.get("objects", place)["seal"] == F.xxhash64("payload") for place in (0, 2))
+    return F.coalesce(first & last & (F.size("objects") == 3) & F.isnotnull("profile.player_id"), F.lit(False))
 
 
 def _field(name: str) -> Column:

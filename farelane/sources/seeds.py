@@ -20,7 +20,7 @@ CSV_DIALECT = {
 
 
 def read_seed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a CSV file, from a path or a web address. A wrong header or a malformed line fails the job.
+    """Read a CSV file, from a path or a web address. A cut-off download, a wrong header or a bad line fails.
 
     Only an absent value is null. ``N/A`` and a quoted empty text stay text.
     """

@@ -27,6 +27,10 @@ class NoAnswer(Exception):
     """The publisher could not be reached, or fell silent."""
 
 
+class CutShort(OSError):
+    """The publisher sent fewer bytes than it had announced."""
+
+
 def is_web_address(location: str) -> bool:
     return location.startswith(("http://", "https://"))
 
@@ -76,8 +80,12 @@ def copy_file(source: str, target: str, timeout: float, opener: Opener = open_so
 
     def chunks() -> Iterator[bytes]:
         with opener(source, timeout) as stream:
+            missing = int(getattr(stream, "headers", {}).get("Content-Length", 0))
             while chunk := stream.read(CHUNK_BYTES):
+                missing -= len(chunk)
                 yield chunk
+        if missing > 0:
+            raise CutShort(f"{source} ended {missing} bytes early")
 
     system, path = locate(target)
     folder, name = path.rsplit("/", 1)
@@ -104,6 +112,8 @@ def land_parquet(source: str, target: str, timeout: float, opener: Opener) -> tu
             return "missing", None
         except NoAnswer:
             return "unreachable", None
+        except CutShort:
+            return "unreadable", None
         rows = _count_rows(target)
     if rows is None:
         return "unreadable", None
@@ -142,7 +152,7 @@ def _patiently(answers: Iterator[Answer], source: str, timeout: float) -> Iterat
             raise NoAnswer(source) from None
         if answer is None:
             return
-        if isinstance(answer, NotServed):
+        if isinstance(answer, NotServed | CutShort):
             raise answer
         if isinstance(answer, Exception):
             raise NoAnswer(source) from answer

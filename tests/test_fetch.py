@@ -13,7 +13,7 @@ from farelane.periods import RunWindow
 from farelane.schemas import PAYMENT_LOOKUP
 from farelane.sources.fetch import fetch_files
 from farelane.sources.seeds import read_seed
-from farelane.sources.transfer import land_parquet, open_source
+from farelane.sources.transfer import CutShort, land_parquet, open_source
 from tests.compare import values
 
 ADDRESS = "https://publisher.example/file"
@@ -106,3 +106,16 @@ def test_a_source_that_falls_silent_is_given_up_and_leaves_nothing(tmp_path):
 def test_a_lookup_can_come_from_a_web_address(spark, monkeypatch):
     answer_with(monkeypatch, Answer(200, b"payment_type_id,payment_type_name\n1,card\n"))
     assert values(read_seed(spark, ADDRESS, PAYMENT_LOOKUP)) == [(1, "card")]
+
+
+def test_a_download_that_ends_early_fails_a_lookup_and_is_an_unreadable_file(spark, monkeypatch, tmp_path):
+    def answer_in_part():
+        answer = Answer(200, b"payment_type_id,payment_type_name\n1,card\n2,ca")
+        answer.headers = {"Content-Length": "70"}
+        answer_with(monkeypatch, answer)
+
+    answer_in_part()
+    with pytest.raises(CutShort):
+        read_seed(spark, ADDRESS, PAYMENT_LOOKUP)
+    answer_in_part()
+    assert land_parquet(ADDRESS, str(tmp_path / "file"), 5, open_source) == ("unreadable", None)

@@ -23,6 +23,10 @@ NOT_PROFILES = [
     '{"player_id": 1} trailing',
     '{"player_id": 1}{"player_id": 2}',
     '{"player_id": 1},{"player_id": 2}',
+    '{"player_id": 1}],"x":[2',
+    '{"player_id": 2}],"complete":true} junk',
+    '{"player_id": 2},{"seal":0}]} junk',
+    '1],"objects":[{"seal":0},{"player_id": 2}',
     "{'player_id': 1}",
     '{"player_id": "1"}',
     '{"player_id": 1.5}',
