@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farelane.session import materialize_measuring
+from farelane.session import Scratch, materialize
 
 SMALLEST_GAIN = 1e-4
 
@@ -20,9 +20,17 @@ def refine_communities(edges: DataFrame, start: DataFrame, smallest_gain: float
     end neither moving one node nor merging two communities raises it by more than ``smallest_gain``.
     """
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
-    links, sums = materialize_measuring(edges.select(both_ways, "weight"), "links", total=F.sum("weight"))
-    graph = _Graph(links, float(sums["total"] or 1))
-    division = graph.assess(links.groupBy("node").agg(F.sum("weight").alias("degree")).join(start, "node"))
+    with Scratch(edges.sparkSession, "divisions") as scratch:
+        links, sums = scratch.store_measuring(edges.select(both_ways, "weight"), total=F.sum("weight"))
+        degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
+        nodes = _improved(_Graph(links, float(sums["total"] or 1), scratch), degrees.join(start, "node"), smallest_gain)
+        names = nodes.groupBy("community").agg(F.min("node").alias("name"))
+        named = nodes.join(names, "community").select("node", "degree", F.col("name").alias("community"))
+        return materialize(named, "communities")
+
+
+def _improved(graph: _Graph, nodes: DataFrame, smallest_gain: float) -> DataFrame:
+    division = graph.assess(nodes)
     while True:
         if division.best_move and division.best_move.gain > smallest_gain:
             # Moves made together can spoil each other. The best one alone is sure to gain.
@@ -34,9 +42,7 @@ def refine_communities(edges: DataFrame, start: DataFrame, smallest_gain: float
         elif (merge := graph.best_merge(division.nodes)) and merge.gain > smallest_gain:
             division = graph.assess(division.after_merge(merge.community, merge.other))
         else:
-            break
-    names = division.nodes.groupBy("community").agg(F.min("node").alias("name"))
-    return division.nodes.join(names, "community").select("node", "degree", F.col("name").alias("community"))
+            return division.nodes
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,7 @@ class _Graph:
 
     links: DataFrame
     total: float
+    scratch: Scratch
 
     def assess(self, nodes: DataFrame) -> _Division:
         volumes = nodes.groupBy("community").agg(F.sum("degree").cast("double").alias("volume"))
@@ -85,9 +92,8 @@ class _Graph:
             )
             .withColumns({"option": F.col("best.other"), "gain": 2 * (F.col("best.pull") - home_pull) / self.total})
         )
-        options, measured = materialize_measuring(
+        options, measured = self.scratch.store_measuring(
             options.drop("best"),
-            "division",
             modularity=F.sum(F.col("inside") - degree * volume / self.total) / self.total,
             best_move=F.max(F.when(F.col("gain").isNotNull(), F.struct("gain", "node"))),
         )

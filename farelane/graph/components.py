@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.graph.paths import endpoints, relax
 from farelane.operators.combine import union_all
-from farelane.session import materialize, materialize_measuring, run_each
+from farelane.session import Scratch, run_each
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent"))
-    links = materialize(links.where(node != parent), "links")
+    passes = Scratch(edges.sparkSession, "links")
+    links = passes.store(links.where(node != parent))
     while True:
         # Large star: every link skips to its parent's smallest neighbour.
         # Rebalancing detaches the join from the aggregation, which lets Spark split a parent with many links.
@@ -25,11 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce(lowest, parent).alias("parent"), lowest.isNotNull().alias("moved")
         )
         # Small star: a node keeps its smallest parent, and hands its other parents to that one.
-        links, progress = materialize_measuring(
+        links, progress = passes.advance(
             raised.join(raised.groupBy("node").agg(F.min("parent").alias("lowest")), "node")
             .groupBy(F.when(parent == lowest, node).otherwise(parent).alias("node"), lowest.alias("parent"))
             .agg(F.bool_or(F.col("moved") | (parent != lowest)).alias("moved")),
-            "links",
             moved=F.count_if("moved"),
         )
         links = links.drop("moved")
@@ -44,10 +44,10 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     the same, that is its component. Nodes that differ in either cannot share one, so the edges
     between them are dropped and the rest goes through again.
     """
-    found = []
+    found, passes = [], Scratch(edges.sparkSession, "open-edges")
     edges = edges.where(F.col("source") != F.col("target")).select("source", "target", F.lit(0).alias("cost"))
     while True:
-        edges, remaining = materialize_measuring(edges, "open-edges", edges=F.count("*"))
+        edges, remaining = passes.advance(edges, edges=F.count("*"))
         if not remaining["edges"]:
             break
         labels = _smallest_both_ways(edges)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.session import materialize, materialize_measuring
+from farelane.session import Scratch, materialize
 
 STEPS_PER_SWEEP = 8
 
@@ -39,13 +39,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     moves = materialize(passing.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))), "moves")
 
     state = nodes.select("node", F.lit(0.0).alias("visits"), F.lit(1.0).alias("pending"))
+    sweeps = Scratch(edges.sparkSession, "sweeps")
     while True:
-        state, visits, pending = _sweep(state, moves)
+        state, visits, pending = _sweep(state, moves, sweeps)
         if 2 * pending <= tolerance * (1 - damping) * visits:
             return state.select("node", (F.col("visits") / visits).alias("score"))
 
 
-def _sweep(state: DataFrame, moves: DataFrame) -> tuple[DataFrame, float, float]:
+def _sweep(state: DataFrame, moves: DataFrame, sweeps: Scratch) -> tuple[DataFrame, float, float]:
     """The state after one sweep, with its total visits and total absolute pending visits."""
     names = [f"pending_{step}" for step in range(STEPS_PER_SWEEP + 1)]
     state = state.withColumnRenamed("pending", names[0])
@@ -59,8 +60,8 @@ def _sweep(state: DataFrame, moves: DataFrame) -> tuple[DataFrame, float, float]
     drops = [before - after for before, after in zip(steps, steps[1:])]
     vectors = [*drops, steps[0]]
     pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    state, sums = materialize_measuring(
-        state, "sweep", products=F.array(*(F.sum(vectors[row] * vectors[column]) for row, column in pairs))
+    state, sums = sweeps.advance(
+        state, products=F.array(*(F.sum(vectors[row] * vectors[column]) for row, column in pairs))
     )
     products = np.zeros((len(vectors), len(vectors)))
     for (row, column), product in zip(pairs, sums["products"]):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.session import materialize, materialize_measuring
+from farelane.session import Scratch, materialize
 
 STEPS_PER_WRITE = 3
 
@@ -26,12 +26,12 @@ def relax(values: DataFrame, edges: DataFrame, groups: Sequence[str] = ()) -> Da
     moves = materialize(passing.union(keeping).withColumnRenamed("source", "node"), "moves")
 
     best, previous = F.min(F.col("value") + F.col("cost")), F.min(F.when(F.col("keeps"), F.col("value")))
-    state = values.withColumn("fresh", F.lit(True))
+    state, passes = values.withColumn("fresh", F.lit(True)), Scratch(edges.sparkSession, "relaxed")
     while True:
         for _ in range(STEPS_PER_WRITE):
             offers = state.join(moves, ["node", "fresh"]).groupBy(*groups, F.col("target").alias("node"))
             state = offers.agg(best.alias("value"), (~best.eqNullSafe(previous)).alias("fresh"))
-        state, progress = materialize_measuring(state, "relaxed", improved=F.count_if("fresh"))
+        state, progress = passes.advance(state, improved=F.count_if("fresh"))
         if not progress["improved"]:
             return state.drop("fresh")
 

@@ -46,7 +46,7 @@ LOCAL_TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "500",
 }
 CLUSTER_TUNING = {
-    # The refund stream remembers a month of trips, which is too much for the heap.
+    # State that never expires belongs on disk and not in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -155,8 +155,16 @@ class Scratch:
         self._paths[stored] = path
         return stored, found
 
+    def advance(self, rows: DataFrame, /, **metrics: Column) -> Measured:
+        """Store the next state of an iteration, and remove all earlier ones. Outside a block, the last one stays."""
+        earlier = list(self._paths)
+        measured = self.store_measuring(rows, **metrics)
+        for stored in earlier:
+            self.release(stored)
+        return measured
+
     def release(self, stored: DataFrame) -> None:
-        """Remove a table early, as an iteration does with the one before it."""
+        """Remove a table that is no longer needed."""
         self._files.remove(self._paths.pop(stored))
 
 
