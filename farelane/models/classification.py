@@ -32,10 +32,10 @@ def rate_known() -> Column:
     return F.coalesce(F.col("rate_code_name") != UNKNOWN_RATE, F.lit(False)).alias("rate_known")
 
 
-def fit_tip_model(staged: DataFrame) -> PipelineModel:
+def fit_tip_model(staged: DataFrame, limits: features.Limits = features.Limits()) -> PipelineModel:
     """A logistic model that adds ``tip_probability``, learnt from the trips whose tip is known."""
     known = staged.where(F.col("tip_amount").isNotNull())
-    numbers = {"log_fare": f"log1p({features.FARE})"}
+    numbers = {"log_fare": f"log1p({limits.fare})"}
     categories = {
         "payment": "payment_type_name",
         "rate": "rate_code_name",
@@ -50,17 +50,17 @@ def fit_tip_model(staged: DataFrame) -> PipelineModel:
     return PipelineModel([*stages, estimator.fit(examples)])
 
 
-def fit_rate_model(staged: DataFrame) -> PipelineModel:
+def fit_rate_model(staged: DataFrame, limits: features.Limits = features.Limits()) -> PipelineModel:
     """A decision tree that adds ``predicted_rate_code_id``, learnt from the trips whose rate is known.
 
     Rates show in where a trip goes, in what it costs for its length, and in fares agreed in whole fives.
     """
-    effort = f"(1 + {features.MILES} + {features.MINUTES} / {features.MINUTES_PER_MILE})"
+    effort = f"(1 + {limits.miles} + {limits.minutes} / {limits.minutes_per_mile})"
     numbers = {
-        "fare": features.FARE,
-        "miles": features.MILES,
-        "price_level": f"{features.FARE} / {effort}",
-        "in_fives": f"{features.FARE} % 5 = 0",
+        "fare": limits.fare,
+        "miles": limits.miles,
+        "price_level": f"{limits.fare} / {effort}",
+        "in_fives": f"{limits.fare} % 5 = 0",
     }
     categories = {"origin": "pickup_service_zone", "destination": "dropoff_service_zone", "region": "dropoff_borough"}
     stages, examples = features.encode(staged.where(rate_known()), F.col("rate_code_id"), numbers, categories)

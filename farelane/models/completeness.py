@@ -1,42 +1,64 @@
-"""Estimate how many trips the latest days will have once their late records have all arrived."""
+"""Estimate how many trips each day will have once its late records have all arrived.
 
-from datetime import date, timedelta
+This is the Bornhuetter-Ferguson method of loss reserving: to what is known, add the share that is usually still missing
+at that age, of what such a day usually has. Unlike scaling up the known trips, it also works when none has arrived yet.
+"""
 
+from datetime import date
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.periods import Period
+from farelane.functions.times import day_of
+from farelane.periods import ONE_DAY, Period, RunWindow
 from farelane.plans.corrections import first_arrivals
-from farelane.session import materialize
+from farelane.schemas import DAY, INTEGER, REAL, schema
+from farelane.session import materialized_briefly, small_frame
 
-# After this many days a pickup day is taken to be complete.
-SETTLING_DAYS = 56
+FORECAST = schema(trip_date=DAY, known_trips=INTEGER, actual_trips=INTEGER, completeness=REAL, expected_trips=REAL)
 
 
-def expected_final_trips(raw: DataFrame, period: Period, as_of: date, settling_days: int = SETTLING_DAYS) -> DataFrame:
-    """For each day that had not settled by the end of ``as_of``, the trips known then and those to be expected.
+def expected_final_trips(raw: DataFrame, period: Period, as_of: date) -> DataFrame:
+    """For each day of the period up to ``as_of``, the trips known at the end of ``as_of`` and those to be expected.
 
-    ``completeness`` is the share of the settled days' trips that had arrived at the same age. Later
-    extractions influence only ``actual_trips``, which shows how good the estimate was.
+    ``completeness`` is the share of trips that has usually arrived at the day's age. It is learnt from all days since
+    the eve of the first extraction, in the period or before it; earlier pickups were never watched as they came in.
+    Later extractions influence only ``actual_trips``, which shows how good the estimate was.
     """
-    age = F.datediff(F.lit(as_of), "trip_date")
-    arrivals = materialize(first_arrivals(raw, period).where(age >= 0), "arrivals")
-    was_known = F.col("lag_days") <= age
-    is_settled = F.col("trip_date") <= as_of - timedelta(days=settling_days)
-
-    # Capping the lag bounds what is collected to one number per day of settling.
-    lag = F.greatest(F.least("lag_days", F.lit(settling_days)), F.lit(0))
-    by_lag = dict(arrivals.where(is_settled & was_known).groupBy(lag).agg(F.sum("trip_count")).collect())
-    total = sum(by_lag.values())
-    arrived = [sum(trips for days, trips in by_lag.items() if days <= limit) for limit in range(settling_days)]
-    completeness = F.try_divide(F.lit([float(trips) for trips in arrived])[age], F.lit(total))
-    return (
-        arrivals.where(~is_settled)
-        .groupBy("trip_date")
-        .agg(
-            F.sum(F.when(was_known, F.col("trip_count")).otherwise(0)).alias("known_trips"),
-            F.sum("trip_count").alias("actual_trips"),
-        )
-        .withColumn("completeness", completeness)
-        .withColumn("expected_trips", F.try_divide("known_trips", "completeness"))
-    )
+    days = [day for day in period.days if day <= as_of]
+    first_extraction = raw.agg(day_of(F.min("extracted_at"))).first()[0]
+    watched_since = min(first_extraction or as_of, as_of) - ONE_DAY
+    history = RunWindow.of(min([watched_since, *days]), as_of + ONE_DAY)
+    known, actual, by_lag = _totals(first_arrivals(raw, history), len(history.days), watched_since, as_of)
+
+    # Of the watched days, one fewer is old enough to show each further day of lag.
+    watched = (as_of - watched_since).days + 1
+    arrived = np.cumsum(by_lag / np.maximum(watched - np.arange(len(by_lag)), 1))
+    completeness = arrived / (arrived[-1] or 1)
+
+    def usual_trips(age: int) -> float:
+        for peers in (slice(age % 7, watched, 7), slice(watched)):
+            if (seen := completeness[peers].sum()) >= 0.5:
+                return known[peers].sum() / seen
+        return 0.0
+
+    def estimate(day: date) -> tuple:
+        age = (as_of - day).days
+        expected = known[age] + (1 - completeness[age]) * usual_trips(age)
+        return day, int(known[age]), int(actual[age]), float(completeness[age]), float(expected)
+
+    return small_frame(raw.sparkSession, map(estimate, days), FORECAST)
+
+
+def _totals(arrivals: DataFrame, length: int, watched_since: date, as_of: date) -> np.ndarray:
+    """Known and actual trips by their day's age, and the watched days' known trips by lag: three numbers per day."""
+    age, lag, trips = F.datediff(F.lit(as_of), "trip_date"), F.greatest("lag_days", F.lit(0)), F.col("trip_count")
+    totals = np.zeros((3, length), np.int64)
+    with materialized_briefly(arrivals, "arrivals") as (arrivals, _):
+        for days, *sums in arrivals.groupBy(age).agg(F.sum(trips * (lag <= age).cast("int")), F.sum(trips)).collect():
+            totals[:2, days] = sums
+        watched = arrivals.where((F.col("trip_date") >= watched_since) & (lag <= age))
+        for days, count in watched.groupBy(lag).agg(F.sum(trips)).collect():
+            totals[2, days] = count
+    return totals

@@ -5,6 +5,7 @@ be scored, and the number of features doesn't grow with the data.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, Transformer
@@ -20,29 +21,52 @@ from farelane.session import materialize
 # Numbers within about 8% of each other are alike for training.
 RANGES_PER_E_FOLD = 12
 
-# Longer trips than these are meter faults.
-LONGEST_MILES = 100
-LONGEST_MINUTES = 300
-# Rough city figures, used only to stand in for a faulty distance or duration.
-TYPICAL_MILES = 2.5
-MINUTES_PER_MILE = 5
-
-SOUND_DISTANCE = f"(trip_distance > 0 AND trip_distance <= {LONGEST_MILES})"
-SOUND_DURATION = f"(trip_duration_minutes > 0 AND trip_duration_minutes <= {LONGEST_MINUTES})"
-SOUND_FARE = f"(fare_amount > 0 AND fare_amount <= {HIGHEST_PLAUSIBLE_FARE})"
-
-# The distance as known at pickup, and the distance and duration as known afterwards.
-PLANNED_MILES = f"IF({SOUND_DISTANCE}, trip_distance, {TYPICAL_MILES})"
-_ONLY_DURATION_IS_SOUND = f"{SOUND_DURATION} AND {SOUND_DISTANCE} IS NOT TRUE"
-MILES = f"IF({_ONLY_DURATION_IS_SOUND}, trip_duration_minutes / {MINUTES_PER_MILE}, {PLANNED_MILES})"
-MINUTES = f"IF({SOUND_DURATION}, trip_duration_minutes, {PLANNED_MILES} * {MINUTES_PER_MILE})"
-FARE = f"least(greatest(fare_amount, 0), {HIGHEST_PLAUSIBLE_FARE})"
-
 HOUR_OF_WEEK = "concat(IF(weekday(pickup_datetime) < 5, 'workday ', 'weekend '), hour(pickup_datetime))"
 SERVICE_ROUTE = "concat(coalesce(pickup_service_zone, '?'), ' to ', coalesce(dropoff_service_zone, '?'))"
 BOROUGH_ROUTE = "concat(coalesce(pickup_borough, '?'), ' to ', coalesce(dropoff_borough, '?'))"
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Beyond which a reading is a meter fault, and the rough city figures that then stand in for it."""
+
+    longest_miles: float = 100
+    longest_minutes: float = 300
+    highest_fare: float = HIGHEST_PLAUSIBLE_FARE
+    typical_miles: float = 2.5
+    minutes_per_mile: float = 5
+
+    @property
+    def sound_distance(self) -> str:
+        return f"(trip_distance > 0 AND trip_distance <= {self.longest_miles})"
+
+    @property
+    def sound_duration(self) -> str:
+        return f"(trip_duration_minutes > 0 AND trip_duration_minutes <= {self.longest_minutes})"
+
+    @property
+    def sound_fare(self) -> str:
+        return f"(fare_amount > 0 AND fare_amount <= {self.highest_fare})"
+
+    @property
+    def planned_miles(self) -> str:
+        """The distance as known at pickup."""
+        return f"IF({self.sound_distance}, trip_distance, {self.typical_miles})"
+
+    @property
+    def miles(self) -> str:
+        only_duration = f"{self.sound_duration} AND {self.sound_distance} IS NOT TRUE"
+        return f"IF({only_duration}, trip_duration_minutes / {self.minutes_per_mile}, {self.planned_miles})"
+
+    @property
+    def minutes(self) -> str:
+        return f"IF({self.sound_duration}, trip_duration_minutes, {self.planned_miles} * {self.minutes_per_mile})"
+
+    @property
+    def fare(self) -> str:
+        return f"least(greatest(fare_amount, 0), {self.highest_fare})"
+
+
 def adding(**columns: str) -> SQLTransformer:
     """A stage that adds the named SQL expressions."""
     added = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())

@@ -14,15 +14,15 @@ FARE_INPUTS = (*_SHARED_INPUTS, "rate_code_name")
 DURATION_INPUTS = (*_SHARED_INPUTS, "pickup_borough", "dropoff_borough")
 
 
-def fit_fare_model(staged: DataFrame) -> PipelineModel:
+def fit_fare_model(staged: DataFrame, limits: features.Limits = features.Limits()) -> PipelineModel:
     """A model that adds ``expected_fare``: per tariff, a base fare plus a price per mile and per minute.
 
     Where the rate is unknown, the kind of route stands in for it. No money column is an input.
     """
     stages, examples = features.encode(
-        staged.where(f"{features.SOUND_DISTANCE} AND {features.SOUND_DURATION} AND {features.SOUND_FARE}"),
+        staged.where(f"{limits.sound_distance} AND {limits.sound_duration} AND {limits.sound_fare}"),
         F.col("fare_amount"),
-        {"miles": features.MILES, "minutes": features.MINUTES},
+        {"miles": limits.miles, "minutes": limits.minutes},
         {"tariff": f"coalesce(nullif(rate_code_name, 'unknown'), {features.SERVICE_ROUTE})"},
         extra=[
             VectorAssembler(inputCols=["miles", "minutes"], outputCol="usage"),
@@ -33,14 +33,14 @@ def fit_fare_model(staged: DataFrame) -> PipelineModel:
     return PipelineModel([*stages, regression, features.adding(expected_fare="greatest(prediction, 0D)")])
 
 
-def fit_duration_model(staged: DataFrame) -> PipelineModel:
+def fit_duration_model(staged: DataFrame, limits: features.Limits = features.Limits()) -> PipelineModel:
     """A model that adds ``predicted_minutes`` from what is known at pickup: distance, route and hour.
 
     It is linear in the logarithm of the duration, so traffic stretches a trip by a factor.
     """
-    length = f"log1p({features.PLANNED_MILES})"
+    length = f"log1p({limits.planned_miles})"
     stages, examples = features.encode(
-        staged.where(f"{features.SOUND_DISTANCE} AND {features.SOUND_DURATION}"),
+        staged.where(f"{limits.sound_distance} AND {limits.sound_duration}"),
         F.log("trip_duration_minutes"),
         {"length": length, "length_squared": f"pow({length}, 2)"},
         {"hour": features.HOUR_OF_WEEK, "services": features.SERVICE_ROUTE, "boroughs": features.BOROUGH_ROUTE},

@@ -154,22 +154,26 @@ def test_the_forecast_ignores_an_outage_a_festival_and_the_future(spark, lookups
     assert values(forecast, "actual_trips", "predicted_trips") == [(0, 0.0)] * 4 + [(50, pytest.approx(4))]
 
 
-def test_expected_trips_come_from_how_settled_days_filled_up(spark):
-    arrivals = {1: [2, 2, 3, 4, 25], 8: [9, 9, 10, 25], 9: [10, 11], 10: [11], 11: [12]}
+def test_expected_trips_are_exact_when_every_day_fills_up_alike(spark):
     trips = [
-        trip(date(2022, 1, day), length, extracted_at=date(2022, 1, extracted))
-        for day, extractions in arrivals.items()
-        for length, extracted in enumerate(extractions)
+        trip(date(2022, 1, day), length, extracted_at=date(2022, 1, day + lag))
+        for day in range(1, 21)
+        for length, lag in enumerate([1, 1, 1, 2, 9])
     ]
-    raw = raw_frame(spark, [*trips, *trips, trip(None)])
-    found = expected_final_trips(raw, JANUARY, date(2022, 1, 10), settling_days=5)
-    assert [row[1:] for row in values(found)] == [(3, 4, 0.75, 4.0), (1, 2, 0.5, 2.0), (0, 1, 0.0, None)]
+    raw = raw_frame(spark, [*trips, *trips, trip(None), trip("2003-01-01", extracted_at="2022-01-05")])
+    found = expected_final_trips(raw, RunWindow.of("2022-01-18", "2022-02-01"), date(2022, 1, 20))
+    assert [row[1:] for row in values(found)] == [(4, 5, 0.8, 5), (3, 5, 0.6, 5), (0, 5, 0, 5)]
+    assert values(expected_final_trips(raw.limit(0), JANUARY, date(2022, 1, 1)), "expected_trips") == [0]
 
 
-def test_expected_trips_close_most_of_the_gap_on_the_sample(spark, data_dir):
-    days = queries.late_trip_forecast(spark, data_dir).toPandas().query("completeness > 0.5")
+@pytest.mark.parametrize("start", ["2022-01-01", "2022-04-01"])
+def test_expected_trips_close_most_of_the_gap_on_the_sample(spark, data_dir, start):
+    window = RunWindow.of(start, "2022-05-01")
+    days = queries.late_trip_forecast(spark, data_dir, window).toPandas()
+    assert list(days.trip_date) == window.days and (days.expected_trips >= days.known_trips).all()
     missing, error = ((days.actual_trips - days[name]).sum() for name in ("known_trips", "expected_trips"))
     assert abs(error) < missing / 2
+    assert days.expected_trips.iloc[-1] == pytest.approx(days.actual_trips.iloc[-1], rel=0.35)
 
 
 def test_planted_anomalies_score_highest_and_name_their_cause(spark):
