@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from farelane.functions.amounts import exact_sum, in_units, sum_or_zero
 from farelane.functions.nulls import without_nans
-from farelane.functions.times import day_of, month_of
+from farelane.functions.times import day_of, epoch_micros, month_of
 from farelane.operators.combine import join_null_safe
 from farelane.operators.ranking import keep_first
 from farelane.periods import Period
 from farelane.plans.reports import pickup_month, trip_date
 from farelane.plans.staging import is_valid, latest_records, valid_trips
 from farelane.schemas import RAW_TRIP, TRIP_DETAILS, TRIP_KEY, without
+from farelane.storage.merge import merge
 from farelane.storage.table import Spread, TableSpec
 from farelane.storage.warehouse import BY_PICKUP_DAY, Warehouse
 
@@ -29,32 +30,32 @@ HALF_CENT = 0.005
 def latest_with_copies(raw: DataFrame) -> DataFrame:
     """Each trip's latest raw row, valid or not, with its number of ``copies`` and of ``extractions``.
 
-    Both steps are aggregations, so a stuck meter's rows collapse before they are shuffled.
+    It is a single aggregation, so a stuck meter's rows collapse before the one shuffle. A trip's set of extraction
+    times is bounded by the number of runs.
     """
+    stamp = F.col("extracted_at")
     # Structs order nulls first; a leading flag per column puts them last.
-    ranked = F.struct(*(part for name in TRIP_DETAILS for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))))
+    details = (part for name in TRIP_DETAILS for part in (F.isnull(name).alias(f"no_{name}"), F.col(name)))
+    ranked = F.struct(stamp.isNull().alias("unstamped"), (-epoch_micros(stamp)).alias("age"), *details, stamp)
     return (
         without_nans(raw)
-        .groupBy(*TRIP_KEY, "extracted_at")
-        .agg(F.min(ranked).alias("details"), F.count("*").alias("copies"))
         .groupBy(*TRIP_KEY)
         .agg(
-            F.max_by("details", "extracted_at").alias("details"),
-            F.max("extracted_at").alias("extracted_at"),
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("extractions"),
+            F.min(ranked).alias("latest"),
+            F.count("*").alias("copies"),
+            F.size(F.collect_set(stamp)).cast("long").alias("extractions"),
         )
-        .withColumns({name: F.col("details")[name] for name in TRIP_DETAILS})
+        .select("*", "latest.*")
         .select(*RAW_TRIP.names, "copies", "extractions")
     )
 
 
 def merge_corrections(warehouse: Warehouse, batch: DataFrame, period: Period) -> None:
-    """Upsert raw rows into ``staging.current_trips``, rewriting only the days that they touch.
+    """Upsert raw rows into ``staging.current_trips``. Only a day with a corrected trip is written again.
 
     A stored row gives way only to one that wins over it, so batches may come in any order, or twice.
     """
-    warehouse[CURRENT_TRIPS].merge(valid_trips(batch, period), latest_records)
+    merge(warehouse[CURRENT_TRIPS], valid_trips(batch, period), TRIP_KEY, latest_records)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

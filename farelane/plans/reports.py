@@ -1,9 +1,13 @@
 """The three daily reports over staged trips. A trip belongs to the calendar day of its pickup."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.amounts import exact_sum, rounded_mean
+from farelane.functions import ColumnOrName
+from farelane.functions.amounts import exact_sum, rounded_mean_of, sum_parts, total_of
 from farelane.functions.nulls import with_default
 from farelane.functions.times import day_of, month_of
 from farelane.operators.ranking import top_rows
@@ -26,6 +30,21 @@ INPUTS_OF = {
 }
 REPORT_INPUTS = tuple(dict.fromkeys(name for inputs in INPUTS_OF.values() for name in inputs))
 
+# The staged column behind each total and each mean of a report.
+_TOTAL_OF = {
+    "total_fare": "fare_amount",
+    "total_tip": "tip_amount",
+    "total_tolls": "tolls_amount",
+    "total_revenue": "total_amount",
+}
+_MEAN_OF = {
+    "avg_fare": "fare_amount",
+    "avg_tip": "tip_amount",
+    "avg_distance": "trip_distance",
+    "avg_duration_minutes": "trip_duration_minutes",
+    "avg_passengers": "passenger_count",
+}
+
 
 def trip_date() -> Column:
     return day_of("pickup_datetime").alias("trip_date")
@@ -40,36 +59,44 @@ def borough(role: str) -> Column:
     return with_default(f"{role}_borough", UNKNOWN_BOROUGH)
 
 
-def by_payment(staged: DataFrame) -> DataFrame:
-    """Trips, totals and means per day, taxi type and payment method. A null method is its own group."""
-    return staged.groupBy(trip_date(), "taxi_type", "payment_type_name").agg(
-        F.count("*").alias("trip_count"),
-        F.sum("passenger_count").alias("total_passengers"),
-        *_sums(total_fare="fare_amount", total_tip="tip_amount", total_tolls="tolls_amount"),
-        *_sums(total_revenue="total_amount"),
-        *_means("avg_fare", "avg_tip", "avg_distance", "avg_duration_minutes", "avg_passengers"),
-    )
+@dataclass(frozen=True)
+class Report:
+    """A report in two steps: sums and counts per group, to which those of more trips can be added, and its columns."""
+
+    spec: TableSpec
+    groups: Callable[[], list[ColumnOrName]]
+
+    def __call__(self, staged: DataFrame) -> DataFrame:
+        return self.finish(self.totals(staged))
 
+    def totals(self, staged: DataFrame) -> DataFrame:
+        figures = {"trip_count": F.count("*")}
+        for name in self.spec.schema.names:
+            if source := (_TOTAL_OF | _MEAN_OF).get(name):
+                figures |= zip(_parts_of(source), [*sum_parts(source), F.count(source)])
+            elif name == "total_passengers":
+                figures[name] = F.sum("passenger_count")
+        return staged.groupBy(trip_date(), *self.groups()).agg(*(value.alias(name) for name, value in figures.items()))
 
-def by_borough(staged: DataFrame) -> DataFrame:
-    """Trips, means and revenue per day, ordered pair of boroughs and taxi type."""
-    return staged.groupBy(trip_date(), borough("pickup"), borough("dropoff"), "taxi_type").agg(
-        F.count("*").alias("trip_count"),
-        *_means("avg_fare", "avg_distance", "avg_duration_minutes"),
-        *_sums(total_revenue="total_amount"),
-    )
+    def add_up(self, totals: DataFrame) -> DataFrame:
+        keys = totals.columns.index("trip_count")
+        return totals.groupBy(*totals.columns[:keys]).agg(*(F.sum(name).alias(name) for name in totals.columns[keys:]))
 
+    def finish(self, totals: DataFrame) -> DataFrame:
+        def column(name: str) -> Column:
+            if name in _TOTAL_OF:
+                return total_of(*map(F.col, _parts_of(_TOTAL_OF[name])[:2]))
+            return rounded_mean_of(*map(F.col, _parts_of(_MEAN_OF[name]))) if name in _MEAN_OF else F.col(name)
 
-def by_rate_code(staged: DataFrame) -> DataFrame:
-    """Trips, means and revenue per day, taxi type and rate."""
-    return staged.groupBy(trip_date(), "taxi_type", with_default("rate_code_name", UNKNOWN_RATE)).agg(
-        F.count("*").alias("trip_count"),
-        *_means("avg_fare", "avg_distance", "avg_tip"),
-        *_sums(total_revenue="total_amount"),
-    )
+        return totals.select(*(column(name).alias(name) for name in self.spec.schema.names))
 
 
-REPORT_BUILDERS = {TRIPS_REPORT: by_payment, BOROUGH_REPORT: by_borough, RATE_CODE_REPORT: by_rate_code}
+# A null payment method is its own group. Boroughs form ordered pairs.
+by_payment = Report(TRIPS_REPORT, lambda: ["taxi_type", "payment_type_name"])
+by_borough = Report(BOROUGH_REPORT, lambda: [borough("pickup"), borough("dropoff"), "taxi_type"])
+by_rate_code = Report(RATE_CODE_REPORT, lambda: ["taxi_type", with_default("rate_code_name", UNKNOWN_RATE)])
+
+REPORT_BUILDERS = {report.spec: report for report in (by_payment, by_borough, by_rate_code)}
 
 
 def report_from_raw(spec: TableSpec, raw: DataFrame, lookups: Lookups, period: Period) -> DataFrame:
@@ -80,7 +107,7 @@ def report_from_raw(spec: TableSpec, raw: DataFrame, lookups: Lookups, period: P
 def daily_totals(staged: DataFrame, *keys: str) -> DataFrame:
     """Trips and revenue per day and further ``keys``: the figures that every report adds up to."""
     days = staged.groupBy(trip_date(), *keys)
-    return days.agg(F.count("*").alias("trip_count"), *_sums(total_revenue="total_amount"))
+    return days.agg(F.count("*").alias("trip_count"), exact_sum("total_amount").alias("total_revenue"))
 
 
 def busiest_payment_types(trips_report: DataFrame, count: int = 10) -> DataFrame:
@@ -89,18 +116,5 @@ def busiest_payment_types(trips_report: DataFrame, count: int = 10) -> DataFrame
     return top_rows(totals, [-F.col("trip_count"), F.isnull("payment_type_name"), "payment_type_name"], count)
 
 
-_MEAN_OF = {
-    "avg_fare": "fare_amount",
-    "avg_tip": "tip_amount",
-    "avg_distance": "trip_distance",
-    "avg_duration_minutes": "trip_duration_minutes",
-    "avg_passengers": "passenger_count",
-}
-
-
-def _means(*names: str) -> list[Column]:
-    return [rounded_mean(_MEAN_OF[name]).alias(name) for name in names]
-
-
-def _sums(**columns: str) -> list[Column]:
-    return [exact_sum(column).alias(name) for name, column in columns.items()]
+def _parts_of(source: str) -> list[str]:
+    return [f"{source}_{part}" for part in ("cents", "remainder", "count")]

@@ -1,18 +1,17 @@
 """Estimates of the number of distinct trips. Their standard error is about 0.8%."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from farelane.functions.nulls import key_hash, without_nans
 from farelane.functions.times import day_of, month_of
-from farelane.operators.ranking import keep_first
+from farelane.operators.combine import union_all
 from farelane.plans.reports import pickup_month
-from farelane.schemas import DAY, INTEGER, TRIP_KEY, schema
-from farelane.session import materialize
+from farelane.schemas import DAY, INTEGER, RAW_TRIP, TEXT, TRIP_KEY, schema
+from farelane.session import materialized_briefly
 from farelane.sketches.merging import partial_sketches
+from farelane.storage.merge import merge
 from farelane.storage.table import Partitioning, Spread, TableSpec
 from farelane.storage.warehouse import Warehouse
 
@@ -20,11 +19,12 @@ from farelane.storage.warehouse import Warehouse
 LOG_SKETCH_SIZE = 14
 TRAILING_DAYS = 7
 
+_LAYOUT = Partitioning("extraction_month", DAY, lambda: month_of("extraction_date")), Spread.BY_PARTITION
 DAILY_SKETCHES = TableSpec(
-    "summaries.daily_trip_sketches",
-    schema(extraction_date=DAY, row_count=INTEGER, sketch=BinaryType()),
-    Partitioning("extraction_month", DAY, lambda: month_of("extraction_date")),
-    Spread.BY_PARTITION,
+    "summaries.daily_trip_sketches", schema(extraction_date=DAY, row_count=INTEGER, sketch=BinaryType()), *_LAYOUT
+)
+SKETCHED_BATCHES = TableSpec(
+    "summaries.sketched_batches", schema(extraction_date=DAY, batch=TEXT, row_count=INTEGER), *_LAYOUT
 )
 
 
@@ -39,18 +39,24 @@ def distinct_trips_per_month(raw: DataFrame) -> DataFrame:
     return groups.agg(F.sum("rows").alias("row_count"), estimate.alias("distinct_trips"))
 
 
-def store_daily_sketches(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Store a HyperLogLog sketch of at most 17 KB for each extraction day in ``raw``.
+def store_daily_sketches(warehouse: Warehouse, raw: DataFrame, batch: str | None = None) -> None:
+    """Add ``raw`` to the stored HyperLogLog sketches, which take at most 17 KB per extraction day.
 
-    ``raw`` holds whole extraction days. Other days' sketches stay, and a day that is summarised again
-    keeps the sketch that has seen more rows.
+    A day may come in any number of batches. Its rows are counted per ``batch``, so a repeated batch adds nothing.
+    Without a name, a batch is known by a hash of its rows.
     """
     day, sketch = day_of("extracted_at").alias("extraction_date"), F.hll_sketch_agg(key_hash(TRIP_KEY), LOG_SKETCH_SIZE)
-    days = partial_sketches(without_nans(raw), [day], rows=F.count("*"), sketch=sketch)
-    merged = days.agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
-    summaries = materialize(merged, "daily-sketches")
-    fullest = partial(keep_first, keys=["extraction_date"], order=[F.desc("row_count")])
-    warehouse[DAILY_SKETCHES].merge(summaries, fullest)
+    content = F.sum(key_hash(RAW_TRIP.names).cast("decimal(20)"))
+    days = partial_sketches(without_nans(raw), [day], rows=F.count("*"), sketch=sketch, content=content)
+    name = F.lit(batch) if batch else F.sum("content").cast("string")
+    days = days.agg(name.alias("batch"), F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
+    sketches, batches = warehouse[DAILY_SKETCHES], warehouse[SKETCHED_BATCHES]
+    with materialized_briefly(days, "daily-sketches", months=F.collect_set(sketches.partition_name())) as (new, found):
+        merge(batches, new, ["extraction_date", "batch"])
+        months = found["months"]
+        parts = union_all([batches.read(months), sketches.read(months).drop("row_count"), new.drop("row_count")])
+        totals = F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+        sketches.rewrite(parts.groupBy("extraction_date").agg(*totals), months)
 
 
 def rolling_distinct_trips(sketches: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ class MonthlyFiles:
             yield taxi_type, self.spark.read.schema(layout).parquet(*paths)
 
     def trips(self, extracted_at: datetime) -> DataFrame:
-        """Every row of every usable file, with the 16 raw columns even if there is no such file."""
-        conformed = [conform(rows, F.lit(taxi_type), instant(extracted_at)) for taxi_type, rows in self.scans()]
+        """Every row of every usable file with its ``source_file``, and the 16 raw columns even if there is none."""
+        origin = [file_name_in(SOURCE_PATH).alias("source_file")]
+        conformed = [conform(rows, F.lit(kind), instant(extracted_at), keep=origin) for kind, rows in self.scans()]
         return union_all(conformed) if conformed else small_frame(self.spark, [], RAW_TRIP)
 
     def skip_files_with_bad_times(self) -> None:
@@ -86,9 +87,12 @@ class MonthlyFiles:
                 self._skip(MonthlyFile.parse(name), "unparsable times")
 
     def skip_damaged_files(self) -> bool:
-        """Decode every file in full to find damage behind a sound footer. Tell whether there was any."""
+        """Decode every file in full to find damage behind a sound footer. Tell whether there was any.
+
+        Storage that fails is no damage: its error is raised, so that a month is never lost to an outage.
+        """
         files = list(self.layouts)
-        damaged = [file for file, sound in zip(files, run_each(self.spark, self._decodes, files)) if not sound]
+        damaged = [file for file, found in zip(files, run_each(self.spark, self._is_damaged, files)) if found]
         for file in damaged:
             self._skip(file, "unreadable")
         return bool(damaged)
@@ -116,6 +120,13 @@ class MonthlyFiles:
         self.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
         return reader.parquet(self._path(file)).schema
 
+    def _is_damaged(self, file: MonthlyFile) -> bool:
+        """Whether decoding fails both before and after all of the file's bytes have been read without trouble."""
+        if self._decodes(file):
+            return False
+        self.spark.read.text(self._path(file)).write.save(format="noop", mode="append")
+        return not self._decodes(file)
+
     def _decodes(self, file: MonthlyFile) -> bool:
         rows = self.spark.read.schema(self.layouts[file]).parquet(self._path(file))
         try:

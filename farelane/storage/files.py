@@ -11,6 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._tools = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -25,7 +26,7 @@ class Files:
         if not self.exists(folder):
             return []
         children = self._system.listStatus(self._path(folder))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+        paths = self._tools.stat2Paths(children)
         if not len(paths):
             return []
         # All names come from the JVM as one text, "{folder/a,folder/b}". One by one, thousands would take seconds.
@@ -67,6 +68,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file, unless that was done before. The copy appears whole or not at all."""
+        if not self.exists(target):
+            folder, _, name = target.rpartition("/")
+            system, draft = self._system, f"{folder}/.{name}.draft"
+            self._tools.copy(system, self._path(source), system, self._path(draft), False, system.getConf())
+            self.rename(draft, target)
+
     def remove(self, path: str) -> None:
         """Remove a file or folder. Only for paths that the caller itself has just made."""
         self._system.delete(self._path(path), True)

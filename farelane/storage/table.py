@@ -4,28 +4,29 @@ Every replacement is one of Spark's dynamic partition overwrites, so stored file
 all tasks have succeeded, and a job that fails leaves the table as it was. Spark then swaps the
 folders one by one. A stop at that moment is harmless when the rows can be computed again from their
 source. When they come from the table itself they cannot, so :meth:`Table.rewrite` first saves them
-beside the table. A partition has one writer at a time.
+beside the table and then moves them in. A partition has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from farelane.functions import is_among
 from farelane.functions.times import day_of
 from farelane.periods import DaySet, Period
-from farelane.schemas import DAY, TEXT, schema, without
+from farelane.schemas import DAY, INTEGER, TEXT, schema, without
 from farelane.session import run_each, small_frame
 from farelane.storage.files import Files
 
@@ -37,6 +38,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STREAM_LOG = "_spark_metadata"
 # Some clusters let each task publish its own files, so that a failed append would leave rows behind.
 COMMIT_AT_END = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
+ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
+# Parquet readers pass over files whose names start with an underscore.
+EMPTY_MARKER = "_emptied"
+DICTIONARY_FILE = "_columns.json"
 
 
 class Spread(Enum):
@@ -60,6 +65,10 @@ class Partitioning:
     def by_day(cls, column: str, time_column: str) -> Partitioning:
         return cls(column, DAY, lambda: day_of(time_column), time_column)
 
+    @classmethod
+    def by_hash(cls, key: str, buckets: int = 64) -> Partitioning:
+        return cls("bucket", INTEGER, lambda: F.pmod(F.xxhash64(key), F.lit(buckets)))
+
 
 # Spark empties an unpartitioned folder before the job that overwrites it has even started. With a
 # single constant partition the old rows stay until the new ones are complete.
@@ -68,12 +77,19 @@ SINGLE_PARTITION = Partitioning("part", TEXT, lambda: F.lit("all"))
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """What a table is called (``layer.table``), what it holds and how it is laid out."""
+    """What a table is called (``layer.table``), what it holds and how it is laid out.
+
+    ``descriptions`` and ``primary_key`` only document; they are stored with the table. ``bookkeeping`` columns are
+    stored if the written rows have them, and are read only on request.
+    """
 
     name: str
     schema: StructType
     partitioning: Partitioning = SINGLE_PARTITION
     spread: Spread = Spread.AS_READ
+    descriptions: Mapping[str, str] = field(default_factory=dict)
+    primary_key: Collection[str] = ()
+    bookkeeping: StructType = field(default_factory=StructType)
 
     @property
     def short_name(self) -> str:
@@ -86,6 +102,17 @@ class TableSpec:
         prunes = [self.partitioning.column] if self.partitioning.kind == DAY else []
         return list(dict.fromkeys([*self.schema.names, *prunes]))
 
+    @property
+    def stored_columns(self) -> list[str]:
+        """The columns that rows must keep when they are read to be written back."""
+        return [*self.schema.names, *self.bookkeeping.names]
+
+    @property
+    def dictionary(self) -> StructType:
+        """The described columns, each with a ``comment`` and a ``primary_key`` flag as its metadata."""
+        notes = {name: {"comment": text, "primary_key": name in self.primary_key} for name, text in self.descriptions.items()}
+        return StructType([StructField(name, self.schema[name].dataType, metadata=note) for name, note in notes.items()])
+
 
 class Table:
     """A :class:`TableSpec` at a path. A table that was never written reads as empty."""
@@ -93,37 +120,65 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path, spec
         self._column = spec.partitioning.column
-        self._stored_schema = schema(without(spec.schema, self._column), **{self._column: spec.partitioning.kind})
+        in_files = schema(without(spec.schema, self._column), spec.bookkeeping)
+        self._stored_schema = schema(in_files, **{self._column: spec.partitioning.kind})
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
-        return bool(self._folders() or self._unfinished_rewrites())
+        return bool(self._folders(self.path) or self._unfinished_rewrites())
 
     def without_shuffle(self) -> Table:
         """The same table, for writing rows that are already grouped by partition."""
         return Table(self.spark, self.path, replace(self.spec, spread=Spread.AS_READ))
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all, as of the last write."""
+    def read(self, partitions: Collection | None = None, columns: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all, as of the last write; by default with the schema's columns."""
         rows = self._stored_rows(partitions)
         for saved, rewritten in self._unfinished_rewrites():
-            rows = rows.where(~self._among(rewritten)).unionByName(self._scan(f"{saved}/rows"))
+            if not self._files.exists(f"{saved}/emptied"):
+                rows = rows.where(~self._among(rewritten))
+            rows = rows.unionByName(self._scan(f"{saved}/rows"))
         if partitions is not None:
             rows = rows.where(self._among(partitions))
-        return rows.select(*self.spec.schema.names)
-
-    def append(self, rows: DataFrame) -> list:
-        """Add rows, and return the partitions that received any."""
-        self._finish_rewrites()
-        return self._write(rows, lambda writer: writer.mode("append"))
+        return rows.select(*(columns or self.spec.schema.names))
+
+    def partitions(self, among: Collection | None = None) -> list[str]:
+        """The names of the partitions that were ever written, including those that are empty by now."""
+        return list(self._folders(self.path, among))
+
+    def versions(self, partitions: Collection | None = None) -> dict[str, str]:
+        """Partition name -> a text that changes with every write, for the partitions that have data files."""
+        folders = self._folders(self.path, partitions)
+        listings = zip(folders, run_each(self.spark, self._data_files, folders.values()))
+        # Spark never gives two data files the same name.
+        return {name: hashlib.sha256(" ".join(files).encode()).hexdigest() for name, files in listings if files}
+
+    def stored_dictionary(self) -> StructType:
+        """:attr:`TableSpec.dictionary` as it was stored with the table."""
+        path = f"{self.path}/{DICTIONARY_FILE}"
+        if not self._files.exists(path):
+            return self.spec.dictionary
+        return StructType.fromJson(json.loads(self._files.read_text(path)))
+
+    def partition_name(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.coalesce(self.spec.partitioning.value().cast("string"), F.lit(NULL_PARTITION))
+
+    def append(self, rows: DataFrame, partitions: Collection | None = None) -> None:
+        """Add rows, or those of them that belong to the given partitions."""
+        self.finish_rewrites()
+        self._settle(self._write(rows, partitions, self.path, "append"))
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Make ``rows`` the whole content of the given partitions, or of the table.
 
         Rows that belong to other partitions are ignored, and a partition that gets none is emptied.
         """
-        self._finish_rewrites()
-        self._overwrite(rows, partitions)
+        self.finish_rewrites()
+        stale = self._folders(self.path, partitions)
+        written = self._write(rows, partitions, self.path, "overwrite")
+        self._empty(stale.keys() - map(_partition_name, written))
+        self._settle(written)
 
     def replace_period(self, rows: DataFrame, period: Period) -> None:
         """Delete exactly the period's rows from a table partitioned by day, and insert the new ones."""
@@ -137,35 +192,28 @@ class Table:
             self.rewrite(self.read(edges).where(~inside).unionByName(arriving), edges)
         self.replace(rows, [day for day in period.days if day not in edges])
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert. ``resolve`` picks the rows to keep among the stored and the new ones.
-
-        Only partitions that have changes are read and written, so a key must not span partitions.
-        """
-        changes = changes.select(*self.spec.schema.names)
-        if not self.exists():
-            self.replace(resolve(changes))
-            return
-        touched = None
-        if self.spec.partitioning is not SINGLE_PARTITION:
-            touched = [row[0] for row in changes.select(self.spec.partitioning.value()).distinct().collect()]
-        self.rewrite(resolve(self.read(touched).unionByName(changes)), touched)
-
     def rewrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Like :meth:`replace`, for rows that derive from this table. A stop at any point loses none.
 
         Once the rows are saved the rewrite counts as done: readers see the saved rows in place of
         their partitions, and the next write finishes putting them there.
         """
-        self._finish_rewrites()
+        self.finish_rewrites()
         names = None if partitions is None else [_partition_name(value) for value in partitions]
         saved = f"{self.path}/_rewrites/{uuid.uuid4().hex}"
-        self._with_partition(rows).where(self._among(names)).write.parquet(f"{saved}/rows")
+        self._write(rows, names, f"{saved}/rows", "append")
         self._files.create(f"{saved}/partitions.json", json.dumps(names))
-        self._overwrite(self._scan(f"{saved}/rows"), names)
+        self._bring_in(saved, names, self._files.rename)
         self._files.remove(f"{saved}/partitions.json")
         self._files.remove(saved)
 
+    def finish_rewrites(self) -> None:
+        """Complete a rewrite that was stopped. Its files are copied, since a frame opened meanwhile may read them."""
+        for saved, names in self._unfinished_rewrites():
+            self._bring_in(saved, names, self._files.copy)
+            self._files.create(f"{saved}/finished", "")
+            log.warning("finished a stopped rewrite of %s; %s can go after this run", self.spec.name, saved)
+
     def _unfinished_rewrites(self) -> list[tuple[str, list[str] | None]]:
         folders = [f"{self.path}/_rewrites/{name}" for name in self._files.names(f"{self.path}/_rewrites")]
         return [
@@ -174,22 +222,21 @@ class Table:
             if self._files.exists(f"{saved}/partitions.json") and not self._files.exists(f"{saved}/finished")
         ]
 
-    def _finish_rewrites(self) -> None:
-        for saved, names in self._unfinished_rewrites():
-            self._overwrite(self._scan(f"{saved}/rows"), names)
-            self._files.create(f"{saved}/finished", "")
-            log.warning("finished a stopped rewrite of %s; %s can go after this run", self.spec.name, saved)
-
-    def _overwrite(self, rows: DataFrame, partitions: Collection | None) -> None:
-        stale = self._folders(partitions)
-        written = self._write(
-            self._with_partition(rows).where(self._among(partitions)),
-            lambda writer: writer.mode("overwrite").option("partitionOverwriteMode", "dynamic"),
-        )
-        self._empty([stale[name] for name in stale.keys() - map(_partition_name, written)])
-
-    def _write(self, rows: DataFrame, configure: Callable[[DataFrameWriter], DataFrameWriter]) -> list:
-        rows = self._with_partition(rows)
+    def _bring_in(self, saved: str, names: list[str] | None, transfer: Callable[[str, str], None]) -> None:
+        def bring(folder: str) -> None:
+            for name in self._data_files(folder):
+                transfer(f"{folder}/{name}", f"{self.path}/{folder.rpartition('/')[2]}/{name}")
+
+        if not self._files.exists(f"{saved}/emptied"):
+            self._empty(names)
+            self._files.create(f"{saved}/emptied", "")
+        folders = self._folders(f"{saved}/rows")
+        run_each(self.spark, bring, folders.values())
+        self._settle(folders)
+
+    def _write(self, rows: DataFrame, partitions: Collection | None, path: str, mode: str) -> list:
+        """Write the rows that belong to the partitions, and return the partitions that received any."""
+        rows = self._with_partition(rows).where(self._among(partitions))
         if self.spec.spread is Spread.BY_SIZE:
             rows = rows.hint("rebalance", self._column)
         elif self.spec.spread is Spread.BY_PARTITION:
@@ -197,28 +244,37 @@ class Table:
         seen = Observation()
         # The struct keeps a null partition, which collect_set would drop.
         rows = rows.observe(seen, F.collect_set(F.struct(self._column)).alias("partitions"))
-        configure(rows.write.options(**COMMIT_AT_END)).partitionBy(self._column).parquet(self.path)
-        written = [row[0] for row in seen.get["partitions"]]
-        if not written and not self._folders():
-            self._empty([f"{self.path}/{self._column}={NULL_PARTITION}"])
-        return written
-
-    def _empty(self, folders: list[str]) -> None:
-        """Overwrite partitions with a file that has the columns and no rows."""
-        if folders:
-            nothing = self._no_rows().drop(self._column)
-            run_each(self.spark, lambda folder: nothing.write.mode("overwrite").parquet(folder), folders)
-
-    def _folders(self, partitions: Collection | None = None) -> dict[str, str]:
-        """Partition name -> path, for those of the partitions that have a folder."""
+        rows.write.options(**COMMIT_AT_END, **ONLY_WRITTEN_PARTITIONS).parquet(path, mode, self._column)
+        return [row[0] for row in seen.get["partitions"]]
+
+    def _settle(self, written: Collection) -> None:
+        """After a write, see to it that any reader finds the table's columns and what they mean."""
+        if not written and not any(map(self._data_files, self._folders(self.path).values())):
+            self._no_rows().drop(self._column).write.parquet(f"{self.path}/{self._column}={NULL_PARTITION}", "append")
+        if self.spec.descriptions and not self._files.exists(f"{self.path}/{DICTIONARY_FILE}"):
+            self._files.create(f"{self.path}/{DICTIONARY_FILE}", self.spec.dictionary.json())
+
+    def _empty(self, partitions: Collection | None) -> None:
+        """Overwrite those of the partitions that hold data with a mere marker, all in one Spark job."""
+        if names := self.versions(partitions):
+            rows = [("", None if name == NULL_PARTITION else name) for name in names]
+            markers = small_frame(self.spark, rows, schema(value=TEXT, **{self._column: TEXT}))
+            writer = markers.write.option("mapreduce.output.basename", EMPTY_MARKER).options(**ONLY_WRITTEN_PARTITIONS)
+            writer.mode("overwrite").partitionBy(self._column).text(self.path)
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [name for name in self._files.names(folder) if not name.startswith(("_", "."))]
+
+    def _folders(self, root: str, partitions: Collection | None = None) -> dict[str, str]:
+        """Partition name -> path, for those of the partitions that have a folder under ``root``."""
         prefix = f"{self._column}="
-        names = [name for name in self._files.names(self.path) if name.startswith(prefix)]
-        folders = {unquote(name.removeprefix(prefix)): f"{self.path}/{name}" for name in names}
+        names = [name for name in self._files.names(root) if name.startswith(prefix)]
+        folders = {unquote(name.removeprefix(prefix)): f"{root}/{name}" for name in names}
         wanted = folders if partitions is None else map(_partition_name, partitions)
         return {name: folders[name] for name in wanted if name in folders}
 
     def _stored_rows(self, partitions: Collection | None) -> DataFrame:
-        folders = self._folders(partitions)
+        folders = self._folders(self.path, partitions)
         if not folders:
             return self._no_rows()
         if partitions is None or self._files.exists(f"{self.path}/{STREAM_LOG}"):
@@ -234,7 +290,7 @@ class Table:
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         # Selecting first makes an absent column an error, where ``to`` alone would fill it with nulls.
-        declared = rows.select(*self.spec.schema.names)
+        declared = rows.select(*self.spec.schema.names, *set(self.spec.bookkeeping.names).intersection(rows.columns))
         return declared.withColumn(self._column, self.spec.partitioning.value()).to(self._stored_schema)
 
     def _among(self, partitions: Collection | None) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelane import schemas
+from farelane.dictionary import described
 from farelane.functions.times import month_of
 from farelane.schemas import DAY, TEXT, schema
 from farelane.session import new_folder, tune
@@ -17,16 +19,39 @@ BY_PICKUP_MONTH = Partitioning("pickup_month", DAY, lambda: month_of("pickup_dat
 BY_PICKUP_DAY = Partitioning.by_day("pickup_date", "pickup_datetime")
 BY_TRIP_DATE = Partitioning.by_day("trip_date", "trip_date")
 
-RAW_TRIPS = TableSpec("ingestion.trips", schemas.RAW_TRIP, BY_PICKUP_MONTH)
-PAYMENT_LOOKUP = TableSpec("ingestion.payment_lookup", schemas.PAYMENT_LOOKUP)
-RATE_CODE_LOOKUP = TableSpec("ingestion.rate_code_lookup", schemas.RATE_CODE_LOOKUP)
-ZONE_LOOKUP = TableSpec("ingestion.zone_lookup", schemas.ZONE_LOOKUP)
-STAGED_TRIPS = TableSpec("staging.trips", schemas.STAGED_TRIP, BY_PICKUP_DAY, Spread.BY_SIZE)
-TRIPS_REPORT = TableSpec("reports.trips_report", schemas.TRIPS_REPORT, BY_TRIP_DATE, Spread.BY_PARTITION)
-BOROUGH_REPORT = TableSpec("reports.borough_report", schemas.BOROUGH_REPORT, BY_TRIP_DATE, Spread.BY_PARTITION)
-RATE_CODE_REPORT = TableSpec("reports.rate_code_report", schemas.RATE_CODE_REPORT, BY_TRIP_DATE, Spread.BY_PARTITION)
-PLAYERS = TableSpec("dataset.players", schemas.FETCHED_PROFILE)
-PLAYER_STATS = TableSpec("dataset.player_stats", schemas.PLAYER_STATS)
+
+def _lookup(name: str, columns: StructType) -> TableSpec:
+    return TableSpec(name, columns, descriptions=described(columns), primary_key=columns.names[:1])
+
+
+def _report(name: str, columns: StructType) -> TableSpec:
+    groups = columns.names[: columns.names.index("trip_count")]
+    return TableSpec(name, columns, BY_TRIP_DATE, Spread.BY_PARTITION, described(columns), groups)
+
+
+RAW_TRIPS = TableSpec(
+    "ingestion.trips",
+    schemas.RAW_TRIP,
+    BY_PICKUP_MONTH,
+    descriptions=described(schemas.RAW_TRIP),
+    bookkeeping=schema(source_file=TEXT),
+)
+PAYMENT_LOOKUP = _lookup("ingestion.payment_lookup", schemas.PAYMENT_LOOKUP)
+RATE_CODE_LOOKUP = _lookup("ingestion.rate_code_lookup", schemas.RATE_CODE_LOOKUP)
+ZONE_LOOKUP = _lookup("ingestion.zone_lookup", schemas.ZONE_LOOKUP)
+STAGED_TRIPS = TableSpec(
+    "staging.trips",
+    schemas.STAGED_TRIP,
+    BY_PICKUP_DAY,
+    Spread.BY_SIZE,
+    described(schemas.STAGED_TRIP),
+    primary_key=("pickup_datetime", "pu_location_id", "do_location_id", "fare_amount"),
+)
+TRIPS_REPORT = _report("reports.trips_report", schemas.TRIPS_REPORT)
+BOROUGH_REPORT = _report("reports.borough_report", schemas.BOROUGH_REPORT)
+RATE_CODE_REPORT = _report("reports.rate_code_report", schemas.RATE_CODE_REPORT)
+PLAYERS = TableSpec("dataset.players", schemas.FETCHED_PROFILE, descriptions=described(schemas.PLAYER))
+PLAYER_STATS = TableSpec("dataset.player_stats", schemas.PLAYER_STATS, descriptions=described(schemas.PLAYER_STATS))
 
 LOOKUP_TABLES = (PAYMENT_LOOKUP, RATE_CODE_LOOKUP, ZONE_LOOKUP)
 REPORT_TABLES = (TRIPS_REPORT, BOROUGH_REPORT, RATE_CODE_REPORT)
@@ -40,6 +65,14 @@ CHECK_RESULTS = TableSpec(
 )
 
 
+def tables_named(names: Collection[str], among: Sequence[TableSpec] = STANDARD_TABLES) -> list[TableSpec]:
+    """The tables of these names, in the order in which they are built."""
+    known = [spec.name for spec in among]
+    if unknown := sorted(set(names).difference(known)):
+        raise ValueError(f"{', '.join(unknown)} is not one of {', '.join(known)}")
+    return [spec for spec in among if spec.name in names]
+
+
 class Warehouse:
     """A root folder in which table ``layer.name`` lives at ``<root>/layer/name``."""
 

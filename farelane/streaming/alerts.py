@@ -1,21 +1,24 @@
-"""Alerts over a stream of raw trips. Their state is bounded, and lives in Spark's state store."""
+"""Alerts over a stream of raw trips. Neither job drops a row for being late."""
 
 import logging
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.times import epoch_micros, from_epoch_micros, month_of
+from farelane.functions.times import month_of
+from farelane.operators.combine import join_null_safe
 from farelane.operators.ranking import keep_first
 from farelane.periods import RunWindow
+from farelane.plans.corrections import JOURNEY
 from farelane.plans.staging import is_valid
-from farelane.schemas import DAY, FLAG, INTEGER, REAL, TEXT, TIME, TRIP_KEY, schema
+from farelane.schemas import DAY, FLAG, INTEGER, RAW_TRIP, REAL, TEXT, TIME, TRIP_DETAILS, TRIP_KEY, schema, without
 from farelane.session import materialized_briefly
+from farelane.storage.merge import merge, merging
 from farelane.storage.table import Partitioning, Spread, TableSpec
-from farelane.storage.warehouse import BY_PICKUP_MONTH, Warehouse
-from farelane.streaming.common import append_to, start, without_repeats
+from farelane.storage.warehouse import BY_PICKUP_DAY, BY_PICKUP_MONTH, Warehouse
+from farelane.streaming.common import compacted_when_due, start
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +27,6 @@ ROWS_PER_TOLERATED_FAULT = 20
 LATE_AFTER = timedelta(days=7)
 # A refund counts when it is extracted at most this long before or after its charge.
 REFUND_REACH = timedelta(days=30)
-# How far the feed may run behind its newest extraction before the refund join drops rows.
-FEED_DISORDER = timedelta(days=1)
 
 EXTRACTION_QUALITY = TableSpec(
     "quality.extractions",
@@ -54,6 +55,7 @@ REFUND_ALERTS = TableSpec(
     ),
     BY_PICKUP_MONTH,
 )
+_SEEN_FARES = TableSpec("stream_state.charges_and_refunds", without(RAW_TRIP, *TRIP_DETAILS), BY_PICKUP_DAY, Spread.BY_SIZE)
 
 
 def extraction_quality(raw: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def start_quality_monitor(warehouse: Warehouse, raw: DataFrame, *, available_now
 
     def store(updated: DataFrame, batch_id: int) -> None:
         with materialized_briefly(updated, "extraction-quality", alerts=F.count_if("alert")) as (counts, found):
-            warehouse[EXTRACTION_QUALITY].merge(counts, latest_counts)
+            merge(warehouse[EXTRACTION_QUALITY], counts, ["extracted_at", "taxi_type"], latest_counts)
         if found["alerts"]:
             log.warning("batch %d has %d alerts; see %s", batch_id, found["alerts"], EXTRACTION_QUALITY.name)
 
@@ -86,37 +88,30 @@ def start_quality_monitor(warehouse: Warehouse, raw: DataFrame, *, available_now
     return start(writer, warehouse, "quality_monitor", available_now)
 
 
+def refund_pairs(records: DataFrame) -> DataFrame:
+    """Each extraction of a charge with each of its refund that is in reach, from distinct trip keys and stamps."""
+    fare = F.col("fare_amount")
+    charges = records.where(fare > 0).withColumnRenamed("extracted_at", "charge_extracted_at")
+    refunds = records.where(fare < 0).withColumnRenamed("extracted_at", "refund_extracted_at")
+    pairs = join_null_safe(charges, refunds.withColumn("fare_amount", -fare), TRIP_KEY)
+    return pairs.where(F.abs(F.col("refund_extracted_at") - F.col("charge_extracted_at")) <= F.lit(REFUND_REACH))
+
+
 def start_refund_alerts(
-    warehouse: Warehouse,
-    raw: DataFrame,
-    window: RunWindow,
-    *,
-    disorder: timedelta = FEED_DISORDER,
-    available_now: bool = False,
+    warehouse: Warehouse, raw: DataFrame, window: RunWindow, *, available_now: bool = False
 ) -> StreamingQuery:
-    """Append each pair of a charge and its refund to ``quality.refund_alerts`` once, whichever came first.
+    """Append each pair of a charge and its refund to ``quality.refund_alerts`` once, in whatever order they land.
 
-    The feed must be in extraction order to within ``disorder``. That lets Spark forget rows older
-    than the refund reach. Repeats are removed before the join, so a stuck meter cannot multiply.
+    Repeats are removed before the join, so a stuck meter cannot multiply.
     """
-    fare = F.col("fare_amount")
+    fare, seen = F.col("fare_amount"), warehouse[_SEEN_FARES]
 
-    def side(name: str, belongs: Column) -> DataFrame:
-        # Watermarks need a zoned timestamp.
-        extracted = F.timestamp_micros(epoch_micros("extracted_at")).alias(f"{name}_at")
-        unsigned = raw.where(belongs).withColumn("fare_amount", F.abs(fare))
-        rows = unsigned.select(F.struct(*TRIP_KEY).alias(name), extracted)
-        return without_repeats(rows.withWatermark(f"{name}_at", f"{disorder.total_seconds():.0f} seconds"))
-
-    charges = side("charge", window.contains("pickup_datetime") & is_valid() & (fare > 0))
-    refunds = side("refund", fare < 0)
-    charged, refunded = (from_epoch_micros(F.unix_micros(name)) for name in ("charge_at", "refund_at"))
-    # The join's bound is a day wider than the rule, since zoned arithmetic shifts with daylight saving.
-    reach = F.lit(REFUND_REACH + timedelta(days=1))
-    in_reach = F.col("refund_at").between(F.col("charge_at") - reach, F.col("charge_at") + reach)
-    pairs = (
-        charges.join(refunds, (F.col("charge") == F.col("refund")) & in_reach)
-        .select("charge.*", charged.alias("charge_extracted_at"), refunded.alias("refund_extracted_at"))
-        .where(F.abs(F.col("refund_extracted_at") - F.col("charge_extracted_at")) <= F.lit(REFUND_REACH))
-    )
-    return start(append_to(pairs, warehouse, REFUND_ALERTS), warehouse, "refund_alerts", available_now)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with merging(seen, batch.distinct(), batch.columns) as merged:
+            days = compacted_when_due(merged, batch_id).partitions
+        related = join_null_safe(seen.read(days), batch.select(*JOURNEY).distinct(), JOURNEY, "left_semi")
+        merge(warehouse[REFUND_ALERTS], refund_pairs(related), REFUND_ALERTS.schema.names)
+
+    records = raw.where(window.contains("pickup_datetime") & ((is_valid() & (fare > 0)) | (fare < 0)))
+    writer = records.select(*_SEEN_FARES.schema.names).writeStream.foreachBatch(handle)
+    return start(writer, warehouse, "refund_alerts", available_now)

@@ -1,20 +1,30 @@
-"""Stream readers, and the two ways in which the streaming jobs are started."""
+"""What the streaming jobs share: readers, starting, and summaries that follow a table batch by batch.
+
+Trips come weeks late and none may be dropped, so no watermark could ever trim Spark's own state. Day-partitioned
+tables hold that state instead. A batch looks up its own keys in them and appends what is new, so a batch that is
+replayed after a failure finds its rows there and does no harm.
+"""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from farelane.periods import DaySet
-from farelane.schemas import RAW_TRIP
+from farelane.functions import is_among
+from farelane.functions.times import day_of
+from farelane.schemas import RAW_TRIP, TEXT, schema
+from farelane.session import small_frame
 from farelane.sources.profiles import LANDED_OPTIONS, LANDED_RECORD
-from farelane.storage.table import Spread, Table, TableSpec
-from farelane.storage.warehouse import BY_PICKUP_DAY, Warehouse
+from farelane.storage.merge import Merged
+from farelane.storage.table import Partitioning, Spread, Table, TableSpec
+from farelane.storage.warehouse import Warehouse
+
+# Every batch adds files to the days that it touches. This often, those days are rewritten as a few large files.
+BATCHES_PER_COMPACTION = 100
 
-# Every batch adds files to a stream's log. This often, the days in use are rewritten without their repeats.
-BATCHES_PER_COMPACTION = 20
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def raw_trip_stream(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
@@ -36,15 +46,6 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, available_no
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """Drop repeats from a stream that has a watermark, first among each input task's rows and then overall.
-
-    Unlike an aggregation, streaming deduplication combines nothing before its shuffle. On its own it
-    would send all copies of a hot row to one task.
-    """
-    return rows.withColumn("_task", F.spark_partition_id()).dropDuplicates().drop("_task").dropDuplicates()
-
-
 def append_to(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStreamWriter:
     """Spark's file sink, whose commit log makes each batch appear once. It must be the table's only writer."""
     partitioning = spec.partitioning
@@ -52,28 +53,34 @@ def append_to(rows: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataStr
     return writer.format("parquet").option("path", warehouse[spec].path)
 
 
-def follow_pickup_days(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    job: str,
-    columns: StructType,
-    condense: Callable[[DataFrame], DataFrame],
-    recompute: Callable[[Table, DaySet], None],
-) -> DataStreamWriter:
-    """Log each batch's trips by pickup day, then have ``recompute`` redo just those days from the log.
+def compacted_when_due(merged: Merged, batch_id: int) -> Merged:
+    if (batch_id + 1) % BATCHES_PER_COMPACTION or not merged.partitions:
+        return merged
+    merged.table.rewrite(merged.table.read(merged.partitions), merged.partitions)
+    return replace(merged, rewritten=set(map(str, merged.partitions)))
 
-    Trips come weeks late and none may be dropped, so no watermark could ever trim Spark's own state.
-    A day-partitioned table holds that state instead, at no cost in executor memory. ``recompute``
-    deduplicates what it reads, so a batch that is replayed after a failure does no harm.
-    """
-    log = warehouse[TableSpec(f"stream_state.{job}", columns, BY_PICKUP_DAY, Spread.BY_SIZE)]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(condense(batch))
-        if not touched:
-            return
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            log.rewrite(condense(log.read(touched)), touched)
-        recompute(log, DaySet(touched))
+def update_summary(
+    warehouse: Warehouse, name: str, merged: Merged, time_column: str, summarise: Transform, combine: Transform
+) -> Table:
+    """Bring a per-day summary of a table of trips up to date after a merge into that table, and return the summary.
 
-    return rows.writeStream.foreachBatch(handle)
+    ``summarise`` condenses trips, and ``combine`` condenses summaries further. A day's summary records the version of
+    the trips that it describes. If that was the version before the merge, and the day only gained trips, just those
+    are added. Any other day is summarised from the table, which also heals what a stop or another job has left.
+    """
+    days, added = merged.partitions, merged.changes.drop("replaced")
+    columns = summarise(added).schema
+    by_day = Partitioning.by_day("summary_date", time_column)
+    spec = TableSpec(f"stream_state.{name}", schema(columns.toNullable(), version=TEXT), by_day, Spread.BY_PARTITION)
+    summary, day = warehouse[spec], day_of(time_column).cast("string")
+
+    stored = summary.read(days)
+    described = set(stored.select(day, "version").distinct().collect())
+    in_step = {name for name, _ in described.intersection(merged.versions_before.items())} - merged.rewritten
+    trips = added.where(is_among("date(pickup_datetime)", in_step))
+    trips = trips.unionByName(merged.table.read(set(map(str, days)) - in_step))
+    kept = stored.where(is_among(f"date({time_column})", in_step)).drop("version")
+    versions = small_frame(warehouse.spark, merged.table.versions(days).items(), schema(day=TEXT, version=TEXT))
+    summary.replace(combine(kept.unionByName(summarise(trips))).join(versions, day == versions.day), days)
+    return summary

@@ -1,23 +1,27 @@
 """Live demand over a stream of raw trips. Each trip counts once, however often and late it comes."""
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
+from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farelane.functions import ColumnOrName
 from farelane.functions.amounts import exact_sum
 from farelane.functions.times import day_of, epoch_micros, from_epoch_micros, micros, slot_of
 from farelane.operators.timeline import number_sessions
-from farelane.periods import ONE_DAY, DaySet, RunWindow
+from farelane.periods import ONE_DAY, RunWindow
 from farelane.plans.reports import borough
 from farelane.plans.staging import add_zone_labels, valid_trips
 from farelane.schemas import INTEGER, RAW_TRIP, REAL, TEXT, TIME, TRIP_DETAILS, TRIP_KEY, schema, without
 from farelane.session import materialized_briefly
+from farelane.storage.merge import Merged, merging
 from farelane.storage.table import Partitioning, Spread, Table, TableSpec
-from farelane.storage.warehouse import Warehouse
-from farelane.streaming.common import follow_pickup_days, start
+from farelane.storage.warehouse import BY_PICKUP_DAY, Warehouse
+from farelane.streaming.common import compacted_when_due, start, update_summary
 
 DEMAND_WINDOW = timedelta(hours=1)
 DEMAND_SLIDE = timedelta(minutes=15)
@@ -33,15 +37,27 @@ BOROUGH_DEMAND = TableSpec(
 _SPAN = schema(pu_location_id=INTEGER, first_pickup=TIME, last_pickup=TIME, trip_count=INTEGER, total_fare=REAL)
 _BY_FIRST_PICKUP = Partitioning.by_day("first_date", "first_pickup")
 BUSY_PERIODS = TableSpec("reports.zone_busy_periods", _SPAN, _BY_FIRST_PICKUP, Spread.BY_PARTITION)
-_DAILY_PERIODS = TableSpec("stream_state.daily_busy_periods", _SPAN, _BY_FIRST_PICKUP, Spread.BY_PARTITION)
+_TRIP_KEYS = without(RAW_TRIP, *TRIP_DETAILS, "extracted_at")
 
 
-def sliding_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def slot_totals(trips: DataFrame, width: timedelta) -> DataFrame:
+    """Per zone and slot of time, the first and last pickup, the trips and their fares."""
+    pickup = F.col("pickup_datetime")
+    spans = trips.select("pu_location_id", pickup, pickup, F.lit(1), "fare_amount").toDF(*_SPAN.names)
+    return join_slots(spans, width)
+
+
+def join_slots(spans: DataFrame, width: timedelta) -> DataFrame:
+    day, slot = day_of("first_pickup").alias("day"), slot_of(epoch_micros("first_pickup"), width).alias("slot")
+    return _joined(spans, "pu_location_id", day, slot)
+
+
+def sliding_demand(slots: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and fares per pickup borough and sliding window. Only slide totals are fanned out to windows."""
     slides = (
-        add_zone_labels(trips, zones, ["pickup_borough"])
-        .groupBy(borough("pickup"), slot_of(epoch_micros("pickup_datetime"), DEMAND_SLIDE).alias("slide"))
-        .agg(F.count("*").alias("trip_count"), exact_sum("fare_amount").alias("total_fare"))
+        add_zone_labels(slots, zones, ["pickup_borough"])
+        .groupBy(borough("pickup"), slot_of(epoch_micros("first_pickup"), DEMAND_SLIDE).alias("slide"))
+        .agg(F.sum("trip_count").alias("trip_count"), exact_sum("total_fare").alias("total_fare"))
     )
     first_slides = F.sequence(F.col("slide") - DEMAND_WINDOW // DEMAND_SLIDE + 1, F.col("slide"))
     return (
@@ -57,38 +73,20 @@ def start_borough_demand(
 ) -> StreamingQuery:
     """Keep ``reports.borough_demand`` current: one-hour windows that start every quarter of an hour."""
 
-    def recount(log: Table, touched: DaySet) -> None:
+    def recount(merged: Merged) -> None:
+        slots = _stored_slots(warehouse, "borough_demand_slots", merged, DEMAND_SLIDE)
         # A pickup just after midnight lies in windows that start the day before.
-        starts = {day - back for day in touched.days for back in (timedelta(0), ONE_DAY)}
-        trips = log.read(starts | {day + ONE_DAY for day in starts}).distinct()
-        warehouse[BOROUGH_DEMAND].replace(sliding_demand(trips, zones), starts)
+        starts = _around(merged.partitions, -1, 0)
+        warehouse[BOROUGH_DEMAND].replace(sliding_demand(slots.read(_around(starts, 0, 1)), zones), starts)
 
     writer = _follow_trip_keys(raw, warehouse, "borough_demand", window, recount)
     return start(writer, warehouse, "borough_demand", available_now)
 
 
-def daily_busy_periods(trips: DataFrame) -> DataFrame:
-    """Each zone's busy periods, cut at midnight. Pickups in one slot as long as the gap are never apart."""
-    slot = slot_of(epoch_micros("pickup_datetime"), BUSY_GAP)
-    slots = trips.groupBy("pu_location_id", day_of("pickup_datetime").alias("day"), slot).agg(
-        F.min("pickup_datetime").alias("first_pickup"),
-        F.max("pickup_datetime").alias("last_pickup"),
-        F.count("*").alias("trip_count"),
-        exact_sum("fare_amount").alias("total_fare"),
-    )
-    return join_periods(slots, "day")
-
-
-def join_periods(spans: DataFrame, *within: str) -> DataFrame:
-    """Join a zone's spans wherever the pause between them is at most the gap."""
-    keys = ["pu_location_id", *within]
-    periods = number_sessions(spans, keys, "first_pickup", "last_pickup", BUSY_GAP).groupBy(*keys, "session")
-    return periods.agg(
-        F.min("first_pickup").alias("first_pickup"),
-        F.max("last_pickup").alias("last_pickup"),
-        F.sum("trip_count").alias("trip_count"),
-        exact_sum("total_fare").alias("total_fare"),
-    ).select(*_SPAN.names)
+def join_periods(slots: DataFrame) -> DataFrame:
+    """Join a zone's slots wherever the pause between them is at most the gap, which a slot itself never exceeds."""
+    sessions = number_sessions(slots, ["pu_location_id"], "first_pickup", "last_pickup", BUSY_GAP)
+    return _joined(sessions, "pu_location_id", "session")
 
 
 def start_busy_periods(
@@ -96,19 +94,22 @@ def start_busy_periods(
 ) -> StreamingQuery:
     """Keep ``reports.zone_busy_periods`` current, merging periods that a late trip bridges.
 
-    Trips are read again only for touched days. A period can last for months, so periods are joined
-    across midnight from daily pieces, of which a zone has at most 96 a day.
+    Periods are joined from slots, of which a zone has at most 96 a day. Only the days around the touched ones are read,
+    and more of them only as long as a period of a touched day runs to the edge of those.
     """
 
-    def rejoin(log: Table, touched: DaySet) -> None:
-        pieces = warehouse[_DAILY_PERIODS]
-        pieces.replace(daily_busy_periods(log.read(touched.days).distinct()), touched.days)
-        covered = F.sequence(day_of("first_pickup"), day_of("last_pickup"))
-        starts = F.collect_set(F.when(F.arrays_overlap(covered, F.lit(touched.days)), day_of("first_pickup")))
-        # A period that has been swallowed began on a touched day or just after its end.
-        swallowed = {day + ahead for day in touched.days for ahead in (timedelta(0), ONE_DAY)}
-        with materialized_briefly(join_periods(pieces.read()), "busy-periods", starts=starts) as (periods, changed):
-            warehouse[BUSY_PERIODS].replace(periods, swallowed.union(changed["starts"]))
+    def rejoin(merged: Merged) -> None:
+        slots, touched = _stored_slots(warehouse, "busy_period_slots", merged, BUSY_GAP), merged.partitions
+        first, last = day_of("first_pickup"), day_of("last_pickup")
+        affected = F.collect_set(F.when(F.arrays_overlap(F.sequence(first, last), F.lit(touched)), F.struct(first, last)))
+        for reach in (4**step for step in count(1)):
+            periods = join_periods(slots.read(_around(touched, -reach, reach)))
+            with materialized_briefly(periods, "busy-periods", days=affected) as (periods, found):
+                # A period that has been swallowed began on a touched day or just after its end.
+                starts = _around(touched, 0, 1).union(days[0] for days in found["days"])
+                ends = {row[0] for row in periods.where(first.isin(starts)).select(last).distinct().collect()}
+                if starts | ends <= _around(touched, 1 - reach, reach - 1):
+                    return warehouse[BUSY_PERIODS].replace(periods, starts)
 
     located = raw.where(F.col("pu_location_id").isNotNull())
     writer = _follow_trip_keys(located, warehouse, "busy_periods", window, rejoin)
@@ -116,8 +117,32 @@ def start_busy_periods(
 
 
 def _follow_trip_keys(
-    raw: DataFrame, warehouse: Warehouse, job: str, window: RunWindow, recompute: Callable[[Table, DaySet], None]
+    raw: DataFrame, warehouse: Warehouse, job: str, window: RunWindow, update: Callable[[Merged], None]
 ) -> DataStreamWriter:
-    keys = valid_trips(raw, window).select(*TRIP_KEY)
-    columns = without(RAW_TRIP, *TRIP_DETAILS, "extracted_at")
-    return follow_pickup_days(keys, warehouse, job, columns, lambda batch: batch.distinct(), recompute)
+    seen = warehouse[TableSpec(f"stream_state.{job}", _TRIP_KEYS, BY_PICKUP_DAY, Spread.BY_SIZE)]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with merging(seen, batch.distinct(), TRIP_KEY) as merged:
+            if merged.partitions:
+                update(compacted_when_due(merged, batch_id))
+
+    return valid_trips(raw, window).select(*TRIP_KEY).writeStream.foreachBatch(handle)
+
+
+def _stored_slots(warehouse: Warehouse, name: str, merged: Merged, width: timedelta) -> Table:
+    steps = partial(slot_totals, width=width), partial(join_slots, width=width)
+    return update_summary(warehouse, name, merged, "first_pickup", *steps)
+
+
+def _joined(spans: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    totals = spans.groupBy(*groups).agg(
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+        F.sum("trip_count").alias("trip_count"),
+        exact_sum("total_fare").alias("total_fare"),
+    )
+    return totals.select(*_SPAN.names)
+
+
+def _around(days: Iterable[date], earliest: int, latest: int) -> set[date]:
+    return {day + offset * ONE_DAY for day in days for offset in range(earliest, latest + 1)}

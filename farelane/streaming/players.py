@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.plans.players import CURRENT_PLAYERS, count_names, upsert_profiles
-from farelane.schemas import INTEGER, PLAYER_STATS, schema
+from farelane.operators.combine import join_null_safe
+from farelane.plans.players import CURRENT_PLAYERS, count_names, newest_profiles
+from farelane.schemas import INTEGER, PLAYER_STATS, TEXT, schema
+from farelane.session import small_frame
 from farelane.sources.profiles import LANDED_RECORD, parse_profiles, rejected_records
-from farelane.storage.table import Partitioning, TableSpec
+from farelane.storage.merge import Merged, merge, merging
+from farelane.storage.table import Partitioning, Spread, Table, TableSpec
 from farelane.storage.warehouse import Warehouse
 from farelane.streaming.common import start
 
-CURRENT_NAME_COUNTS = TableSpec("dataset.current_player_stats", PLAYER_STATS)
+CURRENT_NAME_COUNTS = TableSpec(
+    "dataset.current_player_stats", PLAYER_STATS, Partitioning.by_hash("name"), Spread.BY_SIZE
+)
+# The versions of the players' partitions that the counts describe.
+_COUNTED = TableSpec("stream_state.counted_players", schema(bucket=TEXT, version=TEXT))
 STREAM_REJECTS = TableSpec(
     "quarantine.streamed_profile_records",
     schema(LANDED_RECORD, batch_id=INTEGER),
@@ -23,11 +30,30 @@ def start_player_stats(warehouse: Warehouse, records: DataFrame, *, available_no
     """Keep ``dataset.current_player_stats`` current: each player counts once, under the latest name.
 
     Records that aren't profiles are quarantined under their batch, so a replay doesn't double them.
+    A batch adds and subtracts one per changed name. All players are counted anew only if their table is not as the
+    last batch left it: after a stop in the middle of one, or after another job's write.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         warehouse[STREAM_REJECTS].replace(rejected_records(batch).withColumn("batch_id", F.lit(batch_id)), [batch_id])
-        upsert_profiles(warehouse, parse_profiles(batch))
-        warehouse[CURRENT_NAME_COUNTS].replace(count_names(warehouse[CURRENT_PLAYERS].read()))
+        players, counts, counted = warehouse[CURRENT_PLAYERS], warehouse[CURRENT_NAME_COUNTS], warehouse[_COUNTED]
+        with merging(players, parse_profiles(batch), ["player_id"], newest_profiles) as merged:
+            versions, touched = players.versions(), set(map(str, merged.partitions))
+            before = {name: version for name, version in versions.items() if name not in touched} | merged.versions_before
+            if before and before == dict(counted.read().collect()):
+                _count_renames(counts, merged)
+            else:
+                counts.replace(count_names(players.read()))
+        counted.replace(small_frame(warehouse.spark, versions.items(), _COUNTED.schema).coalesce(1))
 
     return start(records.writeStream.foreachBatch(handle), warehouse, "player_stats", available_now)
+
+
+def _count_renames(counts: Table, merged: Merged) -> None:
+    gained = merged.changes.select("name", F.lit(1).alias("player_count"))
+    lost = merged.changes.where(F.isnotnull("replaced")).select("replaced.name", F.lit(-1))
+    total = F.sum("player_count").alias("player_count")
+    steps = gained.union(lost).groupBy("name").agg(total).where(F.col("player_count") != 0)
+    buckets = [row[0] for row in steps.select(counts.partition_name()).distinct().collect()]
+    stored = join_null_safe(counts.read(buckets), steps.select("name"), ["name"], "left_semi")
+    merge(counts, stored.union(steps).groupBy("name").agg(total), ["name"], vanishes=F.col("player_count") == 0)

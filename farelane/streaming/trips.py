@@ -1,44 +1,70 @@
-"""Keep staging and the trips report current from a stream of raw trips."""
+"""Keep the raw table, staging and the reports current from a stream of raw trips."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelane.functions.times import day_of
+from farelane.operators.combine import join_null_safe
 from farelane.periods import DaySet, RunWindow
-from farelane.plans.refresh import write_staging
-from farelane.plans.reports import report_from_raw
-from farelane.plans.staging import Lookups, latest_records, valid_trips
-from farelane.schemas import RAW_TRIP
-from farelane.storage.table import Table
-from farelane.storage.warehouse import TRIPS_REPORT, Warehouse
-from farelane.streaming.common import follow_pickup_days, start
+from farelane.plans.reports import REPORT_BUILDERS
+from farelane.plans.staging import Lookups, stage, valid_trips
+from farelane.schemas import TRIP_KEY
+from farelane.session import Scratch, run_each
+from farelane.storage.merge import Merged, merging
+from farelane.storage.table import TableSpec
+from farelane.storage.warehouse import RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, TRIPS_REPORT, Warehouse
+from farelane.streaming.common import compacted_when_due, start, update_summary
 
 
-def start_staging(
-    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, *, available_now: bool = False
+def start_trip_tables(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    lookups: Lookups,
+    window: RunWindow,
+    *,
+    reports: Sequence[TableSpec] = REPORT_TABLES,
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """After each batch, ``staging.trips`` equals a batch run over all rows streamed so far.
+    """Take the tables over from the batch jobs, or start them. Whatever is stored stays, and the stream adds to it.
 
-    The stream owns the window's days: it replaces whatever another job has stored for them.
+    Valid records in the window join the raw table, so a later batch run sees them too. There each meets the earlier
+    records of its trip, and the winner is upserted into staging. A staged trip that the raw table no longer knows gives
+    way to any streamed record. While the stream runs, it must be the only job that writes these tables.
     """
 
-    def restage(log: Table, days: DaySet) -> None:
-        write_staging(warehouse, log.read(days.days), lookups, days)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(warehouse.spark, "streamed-trips") as scratch:
+            arrivals, found = scratch.store_measuring(batch.distinct(), days=F.collect_set(day_of("pickup_datetime")))
+            if not found["days"]:
+                return
+            period, raw_table = DaySet(found["days"]), warehouse[RAW_TRIPS]
+            history = valid_trips(raw_table.read({day.replace(day=1) for day in period.days}), period)
+            earlier = scratch.store(join_null_safe(history, arrivals.select(*TRIP_KEY), TRIP_KEY, "left_semi").distinct())
+            raw_table.append(arrivals.subtract(earlier))
+            with merging(warehouse[STAGED_TRIPS], stage(earlier.union(arrivals), lookups, period), TRIP_KEY) as merged:
+                merged = compacted_when_due(merged, batch_id)
+                run_each(warehouse.spark, lambda spec: _update_report(warehouse, spec, merged), reports)
+
+    job = "+".join(["staging", *(spec.short_name for spec in reports)])
+    return start(valid_trips(raw, window).writeStream.foreachBatch(handle), warehouse, job, available_now)
+
 
-    writer = follow_pickup_days(valid_trips(raw, window), warehouse, "staging", RAW_TRIP, latest_records, restage)
-    return start(writer, warehouse, "staging", available_now)
+def start_staging(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, **options) -> StreamingQuery:
+    """:func:`start_trip_tables` without the reports."""
+    return start_trip_tables(warehouse, raw, lookups, window, reports=(), **options)
 
 
 def start_trips_report(
-    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, *, available_now: bool = False
+    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, **options
 ) -> StreamingQuery:
-    """Keep the window's days of ``reports.trips_report`` current.
-
-    Touched days are computed anew, so a correction moves its trip to another group, and a group that
-    is left without trips disappears.
-    """
+    """:func:`start_trip_tables` with the payment report alone. A correction moves its trip to another group."""
+    return start_trip_tables(warehouse, raw, lookups, window, reports=[TRIPS_REPORT], **options)
 
-    def report(log: Table, days: DaySet) -> None:
-        warehouse[TRIPS_REPORT].replace(report_from_raw(TRIPS_REPORT, log.read(days.days), lookups, days), days.days)
 
-    writer = follow_pickup_days(valid_trips(raw, window), warehouse, "trips_report", RAW_TRIP, latest_records, report)
-    return start(writer, warehouse, "trips_report", available_now)
+def _update_report(warehouse: Warehouse, spec: TableSpec, merged: Merged) -> None:
+    report = REPORT_BUILDERS[spec]
+    totals = update_summary(warehouse, f"{spec.short_name}_totals", merged, "trip_date", report.totals, report.add_up)
+    warehouse[spec].replace(report.finish(totals.read(merged.partitions)), merged.partitions)

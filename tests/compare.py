@@ -1,6 +1,9 @@
 """Compare Spark results with plain Python values or with DuckDB."""
 
+import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -8,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -30,6 +33,19 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """The ids of the Spark jobs that the block has started, once it ends."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 @cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of the folder as a view."""
@@ -43,6 +59,7 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """Same names, types and rows in any order; doubles may differ in their last few digits."""
     actual, expected = rows.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert expected.num_rows, "comparing empty results proves nothing"
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:

@@ -77,6 +77,13 @@ def test_daily_sketches_can_be_added_night_by_night(spark, warehouse):
     assert [row[1:] for row in values(rolling)] == [(2, 2, 2, 2), (2, 2, 3, 3), (1, 1, 3, 4), (2, 2, 2, 5)]
 
 
+def test_a_day_may_come_in_several_batches(spark, warehouse):
+    for lengths in (range(60), range(60, 100), range(60)):
+        cardinality.store_daily_sketches(warehouse, raw_frame(spark, [trip(seconds=length) for length in lengths]))
+    rolling = cardinality.rolling_distinct_trips(warehouse[cardinality.DAILY_SKETCHES].read())
+    assert values(rolling, "row_count", "trips_day") == [(100, 100)]
+
+
 def test_quantiles_lie_near_their_rank(spark, data_dir):
     trips = duck(data_dir).sql(with_known_boroughs(STAGED_TRIPS)).df()
     found = values(queries.approx_fare_quantiles(spark, data_dir))

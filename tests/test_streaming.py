@@ -8,14 +8,21 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from farelane.plans import refresh
+from farelane.plans.players import upsert_profiles
 from farelane.plans.reports import by_payment
 from farelane.plans.staging import stage
-from farelane.storage.warehouse import STAGED_TRIPS, TRIPS_REPORT
+from farelane.session import CLUSTER_TUNING
+from farelane.sources.profiles import parse_profiles, read_records
+from farelane.storage.table import Table
+from farelane.storage.warehouse import RAW_TRIPS, STAGED_TRIPS, TRIPS_REPORT
 from farelane.streaming import alerts, common, demand, files, players, trips
 from farelane.streaming.common import profile_record_stream, raw_trip_stream
-from tests.builders import JANUARY, NAN, at, contested_trips, profile_line, raw_frame, trip, write_trips
+from tests.builders import JANUARY, NAN, at, contested_trips, profile_line, raw_frame, stop, trip, write_trips
 from tests.compare import assert_same_rows, data_files, values
+from tests.test_refresh import assert_equals_fresh_run, days_of, files_of
 
 
 @pytest.fixture
@@ -55,12 +62,45 @@ def test_staging_equals_a_batch_run_after_each_delivery_and_a_replay(spark, ware
     assert_same_rows(warehouse[STAGED_TRIPS].read(), stage(raw_frame(spark, records), lookups, JANUARY))
 
 
-def test_compacting_the_log_keeps_the_winning_record(warehouse, lookups, feed, monkeypatch):
+def test_compacting_keeps_the_winning_records_in_one_file(warehouse, lookups, feed, monkeypatch):
     monkeypatch.setattr(common, "BATCHES_PER_COMPACTION", 2)
-    for record in (trip(tip_amount=5.0, extracted_at="2022-02-02"), trip()):
-        feed([record], trips.start_staging, lookups, JANUARY)
-    assert values(warehouse[STAGED_TRIPS].read(), "tip_amount") == [5.0]
-    assert len(data_files(warehouse.path("stream_state"))) == 1
+    for records in ([trip(tip_amount=5.0, extracted_at="2022-02-02")], [trip(), trip(seconds=1)]):
+        feed(records, trips.start_staging, lookups, JANUARY)
+    assert values(warehouse[STAGED_TRIPS].read(), "tip_amount") == [2.0, 5.0]
+    assert len(data_files(warehouse[STAGED_TRIPS].path)) == 1
+
+
+def test_a_stream_adds_to_batch_built_days_at_the_cost_of_its_own_rows(spark, warehouse, lookups, feed, monkeypatch):
+    records = [*(trip(seconds=length, extracted_at="2022-02-02") for length in range(100)), trip("2022-01-20")]
+    refresh.refresh_from_raw(warehouse, raw_frame(spark, records), lookups, JANUARY)
+    # The raw table has been replaced since, and knows only some of the staged trips.
+    warehouse[RAW_TRIPS].replace(raw_frame(spark, records[:50]))
+
+    def deliver(*late):
+        before = files_of(warehouse)
+        records.extend(late)
+        feed(late, trips.start_trip_tables, lookups, JANUARY)
+        assert_equals_fresh_run(warehouse, raw_frame(spark, records), lookups, JANUARY)
+        assert days_of(files_of(warehouse) ^ before) == {"2022-01-10"}
+
+    staged_files = files_of(warehouse, [STAGED_TRIPS])
+    deliver(trip(seconds=100), trip(seconds=99), trip(seconds=1, tip_amount=9.0))
+    assert values(warehouse[TRIPS_REPORT].read(), "trip_count") == [1, 101]
+
+    read, reads = Table.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", lambda *call: reads.append((call[0].spec, bool(call[1]))) or read(*call))
+        records.append(trip(seconds=101, fare_amount=10.01))
+        feed(records[-1:], trips.start_trip_tables, lookups, JANUARY)
+    assert reads.count((STAGED_TRIPS, True)) == 1, "staging is read to look the key up, and not for any report"
+    new_files = files_of(warehouse, [STAGED_TRIPS]) ^ staged_files
+    assert [pq.read_metadata(path).num_rows for path in new_files] == [1, 1]
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(trips, "_update_report", stop)
+        deliver(trip(seconds=102))
+    deliver()
+    deliver(trip(seconds=2, payment_type=2, extracted_at="2022-02-03"))
 
 
 def test_a_correction_takes_its_trip_back_from_the_old_report_group(spark, warehouse, lookups, feed):
@@ -94,12 +134,22 @@ def test_a_late_trip_bridges_two_busy_periods_even_days_long(warehouse, feed):
     assert periods == [(1, pickups[0], pickups[-1], 200, 2000.0), (1, loner, loner, 1, 10.0)]
 
 
-def test_an_extraction_may_span_batches_and_its_alert_may_clear(warehouse, feed):
+@pytest.fixture
+def cluster_state_store(spark):
+    for setting, value in CLUSTER_TUNING.items():
+        spark.conf.set(setting, value)
+    yield
+    for setting in CLUSTER_TUNING:
+        spark.conf.unset(setting)
+
+
+def test_an_extraction_may_span_batches_and_its_alert_may_clear(warehouse, feed, cluster_state_store):
     feed([trip(fare_amount=NAN, pu_location_id=None), trip("2022-01-25")], alerts.start_quality_monitor)
     assert values(warehouse[alerts.EXTRACTION_QUALITY].read(), "alert") == [True]
     forget_last_commit(warehouse)
     feed([trip("2022-01-25")] * 18, alerts.start_quality_monitor)
     assert values(warehouse[alerts.EXTRACTION_QUALITY].read()) == [(at("2022-02-01"), "yellow", 20, 1, 1, 1, False)]
+    assert list(Path(warehouse.path("_checkpoints")).rglob("*.changelog")), "the state is in RocksDB"
 
 
 def test_refunds_pair_once_whichever_comes_first_and_only_within_reach(warehouse, feed):
@@ -116,6 +166,12 @@ def test_refunds_pair_once_whichever_comes_first_and_only_within_reach(warehouse
     assert pairs == [(1.0, early, limit), (2.0, limit, early)]
 
 
+def test_a_refund_that_lands_far_behind_the_feed_is_still_paired(warehouse, feed):
+    for record in (trip(), trip(seconds=1, extracted_at="2022-06-01"), trip(fare_amount=-10.0, extracted_at="2022-02-03")):
+        feed([record], alerts.start_refund_alerts, JANUARY)
+    assert values(warehouse[alerts.REFUND_ALERTS].read(), "refund_extracted_at") == [at("2022-02-03")]
+
+
 def test_each_landed_file_is_ingested_exactly_once(warehouse, inbox):
     noon = at("2022-01-10 12:00")
     landings = {
@@ -146,3 +202,20 @@ def test_a_renamed_player_counts_only_under_the_new_name(spark, warehouse, inbox
         forget_last_commit(warehouse)
     assert values(warehouse[players.CURRENT_NAME_COUNTS].read()) == [("Bo", 2), (None, 1)]
     assert values(warehouse[players.STREAM_REJECTS].read(), "fetch_id") == [3]
+
+
+def test_a_rename_writes_only_its_buckets_and_another_job_s_write_is_noticed(spark, warehouse, inbox, tmp_path):
+    def deliver(*lines):
+        (inbox / f"{len(list(inbox.iterdir()))}.json").write_text("".join(lines))
+        players.start_player_stats(warehouse, profile_record_stream(spark, str(inbox)), available_now=True).awaitTermination()
+        return dict(values(warehouse[players.CURRENT_NAME_COUNTS].read()))
+
+    expected = deliver(*(profile_line(number, player_id=number, name=f"n{number}") for number in range(40)))
+    before = data_files(warehouse.path("dataset"))
+    expected["n1"] += expected.pop("n0")
+    assert deliver(profile_line(100, player_id=0, name="n1")) == expected
+    assert len(before - data_files(warehouse.path("dataset"))) <= 3 < len(before) / 10
+
+    (tmp_path / "other.json").write_text(profile_line(101, player_id=99, name="other"))
+    upsert_profiles(warehouse, parse_profiles(read_records(spark, str(tmp_path / "other.json"))))
+    assert deliver(profile_line(102, player_id=98)) == expected | {"other": 1, None: 1}

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from farelane.operators.ranking import keep_first
 from farelane.periods import DaySet, RunWindow
 from farelane.schemas import TEXT, TIME, schema
+from farelane.storage.files import Files
+from farelane.storage.merge import merge
 from farelane.storage.table import Partitioning, Spread, Table, TableSpec
 from tests.builders import Stopped, at, frame, stop
-from tests.compare import data_files, values
+from tests.compare import counting_jobs, data_files, values
 
 COLUMNS = {"moment": TIME, "label": TEXT}
 DAILY = TableSpec("test.daily", schema(**COLUMNS), Partitioning.by_day("day", "moment"), Spread.BY_SIZE)
@@ -91,7 +93,7 @@ def test_a_rewrite_stopped_while_folders_are_swapped_loses_no_rows(spark, table,
         stop()
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_overwrite", lose_the_old_files)
+        patch.setattr(Table, "_empty", lose_the_old_files)
         table.rewrite(table.read(day).withColumn("label", F.upper("label")), day)
     assert labels(table) == "ABcdef"
     assert labels(table, day) == "AB"
@@ -100,11 +102,42 @@ def test_a_rewrite_stopped_while_folders_are_swapped_loses_no_rows(spark, table,
     assert labels(table) == "".join(values(spark.read.parquet(table.path), "label")) == "ABcdefx"
 
 
-def test_a_merge_writes_only_the_partitions_that_have_changes(table, rows):
-    before = data_files(table.path)
-    table.merge(rows(z="10 12:00", n="14 12:00"), lambda both: keep_first(both, ["moment"], [F.desc("label")]))
-    assert labels(table) == "acdefnz"
-    assert {path.parent.name for path in data_files(table.path) ^ before} == {"day=2022-01-10", "day=2022-01-14"}
+def test_a_rewrite_stopped_between_two_moves_loses_and_doubles_no_rows(spark, table, monkeypatch):
+    rename = Files.rename
+
+    def stop_at_one_day(files, source, target):
+        stop() if "day=2022-01-12" in target else rename(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Files, "rename", stop_at_one_day)
+        table.rewrite(table.read().withColumn("label", F.upper("label")))
+    assert labels(table) == "ABCDEF"
+    table.rewrite(table.read().where("label != 'A'"))
+    assert labels(table) == "".join(values(spark.read.parquet(table.path), "label")) == "BCDEF"
+
+
+def test_a_merge_appends_new_keys_and_rewrites_only_where_a_row_changes(table, rows):
+    def written_and_dropped_days(**changes):
+        before = data_files(table.path)
+        merge(table, rows(**changes), ["moment"], lambda both: keep_first(both, ["moment"], [F.desc("label")]))
+        after = data_files(table.path)
+        return [sorted(path.parent.name[-2:] for path in files) for files in (after - before, before - after)]
+
+    changes = {"z": "10 12:00", "m": "11 13:00", "A": "12 18:00", "n": "14 12:00"}
+    assert written_and_dropped_days(**changes) == [["10", "11", "14"], ["10"]]
+    assert labels(table) == "acdefmnz"
+    assert written_and_dropped_days(**changes) == [[], []]
+
+
+def test_emptying_any_number_of_partitions_takes_one_job_and_none_when_repeated(spark, warehouse, rows):
+    def jobs_to_replace_all():
+        with counting_jobs(spark) as jobs:
+            warehouse[DAILY].replace(rows(x="31 12:00"))
+        return len(jobs)
+
+    warehouse[DAILY].replace(rows(**{f"day{day}": f"{day:02} 12:00" for day in range(1, 31)}))
+    assert jobs_to_replace_all() - 1 == jobs_to_replace_all() <= 3
+    assert values(spark.read.parquet(warehouse[DAILY].path), "label") == ["x"]
 
 
 def test_reading_a_day_lists_only_its_folder(table):
