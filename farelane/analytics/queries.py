@@ -3,63 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.analytics import fleet, revenue, routes
-from farelane.dataset import open_dataset
+from farelane.dataset import open_dataset, windowed
 from farelane.periods import RunWindow
-from farelane.settings import REPORTING_WINDOW
 from farelane.storage.warehouse import BOROUGH_REPORT
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def revenue_rollup(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Trips and revenue by month, taxi type and pickup borough, with subtotals."""
     staged = open_dataset(spark, data_dir).staged(window, "taxi_type", "pickup_borough", "total_amount")
     return revenue.revenue_subtotals(staged)
 
 
-def borough_daily_trend(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def borough_daily_trend(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Each borough's daily trips with a seven-day mean, week-on-week ratio and month-to-date revenue."""
     return revenue.borough_trend(open_dataset(spark, data_dir).report(BOROUGH_REPORT, window), window)
 
 
-def payment_mix(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def payment_mix(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Each payment method's monthly share of a borough's trips, and how its riders tip."""
     staged = open_dataset(spark, data_dir).staged(window, "pickup_borough", "payment_type_name", "tip_amount")
     return revenue.payment_shares(staged)
 
 
-def top_routes(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def top_routes(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The five busiest routes out of each borough in each month."""
     data = open_dataset(spark, data_dir)
     return routes.busiest_routes(data.staged(window, "total_amount"), data.lookups.zones)
 
 
-def route_duration_percentiles(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def route_duration_percentiles(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Exact typical and slow travel times between boroughs for each hour of the day."""
     staged = open_dataset(spark, data_dir).staged(window, "pickup_borough", "dropoff_borough", "trip_duration_minutes")
     return routes.duration_percentiles(staged)
 
 
-def route_fare_outliers(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def route_fare_outliers(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Trips whose fare is far from what others paid on the same route at the same rate."""
     return routes.fare_outliers(open_dataset(spark, data_dir).stored_staged(window, "rate_code_id"))
 
 
-def zone_hour_demand(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def zone_hour_demand(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Demand and traffic speed by pickup zone and hour of the week."""
     staged = open_dataset(spark, data_dir).staged(window, "trip_distance", "trip_duration_minutes")
     return fleet.hourly_demand(staged, window)
 
 
-def zone_net_flow(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def zone_net_flow(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Where cabs pile up or run short: daily dropoffs minus pickups per zone."""
     data = open_dataset(spark, data_dir)
     return fleet.net_flows(data.staged(window), data.lookups.zones)
 
 
-def peak_concurrent_trips(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def peak_concurrent_trips(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How many trips were under way at each day's peak, per taxi type."""
     return fleet.peak_concurrency(open_dataset(spark, data_dir).staged(window, "taxi_type"), window)
 
 
-def next_pickup_wait(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def next_pickup_wait(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How long a cab would wait for a fare after a dropoff in each zone."""
     return fleet.pickup_waits(open_dataset(spark, data_dir).staged(window, "taxi_type"))

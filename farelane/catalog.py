@@ -10,7 +10,6 @@ from farelane.analytics import queries as analytics
 from farelane.graph import queries as graph
 from farelane.models import queries as models
 from farelane.plans import queries as plans
-from farelane.plans.adhoc import QUERYABLE_TABLES
 from farelane.plans.backfill import BACKFILL_PROGRESS
 from farelane.plans.corrections import CURRENT_TRIPS
 from farelane.plans.ingest import BAD_VALUES, INGESTED_FILES, SALVAGED_TRIPS
@@ -18,7 +17,8 @@ from farelane.plans.players import CURRENT_PLAYERS, REJECTED_PROFILES
 from farelane.quality import queries as quality
 from farelane.quality.quarantine import FAILED_TRIPS, PUBLISHED_TRIPS, REJECTED_TRIPS
 from farelane.sketches import queries as sketches
-from farelane.sketches.cardinality import DAILY_SKETCHES
+from farelane.sketches.cardinality import DAILY_SKETCHES, SKETCHED_BATCHES
+from farelane.storage.sql import QUERYABLE_TABLES
 from farelane.streaming.alerts import EXTRACTION_QUALITY, REFUND_ALERTS
 from farelane.streaming.demand import BOROUGH_DEMAND, BUSY_PERIODS
 from farelane.streaming.files import STREAMED_TRIPS
@@ -42,6 +42,7 @@ TABLES = (
     REJECTED_PROFILES,
     STREAM_REJECTS,
     DAILY_SKETCHES,
+    SKETCHED_BATCHES,
     BACKFILL_PROGRESS,
     INGESTED_FILES,
 )

@@ -10,7 +10,6 @@ from urllib.parse import urlsplit
 from farelane.catalog import QUERIES
 from farelane.cli import commands
 from farelane.periods import as_utc
-from farelane.quality.declared import DECLARED_CHECKS
 from farelane.settings import START_DATE, TAXI_TYPES
 
 
@@ -34,14 +33,22 @@ OPTIONS = {
     "--start": {"type": as_utc, "help": f"first pickup time; full refreshes and backfills take {START_DATE:%F}"},
     "--end": {"type": as_utc, "help": "pickup time at which the window ends, not included"},
     "--since": {"type": as_utc, "help": "extraction time from which raw rows count as new"},
+    "--extracted-from": {"type": as_utc, "help": "first extraction time to take back"},
+    "--extracted-until": {"type": as_utc, "help": "extraction time at which to stop, not included"},
     "--months": {"type": month, "nargs": "+", "metavar": "YYYY-MM", "help": "pickup months; all by default"},
     "--taxi-types": {"nargs": "+", "default": TAXI_TYPES, "help": f"by default {' and '.join(TAXI_TYPES)}"},
     "--name": {"help": "name under which progress is recorded; use it again to resume"},
     "--append": {"action": "store_true", "help": "add to the raw table instead of replacing it"},
     "--full-refresh": {"action": "store_true", "help": "also discard what is stored outside the window"},
     "--no-block": {"action": "store_false", "dest": "blocking", "help": "carry on after a failed check"},
-    "--check-window-only": {"action": "store_true", "help": "check the rows of the window's days, not whole tables"},
-    "--tables": {"nargs": "+", "choices": [spec.name for spec in DECLARED_CHECKS], "metavar": "TABLE"},
+    "--check-window-only": {"action": "store_true", "help": "run row checks on the window's days only"},
+    "--tables": {"nargs": "+", "metavar": "TABLE", "help": "only these tables, such as reports.borough_report"},
+    "--attach": {
+        "nargs": 4,
+        "action": "append",
+        "metavar": ("TABLE", "NAME", "VALUE", "SQL"),
+        "help": "a check of your own on a table: it is recorded, and blocks, like a declared one",
+    },
     "--expect": {
         "nargs": 3,
         "action": "append",
@@ -52,7 +59,7 @@ OPTIONS = {
     "--show": {"type": int, "default": 50, "help": "rows to print when there is no --output"},
 }
 WINDOW = ("--start", "--end")
-CHECKING = ("--no-block", "--check-window-only")
+CHECKING = ("--no-block", "--check-window-only", "--attach")
 RESULT = ("--output", "--show")
 
 
@@ -64,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add(command: Callable, needs: tuple[str, ...], takes: tuple[str, ...] = ()) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(command)
         subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, blocking=True, check_window_only=False)
         for option in (*needs, *takes):
             subparser.add_argument(option, required=option in needs, **OPTIONS[option])
         return subparser
@@ -75,16 +82,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.ingest, ("--warehouse", "--trips", *WINDOW), ("--taxi-types", "--append"))
     add(commands.ingest_new, ("--warehouse", "--landing", *WINDOW), ("--taxi-types",))
     add(commands.seed, ("--warehouse", "--seeds"))
-    add(commands.refresh, ("--warehouse", "--end"), rebuilding)
-    add(commands.report, ("--warehouse", "--end"), rebuilding)
+    add(commands.refresh, ("--warehouse", "--end"), ("--tables", *rebuilding))
+    add(commands.report, ("--warehouse", "--end"), ("--tables", *rebuilding))
     add(commands.refresh_stale, ("--warehouse", *WINDOW, "--since"), (*CHECKING, *RESULT))
     add(commands.backfill, ("--warehouse", "--name", "--end"), ("--start", *CHECKING))
     add(commands.compact, ("--warehouse",), ("--months",))
+    add(commands.retract, ("--warehouse", "--extracted-from", "--extracted-until"))
     add(commands.relabel, ("--warehouse", "--zones"))
     add(commands.quarantine, ("--warehouse", *WINDOW))
-    add(commands.players, ("--warehouse", "--profiles"))
-    add(commands.check, ("--warehouse",), ("--tables", "--expect"))
+    add(commands.players, ("--warehouse", "--profiles"), ("--no-block", "--attach"))
+    add(commands.check, ("--warehouse",), ("--tables", "--attach", "--expect"))
     add(commands.counts, ("--warehouse",), RESULT)
+    add(commands.describe, ("--warehouse",), RESULT)
     add(commands.sql, ("--warehouse",), RESULT).add_argument("text", help="a SELECT over tables such as staging.trips")
     stream = add(commands.stream, ("--warehouse", "--landing"), WINDOW)
     stream.add_argument("job", choices=commands.STREAM_JOBS)

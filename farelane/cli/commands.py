@@ -1,6 +1,7 @@
 """One function per command. Each takes the session and the parsed options, and tells whether all went well."""
 
 from argparse import Namespace
+from collections import defaultdict
 from datetime import datetime
 from functools import partial
 from inspect import signature
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from farelane.catalog import QUERIES, TABLES
 from farelane.periods import RunWindow
 from farelane.plans import backfill as backfills
-from farelane.plans.adhoc import check_warehouse, mentioned_in, publish_views, query_warehouse
 from farelane.plans.ingest import (
     IngestResult,
     ingest_new_files,
@@ -20,30 +20,32 @@ from farelane.plans.ingest import (
     stored_lookups,
     stored_raw_trips,
 )
-from farelane.plans.maintenance import compact_raw_table, refresh_stale_days, relabel_zones
+from farelane.plans.maintenance import compact_raw_table, refresh_stale_days, relabel_zones, retract_extraction
 from farelane.plans.players import refresh_player_tables
-from farelane.plans.refresh import publish_reports, refresh_from_raw, refresh_trip_tables, run_window
+from farelane.plans.refresh import publish_reports, refresh_trip_tables, run_tables, run_window
 from farelane.plans.staging import Lookups
+from farelane.quality import suite
 from farelane.quality.custom import QueryCheck
-from farelane.quality.declared import DECLARED_CHECKS
 from farelane.quality.quarantine import publish_passing_trips, quarantine_rejected_rows
-from farelane.quality.reconcile import row_counts
-from farelane.quality.suite import CheckPolicy, ChecksFailed, RunResult, describe, verify_tables
+from farelane.quality.reconcile import data_dictionary, row_counts
+from farelane.quality.suite import CheckPolicy, ChecksFailed, RunResult, verify_tables
 from farelane.schemas import ZONE_LOOKUP
 from farelane.settings import START_DATE
 from farelane.sources.fetch import fetch_files
 from farelane.sources.seeds import read_seed
 from farelane.sources.transfer import is_web_address
 from farelane.storage.files import Files
-from farelane.storage.warehouse import LOOKUP_TABLES, RAW_TRIPS, Warehouse
+from farelane.storage.sql import query_warehouse
+from farelane.storage.warehouse import LOOKUP_TABLES, REPORT_TABLES, STAGED_TRIPS, Warehouse, tables_named
 from farelane.streaming.alerts import start_quality_monitor, start_refund_alerts
 from farelane.streaming.common import profile_record_stream, raw_trip_stream
 from farelane.streaming.demand import start_borough_demand, start_busy_periods
 from farelane.streaming.files import start_file_ingestion
 from farelane.streaming.players import start_player_stats
-from farelane.streaming.trips import start_staging, start_trips_report
+from farelane.streaming.trips import start_staging, start_trip_tables, start_trips_report
 
-STREAM_JOBS = ("files", "staging", "trips-report", "borough-demand", "busy-periods", "quality", "refunds", "players")
+TRIP_TABLE_STREAMS = {"tables": start_trip_tables, "staging": start_staging, "trips-report": start_trips_report}
+STREAM_JOBS = ("files", *TRIP_TABLE_STREAMS, "borough-demand", "busy-periods", "quality", "refunds", "players")
 
 
 def execute(spark: SparkSession, options: Namespace) -> bool:
@@ -97,17 +99,23 @@ def seed(spark: SparkSession, options: Namespace) -> bool:
 
 
 def refresh(spark: SparkSession, options: Namespace) -> bool:
-    """Replace a window in staging and the reports, from the stored raw table and lookups."""
+    """Replace a window in staging and the reports, or in some of them, from their stored inputs."""
+    warehouse = Warehouse(spark, options.warehouse)
+    names = options.tables or [spec.name for spec in (STAGED_TRIPS, *REPORT_TABLES)]
     window = run_window(options.start, options.end, options.full_refresh)
-    inputs = _stored_inputs(spark, options, window)
-    return _tell(refresh_from_raw(*inputs, window, full_refresh=options.full_refresh, checks=_policy(options)))
+    if STAGED_TRIPS.name in names:
+        _check_lookups(warehouse, options, window)
+    settings = {"full_refresh": options.full_refresh, "checks": _policy(options)}
+    return _tell(run_tables(warehouse, names, window.start, window.end, **settings))
 
 
 def report(spark: SparkSession, options: Namespace) -> bool:
-    """Replace a window's days in the reports, from stored staging."""
+    """Check stored staging, and replace a window's days in the reports or in some of them."""
     warehouse = Warehouse(spark, options.warehouse)
     window = run_window(options.start, options.end, options.full_refresh)
-    return _tell(publish_reports(warehouse, window, full_refresh=options.full_refresh, checks=_policy(options)))
+    reports = tables_named(options.tables, REPORT_TABLES) if options.tables else REPORT_TABLES
+    settings = {"full_refresh": options.full_refresh, "checks": _policy(options)}
+    return _tell(publish_reports(warehouse, window, reports=reports, **settings))
 
 
 def refresh_stale(spark: SparkSession, options: Namespace) -> bool:
@@ -133,6 +141,14 @@ def compact(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def retract(spark: SparkSession, options: Namespace) -> bool:
+    """Take a bad extraction back out of the raw table, staging and the reports."""
+    warehouse = Warehouse(spark, options.warehouse)
+    extracted = RunWindow.of(options.extracted_from, options.extracted_until)
+    print(f"repaired days: {len(retract_extraction(warehouse, stored_lookups(warehouse), extracted).days)}")
+    return True
+
+
 def relabel(spark: SparkSession, options: Namespace) -> bool:
     """Apply a revised zone lookup to staging and the borough report."""
     zones = read_seed(spark, options.zones, ZONE_LOOKUP)
@@ -142,27 +158,25 @@ def relabel(spark: SparkSession, options: Namespace) -> bool:
 def quarantine(spark: SparkSession, options: Namespace) -> bool:
     """Set aside the raw rows that staging drops and the staged trips that fail checks, and publish the rest."""
     warehouse, window = Warehouse(spark, options.warehouse), RunWindow.of(options.start, options.end)
-    quarantine_rejected_rows(warehouse, warehouse.existing(RAW_TRIPS).read(), window)
+    quarantine_rejected_rows(warehouse, window)
     publish_passing_trips(warehouse, window)
     return True
 
 
 def players(spark: SparkSession, options: Namespace) -> bool:
     """Load landed player profiles, then rebuild and check the counts per name."""
-    return _tell(refresh_player_tables(Warehouse(spark, options.warehouse), options.profiles))
+    return _tell(refresh_player_tables(Warehouse(spark, options.warehouse), options.profiles, _policy(options)))
 
 
 def check(spark: SparkSession, options: Namespace) -> bool:
     """Run the declared checks, and any of your own, on the stored tables without rebuilding them."""
     warehouse = Warehouse(spark, options.warehouse)
-    specs = [spec for spec in DECLARED_CHECKS if spec.name in options.tables] if options.tables else None
-    passed = _tell(verify_tables(warehouse, specs))
-    if options.expect:
-        own = [QueryCheck(name, text, int(expected)) for name, expected, text in options.expect]
-        publish_views(warehouse, mentioned_in(" ".join(each.query for each in own), TABLES))
-        for row in check_warehouse(warehouse, own, TABLES).collect():
-            print(f"{row.check_name}: {'ok' if row.passed else 'failed'} (observed {row.observed})")
-            passed = passed and row.passed
+    specs = tables_named(options.tables) if options.tables else None
+    passed = _tell(verify_tables(warehouse, specs, checks=_policy(options)))
+    for name, expected, text in options.expect or ():
+        observed = QueryCheck(name, text, int(expected)).observe(partial(query_warehouse, warehouse, specs=TABLES))
+        print(f"{name}: {'ok' if observed == int(expected) else 'failed'} (observed {observed})")
+        passed = passed and observed == int(expected)
     return passed
 
 
@@ -174,11 +188,14 @@ def counts(spark: SparkSession, options: Namespace) -> bool:
     return _deliver(row_counts(tables), options)
 
 
+def describe(spark: SparkSession, options: Namespace) -> bool:
+    """List the columns of the stored tables, with type, meaning, key flag and number of nulls."""
+    return _deliver(data_dictionary(Warehouse(spark, options.warehouse)), options)
+
+
 def sql(spark: SparkSession, options: Namespace) -> bool:
     """Answer a read-only SQL query over the stored tables."""
-    warehouse = Warehouse(spark, options.warehouse)
-    publish_views(warehouse, mentioned_in(options.text, TABLES))
-    return _deliver(query_warehouse(warehouse, options.text, TABLES), options)
+    return _deliver(query_warehouse(Warehouse(spark, options.warehouse), options.text, TABLES), options)
 
 
 def stream(spark: SparkSession, options: Namespace) -> bool:
@@ -207,15 +224,22 @@ def _trips_source(spark: SparkSession, options: Namespace) -> str:
 
 
 def _policy(options: Namespace) -> CheckPolicy:
-    return CheckPolicy(options.blocking, options.check_window_only)
+    attached = defaultdict(list)
+    for table, name, expected, text in options.attach or ():
+        attached[table].append(QueryCheck(name, text, int(expected)))
+    return CheckPolicy(options.blocking, options.check_window_only, dict(attached))
 
 
-def _stored_inputs(spark: SparkSession, options: Namespace, window: RunWindow) -> tuple[Warehouse, DataFrame, Lookups]:
-    warehouse = Warehouse(spark, options.warehouse)
-    # A lookup stays stored when its checks fail, and a repeated id in it would double trips.
-    lookups = verify_tables(warehouse, LOOKUP_TABLES, window.label)
+def _check_lookups(warehouse: Warehouse, options: Namespace, window: RunWindow) -> None:
+    """A lookup stays stored when its checks fail, and a repeated id in it would double trips."""
+    lookups = verify_tables(warehouse, LOOKUP_TABLES, window.label, _policy(options))
     if options.blocking and not lookups.ok:
         raise ChecksFailed(lookups)
+
+
+def _stored_inputs(spark: SparkSession, options: Namespace, window: RunWindow) -> tuple[Warehouse, DataFrame, Lookups]:
+    warehouse = Warehouse(spark, options.warehouse)
+    _check_lookups(warehouse, options, window)
     return warehouse, stored_raw_trips(warehouse, window), stored_lookups(warehouse)
 
 
@@ -225,11 +249,9 @@ def _start_stream(warehouse: Warehouse, job: str, landing: str, window: RunWindo
     if job == "players":
         return start_player_stats(warehouse, profile_record_stream(warehouse.spark, landing), available_now=once)
     raw = raw_trip_stream(warehouse.spark, landing)
+    if job in TRIP_TABLE_STREAMS:
+        return TRIP_TABLE_STREAMS[job](warehouse, raw, stored_lookups(warehouse), window, available_now=once)
     match job:
-        case "staging":
-            return start_staging(warehouse, raw, stored_lookups(warehouse), window, available_now=once)
-        case "trips-report":
-            return start_trips_report(warehouse, raw, stored_lookups(warehouse), window, available_now=once)
         case "borough-demand":
             return start_borough_demand(warehouse, raw, stored_lookups(warehouse).zones, window, available_now=once)
         case "busy-periods":
@@ -245,7 +267,7 @@ def _tell(result: RunResult) -> bool:
     for outcome in result.outcomes:
         print(f"{outcome.spec.name}: {outcome.status} ({len(outcome.checks)} checks)")
         for failure in outcome.failures:
-            print(f"    {describe(failure)}")
+            print(f"    {suite.describe(failure)}")
     return result.ok
 
 

@@ -1,17 +1,24 @@
 """The input of the ready-made ``(spark, data_dir)`` queries: a folder of extracts, or a warehouse."""
 
-from functools import cached_property
+import logging
+from collections.abc import Callable
+from datetime import date
+from functools import cached_property, wraps
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelane import schemas
-from farelane.periods import RunWindow
+from farelane.periods import ONE_DAY, RunWindow
 from farelane.plans.reports import REPORT_BUILDERS, REPORT_INPUTS, report_from_raw
 from farelane.plans.staging import Lookups, stage
 from farelane.session import materialize
-from farelane.storage.table import TableSpec
-from farelane.storage.warehouse import LOOKUP_TABLES, PLAYERS, RAW_TRIPS, STAGED_TRIPS, Warehouse
+from farelane.settings import REPORTING_WINDOW
+from farelane.storage.table import NULL_PARTITION, TableSpec
+from farelane.storage.warehouse import LOOKUP_TABLES, PLAYERS, RAW_TRIPS, STAGED_TRIPS, STANDARD_TABLES, Warehouse
+
+log = logging.getLogger(__name__)
 
 # The table of a warehouse that stands in for each extract.
 STORED_AS = {"raw_trips": RAW_TRIPS, **{spec.short_name: spec for spec in (*LOOKUP_TABLES, PLAYERS)}}
@@ -27,6 +34,9 @@ class Dataset:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
+    def default_window(self) -> RunWindow:
+        return REPORTING_WINDOW
+
     @cached_property
     def raw_trips(self) -> DataFrame:
         return self.table("raw_trips", schemas.RAW_TRIP)
@@ -77,6 +87,13 @@ class WarehouseDataset(Dataset):
         rows = self.warehouse.existing(STORED_AS[name]).read()
         return rows if schema is None else rows.select(*schema.names)
 
+    def default_window(self) -> RunWindow:
+        """From the first to the last day of stored staging, or without one, over all months of the raw table."""
+        for spec, length in ((STAGED_TRIPS, ONE_DAY), (RAW_TRIPS, 31 * ONE_DAY)):
+            if days := [date.fromisoformat(name) for name in self.warehouse[spec].versions() if name != NULL_PARTITION]:
+                return RunWindow.of(min(days), min(max(days), date.max - length) + length)
+        return REPORTING_WINDOW
+
     def staged(self, window: RunWindow, *columns: str) -> DataFrame:
         days = self.warehouse.existing(STAGED_TRIPS).read(window.days)
         return days.where(window.contains("pickup_datetime")).select(*dict.fromkeys([*schemas.TRIP_KEY, *columns]))
@@ -91,8 +108,22 @@ class WarehouseDataset(Dataset):
 
 
 def open_dataset(spark: SparkSession, folder: str) -> Dataset:
-    """The folder as a warehouse if it holds stored trips or players, and as extracts otherwise."""
+    """The folder as a warehouse if it holds any of the standard tables, and as extracts otherwise."""
     warehouse = Warehouse(spark, str(folder))
-    if any(warehouse[spec].exists() for spec in (RAW_TRIPS, STAGED_TRIPS, PLAYERS)):
+    if any(warehouse[spec].exists() for spec in STANDARD_TABLES):
         return WarehouseDataset(warehouse)
     return Dataset(spark, folder)
+
+
+def windowed(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Fill in a query's ``window`` where the caller gives none: all of a warehouse, or the configured one of extracts."""
+
+    @wraps(query)
+    def run(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:
+        call = signature(query).bind(spark, data_dir, *arguments, **options)
+        if call.arguments.get("window") is None:
+            call.arguments["window"] = open_dataset(spark, data_dir).default_window()
+            log.info("%s covers the window %s", query.__name__, call.arguments["window"].label)
+        return query(**call.arguments)
+
+    return run

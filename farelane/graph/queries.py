@@ -2,37 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import open_dataset
+from farelane.dataset import open_dataset, windowed
 from farelane.graph import zones
 from farelane.graph.resends import resend_clusters
 from farelane.periods import RunWindow
-from farelane.settings import REPORTING_WINDOW
 
 
-def resent_trip_clusters(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def resent_trip_clusters(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Clusters of trips that a meter resent with times shifted by a few seconds."""
     return resend_clusters(open_dataset(spark, data_dir).stored_staged(window))
 
 
-def zone_pagerank(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def zone_pagerank(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How central each zone is in the flow of trips."""
     data = open_dataset(spark, data_dir)
     return zones.central_zones(data.staged(window), data.lookups.zones)
 
 
-def zone_reachability_groups(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def zone_reachability_groups(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The groups of zones between which cabs circulate both ways."""
     data = open_dataset(spark, data_dir)
     return zones.reachability_groups(data.staged(window), data.lookups.zones)
 
 
-def fastest_zone_paths(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def fastest_zone_paths(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """A travel-time matrix between zones, also for pairs that no trip joins directly."""
     data = open_dataset(spark, data_dir)
     return zones.travel_times(data.staged(window), data.lookups.zones)
 
 
-def zone_communities(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def zone_communities(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Service areas within which most trips stay."""
     data = open_dataset(spark, data_dir)
     return zones.service_areas(data.staged(window), data.lookups.zones)

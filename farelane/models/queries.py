@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import Dataset, open_dataset
+from farelane.dataset import Dataset, open_dataset, windowed
 from farelane.models import anomalies
 from farelane.models.classification import RATE_INPUTS, TIP_INPUTS, fit_rate_model, fit_tip_model, rate_known, tipped
 from farelane.models.completeness import expected_final_trips
@@ -19,32 +19,35 @@ from farelane.models.rhythms import cluster_zones
 from farelane.periods import RunWindow
 from farelane.schemas import TRIP_KEY
 from farelane.session import new_folder
-from farelane.settings import REPORTING_WINDOW
 
 FORECAST_LENGTH = timedelta(weeks=2)
 
 Fit = Callable[[DataFrame], PipelineModel]
 
 
-def fare_model(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def fare_model(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """What each trip of the last month should have cost."""
     scored = _score_last_month(open_dataset(spark, data_dir), window, fit_fare_model, FARE_INPUTS)
     return scored.select(*TRIP_KEY, "expected_fare")
 
 
-def duration_model(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def duration_model(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How long each trip of the last month was expected to take at pickup."""
     scored = _score_last_month(open_dataset(spark, data_dir), window, fit_duration_model, DURATION_INPUTS)
     return scored.select(*TRIP_KEY, "trip_duration_minutes", "predicted_minutes")
 
 
-def tip_model(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def tip_model(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The chance that each trip of the last month is tipped, also where the tip is missing."""
     scored = _score_last_month(open_dataset(spark, data_dir), window, fit_tip_model, TIP_INPUTS)
     return scored.select(*TRIP_KEY, tipped(), "tip_probability")
 
 
-def rate_code_imputation(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def rate_code_imputation(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The likely rate of every trip that the model did not learn from: unknown rates, and the last month."""
     data, (training, last_month) = open_dataset(spark, data_dir), _split_off_last_month(window)
     model = _stored(spark, fit_rate_model(data.staged(training, *RATE_INPUTS)))
@@ -52,24 +55,28 @@ def rate_code_imputation(spark: SparkSession, data_dir: str, window: RunWindow =
     return model.transform(unseen).select(*TRIP_KEY, "rate_code_id", rate_known(), "predicted_rate_code_id")
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def zone_demand_clusters(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Four groups of zones with a similar daily rhythm, such as office, home, nightlife and airfield."""
     data = open_dataset(spark, data_dir)
     return cluster_zones(data.staged(window), data.lookups.zones)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def demand_forecast(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Each zone's daily pickups for the window's last two weeks, which may lie ahead, forecast from the time before."""
     data, (training, horizon) = open_dataset(spark, data_dir), window.split_at(window.end - FORECAST_LENGTH)
     return forecast_pickups(data.staged(window), data.lookups.zones, training, horizon)
 
 
-def late_trip_forecast(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def late_trip_forecast(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How many trips each recent day would end up with, judged by what had arrived on the window's last day."""
     return expected_final_trips(open_dataset(spark, data_dir).raw_trips, window, window.days[-1])
 
 
-def trip_anomaly_scores(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def trip_anomaly_scores(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How unusual each trip's fare, distance, duration and route are together."""
     staged = open_dataset(spark, data_dir).stored_staged(window, *anomalies.MEASURES, *anomalies.BOROUGHS)
     return anomalies.score_trips(staged)

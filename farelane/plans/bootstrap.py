@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
-from farelane.dataset import Dataset
+from farelane.dataset import Dataset, WarehouseDataset
 from farelane.periods import RunWindow
 from farelane.plans.players import count_names
 from farelane.plans.refresh import write_reports, write_staging
@@ -38,3 +38,14 @@ def import_dataset(
         contents |= {PLAYERS: data.players.to(PLAYERS.schema), PLAYER_STATS: count_names(data.players)}
     copies = [partial(warehouse[spec].replace, rows) for spec, rows in contents.items() if spec in tables]
     run_together(warehouse.spark, build_trip_tables, *copies)
+
+
+def as_warehouse(data: Dataset, window: RunWindow | None, tables: Collection[TableSpec] = STANDARD_TABLES) -> Warehouse:
+    """A warehouse whole and as it is stored, or a scratch one with the chosen tables built from extracts."""
+    if isinstance(data, WarehouseDataset):
+        if window:
+            raise ValueError("on a warehouse this query reads whole tables and takes no window")
+        return data.warehouse
+    warehouse = Warehouse.scratch(data.spark)
+    import_dataset(warehouse, data, window or data.default_window(), tables)
+    return warehouse

@@ -12,9 +12,9 @@ from farelane.functions.times import instant
 from farelane.operators.combine import union_all
 from farelane.periods import Moment, Period, RunWindow, as_utc
 from farelane.plans.staging import Lookups
-from farelane.quality.suite import RunResult, TableOutcome, verify
+from farelane.quality.suite import RunResult, verify_tables
 from farelane.schemas import INTEGER, RAW_TRIP, TEXT, TIME, schema
-from farelane.session import run_each, small_frame, temporary_folder
+from farelane.session import materialized_briefly, run_each, small_frame, temporary_folder
 from farelane.settings import TAXI_TYPES
 from farelane.sources.fetch import fetch_files
 from farelane.sources.layouts import conform_leniently
@@ -23,7 +23,7 @@ from farelane.sources.monthly_files import JOB_ERRORS, MonthlyFiles, is_read_fai
 from farelane.sources.seeds import read_seed
 from farelane.sources.transfer import is_web_address
 from farelane.storage.files import Files
-from farelane.storage.table import TableSpec
+from farelane.storage.table import Table, TableSpec
 from farelane.storage.warehouse import BY_PICKUP_MONTH, LOOKUP_TABLES, RAW_TRIPS, Warehouse
 
 SALVAGED_TRIPS = TableSpec(
@@ -81,21 +81,22 @@ def ingest_new_files(
     taxi_types: Iterable[str] = TAXI_TYPES,
     extracted_at: Moment | None = None,
 ) -> IngestResult:
-    """Append only those of the window's files that are new or republished since this job last loaded them.
+    """Load only those of the window's files that are new or republished since this job last loaded them.
 
-    A nightly run thus reads each month once and not every night. A file is recorded after its rows, so
-    a stop in between repeats them, which staging undoes.
+    A nightly run thus reads each month once and not every night. A file's rows take the place of all that were loaded
+    from it before, so withdrawn rows go, and a stop before the file is recorded doubles nothing.
     """
     spark, ledger = warehouse.spark, warehouse[INGESTED_FILES]
     storage, wanted = Files(spark, folder), wanted_files(taxi_types, window)
     present = set(storage.names(folder)) & {file.name for file in wanted}
     versions = {name: storage.version(f"{folder}/{name}") for name in present}
     recorded = ledger.read().where(F.col("file_name").isin(list(present))).collect()
-    unchanged = {row.file_name for row in recorded if row.version == versions[row.file_name]}
+    latest = {row.file_name: row.version for row in sorted(recorded, key=lambda row: row.extracted_at)}
+    unchanged = {name for name, version in latest.items() if version == versions[name]}
 
     stamp = as_utc(extracted_at or datetime.now(UTC))
     files = MonthlyFiles(spark, folder, [file for file in wanted if file.name not in unchanged])
-    result = _load(files, stamp, warehouse[RAW_TRIPS].append)
+    result = _load(files, stamp, partial(_replace_rows_of_files, warehouse[RAW_TRIPS], files))
     ledger.append(small_frame(spark, [(name, versions[name], stamp) for name in result.loaded], INGESTED_FILES.schema))
     return IngestResult(result.loaded, result.skipped | dict.fromkeys(unchanged, "already loaded"))
 
@@ -116,14 +117,19 @@ def salvage_trips(warehouse: Warehouse, rows: DataFrame, extracted_at: Moment) -
     warehouse[BAD_VALUES].replace(discarded.groupBy("file_name", "column_name").agg(F.count("*").alias("bad_values")))
 
 
-def load_lookups(warehouse: Warehouse, source: str, run: str = "seeds") -> RunResult:
-    """Replace and check the three lookups, from ``payment_lookup.csv`` and so on under ``source``."""
+def write_lookups(warehouse: Warehouse, source: str) -> None:
+    """Replace the three lookups, from ``payment_lookup.csv`` and so on under ``source``."""
 
-    def load(spec: TableSpec) -> TableOutcome:
+    def write(spec: TableSpec) -> None:
         warehouse[spec].replace(read_seed(warehouse.spark, seed_path(source, spec), spec.schema))
-        return verify(warehouse, spec, run)
 
-    return RunResult(run_each(warehouse.spark, load, LOOKUP_TABLES))
+    run_each(warehouse.spark, write, LOOKUP_TABLES)
+
+
+def load_lookups(warehouse: Warehouse, source: str) -> RunResult:
+    """Replace and check the three lookups."""
+    write_lookups(warehouse, source)
+    return verify_tables(warehouse, LOOKUP_TABLES, "seeds")
 
 
 def seed_path(source: str, spec: TableSpec) -> str:
@@ -148,11 +154,29 @@ def stored_raw_trips(warehouse: Warehouse, period: Period) -> DataFrame:
 
 
 def _replace_raw_trips(warehouse: Warehouse, rows: DataFrame) -> None:
-    """The record of loaded files goes first, since it must never vouch for rows that are gone."""
+    """The record of loaded files must never vouch for rows that are gone. It goes first, and returns if they stay."""
     ledger = warehouse[INGESTED_FILES]
-    if ledger.exists():
-        ledger.replace(small_frame(warehouse.spark, [], INGESTED_FILES.schema))
-    warehouse[RAW_TRIPS].replace(rows)
+    if not ledger.exists():
+        return warehouse[RAW_TRIPS].replace(rows)
+    versions = warehouse[RAW_TRIPS].versions()
+    with materialized_briefly(ledger.read(), "ingested-files") as (recorded, _):
+        ledger.replace(recorded.limit(0))
+        try:
+            warehouse[RAW_TRIPS].replace(rows)
+        except JOB_ERRORS:
+            if warehouse[RAW_TRIPS].versions() == versions:
+                ledger.replace(recorded)
+            raise
+
+
+def _replace_rows_of_files(raw: Table, files: MonthlyFiles, rows: DataFrame) -> None:
+    superseded = F.coalesce(F.col("source_file").isin([file.name for file in files.layouts]), F.lit(False))
+    stored = raw.read(None if files.layouts else [], RAW_TRIPS.stored_columns)
+    months = {row[0] for row in stored.where(superseded).select(raw.partition_name()).distinct().collect()}
+    if not months:
+        return raw.append(rows)
+    months.update(row[0] for row in rows.select(raw.partition_name()).distinct().collect())
+    raw.rewrite(raw.read(months, RAW_TRIPS.stored_columns).where(~superseded).unionByName(rows), months)
 
 
 def _load(files: MonthlyFiles, stamp: datetime, write: Callable[[DataFrame], object]) -> IngestResult:

@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: rerun stale days, compact the raw table, apply a revised zone lookup."""
+"""Upkeep of stored tables: rerun stale days, compact the raw table, retract an extraction, apply a revised zone lookup."""
 
 import logging
 from collections.abc import Collection
@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.nulls import without_nans
-from farelane.periods import DaySet, Moment, Period
+from farelane.periods import DaySet, Moment, Period, RunWindow
 from farelane.plans.corrections import TRIP_COLUMNS
-from farelane.plans.refresh import refresh_from_raw, write_report
+from farelane.plans.ingest import stored_raw_trips
+from farelane.plans.refresh import refresh_from_raw, write_report, write_reports, write_staging
 from farelane.plans.reports import daily_totals, trip_date
-from farelane.plans.staging import ZONE_LABELS, Lookups, add_zone_labels, extracted_before, valid_trips
+from farelane.plans.staging import ZONE_LABELS, Lookups, add_zone_labels, extracted_before, is_valid, valid_trips
 from farelane.quality.suite import BLOCKING, CheckPolicy, ChecksFailed, RunResult, inspect, verify_tables
 from farelane.session import materialize, materialize_measuring
 from farelane.storage.table import Table
-from farelane.storage.warehouse import BOROUGH_REPORT, RAW_TRIPS, STAGED_TRIPS, ZONE_LOOKUP, Warehouse
+from farelane.storage.warehouse import BOROUGH_REPORT, RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, ZONE_LOOKUP, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -73,22 +74,44 @@ def refresh_stale_days(
 
 def without_copies(raw: DataFrame) -> DataFrame:
     """One row, with the latest stamp, per set of rows that differ in nothing but ``extracted_at``."""
-    return without_nans(raw).groupBy(*TRIP_COLUMNS).agg(F.max("extracted_at").alias("extracted_at"))
+    others = [name for name in raw.columns if name != "extracted_at"]
+    return without_nans(raw).groupBy(*others).agg(F.max("extracted_at").alias("extracted_at"))
 
 
 def compact_raw_table(warehouse: Warehouse, months: Collection[date] | None = None) -> Compaction:
     """Rewrite the raw table, or some of its months, without copies. Staging's result stays the same.
 
-    Each new file covers a narrow range of pickups, which lets a nightly run skip most of a month.
+    Each new file covers a narrow range of pickups, which lets a nightly run skip most of a month. A trip that
+    several monthly files delivered keeps a row for each, since any of them may yet withdraw it.
     """
     table = warehouse.existing(RAW_TRIPS)
     before = _size(table, months)
-    table.rewrite(without_copies(table.read(months)).repartitionByRange(*TRIP_COLUMNS), months)
+    rows = without_copies(table.read(months, RAW_TRIPS.stored_columns))
+    table.rewrite(rows.repartitionByRange(*TRIP_COLUMNS), months)
     compaction = Compaction(before, _size(table, months))
     log.info("compacted %s from %s to %s", RAW_TRIPS.name, compaction.before, compaction.after)
     return compaction
 
 
+def retract_extraction(warehouse: Warehouse, lookups: Lookups, extracted: RunWindow) -> DaySet:
+    """Delete the raw rows extracted in that window, and return the staged days that were repaired.
+
+    A trip falls back to its best remaining record, or disappears. Other days are not written.
+    """
+    raw = warehouse.existing(RAW_TRIPS)
+    retracted = F.coalesce(extracted.contains("extracted_at"), F.lit(False))
+    affected = raw.read().where(extracted.contains("extracted_at"))
+    months, days = affected.agg(F.collect_set(raw.partition_name()), F.collect_set(F.when(is_valid(), trip_date()))).first()
+    repaired = DaySet(map(date.fromisoformat, warehouse[STAGED_TRIPS].partitions(days)))
+    if repaired.days:
+        write_staging(warehouse, stored_raw_trips(warehouse, repaired).where(~retracted), lookups, repaired)
+        write_reports(warehouse, repaired, [spec for spec in REPORT_TABLES if warehouse[spec].exists()])
+    # The raw table goes last: its rows are how a restart finds the days that are still to do.
+    if months:
+        raw.rewrite(raw.read(months, RAW_TRIPS.stored_columns).where(~retracted), months)
+    return repaired
+
+
 def relabel_zones(warehouse: Warehouse, zones: DataFrame) -> RunResult:
     """Store a revised zone lookup, and bring staging and the borough report into line with it.
 

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from farelane.functions.text import normal_form
 from farelane.operators.ranking import keep_first, latest_first
-from farelane.quality.suite import RunResult, verify
+from farelane.quality.suite import BLOCKING, CheckPolicy, RunResult, blocked, verify
 from farelane.schemas import FETCHED_PROFILE, PLAYER, without
 from farelane.session import run_together
 from farelane.sources.profiles import LANDED_RECORD, parse_profiles, read_records, rejected_records
-from farelane.storage.table import TableSpec
+from farelane.storage.merge import merge
+from farelane.storage.table import Partitioning, Spread, TableSpec
 from farelane.storage.warehouse import PLAYER_STATS, PLAYERS, Warehouse
 
 REJECTED_PROFILES = TableSpec("quarantine.profile_records", LANDED_RECORD)
-CURRENT_PLAYERS = TableSpec("dataset.current_players", FETCHED_PROFILE)
+CURRENT_PLAYERS = TableSpec(
+    "dataset.current_players", FETCHED_PROFILE, Partitioning.by_hash("player_id"), Spread.BY_SIZE
+)
 
 
 def count_names(players: DataFrame) -> DataFrame:
@@ -31,16 +34,19 @@ def load_profiles(warehouse: Warehouse, folder: str) -> None:
     )
 
 
-def refresh_player_stats(warehouse: Warehouse, players: DataFrame) -> RunResult:
+def refresh_player_stats(warehouse: Warehouse, players: DataFrame, checks: CheckPolicy = BLOCKING) -> RunResult:
     """Replace and check the counts per name."""
     warehouse[PLAYER_STATS].replace(count_names(players))
-    return RunResult([verify(warehouse, PLAYER_STATS, "players")])
+    return RunResult([verify(warehouse, PLAYER_STATS, "players", checks)])
 
 
-def refresh_player_tables(warehouse: Warehouse, folder: str) -> RunResult:
+def refresh_player_tables(warehouse: Warehouse, folder: str, checks: CheckPolicy = BLOCKING) -> RunResult:
     """Load the landed profiles, then rebuild and check the counts per name."""
     load_profiles(warehouse, folder)
-    return refresh_player_stats(warehouse, warehouse[PLAYERS].read())
+    loaded = RunResult([verify(warehouse, PLAYERS, "players", checks)] if PLAYERS.name in checks.attached else [])
+    if checks.blocking and not loaded.ok:
+        return loaded + blocked([PLAYER_STATS])
+    return loaded + refresh_player_stats(warehouse, warehouse[PLAYERS].read(), checks)
 
 
 def newest_profiles(profiles: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def seed_current_players(warehouse: Warehouse, players: DataFrame) -> None:
 
 def upsert_profiles(warehouse: Warehouse, profiles: DataFrame) -> None:
     """Merge fetched profiles into ``dataset.current_players``. A newer one replaces the whole row."""
-    warehouse[CURRENT_PLAYERS].merge(profiles, newest_profiles)
+    merge(warehouse[CURRENT_PLAYERS], profiles, ["player_id"], newest_profiles)
 
 
 def upsert_outcomes(exported: DataFrame, current: DataFrame) -> DataFrame:

@@ -4,18 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import open_dataset
+from farelane.dataset import open_dataset, windowed
 from farelane.periods import RunWindow
 from farelane.plans import corrections, players, reports
-from farelane.plans.adhoc import query_warehouse
-from farelane.plans.bootstrap import import_dataset
+from farelane.plans.bootstrap import as_warehouse
 from farelane.plans.ingest import SALVAGED_TRIPS, salvage_trips
 from farelane.plans.maintenance import compact_raw_table
 from farelane.plans.refresh import refresh_from_raw
 from farelane.plans.staging import extracted_before
 from farelane.quality.suite import RECORD_ONLY
-from farelane.settings import EXTRACTION_TIME, PUBLICATION_TIME, REPORTING_WINDOW
+from farelane.settings import EXTRACTION_TIME, PUBLICATION_TIME
 from farelane.sources.profiles import parse_profiles
+from farelane.storage.sql import mentioned_in, query_warehouse
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import (
     BOROUGH_REPORT,
@@ -23,6 +23,7 @@ from farelane.storage.warehouse import (
     RATE_CODE_REPORT,
     RAW_TRIPS,
     STAGED_TRIPS,
+    STANDARD_TABLES,
     TRIPS_REPORT,
     Warehouse,
 )
@@ -42,37 +43,41 @@ SELECT * FROM raw LEFT JOIN staged USING (taxi_type) LEFT JOIN reported USING (t
 """
 
 
-def stage_trips(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def stage_trips(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Filter, deduplicate and enrich the raw trips into a stored, checked staging table."""
     return _refreshed(spark, data_dir, window)[STAGED_TRIPS].read()
 
 
-def trips_report(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def trips_report(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Store and check the daily report by taxi type and payment method."""
     return _refreshed(spark, data_dir, window, TRIPS_REPORT)[TRIPS_REPORT].read()
 
 
-def borough_report(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def borough_report(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Store and check the daily report of trips between boroughs."""
     return _refreshed(spark, data_dir, window, BOROUGH_REPORT)[BOROUGH_REPORT].read()
 
 
-def rate_code_report(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def rate_code_report(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Store and check the daily report by taxi type and rate."""
     return _refreshed(spark, data_dir, window, RATE_CODE_REPORT)[RATE_CODE_REPORT].read()
 
 
-def top_payment_types(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def top_payment_types(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The ten payment methods with the most trips."""
     return reports.busiest_payment_types(open_dataset(spark, data_dir).report(TRIPS_REPORT, window))
 
 
 def adhoc_sql(
-    spark: SparkSession, data_dir: str, query: str = LAYER_OVERVIEW, window: RunWindow = REPORTING_WINDOW
+    spark: SparkSession, data_dir: str, query: str = LAYER_OVERVIEW, window: RunWindow | None = None
 ) -> DataFrame:
-    """Store all ten tables and answer ``query`` over them; by default, follow each taxi type through the layers."""
-    warehouse = Warehouse.scratch(spark)
-    import_dataset(warehouse, open_dataset(spark, data_dir), window)
+    """Answer ``query`` over the standard tables; by default, follow each taxi type through the layers."""
+    warehouse = as_warehouse(open_dataset(spark, data_dir), window, mentioned_in(query, STANDARD_TABLES))
     return query_warehouse(warehouse, query)
 
 
@@ -88,18 +93,21 @@ def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.latest_with_copies(open_dataset(spark, data_dir).raw_trips)
 
 
-def trip_version_history(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def trip_version_history(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Every version of every trip, with the period in which it held."""
     return corrections.version_history(open_dataset(spark, data_dir).raw_trips, window)
 
 
-def correction_impact(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def correction_impact(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Which columns corrections change, how often and by how much."""
     return corrections.changes_per_column(trip_version_history(spark, data_dir, window))
 
 
+@windowed
 def report_restatement(
-    spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME, window: RunWindow = REPORTING_WINDOW
+    spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME, window: RunWindow | None = None
 ) -> DataFrame:
     """The report rows that records extracted since ``published_at`` have added, removed or changed."""
     data = open_dataset(spark, data_dir)
@@ -109,12 +117,14 @@ def report_restatement(
     return corrections.restatement(old, new)
 
 
-def arrival_lag(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def arrival_lag(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How many days trips take to arrive, which tells how far back nightly runs must reach."""
     return corrections.arrival_lags(open_dataset(spark, data_dir).raw_trips, window)
 
 
-def refund_matching(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def refund_matching(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Daily fares net of the refunds that reverse them."""
     return corrections.fares_net_of_refunds(open_dataset(spark, data_dir).raw_trips, window)
 

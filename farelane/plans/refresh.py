@@ -1,19 +1,19 @@
 """Bring staging and the reports up to date for a period. Repeating any of these jobs changes nothing."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from farelane.periods import DaySet, Moment, Period, RunWindow
-from farelane.plans.ingest import ingest_trips, load_lookups, stored_lookups, stored_raw_trips
+from farelane.plans.ingest import ingest_trips, stored_lookups, stored_raw_trips, write_lookups
 from farelane.plans.reports import REPORT_BUILDERS
 from farelane.plans.staging import Lookups, stage_by_day
 from farelane.quality.suite import BLOCKING, CheckPolicy, RunResult, TableOutcome, blocked, verify, verify_tables
 from farelane.session import run_each, run_together
 from farelane.settings import START_DATE, TAXI_TYPES
 from farelane.storage.table import TableSpec
-from farelane.storage.warehouse import LOOKUP_TABLES, RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, Warehouse
+from farelane.storage.warehouse import LOOKUP_TABLES, RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, Warehouse, tables_named
 
 
 def run_window(start: Moment | None, end: Moment | None, full_refresh: bool) -> RunWindow:
@@ -58,20 +58,13 @@ def publish_reports(
 
     If checks are blocking, a failed one on staging leaves the reports as they were.
     """
-    staged = warehouse.existing(STAGED_TRIPS).read(period.days)
-
-    def check(spec: TableSpec) -> TableOutcome:
-        return verify(warehouse, spec, period.label, period.days if checks.window_only else None)
-
-    def publish(spec: TableSpec) -> TableOutcome:
-        write_report(warehouse, spec, staged, period, full_refresh=full_refresh)
-        return check(spec)
-
+    check_staging = partial(verify, warehouse, STAGED_TRIPS, period.label, checks, period.days)
+    publish = partial(_run_reports, warehouse, period, reports, full_refresh, checks)
     if not checks.blocking:
-        jobs = partial(check, STAGED_TRIPS), *(partial(publish, spec) for spec in reports)
-        return RunResult(run_together(warehouse.spark, *jobs))
-    staging = RunResult([check(STAGED_TRIPS)])
-    return staging + (RunResult(run_each(warehouse.spark, publish, reports)) if staging.ok else blocked(reports))
+        staging, published = run_together(warehouse.spark, check_staging, publish)
+        return RunResult([staging]) + published
+    staging = RunResult([check_staging()])
+    return staging + (publish() if staging.ok else blocked(reports))
 
 
 def refresh_from_raw(
@@ -89,6 +82,26 @@ def refresh_from_raw(
     return publish_reports(warehouse, period, reports=reports, full_refresh=full_refresh, checks=checks)
 
 
+def run_tables(
+    warehouse: Warehouse,
+    names: Collection[str],
+    start: Moment | None,
+    end: Moment | None,
+    *,
+    full_refresh: bool = False,
+    checks: CheckPolicy = BLOCKING,
+) -> RunResult:
+    """Replace and check a window in just the named ones of staging and the reports, from their inputs as stored.
+
+    An unknown name or a missing input raises before anything is written.
+    """
+    specs, window = tables_named(names, (STAGED_TRIPS, *REPORT_TABLES)), run_window(start, end, full_refresh)
+    if STAGED_TRIPS not in specs:
+        return _run_reports(warehouse, window, specs, full_refresh, checks)
+    inputs = stored_raw_trips(warehouse, window), stored_lookups(warehouse)
+    return refresh_from_raw(warehouse, *inputs, window, reports=specs[1:], full_refresh=full_refresh, checks=checks)
+
+
 def rebuild_from_raw(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -121,20 +134,29 @@ def refresh_trip_tables(
     out ``start``. The window is replaced for all taxi types, also when only some are ingested.
     """
     window = run_window(start, end, full_refresh)
+    options = {"taxi_types": taxi_types, "extracted_at": extracted_at, "append": append_raw and not full_refresh}
+    loads = [partial(ingest_trips, warehouse, trips_source, window.start, window.end, **options)]
+    if seeds_source:
+        loads.append(partial(write_lookups, warehouse, seeds_source))
+    run_together(warehouse.spark, *loads)
+
+    lookup_tables = LOOKUP_TABLES if seeds_source or checks.blocking else ()
+    loaded = verify_tables(warehouse, [RAW_TRIPS, *lookup_tables], window.label, checks)
+    if checks.blocking and not loaded.ok:
+        return loaded + blocked([STAGED_TRIPS, *REPORT_TABLES])
+    raw, lookups = stored_raw_trips(warehouse, window), stored_lookups(warehouse)
+    return loaded + refresh_from_raw(warehouse, raw, lookups, window, full_refresh=full_refresh, checks=checks)
 
-    def load_trips() -> RunResult:
-        options = {"taxi_types": taxi_types, "extracted_at": extracted_at, "append": append_raw and not full_refresh}
-        ingest_trips(warehouse, trips_source, window.start, window.end, **options)
-        return RunResult([TableOutcome(RAW_TRIPS)])
 
-    def load_seeds() -> RunResult:
-        if seeds_source:
-            return load_lookups(warehouse, seeds_source, window.label)
-        return verify_tables(warehouse, LOOKUP_TABLES if checks.blocking else [], window.label)
+def _run_reports(
+    warehouse: Warehouse, period: Period, reports: Sequence[TableSpec], full_refresh: bool, checks: CheckPolicy
+) -> RunResult:
+    if not reports:
+        return RunResult([])
+    staged = warehouse.existing(STAGED_TRIPS).read(period.days)
 
-    trips, seeds = run_together(warehouse.spark, load_trips, load_seeds)
-    if checks.blocking and not seeds.ok:
-        return trips + seeds + blocked([STAGED_TRIPS, *REPORT_TABLES])
-    raw, lookups = stored_raw_trips(warehouse, window), stored_lookups(warehouse)
-    built = refresh_from_raw(warehouse, raw, lookups, window, full_refresh=full_refresh, checks=checks)
-    return trips + seeds + built
+    def publish(spec: TableSpec) -> TableOutcome:
+        write_report(warehouse, spec, staged, period, full_refresh=full_refresh)
+        return verify(warehouse, spec, period.label, checks, period.days)
+
+    return RunResult(run_each(warehouse.spark, publish, reports))

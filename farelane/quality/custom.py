@@ -1,9 +1,10 @@
 """Checks that users write as SQL queries giving one value."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,20 +27,20 @@ class QueryCheck:
     query: str
     expected: int
 
+    def observe(self, answer: Callable[[str], DataFrame]) -> int | None:
+        """The value of ``answer(query)``. A query that errs, or gives anything but one whole number, observes null."""
+        try:
+            return _single_integer(answer(self.query))
+        except (PySparkException, Py4JJavaError, ValueError) as error:
+            log.warning("check %s could not be evaluated: %s", self.name, str(error).strip().splitlines()[0])
+            return None
 
-def run_query_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[QueryCheck]) -> DataFrame:
-    """Run the checks side by side over the named tables.
 
-    A query that errs, or that gives anything but a single whole number, observes null and fails its
-    own check only.
-    """
+def run_query_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[QueryCheck]) -> DataFrame:
+    """Run the checks side by side over the named tables. A faulty query fails its own check only."""
 
     def run(check: QueryCheck) -> tuple:
-        try:
-            observed = _single_integer(select_from(spark, tables, check.query))
-        except (PySparkException, Py4JJavaError, ValueError) as error:
-            log.warning("check %s could not be evaluated: %s", check.name, str(error).strip().splitlines()[0])
-            observed = None
+        observed = check.observe(partial(select_from, spark, tables))
         return check.name, observed, check.expected, observed == check.expected
 
     return small_frame(spark, run_each(spark, run, checks), QUERY_CHECK_RESULT)

@@ -18,6 +18,7 @@ from farelane.plans.expected_sql import (
     winning_rows,
 )
 from farelane.schemas import INTEGER, RAW_TRIP, REAL, STAGED_TRIP, TRIP_KEY
+from farelane.sources.expected_sql import from_text
 
 EVERY_DAY = "SELECT range::DATE AS trip_date FROM range(DATE '2022-01-01', DATE '2022-05-01', INTERVAL 1 DAY)"
 
@@ -272,13 +273,16 @@ FROM curves WHERE n > 0 AND m > 0 GROUP BY ALL
 """
 
 # The fare is compared as text, since DuckDB was seen to miss a NaN in a Parquet column otherwise.
-FILE_OVERLAP = """
+FILE_OVERLAP = f"""
 WITH keyed AS (
     SELECT file_name, file_name[-15:] || file_name AS position,
            to_json((pickup, dropoff, pulocationid, dolocationid, nullif(fare_amount::VARCHAR, 'nan'))) AS trip
     FROM (SELECT *, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff FROM yellow_tripdata
           UNION ALL BY NAME
-          SELECT *, lpep_pickup_datetime AS pickup, lpep_dropoff_datetime AS dropoff FROM green_tripdata)
+          SELECT *, lpep_pickup_datetime AS pickup, lpep_dropoff_datetime AS dropoff FROM green_tripdata
+          UNION ALL BY NAME
+          FROM (SELECT file_name, {", ".join(map(from_text, TRIP_KEY))} FROM text_tripdata)
+               AS typed(file_name, pickup, dropoff, pulocationid, dolocationid, fare_amount))
 )
 SELECT file_name, count(*) AS row_count, count(*) - count(DISTINCT trip) AS repeated_rows,
        count(DISTINCT trip) FILTER (position > earliest) AS redelivered_trips,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.periods import Period
+from farelane.plans.ingest import stored_raw_trips
 from farelane.plans.staging import validity_rules
 from farelane.quality.checks import RowCheck, run_checks
 from farelane.quality.declared import DECLARED_CHECKS
@@ -15,9 +16,9 @@ from farelane.quality.suite import ChecksFailed, RunResult, TableOutcome
 from farelane.schemas import RAW_TRIP, STAGED_TRIP, TEXT, schema
 from farelane.session import run_each
 from farelane.storage.table import Spread, TableSpec
-from farelane.storage.warehouse import BY_PICKUP_DAY, STAGED_TRIPS, Warehouse
+from farelane.storage.warehouse import BY_PICKUP_DAY, RAW_TRIPS, STAGED_TRIPS, Warehouse
 
-REJECTED_TRIPS = TableSpec("quarantine.rejected_trips", schema(RAW_TRIP, reason=TEXT))
+REJECTED_TRIPS = TableSpec("quarantine.rejected_trips", schema(RAW_TRIP, reason=TEXT), BY_PICKUP_DAY, Spread.BY_SIZE)
 FAILED_TRIPS = TableSpec(
     "quarantine.failed_trips", schema(STAGED_TRIP, failed_checks=TEXT), BY_PICKUP_DAY, Spread.BY_SIZE
 )
@@ -37,8 +38,18 @@ def rejected_rows(raw: DataFrame, period: Period) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def quarantine_rejected_rows(warehouse: Warehouse, raw: DataFrame, period: Period) -> None:
-    """Replace ``quarantine.rejected_trips`` with what staging drops from ``raw`` for this period."""
+def quarantine_rejected_rows(warehouse: Warehouse, period: Period) -> None:
+    """Replace the period in ``quarantine.rejected_trips`` from the stored raw table. Other runs' days stay.
+
+    Rows without a pickup belong to no period, and every run brings them up to date.
+    """
+    rejected, undated = warehouse[REJECTED_TRIPS], warehouse.existing(RAW_TRIPS).read([None])
+    rejected.replace_period(rejected_rows(stored_raw_trips(warehouse, period), period), period)
+    rejected.replace(rejected_rows(undated, period), [None])
+
+
+def quarantine_all_rejected_rows(warehouse: Warehouse, raw: DataFrame, period: Period) -> None:
+    """Replace all of ``quarantine.rejected_trips``. ``period`` is all that is staged, so other pickups are rejected."""
     warehouse[REJECTED_TRIPS].replace(rejected_rows(raw, period))
 
 

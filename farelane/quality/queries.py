@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import Dataset, open_dataset
+from farelane.dataset import Dataset, WarehouseDataset, open_dataset, windowed
 from farelane.operators.combine import union_all
 from farelane.periods import RunWindow
-from farelane.plans.bootstrap import import_dataset
+from farelane.plans.bootstrap import as_warehouse, import_dataset
 from farelane.plans.players import count_names
 from farelane.plans.reports import INPUTS_OF, by_payment, trip_date
 from farelane.plans.staging import extracted_before, stage
@@ -25,10 +25,10 @@ from farelane.quality.checks import (
 )
 from farelane.quality.custom import QueryCheck, run_query_checks
 from farelane.quality.declared import DECLARED_CHECKS
-from farelane.quality.suite import recorded_results, verify_tables
-from farelane.schemas import TRIP_KEY
-from farelane.session import materialize
-from farelane.settings import PUBLICATION_TIME, REPORTING_WINDOW, TAXI_TYPES
+from farelane.quality.suite import inspect, recorded_results, verify_tables
+from farelane.schemas import CHECK_RESULT, TRIP_KEY
+from farelane.session import materialize, run_each, small_frame
+from farelane.settings import PUBLICATION_TIME, TAXI_TYPES
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import (
     LOOKUP_TABLES,
@@ -68,17 +68,17 @@ INPUT_QUERY_CHECKS = (
 )
 
 
-def staging_checks(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+def staging_checks(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The 15 declared checks on the stored staging table."""
     return _check_stored(spark, data_dir, window, [STAGED_TRIPS])
 
 
-def report_checks(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+def report_checks(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The 15 declared checks on the three stored reports."""
     return _check_stored(spark, data_dir, window, REPORT_TABLES)
 
 
-def check_suite(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+def check_suite(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """All 47 declared checks on the eight stored tables that have any."""
     return _check_stored(spark, data_dir, window, list(DECLARED_CHECKS))
 
@@ -100,10 +100,12 @@ def custom_query_checks(
     return run_query_checks(spark, {"raw_trips": data.raw_trips, "players": data.players, **lookups}, checks)
 
 
-def table_row_counts(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+def table_row_counts(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The number of rows in each of the ten standard tables."""
     data = open_dataset(spark, data_dir)
-    staged, reports = data.staged_and_reports(window)
+    if isinstance(data, WarehouseDataset):
+        return reconcile.row_counts(as_warehouse(data, window).read_all())
+    staged, reports = data.staged_and_reports(window or data.default_window())
     tables = {
         RAW_TRIPS: data.raw_trips,
         **dict(zip(LOOKUP_TABLES, data.lookups)),
@@ -115,21 +117,29 @@ def table_row_counts(spark: SparkSession, data_dir: str, window: RunWindow = REP
     return reconcile.row_counts({spec.name: rows for spec, rows in tables.items()})
 
 
-def row_reconciliation(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+def describe_tables(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
+    """A data dictionary of the stored tables: each column's type, meaning, key flag and number of nulls."""
+    return reconcile.data_dictionary(as_warehouse(open_dataset(spark, data_dir), window))
+
+
+@windowed
+def row_reconciliation(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Account for every raw row, day by day, through staging to the three reports."""
     data = open_dataset(spark, data_dir)
     staged, reports = data.staged_and_reports(window)
     return reconcile.account_for_rows(data.raw_trips, staged, reports, window)
 
 
-def rejected_trips(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def rejected_trips(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Quarantine the raw rows that staging drops, each with its reason."""
     warehouse = Warehouse.scratch(spark)
-    quarantine.quarantine_rejected_rows(warehouse, open_dataset(spark, data_dir).raw_trips, window)
+    quarantine.quarantine_all_rejected_rows(warehouse, open_dataset(spark, data_dir).raw_trips, window)
     return warehouse[quarantine.REJECTED_TRIPS].read()
 
 
-def quarantine_failed_checks(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def quarantine_failed_checks(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Publish the staged trips that pass every row check, and list the others."""
     warehouse = Warehouse.scratch(spark)
     import_dataset(warehouse, open_dataset(spark, data_dir), window, [STAGED_TRIPS])
@@ -144,12 +154,14 @@ def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_codes(data.raw_trips, data.lookups)
 
 
-def primary_key_collisions(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def primary_key_collisions(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Staged trips that differ only in their dropoff time, and so share the declared primary key."""
     return audits.key_collisions(open_dataset(spark, data_dir).staged(window, "total_amount"))
 
 
-def fare_check_drilldown(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def fare_check_drilldown(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The vendors behind the report rows that fail the plausible-fare check."""
     staged = open_dataset(spark, data_dir).staged(window, *INPUTS_OF[TRIPS_REPORT], "vendor_id")
     return audits.vendors_behind_implausible_fares(by_payment(staged), staged)
@@ -160,50 +172,57 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.numeric_profile(open_dataset(spark, data_dir).raw_trips, ["taxi_type"])
 
 
-def vendor_quality(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def vendor_quality(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Each month's vendors, ranked by their share of faulty records."""
     return audits.vendor_ranking(open_dataset(spark, data_dir).raw_trips, window)
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that sit in another month's file, which a run for their own month may never read."""
-    return source_audits.misfiled_counts(_published_trips(open_dataset(spark, data_dir)))
+    return source_audits.misfiled_counts(_published_trips(open_dataset(spark, data_dir), TAXI_TYPES))
 
 
 def source_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each monthly file is new, and how much repeats trips that were already delivered."""
-    return source_audits.file_overlap(_published_trips(open_dataset(spark, data_dir)))
+    return source_audits.file_overlap(_published_trips(open_dataset(spark, data_dir), [*TAXI_TYPES, "text"]))
 
 
-def failed_checks_by_day(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def failed_checks_by_day(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The days whose trips make staging's checks fail, which are the windows to repair."""
     staged = open_dataset(spark, data_dir).staged(window, *STAGED_TRIPS.schema.names)
     return offences_per_group(staged, [trip_date()], quarantine.STAGING_ROW_CHECKS)
 
 
-def unexplained_totals(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def unexplained_totals(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Per day and vendor, the trips whose total doesn't agree with their fare, tip, tolls and surcharge."""
     staged = open_dataset(spark, data_dir).staged(window, "vendor_id", "total_amount", *audits.ITEMISED_CHARGES)
     return audits.total_gaps(staged)
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def daily_volume_anomalies(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """Days on which a taxi type's trips are missing, or far from the usual level."""
     return drift.volume_anomalies(open_dataset(spark, data_dir).staged(window, "taxi_type"), window)
 
 
-def monthly_fare_drift(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def monthly_fare_drift(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """How far fares, distances and durations move from one month to the next."""
     return drift.monthly_drift(open_dataset(spark, data_dir).staged(window, "taxi_type", *drift.DRIFT_COLUMNS))
 
 
-def amount_unit_errors(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def amount_unit_errors(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The days on which a vendor's amounts are off by a power of ten, and by how much that distorts revenue."""
     return drift.unit_errors(open_dataset(spark, data_dir).stored_staged(window, "vendor_id", "total_amount"))
 
 
+@windowed
 def staging_diff(
-    spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME, window: RunWindow = REPORTING_WINDOW
+    spark: SparkSession, data_dir: str, published_at: datetime = PUBLICATION_TIME, window: RunWindow | None = None
 ) -> DataFrame:
     """The staged trips that records extracted since ``published_at`` have added or changed, and in which columns."""
     data = open_dataset(spark, data_dir)
@@ -211,12 +230,17 @@ def staging_diff(
     return diff.changed_trips(old, data.stored_staged(window, *old.columns))
 
 
-def _published_trips(data: Dataset) -> DataFrame:
-    return union_all(source_audits.trip_keys_by_file(data.table(f"{name}_tripdata")) for name in TAXI_TYPES)
+def _published_trips(data: Dataset, layouts: Sequence[str]) -> DataFrame:
+    return union_all(source_audits.trip_keys_by_file(data.table(f"{name}_tripdata")) for name in layouts)
 
 
-def _check_stored(spark: SparkSession, data_dir: str, window: RunWindow, specs: Sequence[TableSpec]) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    import_dataset(warehouse, open_dataset(spark, data_dir), window, specs)
-    verify_tables(warehouse, specs)
-    return recorded_results(warehouse)
+def _check_stored(spark: SparkSession, data_dir: str, window: RunWindow | None, specs: Sequence[TableSpec]) -> DataFrame:
+    """Results are recorded in a scratch warehouse, but not in one that is the input."""
+    data = open_dataset(spark, data_dir)
+    warehouse = as_warehouse(data, window, specs)
+    if not isinstance(data, WarehouseDataset):
+        verify_tables(warehouse, specs)
+        return recorded_results(warehouse)
+    stored = [spec for spec in specs if warehouse[spec].exists()]
+    outcomes = run_each(spark, lambda spec: inspect(warehouse.existing(spec).read(), spec), stored or specs)
+    return small_frame(spark, [check for outcome in outcomes for check in outcome.checks], CHECK_RESULT)

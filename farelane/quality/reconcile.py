@@ -1,11 +1,12 @@
 """Counts and totals that show whether the layers agree."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.amounts import exact_sum
+from farelane.functions.nulls import without_nans
 from farelane.functions.times import day_of
 from farelane.operators.combine import union_all
 from farelane.periods import Period
@@ -14,12 +15,13 @@ from farelane.plans.staging import is_valid
 from farelane.quality.suite import RunResult
 from farelane.schemas import DAY, INTEGER, REAL, TEXT, TRIP_KEY, schema
 from farelane.session import small_frame
-from farelane.storage.table import TableSpec
+from farelane.storage.table import Table, TableSpec
 from farelane.storage.warehouse import (
     BOROUGH_REPORT,
     RATE_CODE_REPORT,
     REPORT_TABLES,
     STAGED_TRIPS,
+    STANDARD_TABLES,
     TRIPS_REPORT,
     Warehouse,
 )
@@ -37,6 +39,27 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def data_dictionary(warehouse: Warehouse) -> DataFrame:
+    """Each column of the stored standard tables, as it was described when stored, with its nulls and NaNs."""
+    stored = [table for spec in STANDARD_TABLES if (table := warehouse[spec]).exists()]
+    if not stored:
+        raise FileNotFoundError(f"no tables are stored under {warehouse.root}")
+    return union_all(map(_described_columns, stored))
+
+
+def stored_days(warehouse: Warehouse, specs: Iterable[TableSpec] = (STAGED_TRIPS, *REPORT_TABLES)) -> DataFrame:
+    """Per table of trips or report and pickup day, the stored rows and the trips and revenue that they stand for."""
+
+    def days(name: str, rows: DataFrame) -> DataFrame:
+        if "trip_count" not in rows.columns:
+            rows = rows.select(trip_date(), F.lit(1).alias("trip_count"), F.col("total_amount").alias("total_revenue"))
+        return rows.groupBy(F.lit(name).alias("table_name"), "trip_date").agg(
+            F.count("*").alias("row_count"), F.sum("trip_count").alias("trips"), exact_sum("total_revenue").alias("revenue")
+        )
+
+    return union_all(days(name, rows) for name, rows in warehouse.read_all(specs).items())
+
+
 def extraction_totals(raw: DataFrame) -> DataFrame:
     """Raw rows and their amount per extraction, taxi type and pickup day, which shows where extractions overlap."""
     days = raw.groupBy("extracted_at", "taxi_type", day_of("pickup_datetime").alias("pickup_date"))
@@ -85,6 +108,22 @@ def run_summary(warehouse: Warehouse, result: RunResult) -> DataFrame:
     return small_frame(warehouse.spark, outcomes, _OUTCOME).join(union_all(contents), "table_name", "left")
 
 
+def _described_columns(table: Table) -> DataFrame:
+    entries = [
+        F.struct(
+            F.lit(table.spec.name).alias("table_name"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(position).cast("long").alias("column_position"),
+            F.lit(column.dataType.simpleString()).alias("data_type"),
+            F.lit(column.metadata["primary_key"]).alias("primary_key"),
+            F.lit(column.metadata["comment"]).alias("description"),
+            F.count_if(F.isnull(column.name)).alias("null_count"),
+        )
+        for position, column in enumerate(table.stored_dictionary(), 1)
+    ]
+    return without_nans(table.read()).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
 def _content(name: str, rows: DataFrame) -> DataFrame:
     figures = [F.lit(name), F.count("*")]
     if "trip_count" in rows.columns:

@@ -1,19 +1,22 @@
-"""Run the declared checks on stored tables, record the results, and say how a run went."""
+"""Run the declared and the attached checks on stored tables, record the results, and say how a run went."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from farelane.quality.checks import RowCheck, run_checks
+from farelane.quality.custom import QueryCheck
 from farelane.quality.declared import DECLARED_CHECKS
 from farelane.schemas import CHECK_RESULT
 from farelane.session import run_each, small_frame
+from farelane.storage.sql import query_warehouse
 from farelane.storage.table import TableSpec
-from farelane.storage.warehouse import CHECK_RESULTS, Warehouse
+from farelane.storage.warehouse import CHECK_RESULTS, Warehouse, tables_named
 
 log = logging.getLogger(__name__)
 
@@ -22,12 +25,17 @@ log = logging.getLogger(__name__)
 class CheckPolicy:
     """How a run checks the tables that it writes.
 
-    With ``blocking``, a failed check stops every table built from the checked one. With ``window_only``,
-    just the row checks run, on just the days written, so that a run's cost doesn't grow with history.
+    With ``blocking``, a failed check stops every table built from the checked one. With ``window_only``, the
+    declared row checks read just the days written, so that their cost doesn't grow with history. ``attached``
+    holds your own SQL checks by table name. They run after that table's write, and may read any stored table.
     """
 
     blocking: bool = True
     window_only: bool = False
+    attached: Mapping[str, Sequence[QueryCheck]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        tables_named(self.attached)
 
 
 BLOCKING = CheckPolicy()
@@ -89,15 +97,30 @@ def blocked(specs: Iterable[TableSpec]) -> RunResult:
     return RunResult([TableOutcome(spec, written=False) for spec in specs])
 
 
-def inspect(rows: DataFrame, spec: TableSpec, *, whole: bool = True) -> TableOutcome:
-    """Run a table's declared checks on any rows, without recording anything. A mere part gets only row checks."""
-    checks = [check for check in DECLARED_CHECKS[spec] if whole or isinstance(check, RowCheck)]
-    return TableOutcome(spec, run_checks(rows, spec.name, checks).collect())
+def inspect(rows: DataFrame, spec: TableSpec, part: DataFrame | None = None) -> TableOutcome:
+    """Run a table's declared checks on any rows, without recording anything. Row checks read only ``part`` if given."""
+    declared = DECLARED_CHECKS.get(spec, ())
+    narrow = [] if part is None else [check for check in declared if isinstance(check, RowCheck)]
+    scopes = (part, narrow), (rows, [check for check in declared if check not in narrow])
+    results = [run_checks(scope, spec.name, checks).collect() for scope, checks in scopes if checks]
+    return TableOutcome(spec, [result for some in results for result in some])
+
+
+def verify(
+    warehouse: Warehouse, spec: TableSpec, run: str, checks: CheckPolicy = BLOCKING, written: Collection | None = None
+) -> TableOutcome:
+    """Check a stored table, whose partitions ``written`` are new, and record the results in ``quality.check_results``."""
 
+    def run_attached(check: QueryCheck) -> Row:
+        observed = check.observe(partial(query_warehouse, warehouse))
+        return Row(*CHECK_RESULT.names)(spec.name, None, check.name, observed, observed == check.expected)
 
-def verify(warehouse: Warehouse, spec: TableSpec, run: str, partitions: Collection | None = None) -> TableOutcome:
-    """Check a stored table, or some partitions of it, and record the results in ``quality.check_results``."""
-    outcome = inspect(warehouse.existing(spec).read(partitions), spec, whole=partitions is None)
+    table = warehouse.existing(spec)
+    declared = inspect(table.read(), spec, table.read(written) if checks.window_only else None).checks
+    attached = run_each(warehouse.spark, run_attached, checks.attached.get(spec.name, ()))
+    outcome = TableOutcome(spec, [*declared, *attached])
+    if not outcome.checks:
+        return outcome
     for check in outcome.failures:
         log.warning("check failed: %s", describe(check))
     results = small_frame(warehouse.spark, [(*check, run) for check in outcome.checks], CHECK_RESULTS.schema)
@@ -106,14 +129,17 @@ def verify(warehouse: Warehouse, spec: TableSpec, run: str, partitions: Collecti
 
 
 def verify_tables(
-    warehouse: Warehouse, specs: Iterable[TableSpec] | None = None, run: str = "checks-only"
+    warehouse: Warehouse,
+    specs: Iterable[TableSpec] | None = None,
+    run: str = "checks-only",
+    checks: CheckPolicy = BLOCKING,
 ) -> RunResult:
     """Check the given tables, or all that are stored, side by side. None is rebuilt or changed."""
     if specs is None:
-        specs = [spec for spec in DECLARED_CHECKS if warehouse[spec].exists()]
+        specs = [spec for spec in dict.fromkeys([*DECLARED_CHECKS, *tables_named(checks.attached)]) if warehouse[spec].exists()]
         if not specs:
             raise FileNotFoundError(f"no checked table is stored under {warehouse.root}")
-    return RunResult(run_each(warehouse.spark, lambda spec: verify(warehouse, spec, run), specs))
+    return RunResult(run_each(warehouse.spark, lambda spec: verify(warehouse, spec, run, checks), specs))
 
 
 def recorded_results(warehouse: Warehouse) -> DataFrame:

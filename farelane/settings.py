@@ -9,7 +9,7 @@ TAXI_TYPES = ("yellow", "green")
 # Full refreshes and backfills reach back to this instant.
 START_DATE = datetime(2022, 1, 1)
 
-# The pickups that the ready-made queries cover unless they are given a window.
+# The pickups that the ready-made queries cover in a folder of extracts, unless they are given a window.
 REPORTING_WINDOW = RunWindow(START_DATE, datetime(2022, 5, 1))
 
 # When the first quarter was published. Restatements and diffs compare with what was known then.

@@ -4,13 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelane.dataset import open_dataset
+from farelane.dataset import open_dataset, windowed
 from farelane.periods import RunWindow
 from farelane.plans.reports import borough, pickup_month
 from farelane.plans.staging import extracted_before
 from farelane.schemas import TRIP_KEY
 from farelane.session import new_folder
-from farelane.settings import REPORTING_WINDOW
 from farelane.sketches import cardinality, frequency
 from farelane.sketches.membership import KeyFilter
 from farelane.sketches.sampling import stratified_sample
@@ -32,7 +31,8 @@ def approx_rolling_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cardinality.rolling_distinct_trips(warehouse[cardinality.DAILY_SKETCHES].read())
 
 
-def approx_fare_quantiles(spark: SparkSession, data_dir: str, window: RunWindow = REPORTING_WINDOW) -> DataFrame:
+@windowed
+def approx_fare_quantiles(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
     """The median and upper quantiles of fare, tip, distance and duration per pickup borough."""
     columns = ["fare_amount", "tip_amount", "trip_distance", "trip_duration_minutes"]
     staged = open_dataset(spark, data_dir).staged(window, "pickup_borough", *columns)
@@ -52,8 +52,9 @@ def seen_trip_screen(spark: SparkSession, data_dir: str, history_end: datetime =
     return KeyFilter.load(spark, path).screen(raw.where(~is_history))
 
 
+@windowed
 def audit_sample(
-    spark: SparkSession, data_dir: str, size: int = 25, seed: int = 42, window: RunWindow = REPORTING_WINDOW
+    spark: SparkSession, data_dir: str, size: int = 25, seed: int = 42, window: RunWindow | None = None
 ) -> DataFrame:
     """A repeatable, weighted sample of trips from every month, taxi type and borough, for inspection by hand."""
     staged = open_dataset(spark, data_dir).staged(window, "taxi_type", "pickup_borough")

@@ -1,33 +1,29 @@
-"""Users' own SQL over the stored tables."""
+"""Users' own SQL over stored tables."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from farelane.functions import sql_text
 from farelane.operators.sql import select_from
-from farelane.quality.custom import QueryCheck, run_query_checks
 from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import CHECK_RESULTS, STANDARD_TABLES, Warehouse
 
 QUERYABLE_TABLES = (*STANDARD_TABLES, CHECK_RESULTS)
+_TEXT_COMMENT_OR_DOTTED_NAME = re.compile(r"""(['"])(?:\\.|(?!\1).)*\1|--[^\n]*|/\*.*?\*/|(?<![\w.])\w+\.\w+""", re.DOTALL)
 
 
 def query_warehouse(warehouse: Warehouse, query: str, specs: Iterable[TableSpec] = QUERYABLE_TABLES) -> DataFrame:
-    """Run a read-only query in which ``staging.trips`` is called ``staging_trips``, and so on.
+    """Run a read-only query in which a table is called ``staging.trips`` or ``staging_trips``. The catalog is left alone.
 
-    The catalog is left alone, so this is safe for any warehouse, also a scratch one. After
-    :func:`publish_views` the names with a dot work as well.
+    A table shows its partition date, so that a filter such as ``pickup_date = '2022-03-01'`` reads one folder.
     """
-    return select_from(warehouse.spark, _by_plain_name(warehouse, mentioned_in(query, specs)), query)
-
-
-def check_warehouse(
-    warehouse: Warehouse, checks: Sequence[QueryCheck], specs: Iterable[TableSpec] = QUERYABLE_TABLES
-) -> DataFrame:
-    """Run one-value SQL checks, which see the tables as :func:`query_warehouse` does."""
-    needed = mentioned_in(" ".join(check.query for check in checks), specs)
-    return run_query_checks(warehouse.spark, _by_plain_name(warehouse, needed), checks)
+    stored = {spec.name: table for spec in mentioned_in(query, specs) if (table := warehouse[spec]).exists()}
+    plain = {name: name.replace(".", "_") for name in stored}
+    tables = {plain[name]: table.read(columns=table.spec.visible_columns) for name, table in stored.items()}
+    query = _TEXT_COMMENT_OR_DOTTED_NAME.sub(lambda match: plain.get(match[0].lower(), match[0]), query)
+    return select_from(warehouse.spark, tables, query)
 
 
 def mentioned_in(query: str, specs: Iterable[TableSpec]) -> list[TableSpec]:
@@ -39,8 +35,7 @@ def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_T
     """Give the stored tables their own names in the session's catalog, and return those names.
 
     Afterwards ``spark.sql("SELECT * FROM staging.trips")`` works, in every session that shares the
-    catalog. A view always shows the current files. It includes the partition column, so that a filter
-    such as ``pickup_date = '2022-03-01'`` reads one folder.
+    catalog. A view always shows the current files.
     """
     stored = [table for spec in specs if (table := warehouse[spec]).exists()]
     for table in stored:
@@ -49,7 +44,3 @@ def publish_views(warehouse: Warehouse, specs: Iterable[TableSpec] = QUERYABLE_T
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {folder}")
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {table.spec.name} AS SELECT {columns} FROM parquet.`{source}`")
     return [table.spec.name for table in stored]
-
-
-def _by_plain_name(warehouse: Warehouse, specs: Iterable[TableSpec]) -> dict[str, DataFrame]:
-    return {name.replace(".", "_"): rows for name, rows in warehouse.read_all(specs).items()}

@@ -38,6 +38,14 @@ def test_from_files_to_answers(spark, farelane, tmp_path):
     farelane("query top_payment_types --data w --start 2022-01-11 --end 2022-01-12 --output top")
     assert values(spark.read.parquet(str(tmp_path / "top"))) == [(1, "cash", 1)]
 
+    printed = farelane(f"report --warehouse w {JANUARY} --tables reports.borough_report")
+    assert "reports.borough_report: ok" in printed and "trips_report" not in printed
+    attached = "--attach staging.trips three_trips 3 'SELECT count(*) FROM staging.trips'"
+    printed = farelane(f"refresh --warehouse w {JANUARY} {attached}", status=1)
+    assert "three_trips on staging.trips observed 2" in printed and printed.count("blocked") == 3
+    assert "Metered miles" in farelane("describe --warehouse w")
+    assert "days: 0" in farelane("retract --warehouse w --extracted-from 2001-01-01 --extracted-until 2001-01-02")
+
     own_check = "check --warehouse w --tables staging.trips --expect compact 2 'SELECT count(*) FROM ingestion.trips'"
     assert "compact: failed (observed 3)" in farelane(own_check, status=1)
     assert "rows: 3 -> 2" in farelane("compact --warehouse w --months 2022-01")

@@ -16,6 +16,7 @@ from farelane.plans.ingest import (
     load_lookups,
     salvage_trips,
 )
+from farelane.plans.maintenance import compact_raw_table
 from farelane.quality.source_audits import schema_drift
 from farelane.session import shared_folder
 from farelane.sources.fetch import fetch_files
@@ -121,12 +122,44 @@ def test_only_new_republished_and_repaired_files_are_loaded_again(warehouse, sou
     publish("yellow", 2, {"VendorID": [2, 22]})
     publish("yellow", 3, {"VendorID": [3]})
     assert loaded_months() == ["02", "03"]
-    assert values(warehouse[RAW_TRIPS].read(), "vendor_id") == [1, 2, 2, 3, 22]
+    assert values(warehouse[RAW_TRIPS].read(), "vendor_id") == [1, 2, 3, 22]
 
     ingest_trips(warehouse, str(source), "2022-03-01", "2022-03-02")
     assert loaded_months() == ["01", "02", "03"]
 
 
+def test_a_republished_file_withdraws_its_own_rows_and_no_others(warehouse, source, publish):
+    def fares_after_loading():
+        ingest_new_files(warehouse, str(source), FIRST_QUARTER)
+        return values(warehouse[RAW_TRIPS].read(), "fare_amount")
+
+    publish("yellow", 1, {"tpep_pickup_datetime": [NOON, NOON, at("2003-01-01")], "fare_amount": [10, 2000, 30]})
+    publish("yellow", 2, {"tpep_pickup_datetime": [NOON], "fare_amount": [2000]})
+    assert fares_after_loading() == [10, 30, 2000, 2000]
+    compact_raw_table(warehouse)
+    publish("yellow", 1, {"tpep_pickup_datetime": [NOON, None], "fare_amount": [10, 20]})
+    assert fares_after_loading() == [10, 20, 2000]
+
+
+def test_a_failed_replacement_keeps_the_record_of_loaded_files(warehouse, source, publish, ingest):
+    publish("yellow", 1, {"passenger_count": [1, 2, 3]})
+    ingest_new_files(warehouse, str(source), FIRST_QUARTER)
+    publish("green", 1, {"passenger_count": [1.5]})
+    with pytest.raises(JOB_ERRORS):
+        ingest()
+    assert ingest_new_files(warehouse, str(source), FIRST_QUARTER, taxi_types=["yellow"]).loaded == []
+    assert warehouse[RAW_TRIPS].read().count() == 3
+
+
+def test_storage_that_fails_is_not_taken_for_a_damaged_file(spark, source, publish):
+    path = publish("yellow", 1, {"VendorID": [1]})
+    files = MonthlyFiles(spark, str(source))
+    path.unlink()
+    with pytest.raises(JOB_ERRORS):
+        files.skip_damaged_files()
+    assert files.skipped == {}
+
+
 def test_files_from_a_web_address_are_fetched_loaded_and_not_kept(spark, warehouse, source, publish, monkeypatch):
     def opener(address, _timeout):
         return open(source / address.rpartition("/")[2], "rb")
@@ -145,7 +178,7 @@ def test_no_usable_file_gives_an_empty_typed_table(spark, warehouse, publish, in
     publish("yellow", 1, {"tpep_pickup_datetime": [NOON]})
     ingest()
     ingest(taxi_types=["green"])
-    stored = spark.read.parquet(warehouse[RAW_TRIPS].path).drop("pickup_month")
+    stored = spark.read.parquet(warehouse[RAW_TRIPS].path).drop("pickup_month", "source_file")
     assert (stored.schema, stored.count()) == (schemas.RAW_TRIP, 0)
 
 

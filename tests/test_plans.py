@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from farelane.dataset import Dataset
 from farelane.periods import RunWindow
+from farelane.plans.corrections import latest_with_copies
+from farelane.plans.refresh import write_staging
 from farelane.plans.staging import stage, stage_by_day
-from farelane.session import SHARED_FOLDER_SETTING, materialized_briefly, shared_folder
+from farelane.session import SHARED_FOLDER_SETTING, Scratch, materialized_briefly, shared_folder
 from farelane.storage.files import Files
+from farelane.storage.sql import publish_views, query_warehouse
 
 
 @pytest.fixture
@@ -58,6 +61,26 @@ def test_lookups_are_not_broadcast_beyond_the_size_limit(spark, plan_of, inputs)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_counting_copies_takes_one_shuffle(plan_of, inputs):
+    assert plan_of(latest_with_copies(inputs[0]))[0].count("Exchange") == 1
+
+
+def test_sql_on_one_day_reads_one_folder(spark, plan_of, warehouse, inputs):
+    write_staging(warehouse, *inputs)
+    publish_views(warehouse)
+    query = "SELECT count(*) FROM staging.trips WHERE pickup_date = '2022-02-03'"
+    for answer in (query_warehouse(warehouse, query), spark.sql(query)):
+        assert re.search(r"PartitionFilters: \[.*pickup_date#\d+ = 2022-02-03", plan_of(answer)[1])
+    spark.sql("DROP VIEW staging.trips")
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    with Scratch(spark, "steps") as steps:
+        first, _ = steps.advance(spark.range(3))
+        (path, *_), (second, _) = first.inputFiles(), steps.advance(first.where("id > 0"))
+        assert second.count() == 2 and not Files(spark, path).exists(path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -1,20 +1,25 @@
 """Every ready-made query with an exact result, against independent SQL on the sample tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.analytics import expected_sql as analytics_sql
 from farelane.analytics import queries as analytics
 from farelane.dataset import Dataset
 from farelane.graph import expected_sql as graph_sql
 from farelane.graph import queries as graph
+from farelane.periods import RunWindow
 from farelane.plans import expected_sql as plans_sql
 from farelane.plans import queries as plans
 from farelane.plans.bootstrap import import_dataset
+from farelane.plans.refresh import write_reports
 from farelane.quality import expected_sql as quality_sql
 from farelane.quality import queries as quality
 from farelane.settings import REPORTING_WINDOW
 from farelane.sources import expected_sql as sources_sql
-from tests.compare import assert_matches_sql
+from farelane.storage.warehouse import PLAYER_STATS, RAW_TRIPS, STAGED_TRIPS
+from tests.builders import raw_frame, staged_frame, trip
+from tests.compare import assert_matches_sql, data_files, duck, values
 
 EXPECTED = {
     plans.stage_trips: plans_sql.STAGED_TRIPS,
@@ -80,3 +85,32 @@ def test_queries_give_the_same_on_a_warehouse_as_on_extracts(spark, data_dir, wa
     import_dataset(warehouse, Dataset(spark, data_dir), REPORTING_WINDOW)
     for query in (quality.raw_column_checks, quality.row_reconciliation, plans.top_payment_types, analytics.top_routes):
         assert_matches_sql(query(spark, warehouse.root), EXPECTED[query], data_dir)
+
+
+def test_queries_read_a_warehouse_whole_and_as_stored_even_where_it_differs_from_raw(spark, warehouse):
+    year, records = RunWindow.of("2022-01-01", "2023-01-01"), [trip("2022-01-10"), trip("2022-06-10"), trip("2022-06-11")]
+    warehouse[RAW_TRIPS].replace(raw_frame(spark, records[:1]))
+    warehouse[STAGED_TRIPS].replace(staged_frame(spark, records, year).withColumn("tolls_amount", F.lit(-1.0)))
+    warehouse[PLAYER_STATS].replace(spark.createDataFrame([("Ann", 0)], PLAYER_STATS.schema))
+    write_reports(warehouse, year)
+    before = data_files(warehouse.root)
+
+    def failures(query):
+        return values(query(spark, warehouse.root).where("NOT passed AND column_name > ''"), "column_name", "observed")
+
+    assert failures(quality.staging_checks) == [("tolls_amount", 3)]
+    assert failures(quality.report_checks) == [("total_tolls", 3)]
+    assert failures(quality.check_suite) == [("player_count", 1), ("tolls_amount", 3), ("total_tolls", 3)]
+    counts = dict(values(quality.table_row_counts(spark, warehouse.root)))
+    assert (counts["ingestion.trips"], counts["staging.trips"], counts["dataset.player_stats"]) == (1, 3, 1)
+    assert values(plans.adhoc_sql(spark, warehouse.root, "SELECT sum(tolls_amount) FROM staging.trips")) == [-3]
+    assert values(plans.top_payment_types(spark, warehouse.root), "trip_count") == [3]
+    assert data_files(warehouse.root) == before
+
+
+def test_the_data_dictionary_counts_the_nulls_of_all_ten_tables(spark, data_dir):
+    described = values(quality.describe_tables(spark, data_dir), "table_name", "column_position", "column_name", "null_count")
+    assert len({row[0] for row in described}) == 10
+    for name, sql in {"staging.trips": plans_sql.STAGED_TRIPS, "dataset.players": "FROM players"}.items():
+        rows = duck(data_dir).sql(sql).to_arrow_table()
+        assert [row[2:] for row in described if row[0] == name] == [(each, rows[each].null_count) for each in rows.column_names]

@@ -1,5 +1,6 @@
 """The jobs that keep staging and the reports up to date."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,11 +10,22 @@ from farelane.periods import RunWindow
 from farelane.plans import backfill, maintenance, refresh
 from farelane.plans.reports import REPORT_BUILDERS
 from farelane.plans.staging import stage
-from farelane.quality.reconcile import run_summary
+from farelane.quality.custom import QueryCheck
+from farelane.quality.quarantine import REJECTED_TRIPS, quarantine_rejected_rows
+from farelane.quality.reconcile import data_dictionary, run_summary
 from farelane.quality.suite import RECORD_ONLY, CheckPolicy, ChecksFailed, recorded_results, verify_tables
 from farelane.storage.table import Table
-from farelane.storage.warehouse import REPORT_TABLES, STAGED_TRIPS, TRIPS_REPORT, ZONE_LOOKUP, Warehouse
-from tests.builders import FIRST_QUARTER, JANUARY, ZONES, Stopped, raw_frame, stop, trip, write_seeds, write_trips
+from farelane.storage.warehouse import (
+    BOROUGH_REPORT,
+    LOOKUP_TABLES,
+    RAW_TRIPS,
+    REPORT_TABLES,
+    STAGED_TRIPS,
+    TRIPS_REPORT,
+    ZONE_LOOKUP,
+    Warehouse,
+)
+from tests.builders import FIRST_QUARTER, JANUARY, NAN, ZONES, Stopped, raw_frame, stop, trip, write_seeds, write_trips
 from tests.compare import assert_same_rows, data_files, values
 
 HISTORY = [
@@ -78,7 +90,8 @@ def test_checking_only_the_window_overlooks_other_days_but_not_its_own(spark, wa
     policy = CheckPolicy(window_only=True)
     faulty_day, clean_day = RunWindow.of_day("2022-01-10"), RunWindow.of_day("2022-01-11")
     assert not refresh.publish_reports(warehouse, clean_day).ok
-    assert refresh.publish_reports(warehouse, clean_day, checks=policy).ok
+    result = refresh.publish_reports(warehouse, clean_day, checks=policy)
+    assert result.ok and len(result.outcomes[0].checks) == 15
     assert not refresh.publish_reports(warehouse, faulty_day, checks=policy).ok
 
 
@@ -122,6 +135,7 @@ def test_a_stopped_backfill_resumes_at_the_step_it_was_in(spark, warehouse, hist
     assert before < files_of(restarted)
     assert_equals_fresh_run(restarted, history, lookups, window)
     assert backfill.backfill(restarted, history, lookups, window, "winter") == []
+    assert recorded_results(restarted).where("table_name = 'staging.trips'").count() == 2 * 15
 
 
 def test_a_backfill_halted_by_checks_stages_the_month_again_once_the_input_is_repaired(
@@ -168,3 +182,87 @@ def test_a_failed_lookup_check_blocks_all_that_is_built_from_it_also_in_later_ru
         result = refresh.refresh_trip_tables(warehouse, folder, seeds, "2022-01-01", "2022-02-01")
         assert list(result.statuses.values()) == ["ok"] * 3 + ["failed"] + ["blocked"] * 4
     assert not warehouse[STAGED_TRIPS].exists()
+
+
+def test_attached_checks_are_recorded_and_block_like_declared_ones(built, history, lookups):
+    own = [
+        QueryCheck("few_green", "SELECT count(*) FROM staging.trips WHERE taxi_type = 'green'", 0),
+        QueryCheck("broken", "SELECT nothing FROM nowhere", 0),
+        QueryCheck("text_is_left_alone", "SELECT first('staging.trips' LIKE '%.%') FROM staging_trips", 1),
+    ]
+    before, policy = files_of(built, REPORT_TABLES), CheckPolicy(attached={"staging.trips": own})
+    result = refresh.refresh_from_raw(built, history, lookups, JANUARY, checks=policy)
+    assert list(result.statuses.values()) == ["failed", "blocked", "blocked", "blocked"]
+    assert files_of(built, REPORT_TABLES) == before
+    assert recorded_results(built).count() == 15 + 3
+    failed = values(recorded_results(built).where("NOT passed"), "check_name", "observed")
+    assert failed == [("broken", None), ("few_green", 1)]
+    with pytest.raises(ValueError, match="staging.trip is not one of"):
+        CheckPolicy(attached={"staging.trip": own})
+
+
+def test_a_check_attached_to_the_raw_table_blocks_staging(warehouse, tmp_path):
+    policy = CheckPolicy(attached={"ingestion.trips": [QueryCheck("loaded", "SELECT count(*) > 0 FROM ingestion.trips", 1)]})
+    folder = write_seeds(tmp_path)
+    result = refresh.refresh_trip_tables(warehouse, folder, folder, "2022-01-01", "2022-02-01", checks=policy)
+    assert list(result.statuses.values()) == ["failed"] + ["ok"] * 3 + ["blocked"] * 4
+
+
+def test_a_chosen_table_runs_alone_from_its_stored_inputs(spark, built, lookups):
+    def run(*names):
+        before = files_of(built)
+        try:
+            assert list(refresh.run_tables(built, names, JANUARY.start, JANUARY.end).statuses) == list(names)
+        finally:
+            written.append({path.parent.parent.name for path in files_of(built) ^ before})
+
+    written = []
+    with pytest.raises(ValueError, match="reports.other"):
+        run("reports.trips_report", "reports.other")
+    with pytest.raises(FileNotFoundError, match="ingestion.trips"):
+        run("staging.trips")
+    for spec, rows in zip((RAW_TRIPS, *LOOKUP_TABLES), (raw_frame(spark, [*HISTORY, trip()]), *lookups)):
+        built[spec].replace(rows)
+    run("staging.trips")
+    run("reports.borough_report")
+    assert written == [set(), set(), {"trips"}, {"borough_report"}]
+    assert [sum(values(built[spec].read(), "trip_count")) for spec in (TRIPS_REPORT, BOROUGH_REPORT)] == [5, 6]
+
+
+def test_a_retraction_restores_earlier_versions_even_after_a_stop(spark, warehouse, history, lookups, monkeypatch):
+    bad = [trip(pickup, tip_amount=99.0, extracted_at="2022-04-01") for pickup in ("2022-01-10 06:00", "2022-01-20", None)]
+    warehouse[RAW_TRIPS].replace(raw_frame(spark, HISTORY + bad))
+    refresh.refresh_from_raw(warehouse, warehouse[RAW_TRIPS].read(), lookups, FIRST_QUARTER)
+    before, extraction = files_of(warehouse), RunWindow.of_day("2022-04-01")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(maintenance, "write_reports", stop)
+        maintenance.retract_extraction(warehouse, lookups, extraction)
+    assert [len(maintenance.retract_extraction(warehouse, lookups, extraction).days) for _ in range(2)] == [2, 0]
+    assert_same_rows(warehouse[RAW_TRIPS].read(), history)
+    assert_equals_fresh_run(warehouse, history, lookups)
+    assert days_of(files_of(warehouse) ^ before) == {"2022-01-10", "2022-01-20"}
+
+
+def test_a_nightly_quarantine_writes_its_own_day_and_keeps_earlier_ones(spark, warehouse):
+    faulty = [trip("2022-01-10", fare_amount=-1.0), trip("2022-01-11", tip_amount=-1.0), trip(None)]
+    warehouse[RAW_TRIPS].replace(raw_frame(spark, HISTORY + faulty))
+    quarantine_rejected_rows(warehouse, RunWindow.of_day("2022-01-10"))
+    before = files_of(warehouse, [REJECTED_TRIPS])
+    quarantine_rejected_rows(warehouse, RunWindow.of_day("2022-01-11"))
+    assert values(warehouse[REJECTED_TRIPS].read(), "reason") == ["bad_fare", "negative_tip", "no_pickup"]
+    assert "2022-01-10" not in days_of(files_of(warehouse, [REJECTED_TRIPS]) ^ before)
+
+
+def test_descriptions_and_key_flags_are_stored_and_outlast_every_kind_of_write(spark, built, history, lookups):
+    built[RAW_TRIPS].append(raw_frame(spark, [trip(tip_amount=NAN), trip(tip_amount=None), trip()]))
+    built[STAGED_TRIPS].append(stage(history, lookups, JANUARY))
+    refresh.write_staging(built, history, lookups, RunWindow.of("2022-01-10 12:00", "2022-01-12"))
+    refresh.rebuild_from_raw(built, history.limit(0), lookups, end="2022-02-01", checks=RECORD_ONLY)
+
+    undescribed = Table(spark.newSession(), built[STAGED_TRIPS].path, replace(STAGED_TRIPS, descriptions={}))
+    assert undescribed.stored_dictionary() == STAGED_TRIPS.dictionary
+    columns = {row[:2]: row[2:] for row in values(data_dictionary(built))}
+    assert len(columns) == 16 + 23 + 14 + 9 + 8 and all(description for *_, description, _ in columns.values())
+    assert columns["ingestion.trips", "tip_amount"][-1] == 2
+    assert columns["reports.borough_report", "trip_date"][:3] == (1, "date", True)
+    assert columns["staging.trips", "dropoff_datetime"][:3] == (2, "timestamp_ntz", False)
