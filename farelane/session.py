@@ -1,17 +1,22 @@
 """Sessions, the shared scratch folder, and running independent Spark jobs side by side."""
 
 import atexit
+import io
 import shutil
 import sys
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import Any, TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +62,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 Measured = tuple[DataFrame, dict[str, Any]]
 
+_contexts_with_library: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -98,6 +106,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package where it isn't installed. If it runs from an archive, Spark has that already."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context in _contexts_with_library or not package.is_dir():
+            return
+        content, path = io.BytesIO(), f"{new_folder(spark, package.name)}.zip"
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        files = Files(spark, path)
+        files.create(path, content.getvalue())
+        context.addPyFile(files.qualified(path))
+        _contexts_with_library.add(context)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that is removed again afterwards."""
