@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import changes
 from farelane.llm.rows import spare_name
 from farelane.llm.texts import Texts
+from farelane.session import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Work per byte is fastest on chunks that fit a processor's cache, and work per distinct word on larger ones.
@@ -24,6 +25,15 @@ def utf8(text: Column | str) -> Column:
     return F.make_valid_utf8(text).cast("binary")
 
 
+def ready_for_python(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session whose tasks can import this package and, unless it says otherwise, get small batches."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, LARGE_CHUNK)
+    return rows
+
+
 def with_results(
     rows: DataFrame,
     function: Callable[..., pa.Array],
@@ -44,7 +54,7 @@ def with_results(
     # The flag keeps Spark from running the function a second time for a filter on its result.
     results = F.arrow_udf(run, fields).asNondeterministic()
     name = spare_name(rows, "results")
-    rows = _with_small_batches(rows).withColumn(name, results(utf8(text), *extras))
+    rows = ready_for_python(rows).withColumn(name, results(utf8(text), *extras))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
@@ -57,7 +67,7 @@ def map_texts(
         for texts, part in chunks(batches, SMALL_CHUNK):
             yield from function(texts, part)
 
-    return _with_small_batches(rows).withColumn("text", utf8("text")).mapInArrow(run, schema)
+    return ready_for_python(rows).withColumn("text", utf8("text")).mapInArrow(run, schema)
 
 
 def count_in_texts(
@@ -79,7 +89,7 @@ def count_in_texts(
         if pending:
             yield from _add_counts(pa.concat_tables(pending)).to_batches(1 << 16)
 
-    partial = _with_small_batches(rows).withColumn("text", utf8("text")).mapInArrow(run, f"{keys}, count long")
+    partial = ready_for_python(rows).withColumn("text", utf8("text")).mapInArrow(run, f"{keys}, count long")
     return partial.groupBy(*partial.columns[:-1]).agg(F.sum("count").alias("count"))
 
 
@@ -108,7 +118,7 @@ def map_groups(
         if held:
             yield function(pa.concat_batches(held))
 
-    return _with_small_batches(rows).repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
+    return ready_for_python(rows).repartition(key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[Texts, pa.RecordBatch]]:
@@ -125,10 +135,3 @@ def _add_counts(counts: pa.Table) -> pa.Table:
     keys = counts.column_names[:-1]
     totals = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")])
     return totals.select([*keys, "count_sum"]).rename_columns(counts.column_names)
-
-
-def _with_small_batches(rows: DataFrame) -> DataFrame:
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, LARGE_CHUNK)
-    return rows

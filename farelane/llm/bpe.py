@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from farelane.llm.arrays import KeyIndex, as_lists, as_struct, flattened, offsets_of, ranges
-from farelane.llm.batches import LARGE_CHUNK, with_results
+from farelane.llm.batches import LARGE_CHUNK, ready_for_python, with_results
 from farelane.llm.texts import SPACE, Texts
 
 # The endings that form a word of their own with the apostrophe before them.
@@ -166,7 +166,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     def decoded(ids: pa.Array) -> pa.Array:
         return shared.value.decode(ids)
 
-    return rows.withColumn("decoded", decoded(ids_column))
+    return ready_for_python(rows).withColumn("decoded", decoded(ids_column))
 
 
 def _word_boundaries(texts: Texts) -> np.ndarray:

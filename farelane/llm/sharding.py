@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.arrays import as_struct, offsets_of
+from farelane.llm.batches import ready_for_python
 from farelane.llm.rows import document_key, spare_name
 from farelane.session import materialized_briefly
 
@@ -49,7 +50,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be positive")
-    spark = documents.sparkSession
+    spark = ready_for_python(documents).sparkSession
     key = F.coalesce((F.xxhash64(id_column, text_column) if key is None else key).cast("long"), F.lit(0))
     weights = documents.select(key.alias("key"), stored_size(text_column).alias("bytes"))
     with materialized_briefly(weights, "shard-keys", total=F.sum("bytes")) as (weights, found):
