@@ -15,8 +15,12 @@ from farelane.session import Scratch, materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them."""
-    return keep_identified(docs, fit_languages(docs))
+    """Learn the languages from the labelled documents, and drop the texts that are in none of them.
+
+    Without a single label there is nothing to judge by, and only the texts without a letter go.
+    """
+    model = fit_languages(docs)
+    return keep_identified(docs, model) if model.languages else docs.where(docs["text"].rlike(r"\p{L}"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,3 +42,8 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, [], lang=[]))).collect() == []
+
+
+def test_without_labels_only_texts_without_a_letter_go(spark):
+    docs = documents(spark, ["é", "12", None], lang=[None] * 3)
+    assert values(corpus_pipeline.language_id(spark, docs, ""), "text") == ["é"]
