@@ -15,20 +15,22 @@ from farelane.llm.html_blocks import Block, Page
 # Words in class names, ids and roles, by the part of a page that they suggest.
 NAME_HINTS = {
     "content": "article articlebody body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination toc toolbar",
+    "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination toc toolbar topnav",
     "header": "banner branding hd hdr head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer ft ftr imprint legal",
     "sidebar": "aside complementary more popular rail recommended related side sidebar teaser trending widget",
-    "advert": "ad ads adsense advert advertisement advertising promo promoted promotion sponsor sponsored",
+    "advert": "ad adbox ads adsense adslot advert advertisement advertising promo promoted promotion sponsor sponsored",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
     "comments": "cmt comment comments discussion disqus feedback replies reply respond responses reviews thread",
     "action": "form login newsletter search share sharing signup social subscribe",
     "byline": "author bio byline date meta tags",
 }
+# Hints that count even inside a longer word, as in "pagefooter".
+STEMS = "advert comments cookie footer menu newsletter related sidebar sponsor".split()
 # Words that boilerplate uses far more often than articles do.
 BOILERPLATE_WORDS = frozenset(
-    "© advertisement comments consent cookie cookies copyright login newsletter posted privacy related reply reserved "
-    "says: share sponsored subscribe terms wrote:".split()
+    "© advertisement comment comments consent cookie cookies copyright login newsletter posted privacy related "
+    "replies reply reserved responses says: share sponsored subscribe terms wrote:".split()
 )
 ANCESTOR_TAGS = "article main aside dialog footer form header nav blockquote dl figure ol table ul".split()
 OWN_TAGS = "blockquote dd div dt figcaption h1 h2 h3 h4 li p pre td th".split()
@@ -46,6 +48,7 @@ _FLAGS = (
     "boilerplate word",
     "sentence end",
     "separators",
+    "copyright line",
     "like the title",
     "headline",
     "before headline",
@@ -55,6 +58,9 @@ _FLAGS = (
     "before body",
     "after body",
     "outside marked content",
+    "outside marked article",
+    "marked up like the body",
+    "under boilerplate heading",
     "in repeated item",
     "unstructured page",
 )
@@ -81,7 +87,7 @@ _BOILERPLATE = sum(_BIT[f"named {hint}"] for hint in NAME_HINTS if hint != "cont
 # Elements that group paragraphs, as opposed to being one or being part of a list or table.
 _CONTAINERS = frozenset("article aside body center dialog div footer form header html main nav section td".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_SHORT_TEXT_WORDS = 40
+_SHORT_TEXT_WORDS, _SHORT_HEADING = 40, 30
 
 
 class Layout:
@@ -102,6 +108,7 @@ class Layout:
         in_body, beside_headline = self._inside(body), self._inside(self._headline_scope())
         repeated = self._in_repeated_item(body)
         marked = any(hints & _CONTENT and not hints & _BOILERPLATE for hints in self.hints)
+        has_article, announced, like_body = self.hints[body] & _ARTICLE, self._announced(body), self._like_body(body)
         unstructured = self.blocks[body] == len(blocks)
         features, body_seen = [], False
         for position, block in enumerate(blocks):
@@ -119,6 +126,9 @@ class Layout:
                 "before body": not body_seen,
                 "after body": body_seen and not in_body[element],
                 "outside marked content": marked and not hints & _CONTENT,
+                "outside marked article": has_article and not hints & _ARTICLE,
+                "marked up like the body": like_body[element],
+                "under boilerplate heading": announced[element],
                 "in repeated item": repeated[element],
                 "unstructured page": unstructured,
             }
@@ -149,7 +159,9 @@ class Layout:
         if sum(element.tag == "article" and not self.hints[at] & _BOILERPLATE for at, element in elements) != 1:
             return None
         hints = [self.hints[block.element] for block in self.page.blocks]
-        return [bool(own & _ARTICLE) and (at == self.headline or not own & _BOILERPLATE) for at, own in enumerate(hints)]
+        return [
+            bool(own & _ARTICLE) and (at == self.headline or not own & _BOILERPLATE) for at, own in enumerate(hints)
+        ]
 
     def _totals(self, per_block: list[float]) -> list[float]:
         totals = [0] * len(self.parents)
@@ -180,7 +192,8 @@ class Layout:
         headings = self._totals([self.page.elements[block.element].tag == "h1" for block in self.page.blocks])
         own = []
         for at, (tag, names, _) in enumerate(self.page.elements):
-            wraps_page = headings[at] and self.prose[at] > 0.6 * self.prose[0] and self.blocks[at] > 0.5 * self.blocks[0]
+            holds_most = self.prose[at] > 0.6 * self.prose[0] and self.blocks[at] > 0.5 * self.blocks[0]
+            wraps_page = headings[at] and holds_most
             own.append(_own_hints(tag, names[:200]) & ~(_BOILERPLATE if wraps_page else 0))
         return self._inherited(own)
 
@@ -207,22 +220,46 @@ class Layout:
         return scope
 
     def _body(self) -> int:
-        """The container with the most ordinary text of its own. Text that shares an element with the headline counts more."""
+        """The container with the most ordinary text of its own. Text beside the headline counts far more."""
         beside_headline, weights = self._inside(self._headline_scope()), Counter({0: 0})
-        for block in self.page.blocks:
-            weight = (3 if beside_headline[block.element] else 1) / (50 if self.hints[block.element] & _BOILERPLATE else 1)
-            weights[self.containers[block.element]] += weight * len(block.text) * (1 - block.link_share)
+        for text, element, link_share in self.page.blocks:
+            weight = (20 if beside_headline[element] else 1) / (500 if self.hints[element] & _BOILERPLATE else 1)
+            weights[self.containers[element]] += weight * len(text) * (1 - link_share)
         return max(weights, key=weights.get)
 
+    def _like_body(self, body: int) -> list[bool]:
+        """Whether the same tags and names lead to an element as to a block of the body, which a split article shows."""
+        numbers, paths = {}, [0] * len(self.parents)
+        for at, (tag, names, parent) in enumerate(self.page.elements):
+            paths[at] = numbers.setdefault((paths[parent], tag, names), len(numbers) + 1)
+        usual = {paths[block.element] for block in self.page.blocks if self.containers[block.element] == body}
+        # Among bare elements, equal paths mean nothing.
+        return [bool(self.page.elements[body].names) and path in usual for path in paths]
+
+    def _announced(self, body: int) -> list[bool]:
+        """Whether an element lies in a container, other than the body's, that opens with a heading like "Comments"."""
+        own, opened = [False] * len(self.parents), set(self._lineage(body))
+        for block in self.page.blocks:
+            if (container := self.containers[block.element]) not in opened:
+                opened.add(container)
+                own[container] = len(block.text) <= _SHORT_HEADING and _has_boilerplate_word(block.text)
+        return self._inherited(own)
+
+    def _lineage(self, element: int) -> list[int]:
+        lineage = [element]
+        while lineage[-1]:
+            lineage.append(self.parents[lineage[-1]])
+        return lineage
+
     def _in_repeated_item(self, body: int) -> list[bool]:
         """Whether an element lies in one of several siblings of one form, as comments and teasers do."""
         forms = [
             (parent, tag, names.partition(" ")[0], self.blocks[at]) if self.blocks[at] > 1 and tag != "tr" else None
             for at, (tag, names, parent) in enumerate(self.page.elements)
         ]
-        while body:
-            forms[body], body = None, self.parents[body]
-        counts = Counter(forms[1:])
+        for element in self._lineage(body):
+            forms[element] = None
+        counts = Counter(forms)
         return self._inherited([form is not None and counts[form] > 1 for form in forms])
 
 
@@ -237,23 +274,25 @@ def as_matrix(feature_sets: list[int], count: int) -> np.ndarray:
 def _own_hints(tag: str, names: str) -> int:
     if tag in ("html", "body"):
         return 0
-    return sum({_HINT_BITS.get(word.lower(), 0) for word in _NAME_WORDS.findall(names)}) | _BIT.get(f"within {tag}", 0)
+    words = [*map(str.lower, _NAME_WORDS.findall(names)), *(stem for stem in STEMS if stem in names)]
+    return sum({_HINT_BITS.get(word, 0) for word in words}) | _BIT.get(f"within {tag}", 0)
 
 
 def _text_features(block: Block, title: str) -> int:
     text = block.text
     words = max(text.count(" ") + 1, len(text) // 12)
     flags = {
-        "boilerplate word": words <= _SHORT_TEXT_WORDS and not BOILERPLATE_WORDS.isdisjoint(_plain_words(text)),
+        "boilerplate word": words <= _SHORT_TEXT_WORDS and _has_boilerplate_word(text),
         "sentence end": text.rstrip("\"')”»").endswith((".", "!", "?", "。")),
         "separators": " | " in text or "·" in text or "»" in text,
+        "copyright line": text.startswith(("©", "Copyright ")),
         "like the title": _like_title(text, title),
     }
     return _bits(flags) | _step("words", words) | _step("links", block.link_share)
 
 
-def _plain_words(text: str) -> list[str]:
-    return text.lower().replace(".", " ").replace(",", " ").split()
+def _has_boilerplate_word(text: str) -> bool:
+    return not BOILERPLATE_WORDS.isdisjoint(text.lower().replace(".", " ").replace(",", " ").split())
 
 
 def _like_title(text: str, title: str) -> bool:
