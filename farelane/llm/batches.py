@@ -26,7 +26,7 @@ def utf8(text: Column | str) -> Column:
 
 
 def ready_for_python(rows: DataFrame) -> DataFrame:
-    """The same rows, in a session whose tasks can import this package and, unless it says otherwise, get small batches."""
+    """The same rows, in a session whose tasks can import this package and by default get small batches."""
     spark = rows.sparkSession
     ship_library(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:

@@ -93,7 +93,7 @@ class Vocabulary:
         return np.array(spans, np.int64).reshape(-1, 2).T
 
     def _encode_fragments(self, fragments: Texts) -> pa.Array:
-        """Each fragment's ids overwrite the start of its bytes in ``symbols``, and ``counts`` says how many there are."""
+        """Each fragment's ids overwrite the start of its bytes in ``symbols``, and ``counts`` says how many."""
         symbols, starts, counts = self.byte_ids[fragments.octets], fragments.offsets[:-1], np.diff(fragments.offsets)
         for content, id_ in self.added.items():
             if (fragment := fragments.to_arrow().index(content).as_py()) >= 0:

@@ -35,7 +35,7 @@ _LOG_GAMMA_OF_HALVES = np.array([math.inf, *(math.lgamma(twice / 2) for twice in
 
 
 class _Level(NamedTuple):
-    """The nodes of one depth. An id is a one, the byte's earlier bits, and the context; ``counts`` has a row per bit."""
+    """The nodes of one depth. An id is a one, the byte's earlier bits and the context. Counts have a row per bit."""
 
     ids: np.ndarray
     counts: np.ndarray
@@ -59,7 +59,7 @@ class ContextTree:
 
     @classmethod
     def fit(cls, texts: DataFrame, depth: int = 4) -> ContextTree:
-        """Learn from the column ``text`` with contexts of ``depth`` bytes. A subtree has under 256 ** (depth - 1) grams."""
+        """Learn from the column ``text``. A task's subtree has at most ``256 ** (depth - 1)`` grams."""
         if not _SUBTREE_DEPTH <= depth <= 6:
             raise ValueError("depth must be from 2 to 6")
         counts = materialize(count_keys(texts, partial(grams, depth)), "gram-counts")
@@ -97,7 +97,7 @@ def _with_subtree(rows: DataFrame, depth: int) -> DataFrame:
     return rows.withColumn("subtree", F.shiftright("key", 8 * (depth - _SUBTREE_DEPTH)).bitwiseAND(0xFFFF))
 
 
-def _climb(depth: int, rows: pa.RecordBatch, asked: np.ndarray) -> Iterator[tuple[_Level, np.ndarray, np.ndarray, np.ndarray]]:
+def _climb(depth: int, rows: pa.RecordBatch, asked: np.ndarray) -> Iterator[tuple]:
     """For each of the eight decisions: the subtree roots, and root, bit and its probability for the ``asked`` rows."""
     keys, weights = rows["key"].to_numpy(), rows["count"].to_numpy()
     marked, contexts = keys >> 8 * depth | 256, keys & (1 << 8 * depth) - 1

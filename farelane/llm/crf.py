@@ -66,7 +66,7 @@ class ChainModel:
         return labels.astype(bool)
 
     def marginals(self, chains: Chains) -> tuple[float, np.ndarray, np.ndarray]:
-        """By forward-backward: the summed log partition, the chance of each item's 1, and of each edge's label pairs."""
+        """By forward-backward: the summed log partition, and the chances of each item's 1 and each edge's pairs."""
         scores, transitions = self._scores(chains)
         transitions += scores[:, None, :]
         forward, backward = scores, np.zeros_like(scores)
@@ -78,7 +78,8 @@ class ChainModel:
             backward[at - 1] = np.logaddexp(paths[..., 0], paths[..., 1])
         through = forward + backward
         log_partition = np.logaddexp(through[:, 0], through[:, 1])
-        log_both = np.roll(forward, 1, axis=0)[:, :, None] + transitions + (backward - log_partition[:, None])[:, None, :]
+        onward = backward - log_partition[:, None]
+        log_both = np.roll(forward, 1, axis=0)[:, :, None] + transitions + onward[:, None, :]
         firsts = chains.offsets[:-1][np.diff(chains.offsets) > 0]
         log_both[firsts] = -np.inf
         return log_partition[firsts].sum(), np.exp(through[:, 1] - log_partition), np.exp(log_both)

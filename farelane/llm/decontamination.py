@@ -52,14 +52,12 @@ class _WindowSet:
         return as_lists(self.item_names.take(items), np.searchsorted(texts, np.arange(count + 1)))
 
 
-def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **options
-) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """Add ``n_words``, ``n_hit`` (the words inside a benchmark window), ``hit_spans`` and the sorted ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` (10) consecutive words of an item, or all
-    words of a shorter item. ASCII punctuation and white space separate words, and A to Z count as lower case. Null texts
-    have no words. Item ids are given as strings, each once, and a null id as the empty string.
+    words of a shorter item. ASCII punctuation and white space separate words, and A to Z count as lower case. Null
+    texts have no words. Item ids are given as strings, each once, and a null id as the empty string.
 
     Documents are not shuffled. A benchmark whose windows exceed ``max_broadcast_bytes`` (64 MB) is cut into parts of at
     most that size, and the documents are scanned once per part.

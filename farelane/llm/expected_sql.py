@@ -14,7 +14,9 @@ WINDOW equal AS (PARTITION BY plain)
 GROUPS_OF_SIMILAR_TEXTS = f"""
 WITH RECURSIVE words AS (SELECT doc_id, {_BETWEEN_WHITE_SPACE} AS w FROM documents),
 sets AS MATERIALIZED (
-    SELECT doc_id, list_distinct([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2)) IF len(w) > 0]) AS s
+    SELECT doc_id,
+           list_distinct([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2)) IF len(w) > 0])
+               AS s
     FROM words
 ), shingles AS MATERIALIZED (SELECT doc_id, len(s) AS n, unnest(s) AS shingle FROM sets),
 links AS MATERIALIZED (
@@ -39,7 +41,8 @@ phrases AS (
     FROM words, (SELECT DISTINCT n FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS hit_words, list_sort(list(DISTINCT item)) AS hit_items
-    FROM (SELECT doc_id, item, unnest(range(first_word, first_word + n)) AS word FROM phrases JOIN windows USING (phrase))
+    FROM (SELECT doc_id, item, unnest(range(first_word, first_word + n)) AS word
+          FROM phrases JOIN windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(w) AS n_words, ifnull(hit_words, 0) AS n_hit, ifnull(len(hit_items), 0) AS n_items,

@@ -84,7 +84,8 @@ def _training_chains(texts: Texts, rows: pa.RecordBatch) -> Iterator[pa.RecordBa
         layout = Layout(read_page(html))
         chains, labels = _chains([layout]), np.zeros(len(layout.page.blocks), np.uint8)
         # Aligning the two sequences tells a paragraph from a teaser or menu entry with the same words.
-        blocks, lines = [block.text for block in layout.page.blocks], [" ".join(x.split()) for x in main_text.split("\n")]
+        blocks = [block.text for block in layout.page.blocks]
+        lines = [" ".join(line.split()) for line in main_text.split("\n")]
         for start, _, length in SequenceMatcher(None, blocks, lines).get_matching_blocks():
             labels[start : start + length] = 1
         chains.edges[::MAX_TRAINING_CHAIN] = 0

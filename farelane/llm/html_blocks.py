@@ -14,9 +14,9 @@ from typing import NamedTuple
 
 # Tags by their effect on the text: they start a block, have no content, hold code and not markup, or are not displayed.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
-    "thead tr ul".split()
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -34,7 +34,9 @@ ENDED_BY = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
+    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"  # a comment
+    r"|[!?][^>]*+>?"  # a declaration
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",  # a tag with its attributes
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TAGS}
@@ -120,7 +122,8 @@ class _Reader:
             self._line_break()
         elif tag in BLOCK_TAGS:
             self.end_block()
-            while (nearest := self._stack[self._stack[-1].block_depth]).tag == "p" or nearest.tag in ENDED_BY.get(tag, ()):
+            ended = {"p", *ENDED_BY.get(tag, ())}
+            while (nearest := self._stack[self._stack[-1].block_depth]).tag in ended:
                 self._close_from(nearest.block_depth)
         if tag in VOID_TAGS or (tag in UNSEEN_TAGS and attributes.endswith("/")):
             return

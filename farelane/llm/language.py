@@ -86,7 +86,8 @@ def fit_languages(
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("language"), F.col(text_column).alias("text"))
     with Scratch(labelled.sparkSession, "language-counts") as scratch:
-        words = count_in_texts(rows.where(F.col("language") != UNDETERMINED), _count_words, "language string, text string")
+        rows = rows.where(F.col("language") != UNDETERMINED)
+        words = count_in_texts(rows, _count_words, "language string, text string")
         keys = "language string, length int, feature long"
         counts = scratch.store(count_in_texts(words, partial(_count_features, max_ngram), keys, SMALL_CHUNK))
         totals = counts.groupBy("language", "length").agg(F.sum("count").alias("total"))

@@ -24,7 +24,7 @@ from farelane.llm.spans import replace_spans
 from farelane.llm.texts import Texts
 from farelane.session import Scratch
 
-# Before any evidence, a labeler is taken to have been right in 85% of 20 votes. It is never held to be worse than chance.
+# Before any evidence, a labeler counts as right in 85% of 20 votes. It is never held to be worse than chance.
 PRIOR_ACCURACY, PRIOR_VOTES = 0.85, 20
 ACCURACY_RANGE = (0.55, 0.99)
 # The soft label of a candidate that no labeler speaks for.
@@ -33,7 +33,9 @@ TRAIT_SLOTS = 1 << 14
 _VOTE_SLOTS = len(KINDS) * (len(LABELERS) + 1)
 # How strongly the classifier's weights are held to the label model: those of votes, and those of traits.
 _VOTE_PENALTY, _TRAIT_PENALTY = 0.5, 5.0
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "certain": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "certain": pa.bool_()}
+)
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Noisy rules that vote on whether a candidate span is personal data: for it (1), against it (-1), or not at all (0)."""
+"""Noisy rules that vote on whether a candidate span is personal data: for (1), against (-1) or not at all (0)."""
 
 from __future__ import annotations
 
@@ -31,13 +31,14 @@ USUAL_FORMS = {
 # Common given names, surnames, and words that end a street's name.
 GIVEN_NAMES = _words(
     "adam ahmed alice ana andrea anna antonio barbara carlos carmen charles claire daniel david elena elizabeth emily "
-    "emma fatima hans james jane jean jennifer john jose juan julia karen klaus laura linda luis lukas maria marie mary "
-    "michael mohammed nicolas olivia patricia paul peter pierre priya richard robert sarah sophie susan thomas wei william"
+    "emma fatima hans james jane jean jennifer john jose juan julia karen klaus laura linda luis lukas maria marie "
+    "mary michael mohammed nicolas olivia patricia paul peter pierre priya richard robert sarah sophie susan thomas "
+    "wei william"
 )
 SURNAMES = _words(
-    "anderson becker bernard brown chen davis doe dubois dupont fernandez fischer garcia gonzalez johnson jones khan kim "
-    "lee lopez martin martinez meyer miller moreau müller nguyen patel rodriguez schmidt schneider singh smith taylor "
-    "wang weber williams wilson"
+    "anderson becker bernard brown chen davis doe dubois dupont fernandez fischer garcia gonzalez johnson jones "
+    "khan kim lee lopez martin martinez meyer miller moreau müller nguyen patel rodriguez schmidt schneider singh "
+    "smith taylor wang weber williams wilson"
 )
 STREET_WORDS = _words("ave avenue blvd boulevard court drive lane place rd road square st street terrace way")
 # Common top-level domains, and the ways in which card numbers, account numbers and access keys begin.
@@ -50,7 +51,8 @@ KNOWN_PREFIXES = {
 # Capitalised words that name things and not people.
 IMPERSONAL_WORDS = _words(
     "a and bank church city college commons company county foundation general hospital hotel institute licence license "
-    "museum national new of park public reserved rights river school software state states the united university version"
+    "museum national new of park public reserved rights river school software state states the united university "
+    "version"
 )
 # Words that announce each kind, and words that announce a harmless number.
 CUES = {
@@ -89,7 +91,7 @@ class Candidate(NamedTuple):
 
     def traits(self) -> list[str]:
         """What a classifier may learn from besides the votes: shape, length and nearby words."""
-        shape = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in self.value[:40])
+        shape = "".join(map(_shape_of, self.value[:40]))
         return [
             "shape:" + _REPEATS.sub(r"\1", shape)[:12],
             f"length:{min(len(self.value), 64)}",
@@ -155,6 +157,12 @@ def part_of_something_longer(candidate: Candidate) -> int:
     return -int(candidate.embedded)
 
 
+def _shape_of(character: str) -> str:
+    if character.isalpha():
+        return "A" if character.isupper() else "a"
+    return "9" if character.isdigit() else character
+
+
 def _is_ip_address(value: str) -> bool:
     try:
         ipaddress.ip_address(value)

@@ -30,7 +30,8 @@ _NUMERIC_FORMS = {
 _NUMERIC_PATTERNS = {kind: re.compile(form) for kind, form in _NUMERIC_FORMS.items()}
 _SPELLED_OUT_MARKS = ("[at]", "(at)", " dot ")
 _SPELLED_OUT_EMAIL = re.compile(
-    r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at )[\w-]{1,63}+(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,5}"
+    r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at )"
+    r"[\w-]{1,63}+(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{1,63}+){1,5}"
 )
 _FULL_NAME = re.compile(rf"{_CAPITALISED}(?: [A-Z]\.)?(?: {_CAPITALISED}){{1,3}}\b")
 _TITLED_NAME = re.compile(rf"{TITLE}(?: {_CAPITALISED}){{1,3}}\b")

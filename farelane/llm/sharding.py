@@ -43,10 +43,10 @@ def assign_shards(
 ) -> DataFrame:
     """Sort the documents by ``key`` and add their ``shard``, their ``piece`` of it, and a gapless ``slot`` from 0.
 
-    ``key`` is a long, with null as 0; by default it is a hash of id and text, which shuffles the corpus. A shard's bytes
-    differ from the mean by at most the share ``tolerance``, unless a single key weighs more than that: rows with equal
-    keys stay together, ordered by id, and a boundary then takes the nearer side. With very few rows some shards stay
-    empty. Each shard is cut into pieces of about ``piece_bytes``, so that no task sorts a whole one.
+    ``key`` is a long, with null as 0; by default it is a hash of id and text, which shuffles the corpus. A shard's
+    bytes differ from the mean by at most the share ``tolerance``, unless a single key weighs more than that: rows with
+    equal keys stay together, ordered by id, and a boundary then takes the nearer side. With very few rows some shards
+    stay empty. Each shard is cut into pieces of about ``piece_bytes``, so that no task sorts a whole one.
     """
     if shards < 1:
         raise ValueError("shards must be positive")
@@ -64,7 +64,8 @@ def assign_shards(
     name = spare_name(documents, "place")
     place = F.col(name)
     located = documents.withColumn(name, _locate(spark, key, splitters, np.append(0, rows_below), per_shard))
-    order = Window.partitionBy(place["shard"], place["piece"]).orderBy(place["key"], document_key(id_column, text_column))
+    pieces = Window.partitionBy(place["shard"], place["piece"])
+    order = pieces.orderBy(place["key"], document_key(id_column, text_column))
     slot = place["first_slot"] + F.row_number().over(order) - 1
     return located.withColumns({"shard": place["shard"], "piece": place["piece"], "slot": slot}).drop(name)
 

@@ -81,7 +81,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``j`` is bytes ``starts[j]`` to ``ends[j]``, and text ``i`` has words ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Word ``j`` is the bytes ``starts[j]:ends[j]``, and text ``i`` has the words ``offsets[i]:offsets[i + 1]``."""
 
     texts: Texts
     starts: np.ndarray

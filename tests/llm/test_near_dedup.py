@@ -44,7 +44,8 @@ def mixed_corpus():
 @pytest.mark.parametrize("rule", [NearDuplicates(0.85), NearDuplicates(0.8, crowded_bucket=2, block_size=3)])
 def test_components_equal_brute_force(spark, rule):
     texts = mixed_corpus()
-    assert values(find_near_duplicates(documents(spark, texts), rule)) == brute_force(texts, round(100 * rule.similarity))
+    expected = brute_force(texts, round(100 * rule.similarity))
+    assert values(find_near_duplicates(documents(spark, texts), rule)) == expected
 
 
 def test_hot_groups_and_shared_boilerplate_cost_comparisons_in_proportion(spark, monkeypatch):

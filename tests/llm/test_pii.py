@@ -62,9 +62,11 @@ def plain_regex_spans(text):
 def corpus(spark):
     dice = random.Random(0)
     calls = [f"call hotline ({dice.randint(200, 999)}) 555-01{number:02}" for number in range(99)]
-    lots = [f"invoice lot {dice.randrange(10**9, 10**10)} {chr(97 + number % 26) * (1 + number // 26)}" for number in range(99)]
-    calls = [f"{line} {lot.split()[-1]}" for line, lot in zip(calls, lots)]
-    return documents(spark, [*(frame.format(value) for _, frame, value in PERSONAL), *HARMLESS, *ODD_TEXTS, *calls, *lots])
+    endings = [chr(97 + number % 26) * (1 + number // 26) for number in range(99)]
+    lots = [f"invoice lot {dice.randrange(10**9, 10**10)} {ending}" for ending in endings]
+    calls = [f"{line} {ending}" for line, ending in zip(calls, endings)]
+    personal = [frame.format(value) for _, frame, value in PERSONAL]
+    return documents(spark, [*personal, *HARMLESS, *ODD_TEXTS, *calls, *lots])
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +74,7 @@ def model(corpus):
     return fit_span_model(corpus)
 
 
-@given(st.lists(st.sampled_from([*"@.-+_ \n(aé1", "a@b.c", "1.2.", "0255", "256", "4111", "1111 ", "1111111111111111"])))
+@given(st.lists(st.sampled_from([*"@.-+_ \n(aé1", "a@b.c", "1.2.", "0255", "256", "4111", "1111 ", "1" * 16])))
 @settings(deadline=None, max_examples=1500)
 def test_certain_spans_equal_the_plain_patterns(pieces):
     text = "".join(pieces) + " 🙂 4111-1111-1111-1111, +1 (202) 555-0143"

@@ -16,7 +16,7 @@ UNSEEN = ["the hat", "Zebra É 🙂", " \n "]
 
 
 class PlainTree:
-    """Context-tree weighting from its definition, in exact fractions: a prediction is a ratio of weighted probabilities."""
+    """Context-tree weighting by its definition, in fractions: a prediction is a ratio of weighted probabilities."""
 
     def __init__(self, texts, depth):
         self.depth, self.counts, self.children = depth, defaultdict(lambda: [0, 0]), defaultdict(set)
@@ -45,7 +45,8 @@ class PlainTree:
         return (own + below * (self.weighted(prefix, changed, context, bit) if changed else 1)) / 2
 
     def score(self, text):
-        ratios = (self.weighted(prefix, b"", *event) / self.weighted(prefix, b"") for prefix, *event in self.events(text))
+        events = self.events(text)
+        ratios = (self.weighted(prefix, b"", *event) / self.weighted(prefix, b"") for prefix, *event in events)
         return sum(map(math.log10, ratios))
 
 
@@ -53,7 +54,8 @@ class PlainTree:
 def test_scores_equal_the_definitions_however_much_is_broadcast(spark, depth, max_broadcast_keys):
     model = fit_corpus_model(documents(spark, TRAINING), depth)
     rows = in_id_order(score_documents(documents(spark, TRAINING + UNSEEN), model, max_broadcast_keys))
-    tree, counts = PlainTree(TRAINING, depth), Counter(token for text in TRAINING for token in [*split_words(text), None])
+    tree = PlainTree(TRAINING, depth)
+    counts = Counter(token for text in TRAINING for token in [*split_words(text), None])
     assert (model.words.total, model.words.distinct) == (counts.total(), len(counts))
     for row, text in zip(rows, TRAINING + UNSEEN, strict=True):
         tokens = [*split_words(text), None]
@@ -66,7 +68,7 @@ def test_scores_equal_the_definitions_however_much_is_broadcast(spark, depth, ma
 def test_next_byte_probabilities_add_up_to_one(spark):
     tree = ContextTree.fit(documents(spark, [prose(seed, 500) for seed in range(20)]))
     contexts = F.explode(F.lit([int.from_bytes(context, "little") for context in (b"1 w2", b"zz w", b"none")]))
-    grams = spark.range(256).withColumn("context", contexts).select((F.col("id") * 2**32 + F.col("context")).alias("key"))
+    grams = spark.range(256).withColumn("context", contexts).selectExpr("shiftleft(id, 32) + context AS key")
     totals = tree.look_up(grams).groupBy(F.col("key") % 2**32).agg(F.sum(F.pow(10, "log10")))
     assert [row[1] for row in totals.collect()] == pytest.approx([1, 1, 1])
 

@@ -21,7 +21,7 @@ def by_shard(rows):
 
 def test_bytes_are_balanced_although_a_third_are_copies(spark):
     dice = random.Random(0)
-    texts = ["é" * 50 if number % 3 == 0 else "x" * dice.randrange(200) + str(number % 5000) for number in range(30_000)]
+    texts = ["x" * dice.randrange(200) + str(number % 5000) if number % 3 else "é" * 50 for number in range(30_000)]
     shards = by_shard(assign_shards(documents(spark, texts), 7, grouped_order("text", "doc_id"), tolerance=0.002))
     sizes = np.array([sum(len(row.text.encode()) + 1 for row in shards[number]) for number in range(7)])
     assert np.abs(sizes / sizes.mean() - 1).max() <= 0.002
