@@ -116,7 +116,7 @@ def open_dataset(spark: SparkSession, folder: str) -> Dataset:
 
 
 def windowed(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Fill in a query's ``window`` where the caller gives none: all of a warehouse, or the configured one of extracts."""
+    """Fill in a query's missing ``window``: all of a warehouse, or the configured one for extracts."""
 
     @wraps(query)
     def run(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:

@@ -71,7 +71,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, window: RunWindow | None
 
 @windowed
 def late_trip_forecast(spark: SparkSession, data_dir: str, window: RunWindow | None = None) -> DataFrame:
-    """How many trips each recent day would end up with, judged by what had arrived on the window's last day."""
+    """How many trips each day would end up with, judged by what had arrived on the window's last day."""
     return expected_final_trips(open_dataset(spark, data_dir).raw_trips, window, window.days[-1])
 
 

@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: rerun stale days, compact the raw table, retract an extraction, apply a revised zone lookup."""
+"""Upkeep of stored tables: rerun stale days, compact raw trips, retract an extraction, apply revised zones."""
 
 import logging
 from collections.abc import Collection
@@ -101,7 +101,8 @@ def retract_extraction(warehouse: Warehouse, lookups: Lookups, extracted: RunWin
     raw = warehouse.existing(RAW_TRIPS)
     retracted = F.coalesce(extracted.contains("extracted_at"), F.lit(False))
     affected = raw.read().where(extracted.contains("extracted_at"))
-    months, days = affected.agg(F.collect_set(raw.partition_name()), F.collect_set(F.when(is_valid(), trip_date()))).first()
+    staged_day = F.when(is_valid(), trip_date())
+    months, days = affected.agg(F.collect_set(raw.partition_name()), F.collect_set(staged_day)).first()
     repaired = DaySet(map(date.fromisoformat, warehouse[STAGED_TRIPS].partitions(days)))
     if repaired.days:
         write_staging(warehouse, stored_raw_trips(warehouse, repaired).where(~retracted), lookups, repaired)

@@ -234,7 +234,9 @@ def _published_trips(data: Dataset, layouts: Sequence[str]) -> DataFrame:
     return union_all(source_audits.trip_keys_by_file(data.table(f"{name}_tripdata")) for name in layouts)
 
 
-def _check_stored(spark: SparkSession, data_dir: str, window: RunWindow | None, specs: Sequence[TableSpec]) -> DataFrame:
+def _check_stored(
+    spark: SparkSession, data_dir: str, window: RunWindow | None, specs: Sequence[TableSpec]
+) -> DataFrame:
     """Results are recorded in a scratch warehouse, but not in one that is the input."""
     data = open_dataset(spark, data_dir)
     warehouse = as_warehouse(data, window, specs)

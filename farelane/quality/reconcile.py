@@ -54,7 +54,9 @@ def stored_days(warehouse: Warehouse, specs: Iterable[TableSpec] = (STAGED_TRIPS
         if "trip_count" not in rows.columns:
             rows = rows.select(trip_date(), F.lit(1).alias("trip_count"), F.col("total_amount").alias("total_revenue"))
         return rows.groupBy(F.lit(name).alias("table_name"), "trip_date").agg(
-            F.count("*").alias("row_count"), F.sum("trip_count").alias("trips"), exact_sum("total_revenue").alias("revenue")
+            F.count("*").alias("row_count"),
+            F.sum("trip_count").alias("trips"),
+            exact_sum("total_revenue").alias("revenue"),
         )
 
     return union_all(days(name, rows) for name, rows in warehouse.read_all(specs).items())

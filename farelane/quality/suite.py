@@ -109,7 +109,7 @@ def inspect(rows: DataFrame, spec: TableSpec, part: DataFrame | None = None) ->
 def verify(
     warehouse: Warehouse, spec: TableSpec, run: str, checks: CheckPolicy = BLOCKING, written: Collection | None = None
 ) -> TableOutcome:
-    """Check a stored table, whose partitions ``written`` are new, and record the results in ``quality.check_results``."""
+    """Check a stored table, of which ``written`` is new, and record the results in ``quality.check_results``."""
 
     def run_attached(check: QueryCheck) -> Row:
         observed = check.observe(partial(query_warehouse, warehouse))
@@ -136,7 +136,8 @@ def verify_tables(
 ) -> RunResult:
     """Check the given tables, or all that are stored, side by side. None is rebuilt or changed."""
     if specs is None:
-        specs = [spec for spec in dict.fromkeys([*DECLARED_CHECKS, *tables_named(checks.attached)]) if warehouse[spec].exists()]
+        checked = dict.fromkeys([*DECLARED_CHECKS, *tables_named(checks.attached)])
+        specs = [spec for spec in checked if warehouse[spec].exists()]
         if not specs:
             raise FileNotFoundError(f"no checked table is stored under {warehouse.root}")
     return RunResult(run_each(warehouse.spark, lambda spec: verify(warehouse, spec, run, checks), specs))

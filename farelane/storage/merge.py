@@ -45,12 +45,14 @@ def merging(
     resolved, stays = resolve or (lambda rows: rows), F.lit(True) if vanishes is None else ~vanishes
     table.finish_rewrites()
     with Scratch(table.spark, "merge") as scratch:
-        arrivals, found = scratch.store_measuring(resolved(rows.select(*names)), touched=F.collect_set(F.struct(partition)))
+        arrivals = resolved(rows.select(*names))
+        arrivals, found = scratch.store_measuring(arrivals, touched=F.collect_set(F.struct(partition)))
         touched = [row[0] for row in found["touched"]]
         versions = table.versions(touched)
         if not versions:
             table.append(arrivals.where(stays))
-            yield Merged(table, touched, arrivals.withColumn("replaced", F.lit(None).cast(table.spec.schema)), set(), {})
+            changes = arrivals.withColumn("replaced", F.lit(None).cast(table.spec.schema))
+            yield Merged(table, touched, changes, set(), versions)
             return
 
         stored = scratch.store(join_null_safe(table.read(touched), arrivals.select(*keys), keys, "left_semi"))

@@ -11,11 +11,13 @@ from farelane.storage.table import TableSpec
 from farelane.storage.warehouse import CHECK_RESULTS, STANDARD_TABLES, Warehouse
 
 QUERYABLE_TABLES = (*STANDARD_TABLES, CHECK_RESULTS)
-_TEXT_COMMENT_OR_DOTTED_NAME = re.compile(r"""(['"])(?:\\.|(?!\1).)*\1|--[^\n]*|/\*.*?\*/|(?<![\w.])\w+\.\w+""", re.DOTALL)
+_TEXT_COMMENT_OR_DOTTED_NAME = re.compile(
+    r"""(['"])(?:\\.|(?!\1).)*\1|--[^\n]*|/\*.*?\*/|(?<![\w.])\w+\.\w+""", re.DOTALL
+)
 
 
 def query_warehouse(warehouse: Warehouse, query: str, specs: Iterable[TableSpec] = QUERYABLE_TABLES) -> DataFrame:
-    """Run a read-only query in which a table is called ``staging.trips`` or ``staging_trips``. The catalog is left alone.
+    """Run a read-only query in which a table is ``staging.trips`` or ``staging_trips``, leaving the catalog alone.
 
     A table shows its partition date, so that a filter such as ``pickup_date = '2022-03-01'`` reads one folder.
     """

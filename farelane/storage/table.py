@@ -110,8 +110,11 @@ class TableSpec:
     @property
     def dictionary(self) -> StructType:
         """The described columns, each with a ``comment`` and a ``primary_key`` flag as its metadata."""
-        notes = {name: {"comment": text, "primary_key": name in self.primary_key} for name, text in self.descriptions.items()}
-        return StructType([StructField(name, self.schema[name].dataType, metadata=note) for name, note in notes.items()])
+        columns = StructType()
+        for name, text in self.descriptions.items():
+            notes = {"comment": text, "primary_key": name in self.primary_key}
+            columns.add(StructField(name, self.schema[name].dataType, metadata=notes))
+        return columns
 
 
 class Table:

@@ -55,7 +55,9 @@ REFUND_ALERTS = TableSpec(
     ),
     BY_PICKUP_MONTH,
 )
-_SEEN_FARES = TableSpec("stream_state.charges_and_refunds", without(RAW_TRIP, *TRIP_DETAILS), BY_PICKUP_DAY, Spread.BY_SIZE)
+_SEEN_FARES = TableSpec(
+    "stream_state.charges_and_refunds", without(RAW_TRIP, *TRIP_DETAILS), BY_PICKUP_DAY, Spread.BY_SIZE
+)
 
 
 def extraction_quality(raw: DataFrame) -> DataFrame:

@@ -101,12 +101,13 @@ def start_busy_periods(
     def rejoin(merged: Merged) -> None:
         slots, touched = _stored_slots(warehouse, "busy_period_slots", merged, BUSY_GAP), merged.partitions
         first, last = day_of("first_pickup"), day_of("last_pickup")
-        affected = F.collect_set(F.when(F.arrays_overlap(F.sequence(first, last), F.lit(touched)), F.struct(first, last)))
+        is_affected = F.arrays_overlap(F.sequence(first, last), F.lit(touched))
+        affected = F.collect_set(F.when(is_affected, first))
         for reach in (4**step for step in count(1)):
             periods = join_periods(slots.read(_around(touched, -reach, reach)))
             with materialized_briefly(periods, "busy-periods", days=affected) as (periods, found):
                 # A period that has been swallowed began on a touched day or just after its end.
-                starts = _around(touched, 0, 1).union(days[0] for days in found["days"])
+                starts = _around(touched, 0, 1).union(found["days"])
                 ends = {row[0] for row in periods.where(first.isin(starts)).select(last).distinct().collect()}
                 if starts | ends <= _around(touched, 1 - reach, reach - 1):
                     return warehouse[BUSY_PERIODS].replace(periods, starts)

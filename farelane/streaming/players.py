@@ -39,7 +39,7 @@ def start_player_stats(warehouse: Warehouse, records: DataFrame, *, available_no
         players, counts, counted = warehouse[CURRENT_PLAYERS], warehouse[CURRENT_NAME_COUNTS], warehouse[_COUNTED]
         with merging(players, parse_profiles(batch), ["player_id"], newest_profiles) as merged:
             versions, touched = players.versions(), set(map(str, merged.partitions))
-            before = {name: version for name, version in versions.items() if name not in touched} | merged.versions_before
+            before = {name: versions[name] for name in versions.keys() - touched} | merged.versions_before
             if before and before == dict(counted.read().collect()):
                 _count_renames(counts, merged)
             else:

@@ -42,7 +42,8 @@ def start_trip_tables(
                 return
             period, raw_table = DaySet(found["days"]), warehouse[RAW_TRIPS]
             history = valid_trips(raw_table.read({day.replace(day=1) for day in period.days}), period)
-            earlier = scratch.store(join_null_safe(history, arrivals.select(*TRIP_KEY), TRIP_KEY, "left_semi").distinct())
+            earlier = join_null_safe(history, arrivals.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+            earlier = scratch.store(earlier.distinct())
             raw_table.append(arrivals.subtract(earlier))
             with merging(warehouse[STAGED_TRIPS], stage(earlier.union(arrivals), lookups, period), TRIP_KEY) as merged:
                 merged = compacted_when_due(merged, batch_id)
@@ -52,7 +53,9 @@ def start_trip_tables(
     return start(valid_trips(raw, window).writeStream.foreachBatch(handle), warehouse, job, available_now)
 
 
-def start_staging(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, **options) -> StreamingQuery:
+def start_staging(
+    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, window: RunWindow, **options
+) -> StreamingQuery:
     """:func:`start_trip_tables` without the reports."""
     return start_trip_tables(warehouse, raw, lookups, window, reports=(), **options)
 

@@ -73,7 +73,8 @@ def test_a_total_near_a_trillion_is_right_to_the_cent(spark, partitions):
 
 def test_sums_round_no_value(spark):
     rows = frame(spark, [(1, 1e-9), (1, 2e-9), (2, 1.005), (3, float("inf"))], group=INTEGER, amount=REAL)
-    tiny, half_cent, endless = (row[1:] for row in values(rows.groupBy("group").agg(exact_sum("amount"), rounded_mean("amount"))))
+    totals = values(rows.groupBy("group").agg(exact_sum("amount"), rounded_mean("amount")))
+    tiny, half_cent, endless = (row[1:] for row in totals)
     assert (tiny, half_cent, endless) == ((pytest.approx(3e-9), 0), (1.005, 1.01), (float("inf"),) * 2)
 
 

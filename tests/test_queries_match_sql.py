@@ -88,7 +88,8 @@ def test_queries_give_the_same_on_a_warehouse_as_on_extracts(spark, data_dir, wa
 
 
 def test_queries_read_a_warehouse_whole_and_as_stored_even_where_it_differs_from_raw(spark, warehouse):
-    year, records = RunWindow.of("2022-01-01", "2023-01-01"), [trip("2022-01-10"), trip("2022-06-10"), trip("2022-06-11")]
+    year = RunWindow.of("2022-01-01", "2023-01-01")
+    records = [trip("2022-01-10"), trip("2022-06-10"), trip("2022-06-11")]
     warehouse[RAW_TRIPS].replace(raw_frame(spark, records[:1]))
     warehouse[STAGED_TRIPS].replace(staged_frame(spark, records, year).withColumn("tolls_amount", F.lit(-1.0)))
     warehouse[PLAYER_STATS].replace(spark.createDataFrame([("Ann", 0)], PLAYER_STATS.schema))
@@ -109,8 +110,10 @@ def test_queries_read_a_warehouse_whole_and_as_stored_even_where_it_differs_from
 
 
 def test_the_data_dictionary_counts_the_nulls_of_all_ten_tables(spark, data_dir):
-    described = values(quality.describe_tables(spark, data_dir), "table_name", "column_position", "column_name", "null_count")
+    dictionary = quality.describe_tables(spark, data_dir)
+    described = values(dictionary, "table_name", "column_position", "column_name", "null_count")
     assert len({row[0] for row in described}) == 10
     for name, sql in {"staging.trips": plans_sql.STAGED_TRIPS, "dataset.players": "FROM players"}.items():
         rows = duck(data_dir).sql(sql).to_arrow_table()
-        assert [row[2:] for row in described if row[0] == name] == [(each, rows[each].null_count) for each in rows.column_names]
+        expected = [(column, rows[column].null_count) for column in rows.column_names]
+        assert [row[2:] for row in described if row[0] == name] == expected

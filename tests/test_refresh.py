@@ -202,7 +202,8 @@ def test_attached_checks_are_recorded_and_block_like_declared_ones(built, histor
 
 
 def test_a_check_attached_to_the_raw_table_blocks_staging(warehouse, tmp_path):
-    policy = CheckPolicy(attached={"ingestion.trips": [QueryCheck("loaded", "SELECT count(*) > 0 FROM ingestion.trips", 1)]})
+    has_rows = QueryCheck("loaded", "SELECT count(*) > 0 FROM ingestion.trips", 1)
+    policy = CheckPolicy(attached={"ingestion.trips": [has_rows]})
     folder = write_seeds(tmp_path)
     result = refresh.refresh_trip_tables(warehouse, folder, folder, "2022-01-01", "2022-02-01", checks=policy)
     assert list(result.statuses.values()) == ["failed"] + ["ok"] * 3 + ["blocked"] * 4
@@ -230,7 +231,8 @@ def test_a_chosen_table_runs_alone_from_its_stored_inputs(spark, built, lookups)
 
 
 def test_a_retraction_restores_earlier_versions_even_after_a_stop(spark, warehouse, history, lookups, monkeypatch):
-    bad = [trip(pickup, tip_amount=99.0, extracted_at="2022-04-01") for pickup in ("2022-01-10 06:00", "2022-01-20", None)]
+    pickups = "2022-01-10 06:00", "2022-01-20", None
+    bad = [trip(pickup, tip_amount=99.0, extracted_at="2022-04-01") for pickup in pickups]
     warehouse[RAW_TRIPS].replace(raw_frame(spark, HISTORY + bad))
     refresh.refresh_from_raw(warehouse, warehouse[RAW_TRIPS].read(), lookups, FIRST_QUARTER)
     before, extraction = files_of(warehouse), RunWindow.of_day("2022-04-01")

@@ -167,7 +167,8 @@ def test_refunds_pair_once_whichever_comes_first_and_only_within_reach(warehouse
 
 
 def test_a_refund_that_lands_far_behind_the_feed_is_still_paired(warehouse, feed):
-    for record in (trip(), trip(seconds=1, extracted_at="2022-06-01"), trip(fare_amount=-10.0, extracted_at="2022-02-03")):
+    refund = trip(fare_amount=-10.0, extracted_at="2022-02-03")
+    for record in (trip(), trip(seconds=1, extracted_at="2022-06-01"), refund):
         feed([record], alerts.start_refund_alerts, JANUARY)
     assert values(warehouse[alerts.REFUND_ALERTS].read(), "refund_extracted_at") == [at("2022-02-03")]
 
@@ -207,7 +208,8 @@ def test_a_renamed_player_counts_only_under_the_new_name(spark, warehouse, inbox
 def test_a_rename_writes_only_its_buckets_and_another_job_s_write_is_noticed(spark, warehouse, inbox, tmp_path):
     def deliver(*lines):
         (inbox / f"{len(list(inbox.iterdir()))}.json").write_text("".join(lines))
-        players.start_player_stats(warehouse, profile_record_stream(spark, str(inbox)), available_now=True).awaitTermination()
+        records = profile_record_stream(spark, str(inbox))
+        players.start_player_stats(warehouse, records, available_now=True).awaitTermination()
         return dict(values(warehouse[players.CURRENT_NAME_COUNTS].read()))
 
     expected = deliver(*(profile_line(number, player_id=number, name=f"n{number}") for number in range(40)))
