@@ -25,7 +25,7 @@ USUAL_FORMS = {
     "card": re.compile(r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     "phone": re.compile(r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4}|0\d(?:[ .]\d\d){4}"),
     "iban": re.compile(r"\w{4}(?: \w{4}){3,}(?: \w+)?"),
-    "national_id": re.compile(r"\d{3}-\d{2}-\d{4}"),
+    "ssn": re.compile(r"\d{3}-\d{2}-\d{4}"),
     "name": re.compile(rf"{TITLE} .+|\w+ [A-Z]\. \w+"),
 }
 # Common given names, surnames, and words that end a street's name.
@@ -61,9 +61,9 @@ CUES = {
     "card": _words("amex card carte credit debit kreditkarte mastercard tarjeta visa"),
     "phone": _words("call cell fax mobile phone tel telefon telephone teléfono téléphone"),
     "iban": _words("account bank iban konto transfer"),
-    "national_id": _words("passport security ssn taxpayer"),
+    "ssn": _words("passport security ssn taxpayer"),
     "secret": _words("apikey bearer credential key passwd password secret token"),
-    "birth_date": _words("birth birthday born dob geboren nacimiento naissance"),
+    "birthdate": _words("birth birthday born dob geboren nacimiento naissance"),
     "address": _words("address deliver live lives resides ship"),
     "name": _words("contact dear name patient regards signed sincerely"),
 }
@@ -118,7 +118,7 @@ def check_digits(candidate: Candidate) -> int:
             return 0 if _is_ip_address(value) else -1
         case "phone":
             return 0 if 7 <= len(digits) <= 12 else -1
-        case "national_id":
+        case "ssn":
             return -1 if digits.startswith(("000", "666", "9")) else 0
     return 0
 

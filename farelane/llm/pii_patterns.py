@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "iban", "national_id", "secret", "birth_date", "address", "name")
+KINDS = (*CERTAIN_KINDS, "iban", "ssn", "secret", "birthdate", "address", "name")
 
 _MAILBOX_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _MAIL_HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -22,9 +22,9 @@ _NUMERIC_FORMS = {
     "card": r"(?<!\w)[0-9](?:[ -]?[0-9]){12,18}(?!\w)",
     "phone": r"(?<![\w+])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,3}(?!\w)",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "national_id": r"\b[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}\b",
+    "ssn": r"\b[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}\b",
     "secret": r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+",
-    "birth_date": r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
+    "birthdate": r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
     "address": rf"\b[0-9]{{1,5}}[A-Za-z]?(?: {_CAPITALISED}){{2,4}}\b",
 }
 _NUMERIC_PATTERNS = {kind: re.compile(form) for kind, form in _NUMERIC_FORMS.items()}

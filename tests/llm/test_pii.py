@@ -22,9 +22,9 @@ PERSONAL = [
     ("card", "my card is {}", "4111 1111 1111 1112"),
     ("phone", "please call {} now", "(202) 555-0143"),
     ("iban", "send it to {} soon", "DE89 3704 0044 0532 0130 00"),
-    ("national_id", "SSN: {}", "078-05-1120"),
+    ("ssn", "SSN: {}", "078-05-1120"),
     ("secret", 'token = "{}"', "0123456789abcdef0123456789abcdef"),
-    ("birth_date", "was born on {} in town", "1984-02-29"),
+    ("birthdate", "was born on {} in town", "1984-02-29"),
     ("address", "lives at {}, upstairs", "12 Invented Street"),
     ("name", "we met {} there", "Maria Schmidt"),
     ("name", "ask {} first", "Dr. Quuxly"),
