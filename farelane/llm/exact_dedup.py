@@ -24,6 +24,8 @@ DISK_BACKED_STATE = {
     # All stores of an executor share one cache, however many partitions it holds.
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    # Otherwise every store reserves megabytes of disk before it holds anything.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
