@@ -8,8 +8,8 @@ Only the groups are wanted, so most candidates need no comparison:
 
 1. Documents with equal sets become one node, and a half that no other node has is never paired.
 2. Each node is compared with the most central node that it meets, which settles a group of near copies in linear time.
-3. Where a bucket still holds nodes not known to be linked, an exact bound on overlap clears out those that merely share
-   boilerplate, and the remaining pairs across groups are compared in blocks.
+3. Some buckets still hold nodes not known to be linked. Their pairs are never listed. An exact prefix filter (Xiao et
+   al. 2008) finds the few that can still be links, and passes over nodes that merely share boilerplate.
 """
 
 import math
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -99,7 +99,7 @@ def _groups(documents: DataFrame, rule: NearDuplicates, id_column: str, text_col
             .agg(F.min("doc").alias("doc"), F.first("halves").alias("halves"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        suspects = scratch.store(_with_shared_halves(nodes, rule))
+        suspects = scratch.store(_with_shared_halves(nodes, 1))
         wanted = nodes.join(suspects, "node", "left_semi").select("doc", "node")
         texts = with_texts(wanted, documents, id_column, text_column)
         sets = with_results(texts, partial(_sets, rule), "shingles array<long>", "text").select("node", "shingles")
@@ -114,21 +114,21 @@ def _groups(documents: DataFrame, rule: NearDuplicates, id_column: str, text_col
         return materialize(rows.withColumn("kept", F.col("doc") == F.col("keeper")), "near-duplicate-groups")
 
 
-def _with_shared_halves(nodes: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """The nodes that share a half of both collections, with those halves. A central node shares them with many."""
-    halves = nodes.select("node", F.posexplode("halves").alias("position", "half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1)
-    on_left = F.col("position") < rule.halves
+def _with_shared_halves(nodes: DataFrame, more_than: int) -> DataFrame:
+    """The nodes that have, on both sides, halves of ``more_than`` nodes. A central node shares its own with many."""
+    halves = nodes.select("node", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").count().where(F.col("count") > more_than)
+    on_left = F.col("half") % 2 == 0
     return (
         join_summary(halves, shared, "half")
         .groupBy("node")
         .agg(
             F.collect_list(F.when(on_left, F.col("half"))).alias("lefts"),
             F.collect_list(F.when(~on_left, F.col("half"))).alias("rights"),
-            F.sum("count").alias("centrality"),
+            # A fraction breaks ties, and unlike a second column it lets Spark find the maximum without sorting.
+            (F.sum("count") + F.xxhash64("node") / 2.0**64).alias("centrality"),
         )
         .where((F.size("lefts") > 0) & (F.size("rights") > 0))
-        .join(nodes.select("node", "size"), "node")
     )
 
 
@@ -147,80 +147,69 @@ class _Search:
     scratch: Scratch
 
     def links(self, suspects: DataFrame) -> DataFrame:
-        trials, _ = self._try_pivots(_table_entries(suspects), 1)
-        entries, crowded = self._unsettled(_table_entries(_labelled(suspects, trials)))
+        trials, _ = self._try_pivots(suspects)
+        # A crowded bucket may hold several groups of near copies, each of which needs a pivot of its own.
         for _ in range(1, self.rule.pivots_per_bucket):
-            if not crowded:
-                break
-            # A bucket may hold several groups of near copies, each of which needs a pivot of its own.
-            done = trials.where("linked").select("source").union(trials.select("target")).toDF("node")
-            more, progress = self._try_pivots(entries.join(done, "node", "left_anti"), self.rule.crowded_bucket)
-            if not progress:
-                break
+            done = trials.where("linked").select("source").union(trials.select("target")).toDF("node").distinct()
+            free = suspects.join(done, "node", "left_anti").withColumn("halves", F.concat("lefts", "rights"))
+            more, new_links = self._try_pivots(self.scratch.store(_with_shared_halves(free, self.rule.crowded_bucket)))
             trials = trials.union(more)
-            entries, crowded = self._unsettled(_labelled(entries.drop("label", "crowded"), trials))
-        bounded = self._with_overlap_bound(entries) if crowded else entries.withColumn("overlap", F.col("size"))
-        return trials.union(self._compare(self._pairs_across_groups(bounded))).where("linked").drop("linked")
+            if new_links < self.rule.crowded_bucket:
+                break
+        rest = self._pairs_across_groups(self._prefixes(self._unsettled(suspects, trials)))
+        return trials.union(self._compare(rest)).where("linked").drop("linked")
 
-    def _try_pivots(self, entries: DataFrame, more_than: int) -> tuple[DataFrame, int]:
-        """Compare each node with the most central one in its buckets of ``more_than`` nodes, and count the links."""
+    def _try_pivots(self, suspects: DataFrame) -> tuple[DataFrame, int]:
+        """Compare each node with the most central one in any of its buckets, and count the links."""
+        entries = _table_entries(suspects)
         pivots = entries.groupBy("bucket").agg(
-            F.max_by("node", _precedence()).alias("target"), F.max(_precedence()).alias("best"), F.count("*").alias("n")
+            F.max_by("node", "centrality").alias("target"), F.max("centrality").alias("best")
         )
         pairs = (
-            join_summary(entries.select("bucket", "node"), pivots.where(F.col("n") > more_than), "bucket")
-            .groupBy(F.col("node").alias("source"))
+            join_summary(entries.select("bucket", F.col("node").alias("source")), pivots, "bucket")
+            .groupBy("source")
             .agg(F.max_by("target", "best").alias("target"))
             .where(F.col("source") != F.col("target"))
         )
         trials, found = self.scratch.store_measuring(self._compare(pairs), links=F.count_if("linked"))
         return trials, found["links"]
 
-    def _unsettled(self, entries: DataFrame) -> tuple[DataFrame, bool]:
-        """The entries of buckets that hold several labels, and whether any of those is crowded."""
-        buckets = entries.groupBy("bucket").agg(
-            (F.min("label") < F.max("label")).alias("mixed"), (F.count("*") > self.rule.crowded_bucket).alias("crowded")
-        )
-        entries = join_summary(entries, buckets.where("mixed").drop("mixed"), "bucket")
-        entries, found = self.scratch.store_measuring(entries, crowded=F.count_if("crowded"))
-        return entries, found["crowded"] > 0
+    def _unsettled(self, suspects: DataFrame, trials: DataFrame) -> DataFrame:
+        """The sets of the nodes in buckets with several labels. A label is a node's linked pivot, or else the node."""
+        pivots = trials.where("linked").select(F.col("source").alias("node"), F.col("target").alias("label"))
+        entries = _table_entries(suspects.join(pivots, "node", "left").withColumn("label", F.coalesce("label", "node")))
+        mixed = entries.groupBy("bucket").agg(_has_several_labels()).where("mixed")
+        nodes = join_summary(entries, mixed, "bucket").select("node", "label").distinct()
+        return self.scratch.store(self.sets.join(nodes, "node"))
 
-    def _with_overlap_bound(self, entries: DataFrame) -> DataFrame:
-        """Add the most shingles that a node can share with another group in its bucket, and drop it if too few.
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """Each node's shingles that can be the rarest it shares with a linked node of another label.
 
-        In a crowded bucket, that is the number of its shingles that occur under another label in any crowded bucket.
+        If a shingle is that rarest one, the two nodes have at most ``overlap`` in common: it and the commoner ones.
         """
-        crowd = entries.where("crowded").select("node", "label").distinct()
-        sets = self.scratch.store(self.sets.join(crowd, "node"))
-        shingles = sets.select("node", "label", F.explode("shingles").alias("shingle"))
-        spread = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-        shared = join_summary(shingles, spread, "shingle").groupBy("node").count()
-        overlap = F.when(F.col("crowded"), F.col("count")).otherwise(F.col("size"))
-        rows = join_summary(entries, shared, "node", "left").withColumn("overlap", overlap).drop("count")
+        size = F.size("shingles").cast("long").alias("size")
+        shingles = sets.select("*", size).select("node", "label", "size", F.explode("shingles").alias("shingle"))
+        shared = shingles.groupBy("shingle").agg(F.count("*").alias("nodes"), _has_several_labels()).where("mixed")
+        overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), "shingle"))
+        rows = join_summary(shingles, shared.drop("mixed"), "shingle").withColumn("overlap", overlap)
         return self.scratch.store(rows.where(self.rule.linked(F.col("overlap"), F.col("size"), F.col("overlap"))))
 
-    def _pairs_across_groups(self, entries: DataFrame) -> DataFrame:
-        """Nodes outside a bucket's largest group, each against those of other groups that it could be linked with."""
-        size, overlap = F.col("size"), F.col("overlap")
-        groups = entries.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.min(size).alias("size"))
-        buckets = groups.groupBy("bucket").agg(
-            F.max(F.struct("n", "label"))["label"].alias("largest"),
-            F.min(size).alias("least_size"),
-            F.ceil(F.sum("n") / self.rule.block_size).alias("blocks"),
-        )
-        entries = join_summary(entries, buckets, "bucket").where(self.rule.linked(overlap, size, F.col("least_size")))
-        entries = self.scratch.store(entries)
-        outsiders = entries.where(F.col("label") != F.col("largest"))
-        outsiders = outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        others = entries.select(
-            "bucket",
-            F.pmod(F.xxhash64("node"), "blocks").alias("block"),
+    def _pairs_across_groups(self, prefixes: DataFrame) -> DataFrame:
+        """Per shingle, the nodes outside its largest group against blocks of the others, where sizes allow a link."""
+        groups = prefixes.groupBy("shingle", "label").count()
+        largest = groups.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
+        blocks = F.ceil(F.col("nodes") / self.rule.block_size)
+        outsiders = join_summary(prefixes, largest, "shingle").where(F.col("label") != F.col("largest"))
+        others = prefixes.select(
+            "shingle",
+            F.pmod(F.xxhash64("node"), blocks).alias("block"),
             F.struct("node", "label", "size", "overlap").alias("other"),
         )
         return (
-            outsiders.join(others, ["bucket", "block"])
+            outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .join(others, ["shingle", "block"])
             .where(F.col("label") != F.col("other.label"))
-            .where(self.rule.linked(F.least(overlap, "other.overlap"), size, F.col("other.size")))
+            .where(self.rule.linked(F.least("overlap", "other.overlap"), F.col("size"), F.col("other.size")))
             .select(F.least("node", "other.node").alias("source"), F.greatest("node", "other.node").alias("target"))
             .distinct()
         )
@@ -233,15 +222,8 @@ class _Search:
         return both.select("source", "target", linked.alias("linked"))
 
 
-def _precedence() -> Column:
-    """Centrality, with ties broken by a hash. As one number it can be aggregated without sorting."""
-    return F.col("centrality") + F.xxhash64("node") / 2.0**64
-
-
-def _labelled(rows: DataFrame, trials: DataFrame) -> DataFrame:
-    """Add a ``label`` that only linked nodes share: the pivot that the node is linked with, or else the node."""
-    pivots = trials.where("linked").select(F.col("source").alias("node"), F.col("target").alias("label"))
-    return rows.join(pivots, "node", "left").withColumn("label", F.coalesce("label", "node"))
+def _has_several_labels() -> Column:
+    return (F.min("label") < F.max("label")).alias("mixed")
 
 
 def _shingle_sets(rule: NearDuplicates, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -271,6 +253,8 @@ def _sketches(rule: NearDuplicates, texts: Texts) -> pa.Array:
     halves = np.arange(count, dtype=np.uint64)[:, None] << np.uint64(32)
     for layer in minima.reshape(rule.hashes_per_half, count, len(starts)):
         halves = mix(halves ^ layer)
+    # Left halves are even, and right halves odd.
+    halves = halves << np.uint64(1) | np.arange(count, dtype=np.uint64)[:, None] % 2
     return as_struct(
         digest=pa.array([xxh3_128_digest(own) for own in np.split(hashes, offsets[1:-1])], pa.binary()),
         size=sizes,
