@@ -92,5 +92,5 @@ def test_every_staged_trip_is_published_or_quarantined_once(spark, warehouse):
 def test_a_rerun_does_not_double_rejected_rows(spark, warehouse):
     raw = raw_frame(spark, [trip(), trip(None), trip(None)])
     for _ in range(2):
-        quarantine.quarantine_rejected_rows(warehouse, raw, JANUARY)
+        quarantine.quarantine_all_rejected_rows(warehouse, raw, JANUARY)
     assert values(warehouse[quarantine.REJECTED_TRIPS].read(), "reason") == ["no_pickup", "no_pickup"]
