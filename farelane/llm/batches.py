@@ -16,7 +16,7 @@ from farelane.session import ship_library
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Work per byte is fastest on chunks that fit a processor's cache, and work per distinct word on larger ones.
 SMALL_CHUNK = 1 << 18
-LARGE_CHUNK = 1 << 22
+LARGE_CHUNK = 1 << 21
 MAX_PENDING_COUNTS = 1_000_000
 
 
@@ -87,7 +87,10 @@ def count_in_texts(
                 if len(pending[0]) > MAX_PENDING_COUNTS // 2:
                     yield from pending.pop().to_batches(1 << 16)
         if pending:
-            yield from _add_counts(pa.concat_tables(pending)).to_batches(1 << 16)
+            pending = [_add_counts(pa.concat_tables(pending))]
+            yield from pending.pop().to_batches(1 << 16)
+        # The worker lives on, and later tasks would otherwise carry the freed hash tables' memory.
+        pa.default_memory_pool().release_unused()
 
     partial = ready_for_python(rows).withColumn("text", utf8("text")).mapInArrow(run, f"{keys}, count long")
     return partial.groupBy(*partial.columns[:-1]).agg(F.sum("count").alias("count"))

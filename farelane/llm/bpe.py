@@ -169,6 +169,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return ready_for_python(rows).withColumn("decoded", decoded(ids_column))
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one step, so that a task needs one Python worker and not two."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def both_ways(texts: Texts) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return as_struct(token_ids=ids, decoded=shared.value.decode(ids))
+
+    fields = "token_ids array<int>, decoded string"
+    return with_results(documents, both_ways, fields, text_column, chunk_bytes=LARGE_CHUNK)
+
+
 def _word_boundaries(texts: Texts) -> np.ndarray:
     """For each byte position and the end, whether the byte-level pre-tokenizer starts a word there.
 

@@ -54,7 +54,7 @@ class LanguageModel:
         best = totals.max(axis=0)
         # Words are not independent, so the evidence is taken to grow with the square root of their number.
         confidence = (best > 0) / (10 ** ((totals - best) / np.sqrt(np.maximum(words.counts, 1)))).sum(axis=0)
-        has_letter = sums(classes == _LETTER, texts.offsets) > 0
+        has_letter = texts.runs(classes == _LETTER).counts > 0
         choice = np.where(has_letter, totals.argmax(axis=0), len(self.languages))
         return pa.array([*self.languages, UNDETERMINED]).take(choice), confidence * has_letter
 
@@ -66,7 +66,7 @@ class LanguageModel:
             features, owners = _features(Texts.of(words.to_arrow().take(pending)), length)
             found, entries = table.features.find_all(features)
             known = np.bincount(owners[found[changes(found)]], minlength=len(pending))
-            cells = table.languages[entries] * len(words) + pending[owners[found]]
+            cells = table.languages[entries].astype(np.int64) * len(words) + pending[owners[found]]
             np.add.at(scores.reshape(-1), cells, table.gains[entries] / known[owners[found]])
             pending = pending[known == 0]
         return scores
@@ -81,7 +81,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Count words and their n-grams per language, over all rows that have a label other than ``und``.
 
-    The model is broadcast, so it holds only the ``max_entries`` relatively most frequent ones, at 20 bytes each. A
+    The model is broadcast, so it holds only the ``max_entries`` relatively most frequent ones, at 16 bytes each. A
     rarer word is scored by its n-grams like an unseen one.
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("language"), F.col(text_column).alias("text"))
@@ -100,7 +100,7 @@ def fit_languages(
     for length in range(max_ngram + 1):
         own = entries.filter(pc.field("length") == length)
         gains = np.log10(np.maximum(own["share"].to_numpy() / UNSEEN_FREQUENCY, 1)).astype(np.float32)
-        numbers = pc.index_in(own["language"], languages).to_numpy().astype(np.int64)
+        numbers = pc.index_in(own["language"], languages).to_numpy()
         tables.append(_Frequencies(KeyIndex(own["feature"].to_numpy()), numbers, gains))
     return LanguageModel(languages.to_pylist(), tables)
 

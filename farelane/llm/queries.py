@@ -137,7 +137,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Each document's ``token_ids``, with the figures by which a reader can verify them."""
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(documents, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
