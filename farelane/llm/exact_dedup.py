@@ -13,7 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm.rows import document_key, join_summary, keep_winners, with_texts
+from farelane.functions import is_among
+from farelane.llm.rows import document_key, join_summary, keep_winners, spare_name, with_texts
 from farelane.session import materialized_briefly, new_folder
 from farelane.storage.files import Files
 
@@ -109,21 +110,21 @@ class DigestIndex:
                 return
             entries = changes.where(F.isnotnull("copies")).drop("doc", "file")
             arrivals = changes.where(F.isnull("copies")).join(entries.select("digest"), "digest", "left_semi")
-            wanted = arrivals.select("digest", "doc", "file").union(entries.select("digest", "first.doc", "first.file"))
-            with materialized_briefly(wanted.distinct(), "digest-hits") as (wanted, _):
-                variants = self._fetch(wanted).select("digest", "text").distinct().groupBy("digest").count()
+            hits = arrivals.select("doc", "file").union(entries.select("first.doc", "first.file"))
+            with materialized_briefly(hits, "digest-hits", files=F.collect_set("file")) as (hits, found):
+                variants = self._fetch(hits, found["files"]).drop("doc").distinct().groupBy("digest").count()
                 variants.where(F.col("count") > 1).select("digest").write.parquet(self._path("collisions"), "append")
             entries.write.parquet(self._path("hit-entries"), "append")
 
-    def _fetch(self, arrivals: DataFrame) -> DataFrame:
-        """``(doc, digest, text)`` of the arrivals' rows, read from no other files than theirs."""
-        files = [row.file for row in arrivals.select("file").distinct().collect()]
-        stored = self.corpus.where(_file_of(self.corpus).isin(files))
-        rows = with_texts(arrivals.select("doc", "digest").distinct(), stored, self.id_column, self.text_column)
-        return rows.withColumn("text", normalised(F.col("text")))
+    def _fetch(self, arrivals: DataFrame, files: list[str]) -> DataFrame:
+        """``(doc, text, digest)`` of the arrivals' rows, read from no other files than theirs."""
+        file = spare_name(self.corpus, "file")
+        stored = self.corpus.withColumn(file, _file_of(self.corpus)).where(is_among(file, files))
+        rows = with_texts(arrivals, stored, self.id_column, self.text_column, "left_semi")
+        return rows.withColumn("text", normalised(F.col("text"))).withColumn("digest", self.digest(F.col("text")))
 
     def _group_by_text(self, arrivals: DataFrame) -> DataFrame:
-        texts = self._fetch(arrivals)
+        texts = self._fetch(arrivals, arrivals.agg(F.collect_set("file")).first()[0])
         groups = texts.groupBy("text").agg(F.min("doc").alias("keeper"), F.count("*").alias("copies"))
         return join_summary(texts, groups, "text").drop("text")
 

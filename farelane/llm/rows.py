@@ -55,11 +55,13 @@ def screen(documents: DataFrame, id_column: str, facts: DataFrame) -> tuple[Data
     return marked.where(maybe).drop(number, bits), marked.where(~maybe).drop(number, bits)
 
 
-def with_texts(facts: DataFrame, documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``facts``, which has a row per ``doc``, with the ``text`` of each row of ``documents`` that has this key."""
+def with_texts(
+    facts: DataFrame, documents: DataFrame, id_column: str, text_column: str, how: str = "inner"
+) -> DataFrame:
+    """The key ``doc`` and the ``text`` of each row of ``documents`` that ``facts`` names, joined with those facts."""
     candidates, _ = screen(documents, id_column, facts)
     keyed = candidates.select(document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
-    return keyed.join(facts, "doc")
+    return keyed.join(facts, "doc", how)
 
 
 def attach(documents: DataFrame, facts: DataFrame, name: str, id_column: str, text_column: str) -> DataFrame:
