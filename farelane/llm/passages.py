@@ -59,7 +59,7 @@ def find_repeated_passages(
     min_words: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
-    crowded_variety: int = 64,
+    max_group: int = 2048,
 ) -> DataFrame:
     """Add the stretches of each text that belong to a passage of at least ``min_words`` words with several occurrences.
 
@@ -68,14 +68,14 @@ def find_repeated_passages(
     compared exactly. Null and short texts have no spans. Rows with the same id and text repeat each other, and none of
     them comes before another.
 
-    A phrase that occurs in very many different surroundings would put all its suffixes into one task. Surroundings
-    fall into 64 classes by hash, and a phrase seen in ``crowded_variety`` of them is split up by whole windows instead.
+    Suffixes that start with the same phrase are sorted together. A phrase with more than ``max_group`` different
+    surroundings is split up by whole windows instead, which costs more but spreads over all tasks.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
     sampling = _Sampling(min_words)
     with Scratch(documents.sparkSession, "suffixes") as scratch:
-        shared = scratch.store(_shared_seeds(documents, sampling, crowded_variety, scratch, id_column, text_column))
+        shared = scratch.store(_shared_seeds(documents, sampling, scratch, id_column, text_column))
         place = f"struct<doc: {shared.schema['doc'].dataType.simpleString()}, word: long>"
         suffixes = map_texts(
             with_texts(shared, documents, id_column, text_column),
@@ -83,7 +83,9 @@ def find_repeated_passages(
             f"seed long, suffix binary, before binary, place {place}, first_window long",
         )
         suffixes = scratch.store(suffixes.withColumn("context", F.xxhash64("before", "suffix")))
-        marks = materialize(_marked_windows(suffixes, sampling), "repeated-windows")
+        sizes = suffixes.groupBy("seed").agg((F.count_distinct("context") > max_group).alias("crowded"))
+        groups = _sort_groups(suffixes, scratch.store(sizes.where("crowded")), sampling)
+        marks = materialize(_marked_windows(suffixes, groups, sampling), "repeated-windows")
 
     name = spare_name(documents, "windows")
     marked = attach(documents, marks, name, id_column, text_column)
@@ -99,33 +101,49 @@ def remove_repeated_passages(documents: DataFrame, text_column: str = "text", **
 
 
 def _shared_seeds(
-    documents: DataFrame, sampling: _Sampling, crowded_variety: int, scratch: Scratch, id_column: str, text_column: str
+    documents: DataFrame, sampling: _Sampling, scratch: Scratch, id_column: str, text_column: str
 ) -> DataFrame:
     """Per ``doc``, the hashes of its picked phrases that are picked elsewhere too. No other suffix can match."""
     keyed = documents.select(document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
-    picks = with_results(keyed, partial(_seeds, sampling), "picks array<struct<seed: long, variant: int>>", "text")
-    picks = scratch.store(picks.select("doc", F.xxhash64("doc").alias("owner"), "picks"))
-    seeds = picks.select("owner", F.inline("picks"))
-    variety = F.bit_count(F.bit_or(F.expr("shiftleft(1L, variant)")))
-    counts = seeds.groupBy("seed").agg(F.count("*").alias("n"), (variety >= crowded_variety).alias("crowded"))
-    return (
-        join_summary(seeds, counts.where(F.col("n") > 1), "seed")
-        .groupBy("owner")
-        .agg(F.collect_set("seed").alias("seeds"), F.collect_set(F.when(F.col("crowded"), seeds.seed)).alias("crowded"))
-        .join(picks.select("owner", "doc").distinct(), "owner")
-        .drop("owner")
-    )
+    picks = with_results(keyed, partial(_seeds, sampling), "seeds array<long>", "text")
+    picks = scratch.store(picks.select("doc", F.xxhash64("doc").alias("owner"), "seeds"))
+    seeds = picks.select("owner", F.explode("seeds").alias("seed"))
+    shared = join_summary(seeds, seeds.groupBy("seed").count().where(F.col("count") > 1), "seed")
+    by_owner = shared.groupBy("owner").agg(F.collect_set("seed").alias("seeds"))
+    return by_owner.join(picks.select("owner", "doc").distinct(), "owner").drop("owner")
 
 
-def _marked_windows(suffixes: DataFrame, sampling: _Sampling) -> DataFrame:
-    """Per ``doc``, runs of windows with a bit for each that is repeated, and for each that is not the first."""
-    # Equal suffixes with equal words before them are sorted and compared once, however many there are.
+def _sort_groups(suffixes: DataFrame, crowded_seeds: DataFrame, sampling: _Sampling) -> DataFrame:
+    """The suffixes to sort, each in the ``group`` of all that it can match. Equal ones become one, however many.
+
+    A suffix with a crowded seed gives way to each of its windows, ``shift`` words after its first.
+    """
     distinct = suffixes.groupBy("seed", "context", "suffix", "before").agg(
         F.count("*").alias("copies"), F.min("place").alias("earliest")
     )
+    crowded, words = F.col("crowded"), F.col("words")
+    window = F.concat(F.array_join(F.slice(words, F.col("shift") + 1, sampling.min_words), " "), F.lit(" "))
+    return (
+        distinct.join(crowded_seeds, "seed", "left")
+        .withColumn("words", F.when(crowded, F.split(F.concat("before", "suffix").cast("string"), " ")))
+        .withColumn("shift", F.explode_outer(F.sequence(F.lit(0), F.array_size(words) - 1 - sampling.min_words)))
+        .withColumn("suffix", F.when(crowded, window.cast("binary")).otherwise(F.col("suffix")))
+        .withColumn("before", F.when(crowded, F.lit(b"")).otherwise(F.col("before")))
+        .withColumn("group", F.when(crowded, F.xxhash64("suffix")).otherwise(F.col("seed")))
+        .withColumn("shift", F.zeroifnull("shift"))
+        .drop("crowded", "words")
+    )
+
+
+def _marked_windows(suffixes: DataFrame, groups: DataFrame, sampling: _Sampling) -> DataFrame:
+    """Per ``doc``, runs of windows with a bit for each that is repeated, and for each that is not the first."""
     place = suffixes.schema["place"].dataType.simpleString()
     schema = f"seed long, context long, earliest {place}, repeated long, original long"
-    matches = map_groups(distinct, partial(_match_neighbours, sampling), schema, "seed", "suffix")
+    matches = (
+        map_groups(groups, partial(_match_neighbours, sampling), schema, "group", "suffix")
+        .groupBy("seed", "context", "earliest")
+        .agg(F.bit_or("repeated").alias("repeated"), F.bit_or("original").alias("original"))
+    )
     original = F.when(F.col("place") == F.col("earliest"), F.col("original")).otherwise(0)
     run = F.struct("first_window", "repeated", F.col("repeated").bitwiseXOR(original).alias("copied"))
     marked = suffixes.join(matches, ["seed", "context"])
@@ -134,25 +152,19 @@ def _marked_windows(suffixes: DataFrame, sampling: _Sampling) -> DataFrame:
 
 def _seeds(sampling: _Sampling, texts: Texts) -> pa.Array:
     words = texts.words()
-    picked, first, windows = sampling.minimisers(words)
-    picks = as_struct(
-        seed=words.phrase_hashes(picked, sampling.seed_words).view(np.int64),
-        variant=(words.phrase_hashes(first, windows + sampling.min_words - 1) % 64).astype(np.int32),
-    )
-    return as_struct(picks=as_lists(picks, np.searchsorted(picked, words.offsets)))
+    picked, _, _ = sampling.minimisers(words)
+    seeds = words.phrase_hashes(picked, sampling.seed_words).view(np.int64)
+    return as_struct(seeds=as_lists(seeds, np.searchsorted(picked, words.offsets)))
 
 
 def _suffixes(sampling: _Sampling, texts: Texts, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words = texts.words()
     picked, first, windows = sampling.minimisers(words)
     seeds = words.phrase_hashes(picked, sampling.seed_words).view(np.int64)
-    shared, crowded = (np.isin(seeds, rows[name].flatten().to_numpy()) for name in ("seeds", "crowded"))
-    sparse, dense = shared & ~crowded, ranges(first[crowded], windows[crowded])
-    seeds = np.concatenate([seeds[sparse], words.phrase_hashes(dense, sampling.min_words).view(np.int64)])
-    ends = np.concatenate([(first + windows - 1)[sparse], dense]) + sampling.min_words
-    picked, first = np.concatenate([picked[sparse], dense]), np.concatenate([first[sparse], dense])
-    for start in range(0, len(seeds), SUFFIXES_PER_BATCH):
-        part = slice(start, start + SUFFIXES_PER_BATCH)
+    shared = np.flatnonzero(np.isin(seeds, rows["seeds"].flatten().to_numpy()))
+    ends = first + windows - 1 + sampling.min_words
+    for start in range(0, len(shared), SUFFIXES_PER_BATCH):
+        part = shared[start : start + SUFFIXES_PER_BATCH]
         text = words.text_of(picked[part])
         yield pa.record_batch(
             {
@@ -172,6 +184,7 @@ def _match_neighbours(sampling: _Sampling, suffixes: pa.RecordBatch) -> pa.Recor
     sort on that word restores their order, so that whatever agrees for ``min_words`` words is always adjacent.
     """
     grid, leads = _word_grid(sampling, suffixes)
+    leads += suffixes["shift"].to_numpy()
     copies, seniority = suffixes["copies"].to_numpy(), _ranks(suffixes["earliest"])
     repeated, original = np.zeros((2, len(grid)), np.int64)
     order = np.arange(len(grid))

@@ -34,8 +34,8 @@ def found(spark, texts, **options):
     return [[row.n_repeated_words, row.repeated_spans, row.n_copied_words, row.copied_spans] for row in rows]
 
 
-@pytest.mark.parametrize("crowded_variety", [64, 2])
-def test_spliced_passages_equal_brute_force(spark, crowded_variety):
+@pytest.mark.parametrize("max_group", [2048, 2])
+def test_spliced_passages_equal_brute_force(spark, max_group):
     dice, source = random.Random(1), [f"é{word}" for word in random_words(0, 1500)]
     texts = list(ODD_TEXTS)
     for seed in range(50):
@@ -44,13 +44,13 @@ def test_spliced_passages_equal_brute_force(spark, crowded_variety):
         texts.append(f" {prose(seed + 1, dice.randrange(20))} ".join(["", *pieces]))
     expected = brute_force(texts, 50)
     assert sum(bool(result[0]) for result in expected) > 10
-    assert found(spark, texts, crowded_variety=crowded_variety) == expected
+    assert found(spark, texts, max_group=max_group) == expected
 
 
-@pytest.mark.parametrize("min_words", [1, 13])
-def test_interleaved_matches_in_a_tiny_vocabulary_equal_brute_force(spark, min_words):
+@pytest.mark.parametrize(("min_words", "max_group"), [(1, 2048), (13, 2048), (13, 1)])
+def test_interleaved_matches_in_a_tiny_vocabulary_equal_brute_force(spark, min_words, max_group):
     texts = [" ".join(random_words(seed, seed, vocabulary=2)) for seed in range(45)]
-    assert found(spark, texts, min_words=min_words) == brute_force(texts, min_words)
+    assert found(spark, texts, min_words=min_words, max_group=max_group) == brute_force(texts, min_words)
 
 
 def test_only_later_occurrences_of_long_enough_passages_are_cut(spark):
