@@ -27,6 +27,8 @@ DISK_BACKED_STATE = {
     f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
     # Otherwise every store reserves megabytes of disk before it holds anything.
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+    # Batches are large and far apart, so an open store would only hold on to memory and threads.
+    f"{_STATE_STORE}.unloadOnCommit": "true",
 }
 
 
