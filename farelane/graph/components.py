@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.graph.paths import endpoints, relax
-from farelane.operators.combine import union_all
+from farelane.operators.combine import join_summary, union_all
 from farelane.session import Scratch, run_each
 
 
@@ -13,28 +13,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is the alternating large-star and small-star method of Kiveris et al. (2014). Each pass about
     halves the length of every chain, and no node's neighbours are ever gathered in one place.
+    Nodes may be of any type that Spark can order.
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
     links = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent"))
     passes = Scratch(edges.sparkSession, "links")
     links = passes.store(links.where(node != parent))
-    while True:
+    while not _are_stars(links):
         # Large star: every link skips to its parent's smallest neighbour.
-        # Rebalancing detaches the join from the aggregation, which lets Spark split a parent with many links.
-        grandparents = links.groupBy(node.alias("parent")).agg(F.min("parent").alias("lowest")).hint("rebalance")
-        raised = links.join(grandparents, "parent", "left").select(
-            "node", F.coalesce(lowest, parent).alias("parent"), lowest.isNotNull().alias("moved")
-        )
+        raised = join_summary(links, _lowest_parents(links).toDF("parent", "lowest"), "parent", "left")
+        raised = raised.select("node", F.coalesce(lowest, parent).alias("parent"))
         # Small star: a node keeps its smallest parent, and hands its other parents to that one.
-        links, progress = passes.advance(
-            raised.join(raised.groupBy("node").agg(F.min("parent").alias("lowest")), "node")
-            .groupBy(F.when(parent == lowest, node).otherwise(parent).alias("node"), lowest.alias("parent"))
-            .agg(F.bool_or(F.col("moved") | (parent != lowest)).alias("moved")),
-            moved=F.count_if("moved"),
+        links, _ = passes.advance(
+            join_summary(raised, _lowest_parents(raised), "node")
+            .select(F.when(parent == lowest, node).otherwise(parent).alias("node"), lowest.alias("parent"))
+            .distinct()
         )
-        links = links.drop("moved")
-        if not progress["moved"]:
-            return links.withColumnRenamed("parent", "component")
+    return links.withColumnRenamed("parent", "component")
 
 
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -63,6 +58,17 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return union_all([alone, *found]).groupBy("node").agg(F.min("component").alias("component"))
 
 
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents, or a parent and a child. One shuffle tells, where a pass takes several."""
+    roles = links.select("node", F.lit(True).alias("is_child")).union(links.select("parent", F.lit(False)))
+    counted = roles.groupBy("node").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("links"))
+    return counted.where(F.col("is_child") & (F.col("links") > 1)).isEmpty()
+
+
 def _smallest_both_ways(edges: DataFrame) -> DataFrame:
     own_ids = endpoints(edges).withColumn("value", F.col("node"))
     backwards = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "cost")

@@ -73,6 +73,18 @@ def test_strong_components(spark):
     assert values(found) == list(enumerate(smallest_mutually_reachable(matrix(32, edges))))
 
 
+@pytest.mark.parametrize(
+    "pairs",
+    [[], [(3, 3)], [(0, 1), (2, 0), (4, 3)], [(0, 1), (1, 0), (0, 1)], [(4, other) for other in range(9)]],
+    ids=["no edges", "loop", "stars", "repeated edge", "hub in the middle"],
+)
+def test_connected_components_of_small_shapes(spark, pairs):
+    edges = [(*pair, 1) for pair in pairs]
+    smallest = smallest_mutually_reachable(matrix(9, edges) + matrix(9, edges).T)
+    expected = [(node, component) for node, component in enumerate(smallest) if node != component]
+    assert values(connected_components(edge_frame(spark, edges))) == expected
+
+
 def test_connected_components_follow_a_long_shuffled_chain(spark):
     chain = Random(3).sample(range(40, 240), 200)
     edges = [*random_edges(3, 40, 25), *((one, other, 1) for one, other in zip(chain, chain[1:]))]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.dataset import Dataset
+from farelane.operators.combine import join_null_safe, join_summary
 from farelane.periods import RunWindow
 from farelane.plans.corrections import latest_with_copies
 from farelane.plans.refresh import write_staging
 from farelane.plans.staging import stage, stage_by_day
-from farelane.session import SHARED_FOLDER_SETTING, Scratch, materialized_briefly, shared_folder
+from farelane.session import SHARED_FOLDER_SETTING, Scratch, materialize, materialized_briefly, shared_folder
 from farelane.storage.files import Files
 from farelane.storage.sql import publish_views, query_warehouse
 
@@ -33,6 +34,31 @@ def inputs(spark, data_dir):
     return data.raw_trips, data.lookups, RunWindow.of_day("2022-02-03")
 
 
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share one key, in a session that broadcasts nothing and counts kilobytes as large."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    yield spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_summary(plan_of, skewed):
+    summary = skewed.groupBy("key").count()
+    stored = materialize(summary, "summary")
+    for joined in (join_summary(skewed, summary, "key"), join_null_safe(skewed, stored, ["key"])):
+        hot_rows = joined.agg(F.count_if(F.col("count") > 1), F.max("id"))
+        assert hot_rows.collect() == [(20_000, 59_999)]
+        assert "skew=true" in plan_of(hot_rows)[1]
+
+
 def test_staging_cuts_each_key_to_one_row_before_its_only_shuffle(plan_of, inputs):
     operators, details = plan_of(stage(*inputs))
     assert (operators.count("Exchange"), operators.count("BroadcastHashJoin")) == (1, 4)
