@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions import is_among
-from farelane.llm.rows import document_key, join_summary, keep_winners, spare_name, with_texts
+from farelane.llm.rows import document_key, keep_winners, spare_name, with_texts
+from farelane.operators.combine import join_summary
 from farelane.session import materialized_briefly, new_folder
 from farelane.storage.files import Files
 

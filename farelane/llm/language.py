@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import KeyIndex, as_struct, changes, owners_of, ranges, sums
 from farelane.llm.batches import LARGE_CHUNK, SMALL_CHUNK, count_in_texts, with_results
-from farelane.llm.rows import heaviest, join_summary, spare_name
+from farelane.llm.rows import heaviest, spare_name
 from farelane.llm.texts import Texts, Words, hash_slices, slices
+from farelane.operators.combine import join_summary
 from farelane.session import Scratch
 
 UNDETERMINED = "und"

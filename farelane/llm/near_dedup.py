@@ -26,8 +26,9 @@ from xxhash import xxh3_128_digest
 from farelane.graph.components import connected_components
 from farelane.llm.arrays import as_lists, as_struct, changes, mix, offsets_of
 from farelane.llm.batches import with_results
-from farelane.llm.rows import document_key, join_summary, keep_winners, with_texts
+from farelane.llm.rows import document_key, keep_winners, with_texts
 from farelane.llm.texts import Texts
+from farelane.operators.combine import join_summary
 from farelane.session import Scratch, materialize
 
 

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import as_lists, as_struct, changes, flattened, owners_of, ranges
 from farelane.llm.batches import map_groups, map_texts, with_results
-from farelane.llm.rows import attach, document_key, join_summary, spare_name, with_texts
+from farelane.llm.rows import attach, document_key, spare_name, with_texts
 from farelane.llm.spans import replace_spans
 from farelane.llm.texts import SPACE, TEXT_SPANS, Texts, Words
+from farelane.operators.combine import join_summary
 from farelane.session import Scratch, materialize
 
 SUFFIXES_PER_BATCH = 8192

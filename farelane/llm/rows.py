@@ -26,16 +26,6 @@ def document_key(id_column: str, text_column: str) -> Column:
     )
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with an aggregate per key, such that adaptive execution can split a hot key over many tasks.
-
-    It can't while the join reuses the partitioning of the aggregation. Passing a key through a generator hides that
-    partitioning, and unlike a repartition adds no shuffle of its own.
-    """
-    key = on if isinstance(on, str) else on[0]
-    return rows.join(summary.withColumn(key, F.explode(F.array(key))), on, how)
-
-
 def screen(documents: DataFrame, id_column: str, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split documents, without a shuffle, into those that ``facts.doc`` may name and those that it surely doesn't.
 

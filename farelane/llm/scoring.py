@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from farelane.llm.arrays import KeyIndex, as_lists, as_struct, sums
 from farelane.llm.batches import count_keys, with_results
 from farelane.llm.context_tree import ContextTree
-from farelane.llm.rows import heaviest, join_summary, spare_name
+from farelane.llm.rows import heaviest, spare_name
 from farelane.llm.texts import Texts
+from farelane.operators.combine import join_summary
 from farelane.session import materialize, materialize_measuring
 
 _END_TOKEN = -1
