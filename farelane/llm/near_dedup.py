@@ -9,7 +9,8 @@ Only the groups are wanted, so most candidates need no comparison:
 1. Documents with equal sets become one node, and a half that no other node has is never paired.
 2. Each node is compared with the most central node that it meets, which settles a group of near copies in linear time.
 3. Some buckets still hold nodes not known to be linked. Their pairs are never listed. An exact prefix filter (Xiao et
-   al. 2008) finds the few that can still be links, and passes over nodes that merely share boilerplate.
+   al. 2008) finds the few that can still be links. It passes over nodes that merely share boilerplate, and of a group's
+   members that look alike from outside it tries only one.
 """
 
 import math
@@ -157,7 +158,7 @@ class _Search:
             trials = trials.union(more)
             if new_links < self.rule.crowded_bucket:
                 break
-        rest = self._pairs_across_groups(self._prefixes(self._unsettled(suspects, trials)))
+        rest = self._pairs_across_groups(self._in_blocks(self._prefixes(self._unsettled(suspects, trials))))
         return trials.union(self._compare(rest)).where("linked").drop("linked")
 
     def _try_pivots(self, suspects: DataFrame) -> tuple[DataFrame, int]:
@@ -186,28 +187,51 @@ class _Search:
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """Each node's shingles that can be the rarest it shares with a linked node of another label.
 
-        If a shingle is that rarest one, the two nodes have at most ``overlap`` in common: it and the commoner ones.
+        If a shingle is that rarest one, the two nodes have at most its *tail* in common: it and the commoner ones,
+        ``overlap`` in number. Of a label's nodes with equal tails only the smallest stays, as it is the most similar.
         """
         size = F.size("shingles").cast("long").alias("size")
         shingles = sets.select("*", size).select("node", "label", "size", F.explode("shingles").alias("shingle"))
         shared = shingles.groupBy("shingle").agg(F.count("*").alias("nodes"), _has_several_labels()).where("mixed")
-        overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("nodes"), "shingle"))
-        rows = join_summary(shingles, shared.drop("mixed"), "shingle").withColumn("overlap", overlap)
-        return self.scratch.store(rows.where(self.rule.linked(F.col("overlap"), F.col("size"), F.col("overlap"))))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("nodes"), "shingle")
+        tail = commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self.scratch.store(
+            join_summary(shingles, shared.drop("mixed"), "shingle")
+            .withColumns({"overlap": F.row_number().over(tail), "tail": F.bit_xor("shingle").over(tail)})
+            .where(self.rule.linked(F.col("overlap"), F.col("size"), F.col("overlap")))
+            .groupBy("shingle", "label", "overlap", "tail")
+            .agg(F.min(F.struct("size", "node")).alias("smallest"))
+            .select("shingle", "label", "overlap", "smallest.*")
+        )
 
-    def _pairs_across_groups(self, prefixes: DataFrame) -> DataFrame:
-        """Per shingle, the nodes outside its largest group against blocks of the others, where sizes allow a link."""
-        groups = prefixes.groupBy("shingle", "label").count()
-        largest = groups.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
-        blocks = F.ceil(F.col("nodes") / self.rule.block_size)
-        outsiders = join_summary(prefixes, largest, "shingle").where(F.col("label") != F.col("largest"))
-        others = prefixes.select(
-            "shingle",
-            F.pmod(F.xxhash64("node"), blocks).alias("block"),
-            F.struct("node", "label", "size", "overlap").alias("other"),
+    def _in_blocks(self, prefixes: DataFrame) -> DataFrame:
+        """Deal each shingle's nodes into blocks. A node lies in ``block``, and its links in the first ``blocks``.
+
+        Of two linked nodes, the smaller is *strong*: its overlap would do for a node of its own size. So the strong
+        get the first blocks, and the others, such as all pages that fill in one template, never meet each other.
+        """
+        strong = self.rule.linked(F.col("overlap"), F.col("size"), F.col("size"))
+        groups = prefixes.groupBy("shingle", "label").agg(F.count("*").alias("all"), F.count_if(strong).alias("strong"))
+        shingles = groups.groupBy("shingle").agg(
+            F.max(F.struct("all", "label"))["label"].alias("largest"),
+            F.ceil(F.sum("strong") / self.rule.block_size).alias("strong_blocks"),
+            F.ceil(F.sum(F.col("all") - F.col("strong")) / self.rule.block_size).alias("weak_blocks"),
+            _has_several_labels(),
         )
+        draw, first, rest = F.xxhash64("node"), F.col("strong_blocks"), F.col("weak_blocks")
+        return join_summary(prefixes, shingles.where(F.col("mixed") & (first > 0)), "shingle").withColumns(
+            {
+                "block": F.when(strong, F.pmod(draw, first)).otherwise(first + F.pmod(draw, rest)),
+                "blocks": F.when(strong, first + rest).otherwise(first),
+            }
+        )
+
+    def _pairs_across_groups(self, blocked: DataFrame) -> DataFrame:
+        """Per shingle, the nodes outside its largest group against blocks of the others, where sizes allow a link."""
+        others = blocked.select("shingle", "block", F.struct("node", "label", "size", "overlap").alias("other"))
         return (
-            outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            blocked.where(F.col("label") != F.col("largest"))
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .join(others, ["shingle", "block"])
             .where(F.col("label") != F.col("other.label"))
             .where(self.rule.linked(F.least("overlap", "other.overlap"), F.col("size"), F.col("other.size")))

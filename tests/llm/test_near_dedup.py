@@ -6,6 +6,7 @@ import pytest
 
 from farelane.llm import near_dedup
 from farelane.llm.near_dedup import NearDuplicates, drop_near_duplicates, find_near_duplicates
+from farelane.session import Scratch
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, batch, documents, prose, random_words, split_words
 
@@ -48,22 +49,56 @@ def test_components_equal_brute_force(spark, rule):
     assert values(find_near_duplicates(documents(spark, texts), rule)) == expected
 
 
+def test_groups_that_hang_on_single_links_equal_brute_force(spark):
+    dice, texts = random.Random(1), []
+    for family in range(150):
+        base = random_words(f"family{family}", dice.randint(20, 70))
+        for member in range(8):
+            kept = base[dice.randrange(5) : len(base) - dice.randrange(5)]
+            texts.append(f"{edited(kept, dice.randrange(2), member % 3)} {prose(dice.randrange(4), dice.randrange(7))}")
+    rule = NearDuplicates(0.8, pivots_per_bucket=1, block_size=2)
+    assert values(find_near_duplicates(documents(spark, texts), rule)) == brute_force(texts, 80)
+
+
+def rows_given_to(monkeypatch, step):
+    """Counts the rows that a step of the search receives, call by call."""
+    original, counts = getattr(near_dedup._Search, step), []
+
+    def counting(search, rows):
+        counts.append(rows.count())
+        return original(search, rows)
+
+    monkeypatch.setattr(near_dedup._Search, step, counting)
+    return counts
+
+
 def test_hot_groups_and_shared_boilerplate_cost_comparisons_in_proportion(spark, monkeypatch):
     first = random_words(7, 200)
     second = edited(first, 7, "cousin").split()
     texts = [edited(base, seed and 1, f"{base is first}{seed}") for base in (first, second) for seed in range(300)]
     texts += [f"{prose(8, 20)} {prose(1000 + seed, 6)}" for seed in range(300)]
-    compare, compared = near_dedup._Search._compare, []
-
-    def counting(search, pairs):
-        compared.append(pairs.count())
-        return compare(search, pairs)
-
-    monkeypatch.setattr(near_dedup._Search, "_compare", counting)
+    compared = rows_given_to(monkeypatch, "_compare")
     assert values(drop_near_duplicates(documents(spark, texts)), "doc_id") == [0, 300, *range(600, 900)]
     assert sum(compared) < 4 * len(texts)
 
 
+def test_pages_of_one_template_just_below_the_threshold_never_meet(spark, monkeypatch):
+    # Any two share 85 of 115 shingles.
+    texts = [f"{prose(11, 89)} {prose(2000 + seed, 15)}" for seed in range(300)]
+    joined = rows_given_to(monkeypatch, "_pairs_across_groups")
+    assert drop_near_duplicates(documents(spark, texts)).count() == len(texts)
+    assert joined == [0]
+
+
+def test_of_members_that_look_alike_from_outside_only_the_smallest_is_tried(spark):
+    shared = list(range(1, 21))
+    members = [(node, 0, [*shared, -2 * node, -2 * node - 1]) for node in range(2, 200)]
+    sets = spark.createDataFrame([(0, 0, [*shared, -1]), (1, 1, shared), *members], ["node", "label", "shingles"])
+    with Scratch(spark, "prefixes") as scratch:
+        prefixes = near_dedup._Search(NearDuplicates(), sets, scratch)._prefixes(sets)
+        assert set(values(prefixes, "node")) == {0, 1}
+
+
 def test_half_keys_agree_as_often_as_theory_says():
     rule = NearDuplicates(0.85)
     texts = [prose(seed, count) for seed in range(400) for count in (104, 89)]
