@@ -75,7 +75,9 @@ def find_near_duplicates(
     hashes. A text of fewer words than a shingle has is one shingle. A null or blank text has none and is linked with
     nothing. A null id is kept only in a group without other ids. Rows with the same id and text share one decision.
     """
-    return _groups(documents, rule, id_column, text_column).select(
+    with Scratch(documents.sparkSession, "near-duplicates") as scratch:
+        groups = materialize(_groups(documents, rule, scratch, id_column, text_column), "near-duplicate-groups")
+    return groups.select(
         F.col("doc.id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.col("keeper.id").alias("component_id"),
@@ -87,33 +89,33 @@ def drop_near_duplicates(
     documents: DataFrame, rule: NearDuplicates = NearDuplicates(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row, with all its columns, of each group that :func:`find_near_duplicates` finds."""
-    return keep_winners(documents, _groups(documents, rule, id_column, text_column), id_column, text_column)
+    with Scratch(documents.sparkSession, "near-duplicates") as scratch:
+        groups = _groups(documents, rule, scratch, id_column, text_column)
+        return keep_winners(documents, groups, id_column, text_column)
 
 
-def _groups(documents: DataFrame, rule: NearDuplicates, id_column: str, text_column: str) -> DataFrame:
-    with Scratch(documents.sparkSession, "near-duplicates") as scratch:
-        keyed = documents.select(document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
-        fields = "digest binary, size long, halves array<long>"
-        sketches = scratch.store(with_results(keyed, partial(_sketches, rule), fields, "text").drop("text"))
-        nodes = scratch.store(
-            sketches.where(F.col("size") > 0)
-            .groupBy("digest", "size")
-            .agg(F.min("doc").alias("doc"), F.first("halves").alias("halves"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
-        suspects = scratch.store(_with_shared_halves(nodes, 1))
-        wanted = nodes.join(suspects, "node", "left_semi").select("doc", "node")
-        texts = with_texts(wanted, documents, id_column, text_column)
-        sets = with_results(texts, partial(_sets, rule), "shingles array<long>", "text").select("node", "shingles")
-        links = _Search(rule, scratch.store(sets), scratch).links(suspects)
-
-        members = nodes.join(connected_components(links), "node", "left").select(
-            "digest", "doc", F.coalesce("component", "node").alias("component")
-        )
-        keepers = join_summary(members, members.groupBy("component").agg(F.min("doc").alias("keeper")), "component")
-        rows = sketches.join(keepers.select("digest", "keeper"), "digest", "left")
-        rows = rows.select("doc", "size", F.coalesce("keeper", "doc").alias("keeper"))
-        return materialize(rows.withColumn("kept", F.col("doc") == F.col("keeper")), "near-duplicate-groups")
+def _groups(
+    documents: DataFrame, rule: NearDuplicates, scratch: Scratch, id_column: str, text_column: str
+) -> DataFrame:
+    """``(doc, size, keeper, kept)`` for every row. It can be read as long as ``scratch`` lasts."""
+    keyed = documents.select(document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    fields = "digest binary, size long, halves array<long>"
+    sketches = scratch.store(with_results(keyed, partial(_sketches, rule), fields, "text").drop("text"))
+    nodes = scratch.store(
+        sketches.where(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(F.min("doc").alias("doc"), F.first("halves").alias("halves"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    suspects = scratch.store(_with_shared_halves(nodes, 1).join(nodes.select("node", "doc"), "node"))
+    texts = with_texts(suspects.select("doc", "node"), documents, id_column, text_column)
+    sets = with_results(texts, partial(_sets, rule), "shingles array<long>", "text").select("node", "doc", "shingles")
+    links = _Search(rule, scratch.store(sets), scratch).links(suspects)
+
+    keeper = F.coalesce("keeper", "doc").alias("keeper")
+    keepers = nodes.join(connected_components(links).toDF("doc", "keeper"), "doc", "left").select("digest", keeper)
+    rows = sketches.join(keepers, "digest", "left").select("doc", "size", keeper)
+    return rows.withColumn("kept", F.col("doc") == F.col("keeper"))
 
 
 def _with_shared_halves(nodes: DataFrame, more_than: int) -> DataFrame:
@@ -149,6 +151,7 @@ class _Search:
     scratch: Scratch
 
     def links(self, suspects: DataFrame) -> DataFrame:
+        """``(source, target)`` as document keys, so that a component is named after the document that stays."""
         trials, _ = self._try_pivots(suspects)
         # A crowded bucket may hold several groups of near copies, each of which needs a pivot of its own.
         for _ in range(1, self.rule.pivots_per_bucket):
@@ -159,7 +162,7 @@ class _Search:
             if new_links < self.rule.crowded_bucket:
                 break
         rest = self._pairs_across_groups(self._in_blocks(self._prefixes(self._unsettled(suspects, trials))))
-        return trials.union(self._compare(rest)).where("linked").drop("linked")
+        return trials.union(self._compare(rest)).where("linked").select("docs.*")
 
     def _try_pivots(self, suspects: DataFrame) -> tuple[DataFrame, int]:
         """Compare each node with the most central one in any of its buckets, and count the links."""
@@ -181,8 +184,8 @@ class _Search:
         pivots = trials.where("linked").select(F.col("source").alias("node"), F.col("target").alias("label"))
         entries = _table_entries(suspects.join(pivots, "node", "left").withColumn("label", F.coalesce("label", "node")))
         mixed = entries.groupBy("bucket").agg(_has_several_labels()).where("mixed")
-        nodes = join_summary(entries, mixed, "bucket").select("node", "label").distinct()
-        return self.scratch.store(self.sets.join(nodes, "node"))
+        nodes = join_summary(entries, mixed, "bucket").groupBy("node").agg(F.min("label").alias("label"))
+        return self.scratch.store(self.sets.drop("doc").join(nodes, "node"))
 
     def _prefixes(self, sets: DataFrame) -> DataFrame:
         """Each node's shingles that can be the rarest it shares with a linked node of another label.
@@ -240,11 +243,12 @@ class _Search:
         )
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        """``(source, target, linked)``, decided on the whole sets."""
-        both = pairs.join(self.sets.toDF("source", "ours"), "source").join(self.sets.toDF("target", "theirs"), "target")
+        """``(source, target, docs, linked)``, decided on the whole sets."""
+        ours, theirs = self.sets.toDF("source", "our_doc", "ours"), self.sets.toDF("target", "their_doc", "theirs")
+        docs = F.struct(F.col("our_doc").alias("source"), F.col("their_doc").alias("target")).alias("docs")
         common = F.size(F.array_intersect("ours", "theirs"))
-        linked = self.rule.linked(common, F.size("ours").cast("long"), F.size("theirs"))
-        return both.select("source", "target", linked.alias("linked"))
+        linked = self.rule.linked(common, F.size("ours").cast("long"), F.size("theirs")).alias("linked")
+        return pairs.join(ours, "source").join(theirs, "target").select("source", "target", docs, linked)
 
 
 def _has_several_labels() -> Column:
