@@ -123,8 +123,13 @@ def stage_by_day(raw: DataFrame, lookups: Lookups, period: Period) -> DataFrame:
 
     Names are joined after this second shuffle too, since they would double its size.
     """
-    trips = current_trips(raw, period, TRIP_DETAILS).withColumn("_day", day_of("pickup_datetime"))
-    return _enrich(trips.hint("rebalance", "_day"), lookups, STAGED_TRIP.names)
+    return label_by_day(current_trips(raw, period, TRIP_DETAILS), lookups)
+
+
+def label_by_day(trips: DataFrame, lookups: Lookups) -> DataFrame:
+    """Like :func:`stage_by_day`, for rows that are already each trip's latest valid one."""
+    by_day = trips.withColumn("_day", day_of("pickup_datetime")).hint("rebalance", "_day")
+    return _enrich(by_day, lookups, STAGED_TRIP.names)
 
 
 def between_listed_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:

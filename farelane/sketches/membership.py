@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from farelane.functions.nulls import key_hash, without_nans
 from farelane.schemas import INTEGER, schema
+from farelane.session import Scratch
 from farelane.storage.files import Files
 
 WORDS = tuple(f"word_{index}" for index in range(4))
 BLOCK = schema(block=INTEGER, **dict.fromkeys(WORDS, INTEGER))
 # 16 bits per key, for which about 0.15% of absent keys look present.
 KEYS_PER_BLOCK = 16
+# A sieve never has more than 16 MB of bits. Beyond 8 million keys it just lets more absent ones through.
+MAX_SIEVE_BLOCKS = 2**19
 
 
 @dataclass(frozen=True)
@@ -36,9 +39,7 @@ class KeyFilter:
         """Summarise the keys of ``rows``. Nulls are equal, and NaN counts as null."""
         # Rows bound the distinct keys from above and are far cheaper to count.
         block_count = rows.count() // KEYS_PER_BLOCK + 1
-        hashes = without_nans(rows).select(key_hash(keys).alias("_hash"))
-        words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
-        return cls(list(keys), block_count, hashes.groupBy(_block(block_count).alias("block")).agg(*words))
+        return cls(list(keys), block_count, _blocks(_hashes(without_nans(rows), keys), block_count))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> KeyFilter:
@@ -54,15 +55,70 @@ class KeyFilter:
     def screen(self, rows: DataFrame) -> DataFrame:
         """Each distinct key of ``rows`` with its ``new_rows``. ``maybe_seen`` is false only if it is surely new."""
         arrivals = without_nans(rows).groupBy(*self.keys).agg(F.count("*").alias("new_rows"))
-        all_set = reduce(and_, (F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()))
         return (
             arrivals.withColumn("_hash", key_hash(self.keys))
             .withColumn("block", _block(self.block_count))
             .join(self.blocks, "block", "left")
-            .select(*arrivals.columns, F.coalesce(all_set, F.lit(False)).alias("maybe_seen"))
+            .select(*arrivals.columns, _all_set().alias("maybe_seen"))
         )
 
 
+@dataclass(frozen=True)
+class KeySieve:
+    """A filter small enough to broadcast, which keeps rows that cannot match out of an exact join's shuffle.
+
+    It lasts as long as the scratch space that it was built in. Keys must have the same types wherever it is used.
+    """
+
+    keys: Sequence[str]
+    block_count: int
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], scratch: Scratch) -> KeySieve:
+        """A sieve for the keys of ``rows``."""
+        return cls._of_hashes(_hashes(rows, keys), rows.count(), keys, scratch)
+
+    @classmethod
+    def of_repeats(
+        cls, rows: DataFrame, keys: Sequence[str], scratch: Scratch, earlier: DataFrame | None = None
+    ) -> KeySieve:
+        """A sieve for the keys of ``rows`` that occur again, there or in ``earlier``. Only hashes are shuffled."""
+        hashes = _hashes(rows, keys).withColumn("new", F.lit(True))
+        if earlier is not None:
+            hashes = hashes.union(_hashes(earlier, keys).withColumn("new", F.lit(False)))
+        counted = hashes.groupBy("_hash").agg((F.bool_or("new") & (F.count("*") > 1)).alias("repeated"))
+        repeats, found = scratch.store_measuring(counted.where("repeated").select("_hash"), count=F.count("*"))
+        return cls._of_hashes(repeats, found["count"], keys, scratch)
+
+    @classmethod
+    def _of_hashes(cls, hashes: DataFrame, count: int, keys: Sequence[str], scratch: Scratch) -> KeySieve:
+        block_count = min(count // KEYS_PER_BLOCK + 1, MAX_SIEVE_BLOCKS)
+        return cls(keys, block_count, scratch.store(_blocks(hashes, block_count)))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that surely don't. No row leaves its task."""
+        placed = rows.withColumn("_hash", key_hash(self.keys)).withColumn("_block", _block(self.block_count))
+        blocks = self.blocks.toDF(*(f"_{name}" for name in BLOCK.names))
+        joined, present = placed.join(F.broadcast(blocks), "_block", "left"), _all_set(prefix="_")
+        return joined.where(present).select(*rows.columns), joined.where(~present).select(*rows.columns)
+
+
+def _hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(key_hash(keys).alias("_hash"))
+
+
+def _blocks(hashes: DataFrame, block_count: int) -> DataFrame:
+    words = [F.bit_or(mask).alias(word) for word, mask in _masks().items()]
+    return hashes.groupBy(_block(block_count).alias("block")).agg(*words)
+
+
+def _all_set(prefix: str = "") -> Column:
+    """Whether the block joined to a row has all bits of its key. Never null."""
+    tests = (F.col(prefix + word).bitwiseAND(mask) == mask for word, mask in _masks().items())
+    return F.coalesce(reduce(and_, tests), F.lit(False))
+
+
 def _block(block_count: int) -> Column:
     return F.pmod("_hash", F.lit(block_count))
 
@@ -70,8 +126,7 @@ def _block(block_count: int) -> Column:
 def _masks() -> dict[str, Column]:
     """Per word, the two bits of a key. They come from a second hash, to be independent of the block."""
 
-    def bit(number: int) -> Column:
-        position = F.shiftrightunsigned(F.xxhash64("_hash"), 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    def bit(number: int) -> str:
+        return f"shiftleft(1L, int(shiftrightunsigned(xxhash64(_hash), {6 * number}) & 63))"
 
-    return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(WORDS)}
+    return {word: F.expr(f"{bit(2 * index)} | {bit(2 * index + 1)}") for index, word in enumerate(WORDS)}

@@ -34,10 +34,13 @@ class Files:
         parent = paths[0].toString().rpartition("/")[0]
         return sorted(f",{listing}".split(f",{parent}/")[1:])
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def version(self, path: str) -> str:
         """Total size and time of last change, one of which differs once a file or folder is written anew."""
-        size = self._system.getContentSummary(self._path(path)).getLength()
-        return f"{size}@{self._system.getFileStatus(self._path(path)).getModificationTime()}"
+        return f"{self.size(path)}@{self._system.getFileStatus(self._path(path)).getModificationTime()}"
 
     def tail(self, path: str, length: int) -> bytes | None:
         """The last bytes of a file, or None for a folder."""

@@ -1,14 +1,15 @@
 """Upserts into a stored table, at a cost that follows the changes and not the table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.operators.combine import join_null_safe
+from farelane.operators.combine import join_null_safe, union_all
 from farelane.session import Scratch
+from farelane.sketches.membership import KeySieve
 from farelane.storage.table import Table
 
 Resolve = Callable[[DataFrame], DataFrame]
@@ -31,45 +32,38 @@ class Merged:
 
 @contextmanager
 def merging(
-    table: Table, rows: DataFrame, keys: Sequence[str], resolve: Resolve | None = None, vanishes: Column | None = None
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    resolve: Resolve | None = None,
+    vanishes: Column | None = None,
+    grouped: bool = False,
 ) -> Iterator[Merged]:
     """Upsert ``rows``, and tell what changed for as long as the block lasts. Doing it again changes nothing.
 
     ``resolve`` picks one row per key among the stored and the new ones; without it, ``rows`` has one per key and that
     wins. A winner for which ``vanishes`` holds deletes its key. Null keys match, and a key must not span partitions.
+    Rows that come ``grouped`` by partition fill empty partitions without a shuffle.
 
     Only stored rows with a key of the batch are ranked. New keys are appended, and a partition is written again only
-    if one of its rows really changes.
+    if one of its rows really changes. Its other rows are then copied from file to file, unless those files are small.
     """
     names, partition = table.spec.schema.names, table.spec.partitioning.value()
     resolved, stays = resolve or (lambda rows: rows), F.lit(True) if vanishes is None else ~vanishes
     table.finish_rewrites()
     with Scratch(table.spark, "merge") as scratch:
-        arrivals = resolved(rows.select(*names))
+        arrivals = resolved(rows.select(*names)).to(table.spec.schema)
         arrivals, found = scratch.store_measuring(arrivals, touched=F.collect_set(F.struct(partition)))
         touched = [row[0] for row in found["touched"]]
         versions = table.versions(touched)
-        if not versions:
-            table.append(arrivals.where(stays))
-            changes = arrivals.withColumn("replaced", F.lit(None).cast(table.spec.schema))
-            yield Merged(table, touched, changes, set(), versions)
-            return
-
-        stored = scratch.store(join_null_safe(table.read(touched), arrivals.select(*keys), keys, "left_semi"))
-        winners = resolve(stored.union(arrivals)) if resolve else arrivals
-        compared = join_null_safe(winners, stored.select(*keys, F.struct(*names).alias("replaced")), keys, "left")
-        changes, found = scratch.store_measuring(
-            compared.where(~F.struct(*names).eqNullSafe(F.col("replaced"))),
-            changed=F.collect_set(table.partition_name()),
-            rewritten=F.collect_set(F.when(F.isnotnull("replaced"), table.partition_name())),
-        )
-        rewritten, written = set(found["rewritten"]), changes.where(stays).select(*names)
-        if rewritten:
-            kept = table.read(rewritten, table.spec.stored_columns)
-            kept = join_null_safe(kept, changes.where(F.isnotnull("replaced")).select(*keys), keys, "left_anti")
-            table.rewrite(kept.unionByName(written, allowMissingColumns=True), rewritten)
-        if appended := set(found["changed"]) - rewritten:
-            table.append(written, appended)
+        meets_stored = table.partition_name().isin(list(versions))
+        unopposed = arrivals.where(~meets_stored)
+        changes, rewritten = unopposed.withColumn("replaced", F.lit(None).cast(table.spec.schema)), set()
+        if versions:
+            upserted, rewritten = _upsert(table, arrivals.where(meets_stored), versions, keys, resolve, stays, scratch)
+            changes = changes.unionByName(upserted)
+        if not versions or len(versions) < len(touched):
+            (table.without_shuffle() if grouped else table).append(unopposed.where(stays))
         yield Merged(table, touched, changes, rewritten, versions)
 
 
@@ -77,3 +71,41 @@ def merge(table: Table, rows: DataFrame, keys: Sequence[str], resolve: Resolve |
     """Like :func:`merging`, where nothing else depends on the changes."""
     with merging(table, rows, keys, resolve, **options):
         pass
+
+
+def _upsert(
+    table: Table,
+    arrivals: DataFrame,
+    partitions: Collection[str],
+    keys: Sequence[str],
+    resolve: Resolve | None,
+    stays: Column,
+    scratch: Scratch,
+) -> tuple[DataFrame, set[str]]:
+    """Merge rows into partitions that hold data. Returns ``changes`` and ``rewritten`` as in :class:`Merged`."""
+    names, sieve = table.spec.schema.names, KeySieve.of(arrivals, keys, scratch)
+    candidates = scratch.store(sieve.split(table.read(partitions, table.spec.stored_columns))[0])
+    winners = arrivals
+    if resolve:
+        rivals = join_null_safe(candidates.select(*names), arrivals.select(*keys), keys, "left_semi")
+        winners = resolve(rivals.union(arrivals))
+    compared = join_null_safe(winners, candidates.select(*keys, F.struct(*names).alias("replaced")), keys, "left")
+    changes, found = scratch.store_measuring(
+        compared.where(~F.struct(*names).eqNullSafe(F.col("replaced"))),
+        changed=F.collect_set(table.partition_name()),
+        rewritten=F.collect_set(F.when(F.isnotnull("replaced"), table.partition_name())),
+    )
+    rewritten, written = set(found["rewritten"]), changes.where(stays).select(*names)
+    if rewritten:
+
+        def bystanders(among: set[str]) -> DataFrame:
+            return sieve.split(table.read(among, table.spec.stored_columns))[1]
+
+        packed = table.well_packed(rewritten)
+        kept = [join_null_safe(candidates, changes.where(F.isnotnull("replaced")).select(*keys), keys, "left_anti")]
+        if scattered := rewritten - packed:
+            kept.append(bystanders(scattered))
+        table.rewrite(union_all([*kept, written]), rewritten, bystanders(packed) if packed else None)
+    if appended := set(found["changed"]) - rewritten:
+        table.append(written, appended)
+    return changes, rewritten

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from enum import Enum, auto
+from itertools import compress
 from typing import Any
 from urllib.parse import unquote
 
@@ -42,6 +43,8 @@ ONLY_WRITTEN_PARTITIONS = {"partitionOverwriteMode": "dynamic"}
 # Parquet readers pass over files whose names start with an underscore.
 EMPTY_MARKER = "_emptied"
 DICTIONARY_FILE = "_columns.json"
+# Where a partition's files are smaller than this on average, joining them is worth a shuffle.
+SMALL_FILE_BYTES = 256 * 1024
 
 
 class Spread(Enum):
@@ -156,6 +159,15 @@ class Table:
         # Spark never gives two data files the same name.
         return {name: hashlib.sha256(" ".join(files).encode()).hexdigest() for name, files in listings if files}
 
+    def well_packed(self, partitions: Collection) -> set[str]:
+        """The names of those partitions whose files are worth copying as they are, rather than joining into fewer."""
+
+        def has_large_files(folder: str) -> bool:
+            return self._files.size(folder) > SMALL_FILE_BYTES * len(self._data_files(folder))
+
+        folders = {} if self.spec.spread is Spread.BY_PARTITION else self._folders(self.path, partitions)
+        return set(compress(folders, run_each(self.spark, has_large_files, folders.values())))
+
     def stored_dictionary(self) -> StructType:
         """:attr:`TableSpec.dictionary` as it was stored with the table."""
         path = f"{self.path}/{DICTIONARY_FILE}"
@@ -195,16 +207,18 @@ class Table:
             self.rewrite(self.read(edges).where(~inside).unionByName(arriving), edges)
         self.replace(rows, [day for day in period.days if day not in edges])
 
-    def rewrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection | None = None, copied: DataFrame | None = None) -> None:
         """Like :meth:`replace`, for rows that derive from this table. A stop at any point loses none.
 
         Once the rows are saved the rewrite counts as done: readers see the saved rows in place of
         their partitions, and the next write finishes putting them there.
+
+        ``copied`` are further rows that are still grouped by partition, and so are written without a shuffle.
         """
         self.finish_rewrites()
         names = None if partitions is None else [_partition_name(value) for value in partitions]
         saved = f"{self.path}/_rewrites/{uuid.uuid4().hex}"
-        self._write(rows, names, f"{saved}/rows", "append")
+        self._write(rows, names, f"{saved}/rows", "append", copied)
         self._files.create(f"{saved}/partitions.json", json.dumps(names))
         self._bring_in(saved, names, self._files.rename)
         self._files.remove(f"{saved}/partitions.json")
@@ -237,13 +251,17 @@ class Table:
         run_each(self.spark, bring, folders.values())
         self._settle(folders)
 
-    def _write(self, rows: DataFrame, partitions: Collection | None, path: str, mode: str) -> list:
+    def _write(
+        self, rows: DataFrame, partitions: Collection | None, path: str, mode: str, copied: DataFrame | None = None
+    ) -> list:
         """Write the rows that belong to the partitions, and return the partitions that received any."""
         rows = self._with_partition(rows).where(self._among(partitions))
         if self.spec.spread is Spread.BY_SIZE:
             rows = rows.hint("rebalance", self._column)
         elif self.spec.spread is Spread.BY_PARTITION:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, self._column)
+        if copied is not None:
+            rows = self._with_partition(copied).where(self._among(partitions)).union(rows)
         seen = Observation()
         # The struct keeps a null partition, which collect_set would drop.
         rows = rows.observe(seen, F.collect_set(F.struct(self._column)).alias("partitions"))

@@ -10,11 +10,12 @@ from farelane.functions.times import day_of
 from farelane.operators.combine import join_null_safe
 from farelane.periods import DaySet, RunWindow
 from farelane.plans.reports import REPORT_BUILDERS
-from farelane.plans.staging import Lookups, stage, valid_trips
+from farelane.plans.staging import Lookups, label_by_day, latest_records, valid_trips
 from farelane.schemas import TRIP_KEY
 from farelane.session import Scratch, run_each
+from farelane.sketches.membership import KeySieve
 from farelane.storage.merge import Merged, merging
-from farelane.storage.table import TableSpec
+from farelane.storage.table import Table, TableSpec
 from farelane.storage.warehouse import RAW_TRIPS, REPORT_TABLES, STAGED_TRIPS, TRIPS_REPORT, Warehouse
 from farelane.streaming.common import compacted_when_due, start, update_summary
 
@@ -36,16 +37,12 @@ def start_trip_tables(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        days = batch.agg(F.collect_set(day_of("pickup_datetime"))).first()[0]
+        if not days:
+            return
         with Scratch(warehouse.spark, "streamed-trips") as scratch:
-            arrivals, found = scratch.store_measuring(batch.distinct(), days=F.collect_set(day_of("pickup_datetime")))
-            if not found["days"]:
-                return
-            period, raw_table = DaySet(found["days"]), warehouse[RAW_TRIPS]
-            history = valid_trips(raw_table.read({day.replace(day=1) for day in period.days}), period)
-            earlier = join_null_safe(history, arrivals.select(*TRIP_KEY), TRIP_KEY, "left_semi")
-            earlier = scratch.store(earlier.distinct())
-            raw_table.append(arrivals.subtract(earlier))
-            with merging(warehouse[STAGED_TRIPS], stage(earlier.union(arrivals), lookups, period), TRIP_KEY) as merged:
+            staged = label_by_day(_add_to_raw(warehouse[RAW_TRIPS], batch, DaySet(days), scratch), lookups)
+            with merging(warehouse[STAGED_TRIPS], staged, TRIP_KEY, grouped=True) as merged:
                 merged = compacted_when_due(merged, batch_id)
                 run_each(warehouse.spark, lambda spec: _update_report(warehouse, spec, merged), reports)
 
@@ -67,6 +64,21 @@ def start_trips_report(
     return start_trip_tables(warehouse, raw, lookups, window, reports=[TRIPS_REPORT], **options)
 
 
+def _add_to_raw(raw_table: Table, batch: DataFrame, period: DaySet, scratch: Scratch) -> DataFrame:
+    """Append the batch's records that the raw table lacks, and return the winning record of each of their trips.
+
+    A trip's only record is both new and its winner, so just the trips with several records are shuffled.
+    """
+    history = valid_trips(raw_table.read({day.replace(day=1) for day in period.days}), period)
+    repeats = KeySieve.of_repeats(batch, TRIP_KEY, scratch, history)
+    contested, sole = repeats.split(batch)
+    contested = scratch.store(contested.distinct())
+    earlier = join_null_safe(repeats.split(history)[0], contested.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    earlier = scratch.store(earlier.distinct())
+    raw_table.append(sole.union(join_null_safe(contested, earlier, earlier.columns, "left_anti")))
+    return sole.union(latest_records(contested.unionByName(earlier)))
+
+
 def _update_report(warehouse: Warehouse, spec: TableSpec, merged: Merged) -> None:
     report = REPORT_BUILDERS[spec]
     totals = update_summary(warehouse, f"{spec.short_name}_totals", merged, "trip_date", report.totals, report.add_up)

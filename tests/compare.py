@@ -46,6 +46,12 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffled_rows(spark: SparkSession) -> int:
+    """How many rows a local session has written to shuffles so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().getCounters()["shuffleRecordsWritten"].getCount()
+
+
 @cache
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each table of the folder as a view."""
