@@ -5,11 +5,12 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.plans.reports import by_payment
 from farelane.plans.staging import stage
 from farelane.sketches import membership
 from farelane.storage import table as tables
 from farelane.storage.merge import merge
-from farelane.storage.warehouse import RAW_TRIPS, STAGED_TRIPS
+from farelane.storage.warehouse import RAW_TRIPS, STAGED_TRIPS, TRIPS_REPORT
 from farelane.streaming import trips
 from farelane.streaming.common import raw_trip_stream
 from tests.builders import JANUARY, at, frame, raw_frame, trip, write_trips
@@ -62,3 +63,10 @@ def test_a_streamed_trip_is_shuffled_once_as_a_hash_and_once_whole(spark, wareho
     raw = raw_frame(spark, TRIPS + LATE)
     assert_same_rows(warehouse[RAW_TRIPS].read(), raw.distinct())
     assert_same_rows(warehouse[STAGED_TRIPS].read(), stage(raw, lookups, JANUARY))
+
+
+def test_a_streamed_report_shuffles_only_hashes_of_its_earlier_trips(spark, warehouse, lookups, shuffled_by_stream):
+    shuffled_by_stream(TRIPS, trips.start_trips_report)
+    assert shuffled_by_stream(LATE, trips.start_trips_report) < 1.1 * len(TRIPS)
+    expected = by_payment(stage(raw_frame(spark, TRIPS + LATE), lookups, JANUARY))
+    assert_same_rows(warehouse[TRIPS_REPORT].read(), expected)
