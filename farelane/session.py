@@ -45,6 +45,8 @@ LOCAL_LINUX_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk
 TUNING = {
     # The JVM never compiles a longer method, and typing all-text files would generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes to only a few partitions then streams its rows there, instead of sorting and spilling them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 LOCAL_TUNING = {
     # On one machine, starting a job to list a table's folders costs more than listing them.

@@ -5,6 +5,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.plans import refresh
 from farelane.plans.reports import by_payment
 from farelane.plans.staging import stage
 from farelane.sketches import membership
@@ -70,3 +71,19 @@ def test_a_streamed_report_shuffles_only_hashes_of_its_earlier_trips(spark, ware
     assert shuffled_by_stream(LATE, trips.start_trips_report) < 1.1 * len(TRIPS)
     expected = by_payment(stage(raw_frame(spark, TRIPS + LATE), lookups, JANUARY))
     assert_same_rows(warehouse[TRIPS_REPORT].read(), expected)
+
+
+def test_batch_built_days_are_corrected_without_shuffling_their_trips(spark, warehouse, lookups, shuffled_by_stream):
+    warehouse[RAW_TRIPS].replace(raw_frame(spark, TRIPS))
+    refresh.write_staging(warehouse, raw_frame(spark, TRIPS), lookups, JANUARY)
+    refresh.write_reports(warehouse, JANUARY)
+    assert shuffled_by_stream(LATE, trips.start_trip_tables) < 1.1 * len(TRIPS)
+    assert_equals_fresh_run(warehouse, raw_frame(spark, TRIPS + LATE), lookups, JANUARY)
+
+
+def test_a_warehouse_s_session_writes_partitions_without_sorting_first(spark, warehouse):
+    location = warehouse.path("by_day")
+    spark.sql(f"CREATE TABLE by_day (id LONG, day LONG) USING parquet PARTITIONED BY (day) LOCATION '{location}'")
+    plan = spark.sql("EXPLAIN INSERT INTO by_day SELECT id, id % 3 FROM range(9)").first()[0]
+    spark.sql("DROP TABLE by_day")
+    assert "WriteFiles" in plan and "Sort [" not in plan
