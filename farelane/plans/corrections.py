@@ -12,6 +12,8 @@ from farelane.periods import Period
 from farelane.plans.reports import pickup_month, trip_date
 from farelane.plans.staging import is_valid, latest_records, valid_trips
 from farelane.schemas import RAW_TRIP, TRIP_DETAILS, TRIP_KEY, without
+from farelane.session import Scratch
+from farelane.sketches.membership import KeySieve
 from farelane.storage.merge import merge
 from farelane.storage.table import Spread, TableSpec
 from farelane.storage.warehouse import BY_PICKUP_DAY, Warehouse
@@ -54,8 +56,13 @@ def merge_corrections(warehouse: Warehouse, batch: DataFrame, period: Period) ->
     """Upsert raw rows into ``staging.current_trips``. Only a day with a corrected trip is written again.
 
     A stored row gives way only to one that wins over it, so batches may come in any order, or twice.
+    Within the batch, only trips with several records are ranked.
     """
-    merge(warehouse[CURRENT_TRIPS], valid_trips(batch, period), TRIP_KEY, latest_records)
+    valid = valid_trips(batch, period).select(*RAW_TRIP.names)
+    with Scratch(warehouse.spark, "corrections") as scratch:
+        contested, sole = KeySieve.of_repeats(valid, TRIP_KEY, scratch).split(valid)
+        winners = sole.union(latest_records(contested))
+        merge(warehouse[CURRENT_TRIPS], winners, TRIP_KEY, latest_records, one_per_key=True)
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

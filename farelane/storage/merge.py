@@ -38,21 +38,23 @@ def merging(
     resolve: Resolve | None = None,
     vanishes: Column | None = None,
     grouped: bool = False,
+    one_per_key: bool = False,
 ) -> Iterator[Merged]:
     """Upsert ``rows``, and tell what changed for as long as the block lasts. Doing it again changes nothing.
 
     ``resolve`` picks one row per key among the stored and the new ones; without it, ``rows`` has one per key and that
     wins. A winner for which ``vanishes`` holds deletes its key. Null keys match, and a key must not span partitions.
-    Rows that come ``grouped`` by partition fill empty partitions without a shuffle.
+    Rows that come ``grouped`` by partition fill empty partitions without a shuffle, and rows that come ``one_per_key``
+    are resolved only against stored ones.
 
     Only stored rows with a key of the batch are ranked. New keys are appended, and a partition is written again only
     if one of its rows really changes. Its other rows are then copied from file to file, unless those files are small.
     """
     names, partition = table.spec.schema.names, table.spec.partitioning.value()
-    resolved, stays = resolve or (lambda rows: rows), F.lit(True) if vanishes is None else ~vanishes
+    rows, stays = rows.select(*names), F.lit(True) if vanishes is None else ~vanishes
     table.finish_rewrites()
     with Scratch(table.spark, "merge") as scratch:
-        arrivals = resolved(rows.select(*names)).to(table.spec.schema)
+        arrivals = (resolve(rows) if resolve and not one_per_key else rows).to(table.spec.schema)
         arrivals, found = scratch.store_measuring(arrivals, touched=F.collect_set(F.struct(partition)))
         touched = [row[0] for row in found["touched"]]
         versions = table.versions(touched)

@@ -5,7 +5,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.plans import refresh
+from farelane.plans import corrections, refresh
 from farelane.plans.reports import by_payment
 from farelane.plans.staging import stage
 from farelane.sketches import membership
@@ -87,3 +87,15 @@ def test_a_warehouse_s_session_writes_partitions_without_sorting_first(spark, wa
     plan = spark.sql("EXPLAIN INSERT INTO by_day SELECT id, id % 3 FROM range(9)").first()[0]
     spark.sql("DROP TABLE by_day")
     assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_a_batch_of_corrections_ranks_only_its_repeated_trips(spark, warehouse, monkeypatch):
+    rank, ranked = corrections.latest_records, []
+    with monkeypatch.context() as patch:
+        patch.setattr(corrections, "latest_records", lambda rows: ranked.append(rows.count()) or rank(rows))
+        corrections.merge_corrections(warehouse, raw_frame(spark, [*TRIPS, TRIPS[1]]), JANUARY)
+    assert ranked == [2]
+    before = shuffled_rows(spark)
+    corrections.merge_corrections(warehouse, raw_frame(spark, LATE), JANUARY)
+    assert shuffled_rows(spark) - before < 0.1 * len(TRIPS)
+    assert_same_rows(warehouse[corrections.CURRENT_TRIPS].read(), rank(raw_frame(spark, TRIPS + LATE)))
