@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -96,6 +96,10 @@ class KeySieve:
         block_count = min(count // KEYS_PER_BLOCK + 1, MAX_SIEVE_BLOCKS)
         return cls(keys, block_count, scratch.store(_blocks(hashes, block_count)))
 
+    def narrowed(self, passed: DataFrame, scratch: Scratch) -> KeySieve:
+        """A sieve for some rows that passed this one. It has only bits of this one, so it lets no other row through."""
+        return replace(self, blocks=scratch.store(_blocks(_hashes(passed, self.keys), self.block_count)))
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that may have one of the keys, and those that surely don't. No row leaves its task."""
         placed = rows.withColumn("_hash", key_hash(self.keys)).withColumn("_block", _block(self.block_count))

@@ -1,7 +1,7 @@
 """Upserts into a stored table, at a cost that follows the changes and not the table."""
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -44,8 +44,8 @@ def merging(
 
     ``resolve`` picks one row per key among the stored and the new ones; without it, ``rows`` has one per key and that
     wins. A winner for which ``vanishes`` holds deletes its key. Null keys match, and a key must not span partitions.
-    Rows that come ``grouped`` by partition fill empty partitions without a shuffle, and rows that come ``one_per_key``
-    are resolved only against stored ones.
+    Rows that come ``one_per_key`` are resolved only against stored ones. Rows that come ``grouped`` by partition fill
+    empty partitions with one write and no shuffle; ``changes`` reads them there, so use it before replacing those.
 
     Only stored rows with a key of the batch are ranked. New keys are appended, and a partition is written again only
     if one of its rows really changes. Its other rows are then copied from file to file, unless those files are small.
@@ -53,19 +53,26 @@ def merging(
     names, partition = table.spec.schema.names, table.spec.partitioning.value()
     rows, stays = rows.select(*names), F.lit(True) if vanishes is None else ~vanishes
     table.finish_rewrites()
-    with Scratch(table.spark, "merge") as scratch:
+    with Scratch(table.spark, "merge") as scratch, ExitStack() as drafts:
         arrivals = (resolve(rows) if resolve and not one_per_key else rows).to(table.spec.schema)
-        arrivals, found = scratch.store_measuring(arrivals, touched=F.collect_set(F.struct(partition)))
-        touched = [row[0] for row in found["touched"]]
-        versions = table.versions(touched)
-        meets_stored = table.partition_name().isin(list(versions))
-        unopposed = arrivals.where(~meets_stored)
+        if grouped and vanishes is None:
+            draft, touched = drafts.enter_context(table.drafting(arrivals))
+            versions = table.versions(touched)
+            empty = set(draft.partitions()) - versions.keys()
+            table.adopt(draft, empty)
+            opposed, unopposed = draft.read(versions), table.read(empty)
+        else:
+            arrivals, found = scratch.store_measuring(arrivals, touched=F.collect_set(F.struct(partition)))
+            touched = [row[0] for row in found["touched"]]
+            versions = table.versions(touched)
+            meets_stored = table.partition_name().isin(list(versions))
+            opposed, unopposed = arrivals.where(meets_stored), arrivals.where(~meets_stored)
+            if not versions or len(versions) < len(touched):
+                (table.without_shuffle() if grouped else table).append(unopposed.where(stays))
         changes, rewritten = unopposed.withColumn("replaced", F.lit(None).cast(table.spec.schema)), set()
         if versions:
-            upserted, rewritten = _upsert(table, arrivals.where(meets_stored), versions, keys, resolve, stays, scratch)
+            upserted, rewritten = _upsert(table, opposed, versions, keys, resolve, stays, scratch)
             changes = changes.unionByName(upserted)
-        if not versions or len(versions) < len(touched):
-            (table.without_shuffle() if grouped else table).append(unopposed.where(stays))
         yield Merged(table, touched, changes, rewritten, versions)
 
 
@@ -99,12 +106,14 @@ def _upsert(
     )
     rewritten, written = set(found["rewritten"]), changes.where(stays).select(*names)
     if rewritten:
+        replaced = changes.where(F.isnotnull("replaced")).select("replaced.*").select(*keys)
+        sieve = sieve.narrowed(replaced, scratch)
 
         def bystanders(among: set[str]) -> DataFrame:
             return sieve.split(table.read(among, table.spec.stored_columns))[1]
 
         packed = table.well_packed(rewritten)
-        kept = [join_null_safe(candidates, changes.where(F.isnotnull("replaced")).select(*keys), keys, "left_anti")]
+        kept = [join_null_safe(sieve.split(candidates)[0], replaced, keys, "left_anti")]
         if scattered := rewritten - packed:
             kept.append(bystanders(scattered))
         table.rewrite(union_all([*kept, written]), rewritten, bystanders(packed) if packed else None)

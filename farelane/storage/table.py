@@ -13,7 +13,8 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 from itertools import compress
@@ -184,6 +185,23 @@ class Table:
         self.finish_rewrites()
         self._settle(self._write(rows, partitions, self.path, "append"))
 
+    @contextmanager
+    def drafting(self, rows: DataFrame) -> Iterator[tuple[Table, list]]:
+        """Write rows that are grouped by partition to a draft of this table, and yield that with its partitions.
+
+        The draft lies in a folder that the table's readers pass over, and is removed when the block ends.
+        """
+        draft = Table(self.spark, f"{self.path}/_drafts/{uuid.uuid4().hex}", self.spec).without_shuffle()
+        try:
+            yield draft, draft._write(rows, None, draft.path, "append")
+        finally:
+            self._files.remove(draft.path)
+
+    def adopt(self, draft: Table, partitions: Collection) -> None:
+        """Like :meth:`append` for partitions of a draft, whose files are moved in rather than written again."""
+        self.finish_rewrites()
+        self._take_files(self._folders(draft.path, partitions), self._files.rename)
+
     def replace(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Make ``rows`` the whole content of the given partitions, or of the table.
 
@@ -240,14 +258,16 @@ class Table:
         ]
 
     def _bring_in(self, saved: str, names: list[str] | None, transfer: Callable[[str, str], None]) -> None:
+        if not self._files.exists(f"{saved}/emptied"):
+            self._empty(names)
+            self._files.create(f"{saved}/emptied", "")
+        self._take_files(self._folders(f"{saved}/rows"), transfer)
+
+    def _take_files(self, folders: Mapping[str, str], transfer: Callable[[str, str], None]) -> None:
         def bring(folder: str) -> None:
             for name in self._data_files(folder):
                 transfer(f"{folder}/{name}", f"{self.path}/{folder.rpartition('/')[2]}/{name}")
 
-        if not self._files.exists(f"{saved}/emptied"):
-            self._empty(names)
-            self._files.create(f"{saved}/emptied", "")
-        folders = self._folders(f"{saved}/rows")
         run_each(self.spark, bring, folders.values())
         self._settle(folders)
 

@@ -67,16 +67,20 @@ def start_trips_report(
 def _add_to_raw(raw_table: Table, batch: DataFrame, period: DaySet, scratch: Scratch) -> DataFrame:
     """Append the batch's records that the raw table lacks, and return the winning record of each of their trips.
 
-    A trip's only record is both new and its winner, so just the trips with several records are shuffled.
+    A trip's only record is both new and its winner, so just the trips with several records are shuffled. One grouping
+    of their records both drops the copies and tells which are new.
     """
     history = valid_trips(raw_table.read({day.replace(day=1) for day in period.days}), period)
     repeats = KeySieve.of_repeats(batch, TRIP_KEY, scratch, history)
     contested, sole = repeats.split(batch)
-    contested = scratch.store(contested.distinct())
-    earlier = join_null_safe(repeats.split(history)[0], contested.select(*TRIP_KEY), TRIP_KEY, "left_semi")
-    earlier = scratch.store(earlier.distinct())
-    raw_table.append(sole.union(join_null_safe(contested, earlier, earlier.columns, "left_anti")))
-    return sole.union(latest_records(contested.unionByName(earlier)))
+    copies = contested.withColumn("in_batch", F.lit(True))
+    copies = copies.unionByName(repeats.split(history)[0].withColumn("in_batch", F.lit(False)))
+    origins = F.bool_or("in_batch").alias("streamed"), F.bool_and("in_batch").alias("new")
+    records = scratch.store(copies.groupBy(*batch.columns).agg(*origins))
+    raw_table.append(sole.union(records.where("new").select(*batch.columns)))
+    streamed = records.where("streamed")
+    earlier = join_null_safe(records.where(~F.col("streamed")), streamed.select(*TRIP_KEY), TRIP_KEY, "left_semi")
+    return sole.union(latest_records(streamed.union(earlier).select(*batch.columns)))
 
 
 def _update_report(warehouse: Warehouse, spec: TableSpec, merged: Merged) -> None:

@@ -48,8 +48,17 @@ def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
 
 def shuffled_rows(spark: SparkSession) -> int:
     """How many rows a local session has written to shuffles so far."""
+    return _executor_count(spark, "shuffleRecordsWritten")
+
+
+def written_rows(spark: SparkSession) -> int:
+    """How many rows a local session has written to files so far."""
+    return _executor_count(spark, "recordsWritten")
+
+
+def _executor_count(spark: SparkSession, counter: str) -> int:
     executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    return executor.metricRegistry().getCounters()["shuffleRecordsWritten"].getCount()
+    return executor.metricRegistry().getCounters()[counter].getCount()
 
 
 @cache

@@ -15,7 +15,7 @@ from farelane.storage.warehouse import RAW_TRIPS, STAGED_TRIPS, TRIPS_REPORT
 from farelane.streaming import trips
 from farelane.streaming.common import raw_trip_stream
 from tests.builders import JANUARY, at, frame, raw_frame, trip, write_trips
-from tests.compare import assert_same_rows, shuffled_rows
+from tests.compare import assert_same_rows, shuffled_rows, written_rows
 from tests.test_refresh import assert_equals_fresh_run
 from tests.test_table import COLUMNS, DAILY
 
@@ -73,6 +73,21 @@ def test_a_streamed_report_shuffles_only_hashes_of_its_earlier_trips(spark, ware
     assert_same_rows(warehouse[TRIPS_REPORT].read(), expected)
 
 
+def test_a_streamed_report_writes_a_new_trip_once_per_table(spark, warehouse, lookups, shuffled_by_stream):
+    before = written_rows(spark)
+    shuffled_by_stream(TRIPS, trips.start_trips_report)
+    assert 2 * len(TRIPS) <= written_rows(spark) - before < 2.1 * len(TRIPS)
+    assert_same_rows(warehouse[TRIPS_REPORT].read(), by_payment(stage(raw_frame(spark, TRIPS), lookups, JANUARY)))
+
+
+def test_a_streamed_report_meets_resent_records_in_one_grouping(spark, warehouse, lookups, shuffled_by_stream):
+    shuffled_by_stream(TRIPS, trips.start_trips_report)
+    assert shuffled_by_stream(TRIPS + LATE, trips.start_trips_report) < 10 * len(TRIPS)
+    raw = raw_frame(spark, TRIPS + LATE)
+    assert_same_rows(warehouse[RAW_TRIPS].read(), raw.distinct())
+    assert_same_rows(warehouse[TRIPS_REPORT].read(), by_payment(stage(raw, lookups, JANUARY)))
+
+
 def test_batch_built_days_are_corrected_without_shuffling_their_trips(spark, warehouse, lookups, shuffled_by_stream):
     warehouse[RAW_TRIPS].replace(raw_frame(spark, TRIPS))
     refresh.write_staging(warehouse, raw_frame(spark, TRIPS), lookups, JANUARY)

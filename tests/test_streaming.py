@@ -16,6 +16,7 @@ from farelane.plans.reports import by_payment
 from farelane.plans.staging import stage
 from farelane.session import CLUSTER_TUNING
 from farelane.sources.profiles import parse_profiles, read_records
+from farelane.storage.files import Files
 from farelane.storage.table import Table
 from farelane.storage.warehouse import RAW_TRIPS, STAGED_TRIPS, TRIPS_REPORT
 from farelane.streaming import alerts, common, demand, files, players, trips
@@ -113,6 +114,20 @@ def test_a_correction_takes_its_trip_back_from_the_old_report_group(spark, wareh
     assert_same_rows(report, by_payment(stage(raw_frame(spark, first + second), lookups, JANUARY)))
 
 
+def test_a_stop_while_new_days_are_moved_in_loses_and_doubles_nothing(spark, warehouse, lookups, feed, monkeypatch):
+    records, rename = [trip(), trip("2022-01-11"), trip("2022-01-11", seconds=1)], Files.rename
+    monkeypatch.setattr(common, "BATCHES_PER_COMPACTION", 1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Files, "rename", lambda *call: stop() if "=2022-01-11/" in call[2] else rename(*call))
+        feed(records, trips.start_trips_report, lookups, JANUARY)
+    assert warehouse[STAGED_TRIPS].read().count() == 1
+    feed([], trips.start_trips_report, lookups, JANUARY)
+    staged = stage(raw_frame(spark, records), lookups, JANUARY)
+    assert_same_rows(warehouse[STAGED_TRIPS].read(), staged)
+    assert_same_rows(warehouse[TRIPS_REPORT].read(), by_payment(staged))
+    assert len(data_files(warehouse[STAGED_TRIPS].path)) == 2
+
+
 def test_sliding_windows_count_each_trip_once_across_midnight(warehouse, lookups, feed):
     quarters = ["2022-01-10 23:30", "2022-01-11 00:00", "2022-01-12 00:15"]
     feed([trip(quarters[0]), trip(quarters[2])], demand.start_borough_demand, lookups.zones, JANUARY)
